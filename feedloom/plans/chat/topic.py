@@ -1,0 +1,52 @@
+"""Reports on what a topic's consumer received. Neither needs a whole partition or conversation in one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedloom.functions.times import minutes, seconds_between
+from feedloom.operators import chat_lines
+from feedloom.operators.chat_lines import AGENT, CUSTOMER, TOPIC_RECORD_KEY
+from feedloom.operators.ordering import running_max, running_sum, with_earlier_rows
+
+
+def offset_audit(topic: DataFrame, late_after_minutes: int = 10) -> DataFrame:
+    """Per partition, the records that were delivered again, skipped or late."""
+    offset, created_at = F.col("record_offset"), F.col("created_at")
+    records = topic.groupBy(*TOPIC_RECORD_KEY, "created_at").agg(F.count("*").alias("deliveries"))
+    compared = with_earlier_rows(
+        records, ["partition_no"], [offset], offset_before=running_max(offset), newest_before=running_max(created_at)
+    )
+    return compared.groupBy("partition_no").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("records"),
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        (F.max(offset) - (F.count("*") - 1) - F.min(offset)).alias("missing_offsets"),
+        F.count_if(F.col("offset_before") + 1 < offset).alias("gaps"),
+        F.count_if(created_at + minutes(late_after_minutes) < F.col("newest_before")).alias("late_records"),
+    )
+
+
+def reply_times(topic: DataFrame) -> DataFrame:
+    """Per agent, how long customers waited from their first unanswered message to the agent's reply."""
+    in_conversation = chat_lines.messages(topic.where(F.col("record_key").isNotNull()), "record_value")
+    turns = (
+        in_conversation.where(F.col("type").isin(CUSTOMER, AGENT))
+        .select("record_key", "created_at", *TOPIC_RECORD_KEY, F.when(F.col("type") == AGENT, F.col("id")).alias("agent_id"))
+        .distinct()
+    )
+    from_agent = F.col("agent_id").isNotNull()
+    # The messages with equally many agent messages before them are a run of customer messages and its answer.
+    numbered = with_earlier_rows(
+        turns, ["record_key"], ["created_at", *TOPIC_RECORD_KEY], answers_before=running_sum(from_agent.cast("int"))
+    )
+    asked_at, answered_at = (F.min(F.when(sender, F.col("created_at"))) for sender in (~from_agent, from_agent))
+    exchanges = numbered.groupBy("record_key", "answers_before").agg(
+        F.max("agent_id").alias("agent_id"), seconds_between(asked_at, answered_at).alias("wait")
+    )
+    replies = exchanges.where(F.col("wait").isNotNull())
+    return replies.groupBy("agent_id").agg(
+        F.count("*").alias("replies"),
+        (F.sum("wait").cast("double") / F.count("*")).alias("avg_wait_seconds"),
+        F.max("wait").cast("double").alias("max_wait_seconds"),
+    )
