@@ -124,15 +124,22 @@ def store_date_slices(records: DataFrame, output: Location) -> DataFrame:
     """
     distinct = records.select("raw_line").distinct()
     write_text(distinct.select("raw_line", feed_lines.plain_business_date()), output, partition_by=["businessdate"])
-    stored = output.spark.read.schema("value string, businessdate date").text(output.path)
-    customer = empty_to_null(plain_field(F.col("value"), FEED_COLUMNS.index("custnum")))
-    return stored.groupBy("businessdate").agg(
+    customer = empty_to_null(plain_field(F.col("raw_line"), FEED_COLUMNS.index("custnum")))
+    by_slice = read_date_slices(output).groupBy("businessdate")
+    return by_slice.agg(
         F.count("*").alias("records"),
         F.count_distinct(customer).alias("customers"),
-        F.sum(F.length("value")).alias("characters"),
+        F.sum(F.length("raw_line")).alias("characters"),
     )
 
 
+def read_date_slices(source: Location) -> DataFrame:
+    """`raw_line` and `businessdate` of stored slices. A filter on the date reads only that day's folder."""
+    if (source / "businessdate=*").matches():
+        return source.spark.read.schema("raw_line string, businessdate date").text(source.path)
+    return source.spark.read.text(source.path).toDF("raw_line").withColumn("businessdate", F.lit(None).cast("date"))
+
+
 def _replace_text(rows: DataFrame, target: Location) -> None:
     write_text(rows, target, mode="overwrite")
 
