@@ -1,8 +1,12 @@
 """Fields of delimited lines, read either by a plain split or by CSV quoting rules."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import empty_to_null
+
 QUOTE = '"'
 
 
@@ -22,34 +26,26 @@ def plain_field(line: Column, position: int) -> Column:
 
 
 def split_csv(line: Column, escape: str = QUOTE) -> Column:
-    """Split at the commas outside quoted fields. The fields keep their quotes until `csv_value` reads them."""
-    field = f"({_quoted_field(escape)}|[^,]*+),"
-    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field), 1)
-    return F.when(line.contains(QUOTE), by_pattern).otherwise(split_plain(line))
+    """Split at the commas outside quoted fields. A field wholly in quotes loses them, and `escape` protects a quote.
+
+    Most lines hold no quote and take the plain split. In the others each field is put on a line of its own, by a
+    pattern that never backtracks, so a field may be of any length.
+    """
+    if len(escape) != 1:
+        raise ValueError(f"the escape must be one character, not {escape!r}")
+    mark = rf"\x{{{ord(escape):x}}}"
+    escaped = '""' if escape == QUOTE else f'{mark}"?'
+    field = rf',(?:"((?:[^"{mark}]++|{escaped})*+)"(?=,|\z)|([^,]*+))'
+    one_per_line = F.substr(F.regexp_replace(F.concat(F.lit(","), line), field, "\n$1$2"), F.lit(2))
+    unescaped = F.replace(one_per_line, F.lit(escape + QUOTE), F.lit(QUOTE))
+    return F.when(line.contains(QUOTE), F.split(unescaped, "\n", -1)).otherwise(split_plain(line))
 
 
-def csv_value(field: Column, escape: str = QUOTE) -> Column:
-    """The text that a field of `split_csv` stands for; null if it is missing or empty."""
-    is_quoted = field.startswith(QUOTE) & field.rlike(rf"^{_quoted_field(escape)}\z")
-    mark = _pattern_for(escape)
-    unquoted = F.regexp_replace(field, rf'^"|"\z|{mark}(["{mark}])', "$1")
-    return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
+def field_values(fields: Column, positions: Iterable[Column | int]) -> list[Column]:
+    """The split fields at the given positions, counted from 0; null where a field is missing or empty."""
+    return [empty_to_null(F.get(fields, position)) for position in positions]
 
 
 def split_chat(line: Column) -> Column:
     """Split a chat line at `~`, ignoring trailing ones."""
-    return F.split(F.when(line.endswith("~"), F.rtrim(line, F.lit("~"))).otherwise(line), "~", -1)
-
-
-def _quoted_field(escape: str) -> str:
-    """Pattern of a field wholly in quotes. It never backtracks, so a field may be of any length."""
-    if escape == QUOTE:
-        return '"(?:[^"]++|"")*+"'
-    mark = _pattern_for(escape)
-    return f'"(?:[^"{mark}]++|{mark}["{mark}]?)*+"'
-
-
-def _pattern_for(escape: str) -> str:
-    if len(escape) != 1:
-        raise ValueError(f"the escape must be one character, not {escape!r}")
-    return rf"\x{{{ord(escape):x}}}"
+    return F.split(F.when(line.endswith("~"), F.regexp_replace(line, r"(?<!~)~++\z", "")).otherwise(line), "~", -1)

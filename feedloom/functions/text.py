@@ -11,15 +11,15 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 _WORD_CORE = r"(?s)[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?"
 
 
-def is_blank(text: Column) -> Column:
-    """True for text that is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
-
-
 def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column) -> Column:
+    """True for text that is empty or only white space. Such text sorts before `!`, so most is not even trimmed."""
+    return (text < "!") & (trim_white_space(text) == "")
+
+
 def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 

@@ -1,46 +1,76 @@
 """PageRank on an undirected, weighted graph, to a guaranteed relative error."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import join_lookup
+from feedloom.operators.joins import prepare_join
+from feedloom.operators.sizing import check_size
 from feedloom.scratch import materialize
 
 DAMPING = 0.85
 
+_FIRST_STEPS = 18
+_STEPS_PER_TABLE = 6
+
 
 def pagerank(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """`node`, `neighbours`, `link_weight` and `score` from links (`one`, `other`, `weight`) that are each given once.
 
-    Scores average 1, and each is within the share `tolerance` of its true value: if one more step would move no score
-    by more than `tolerance * (1 - DAMPING)`, then all further steps together move none by more than that share.
-
-    Links have no direction, so the eigenvalues of a step are real and Chebyshev extrapolation applies. It needs
-    about a quarter of the steps of plain repetition.
+    Scores average 1, and each is within the share `tolerance` of its true value. A step is one join of the edges to
+    the scores and one sum; the edges of a hub are spread over many tasks in both.
     """
     both_ways = F.array(
-        F.struct(F.col("one").alias("node"), F.col("other").alias("neighbour")),
-        F.struct(F.col("other").alias("node"), F.col("one").alias("neighbour")),
+        F.struct(F.col("one").alias("node"), F.col("other").alias("receiver")),
+        F.struct(F.col("other").alias("node"), F.col("one").alias("receiver")),
     )
     edges = materialize(links.select(F.inline(both_ways), "weight"), "edges")
-    nodes = edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight"))
-    scores = materialize(nodes.withColumns({"score": F.lit(1.0), "earlier_score": F.lit(1.0)}), "scores")
-    stretch, next_stretch = 1.0, 2 / (2 - DAMPING**2)
+    size = check_size(edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight")))
+    nodes, link_weight = size.rows, F.col("link_weight")
+
+    # An edge passes on a share of its node's score. An added loop without a share brings each node its own score.
+    shares = prepare_join(edges, size, ["node"])(nodes).withColumn("share", F.col("weight") / link_weight)
+    with_loops = shares.unionByName(nodes.withColumn("receiver", F.col("node")), allowMissingColumns=True)
+    send = prepare_join(materialize(with_loops.select("node", "receiver", "share"), "shares"), size, ["node"])
+
+    guess = 1 - DAMPING + DAMPING * link_weight / nodes.agg(F.avg(link_weight)).scalar()
+    scores, steps = nodes.select("node", guess.alias("score")), _FIRST_STEPS
     while True:
-        stepped = materialize(_with_next_score(scores, edges), "scores")
-        largest_move = stepped.agg(F.max(F.abs(F.col("next_score") - F.col("score")))).first()[0] or 0.0
-        if largest_move <= tolerance * (1 - DAMPING):
-            return stepped.select("node", "neighbours", "link_weight", F.col("next_score").alias("score"))
-        extrapolated = stretch * F.col("next_score") + (1 - stretch) * F.col("earlier_score")
-        scores = stepped.withColumns({"earlier_score": F.col("score"), "score": extrapolated}).drop("next_score")
-        stretch, next_stretch = next_stretch, 1 / (1 - DAMPING**2 * next_stretch / 4)
-
-
-def _with_next_score(scores: DataFrame, edges: DataFrame) -> DataFrame:
-    offered = scores.select(F.col("node").alias("neighbour"), (F.col("score") / F.col("link_weight")).alias("offer"))
-    received = (
-        join_lookup(edges, offered, ["neighbour"])
-        .groupBy("node")
-        .agg((1 - DAMPING + DAMPING * F.sum(F.col("offer") * F.col("weight"))).alias("next_score"))
-    )
-    return scores.join(received, "node")
+        for done, stretch in enumerate(_stretches(steps), start=1):
+            scores = _step(send(scores), stretch)
+            if done % _STEPS_PER_TABLE == 0:
+                scores = materialize(scores, "scores")
+        last_step = scores.withColumnRenamed("score", "earlier_score").join(_step(send(scores)), "node")
+        ranked = materialize(nodes.join(last_step, "node"), "ranks")
+        if _is_within(ranked, tolerance):
+            return ranked.drop("earlier_score")
+        steps = _STEPS_PER_TABLE
+
+
+def _stretches(steps: int) -> list[float]:
+    """The step lengths that leave the least error after that many steps.
+
+    Links have no direction, so the eigenvalues of a step are real and the roots of a Chebyshev polynomial apply.
+    Plain repetition would take more than twice as many steps.
+    """
+    return [1 / (1 + DAMPING * math.cos(math.pi * (step + 0.5) / steps)) for step in range(steps)]
+
+
+def _step(sent: DataFrame, stretch: float = 1.0) -> DataFrame:
+    """Move each score `stretch` times as far as one repetition of the PageRank formula would."""
+    factor = F.coalesce(stretch * DAMPING * F.col("share"), F.lit(1 - stretch))
+    score = stretch * (1 - DAMPING) + F.sum(factor * F.col("score"))
+    return sent.groupBy(F.col("receiver").alias("node")).agg(score.alias("score"))
+
+
+def _is_within(ranked: DataFrame, tolerance: float) -> bool:
+    """Whether all further steps together can move no score by more than the share `tolerance`.
+
+    If a plain step moved each score by at most (1 - DAMPING) * (a + b * link_weight), its error is at most
+    a * true score + b * link_weight. Each of the two terms is given half of the tolerance.
+    """
+    half = tolerance / (2 + tolerance)
+    lowest_score_per_weight = ranked.agg(F.min(F.abs("score") / F.col("link_weight"))).scalar()
+    allowed = (1 - DAMPING) * half * (1 + lowest_score_per_weight * F.col("link_weight"))
+    return ranked.where(F.abs(F.col("score") - F.col("earlier_score")) > allowed).isEmpty()

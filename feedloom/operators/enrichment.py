@@ -5,15 +5,19 @@ lines multiply it. One such combination is called a *match*.
 """
 
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.concurrency import run_together
 from feedloom.functions.networks import clean_name, url_protocol
 from feedloom.functions.times import year_and_month
 from feedloom.operators import master_lines
 from feedloom.operators.joins import join_lookup
 from feedloom.schemas import FEED_COLUMNS
+from feedloom.scratch import materialize
 
 STAGED_NAMES = {"statecode": "stcd", "sourcename": "srcnm"}
 KEPT_COLUMNS = tuple(name for name in FEED_COLUMNS if name != "dentalonlyplan")
@@ -55,26 +59,38 @@ def enrich(staged: DataFrame, master: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def count_matches(records: DataFrame, master: DataFrame) -> DataFrame:
+class CountedMaster(NamedTuple):
+    """The distinct states and customers of the master file, each with the number of lines that state it."""
+
+    states: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def of(cls, master: DataFrame) -> "CountedMaster":
+        by_state = master_lines.states(master).groupBy("statecode", "statedesc")
+        by_customer = master_lines.customers(master).groupBy(F.col("custid").alias("custnum"), "profession", "age")
+        lines = F.count("*")
+        return cls(by_state.agg(lines.alias("state_lines")), by_customer.agg(lines.alias("customer_lines")))
+
+    def stored(self) -> "CountedMaster":
+        """The same counts, computed once for a job that matches many deliveries against them."""
+        return CountedMaster(*run_together(self.states.sparkSession, *(partial(materialize, part) for part in self)))
+
+
+def count_matches(records: DataFrame, master: CountedMaster) -> DataFrame:
     """The number of `matches` per `custnum`, `statedesc`, `protocol`, `profession` and `age`.
 
     All three sides are counted before they are joined and the counts are multiplied. So the matches never exist as
     rows, and the busiest customer comes to the join with one row per state and protocol.
     """
-    states = master_lines.states(master).groupBy("statecode", "statedesc").agg(F.count("*").alias("state_lines"))
-    customers = (
-        master_lines.customers(master)
-        .groupBy(F.col("custid").alias("custnum"), "profession", "age")
-        .agg(F.count("*").alias("customer_lines"))
-    )
     narrow = records.select("statecode", "custnum", url_protocol(F.col("networkurl")).alias("protocol"))
     per_customer = (
-        join_lookup(narrow, states, ["statecode"])
+        join_lookup(narrow, master.states, ["statecode"])
         .groupBy("custnum", "statedesc", "protocol")
         .agg(F.sum("state_lines").alias("state_matches"))
     )
     matches = (F.col("state_matches") * F.col("customer_lines")).alias("matches")
-    return per_customer.join(customers, "custnum").select(
+    return per_customer.join(master.customers, "custnum").select(
         "custnum", "statedesc", "protocol", "profession", "age", matches
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.casts import apply_schema, to_day
-from feedloom.functions.delimited import QUOTE, csv_value, field_count, plain_field, split_csv, split_plain
+from feedloom.functions.delimited import QUOTE, field_count, field_values, plain_field, split_csv, split_plain
 from feedloom.functions.text import is_blank
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.projection import with_computed_once
@@ -94,7 +94,7 @@ def type_plain_records(records: DataFrame) -> DataFrame:
 def parse_csv(data: DataFrame, escape: str = QUOTE) -> DataFrame:
     """Replace `raw_line` by the declared columns and `malformed`, which marks a wrong width, id or date."""
     split = with_computed_once(data, "fields", split_csv(F.col("raw_line"), escape))
-    values = {name: csv_value(F.get("fields", position), escape) for position, name in enumerate(FEED_COLUMNS)}
+    values = dict(zip(FEED_COLUMNS, field_values(F.col("fields"), range(WIDTH)), strict=True))
     malformed = F.size("fields") != WIDTH
     for name in TYPED_COLUMNS:
         malformed |= F.col(name).isNull() & values[name].isNotNull()

@@ -1,11 +1,11 @@
 """A join of many rows to a lookup table that holds up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.sizing import check_size, shuffle_partitions
+from feedloom.operators.sizing import Sized, check_size, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.feedloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -20,20 +20,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     A lookup that measures small is broadcast, so that `rows` are not shuffled at all. A larger one is joined by
     shuffle, with the rows of each hot key spread over all partitions.
     """
+    sized = check_size(lookup)
+    return prepare_join(rows, sized, on, how)(sized.rows)
+
+
+def prepare_join(
+    rows: DataFrame, size: Sized, on: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """`join_lookup` as a function of the lookup, for any number of lookups whose `size` was checked once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    sized = check_size(lookup)
-    if sized.is_small and sized.measured:
-        return rows.join(F.broadcast(sized.rows), list(on), how)
-    if sized.is_small or rows.isStreaming:
-        return rows.join(sized.rows, list(on), how)
-    return _salted_join(rows, sized.rows, list(on), how)
+    hot = [] if size.is_small or rows.isStreaming else _hot_key_hashes(rows, on)
+    if hot:
+        return lambda lookup: _salted_join(rows, lookup, on, how, hot)
+    return lambda lookup: rows.join(size.join_side(lookup), list(on), how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    hot = _hot_key_hashes(rows, on)
-    if not hot:
-        return rows.join(lookup, on, how)
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: list[int]) -> DataFrame:
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     salts = F.when(key_hash.isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The partition number separates even identical rows, and unlike rand() it is the same when a task is retried.
@@ -42,7 +45,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The heaviest keys, judged from a sample. This only decides where rows are joined, never whether."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.functions.casts import apply_schema
-from feedloom.functions.delimited import field_count, split_plain
-from feedloom.functions.text import empty_to_null
+from feedloom.functions.delimited import field_count, field_values, split_plain
 from feedloom.operators.ordering import latest_per_key
 from feedloom.operators.projection import with_computed_once
 from feedloom.schemas import CUSTOMER, STATE
@@ -20,7 +19,7 @@ def line_kind() -> Column:
 
 def master_columns(fields: Column, schema: StructType) -> list[Column]:
     """Split fields under a schema. Empty fields are null, as is an age that is no integer."""
-    return apply_schema((empty_to_null(F.get(fields, position)) for position in range(len(schema))), schema)
+    return apply_schema(field_values(fields, range(len(schema))), schema)
 
 
 def customers(lines: DataFrame) -> DataFrame:

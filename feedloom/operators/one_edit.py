@@ -76,7 +76,9 @@ def _patterns(numbered: DataFrame, column: str) -> DataFrame:
     text, hidden, start, place = F.col(column), F.col("hidden"), F.col("start"), F.col("place")
     shown, block_size, block = F.col("shown"), F.col("block_size"), F.col("block")
     blocks = (
-        numbered.select("text_no", text, F.explode(F.array(F.lit(0), F.lit(1))).alias("hidden"))
+        # A short table of texts has a long table of patterns, so it is spread over all tasks first.
+        numbered.repartition(numbered.sparkSession.sparkContext.defaultParallelism, "text_no")
+        .select("text_no", text, F.explode(F.array(F.lit(0), F.lit(1))).alias("hidden"))
         .withColumn("shown", F.length(text) - hidden)
         .where(shown >= 0)
         .withColumn("block_size", F.greatest(F.lit(_SHORTEST_BLOCK), F.sqrt(shown).cast("int")))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import join_lookup
-from feedloom.operators.sizing import check_size, shuffle_partitions
+from feedloom.operators.sizing import is_tiny, reusable, shuffle_partitions
 
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 65_535
@@ -61,9 +61,8 @@ def with_earlier_rows(
     task. Here large groups are cut into stretches: each stretch gets its own window, and takes over from the
     stretches before it a total that is computed from one summary row per stretch.
     """
-    sized = check_size(rows)
-    placed = sized.rows.withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
-    if sized.is_small:
+    placed = reusable(rows).withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
+    if is_tiny(placed):
         stretch = ["_group"]
         taken_over = {name: F.lit(None) for name in totals}
     else:

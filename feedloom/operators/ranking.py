@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.enrichment import count_matches
+from feedloom.operators.enrichment import CountedMaster, count_matches
 from feedloom.operators.ordering import number_within_groups, top_per_group
 
 GROUP = ("statedesc", "protocol", "profession")
@@ -27,7 +27,7 @@ def average_age() -> Column:
     return (F.col("age_sum").cast("double") / F.col("age_count")).alias("avgage")
 
 
-def summarize(records: DataFrame, master: DataFrame) -> DataFrame:
+def summarize(records: DataFrame, master: CountedMaster) -> DataFrame:
     """One row of totals per group."""
     return count_matches(records, master).groupBy(*GROUP).agg(*age_totals())
 

@@ -23,6 +23,13 @@ class Sized(NamedTuple):
     is_small: bool
     measured: bool
 
+    def join_side(self, rows: DataFrame) -> DataFrame:
+        """Rows of at most this size, marked for broadcast if the size was measured and is small.
+
+        Rows that are only known to come from tiny files get no mark, which leaves them to Spark's own size check.
+        """
+        return F.broadcast(rows) if self.is_small and self.measured else rows
+
 
 def small_table_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
@@ -32,28 +39,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether `rows` are drawn from a few megabytes of files at most. Finding out takes no job."""
+    return _input_bytes(rows) * _COMPRESSION_RATIO < small_table_bytes(rows.sparkSession)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """The same rows, stored if computing them for each of several uses would cost more than that."""
+    return rows if is_tiny(rows) else materialize(rows, "reused")
+
+
 def check_size(rows: DataFrame) -> Sized:
-    """Find out whether `rows` are small enough for one executor to hold with ease.
+    """Find out whether `rows` are small enough for every executor to hold with ease.
 
-    Rows drawn from a few megabytes of files are not worth a job of their own. Anything else is computed once,
-    stored and measured, because Spark's estimate after a filter or an aggregation says next to nothing.
+    Spark's estimate after a filter or an aggregation says next to nothing, so the rows are computed once and stored.
+    The size of their files settles the clear cases; in between, the bytes they would take in memory are added up.
     """
-    if _has_small_inputs(rows):
+    spark, rows = rows.sparkSession, reusable(rows)
+    limit = small_table_bytes(spark)
+    if is_tiny(rows) and _broadcasts_by_itself(spark):
         return Sized(rows, is_small=True, measured=False)
-    stored = materialize(rows, "measured")
-    size = stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0
-    return Sized(stored, is_small=size < small_table_bytes(rows.sparkSession), measured=True)
+    is_small = _input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit
+    return Sized(rows, is_small, measured=True)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """The same rows, stored if computing them for each of several uses would cost more than that."""
-    return rows if _has_small_inputs(rows) else materialize(rows, "reused")
+def _broadcasts_by_itself(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
 
 
-def _has_small_inputs(rows: DataFrame) -> bool:
+def _input_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return input_bytes * _COMPRESSION_RATIO < small_table_bytes(rows.sparkSession)
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -17,7 +17,6 @@ from feedloom.sinks.catalog import overwrite_table
 from feedloom.sinks.database import Database
 from feedloom.sinks.files import write_parquet
 from feedloom.sources import files
-from feedloom.sources.tables import combine_feeds
 from feedloom.storage import Location
 
 log = logging.getLogger(__name__)
@@ -50,7 +49,7 @@ class BatchRun:
         cls, feed1: str, feed2: str, master: str, output: Location, settings: RunSettings = RunSettings()
     ) -> "BatchRun":
         """Open text files or tables of lines. Raises `InputError` if one is missing or lacks a declared column."""
-        lines = combine_feeds([files.FEED.read(output.spark, path) for path in (feed1, feed2)])
+        lines = files.read_feeds(output.spark, feed1, feed2)
         return cls(lines, files.MASTER.read(output.spark, master), output, settings)
 
     def run(self, jobs: Sequence[str] = JOBS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.casts import apply_schema
-from feedloom.functions.delimited import QUOTE, csv_value, split_csv, split_plain
+from feedloom.functions.delimited import QUOTE, field_values, split_csv, split_plain
 from feedloom.functions.text import is_blank, lower_ascii, trim_white_space
 from feedloom.operators import feed_lines
 from feedloom.operators.feed_lines import FILE, WIDTH
@@ -53,7 +53,7 @@ def load_by_name(lines: DataFrame, escape: str = QUOTE) -> DataFrame:
     line = F.col("raw_line")
     data = join_lookup(lines, layouts, FILE).where(~is_blank(line) & ~line.eqNullSafe(F.col("header")))
     split = with_computed_once(data, "fields", split_csv(line, escape))
-    values = (csv_value(F.get("fields", F.get("positions", column)), escape) for column in range(WIDTH))
+    values = field_values(F.col("fields"), (F.get("positions", column) for column in range(WIDTH)))
     return split.select("feed", "line_id", *apply_schema(values, FEED_RECORD))
 
 

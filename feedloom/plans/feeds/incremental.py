@@ -1,18 +1,31 @@
 """Loading each delivered file into the typed table exactly once."""
 
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.delimited import QUOTE
 from feedloom.operators import feed_lines
 from feedloom.operators.feed_lines import FILE
 from feedloom.operators.joins import join_lookup
 from feedloom.schemas import FEED_COLUMNS, FEED_RECORD
+from feedloom.scratch import materialize
 from feedloom.sinks.tables import BATCH_ID, BatchTable
 from feedloom.storage import Location
 
 _FILE_SCHEMA = "feed int, file_name string"
 
 
+class OpenRun(NamedTuple):
+    """A run whose records are stored, but whose files are not in the ledger yet."""
+
+    number: int
+    files: DataFrame
+
+
 class IncrementalLoad:
     """A table of typed records, and the ledger of the files that are in it.
 
@@ -20,23 +33,31 @@ class IncrementalLoad:
     gets the same number and replaces those records.
     """
 
-    def __init__(self, output: Location, table: str | None = None):
+    def __init__(self, output: Location, table: str | None = None, escape: str = QUOTE):
         self._records = BatchTable(output / "records", f"{_FILE_SCHEMA}, {FEED_RECORD.toDDL()}", name=table)
         self._ledger = BatchTable(output / "loaded_files", _FILE_SCHEMA)
+        self._escape = escape
 
     def load(self, lines: DataFrame) -> int | None:
         """Load the files that the ledger doesn't list. Returns the run's number, or None if there were none."""
-        run_no = self._ledger.next_batch()
-        loaded = self._ledger.read(before=run_no)
-        new_files = lines.select(*FILE).distinct().join(loaded, list(FILE), "left_anti")
-        if new_files.isEmpty():
+        run = self.store_records(lines)
+        if run is None:
             return None
-        self._records.write(feed_lines.csv_records(join_lookup(lines, new_files, FILE, "left_semi")), run_no)
-        self.enter_in_ledger(new_files, run_no)
-        return run_no
+        self._ledger.write(run.files, run.number)
+        return run.number
 
-    def enter_in_ledger(self, new_files: DataFrame, run_no: int) -> None:
-        self._ledger.write(new_files, run_no)
+    def store_records(self, lines: DataFrame) -> OpenRun | None:
+        """The first half of `load`. Of the files that were loaded before, it reads little more than their names."""
+        number = self._ledger.next_batch()
+        unlisted = lines.select(*FILE).distinct().join(self._ledger.read(before=number), list(FILE), "left_anti")
+        files = materialize(unlisted, "new_files")
+        first_name, last_name = files.agg(F.min("file_name"), F.max("file_name")).first()
+        if first_name is None:
+            return None
+        # Unlike the join, this filter reaches the scan. Dated file names make it a narrow one.
+        recent = lines.where(F.col("file_name").between(first_name, last_name))
+        self._records.write(feed_lines.csv_records(join_lookup(recent, files, FILE, "left_semi"), self._escape), number)
+        return OpenRun(number, files)
 
     def records(self) -> DataFrame:
         """The records of all finished runs."""
@@ -44,7 +65,7 @@ class IncrementalLoad:
 
     def report(self) -> DataFrame:
         """Per loaded file, the run that loaded it and how many records, and complete records, the table holds."""
-        is_complete = ~F.exists(F.array(*(F.isnull(name) for name in FEED_COLUMNS)), lambda is_null: is_null)
+        is_complete = reduce(and_, map(F.isnotnull, FEED_COLUMNS))
         stored = self.records().groupBy(*FILE)
         counts = stored.agg(F.count("*").alias("records"), F.count_if(is_complete).alias("complete_records"))
         loaded = self._ledger.read_with_batch_id().select(*FILE, F.col(BATCH_ID).cast("int").alias("run_no"))

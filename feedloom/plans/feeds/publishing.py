@@ -73,7 +73,8 @@ def publish_enriched(
 
 def publish_ranking(records: DataFrame, master: DataFrame, database: Database | None = None) -> DataFrame:
     """Rank the state and profession groups within each protocol, and replace the database's table if one is given."""
-    ranked = ranking.rank(ranking.summarize(records, master)).select(*ranking.RANKING_COLUMNS)
+    summary = ranking.summarize(records, enrichment.CountedMaster.of(master))
+    ranked = ranking.rank(summary).select(*ranking.RANKING_COLUMNS)
     if database:
         database.overwrite(ranked, RANKING_TABLE)
     return ranked

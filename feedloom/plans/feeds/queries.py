@@ -1,7 +1,5 @@
 """The feed jobs on a folder of input tables. Outputs go to a new folder under `spark.checkpoint.dir`."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from feedloom.plans.feeds import audits, clean_merge, headers, publishing
 from feedloom.plans.feeds.batch_run import BatchRun, RunSettings
 from feedloom.plans.feeds.incremental import IncrementalLoad
 from feedloom.schemas import FEED_COLUMNS
-from feedloom.scratch import scratch_folder
+from feedloom.scratch import materialize, scratch_folder
 from feedloom.sources.tables import Tables
 
 
@@ -44,24 +42,19 @@ def profession_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurance_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four feed jobs and report how many rows each output holds."""
-    inputs = (f"{data_dir}/{name}.parquet" for name in ("insurance_feed1", "insurance_feed2", "master_lines"))
-    output = scratch_folder(spark, "batch_run")
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "batch_run")
+    inputs = (tables.location(name).path for name in ("insurance_feed1", "insurance_feed2", "master_lines"))
     return BatchRun.from_paths(*inputs, output, RunSettings(_partitions(spark), table_prefix=output.name)).run()
 
 
-class _LoadStoppedBeforeLedger(IncrementalLoad):
-    def enter_in_ledger(self, new_files: DataFrame, run_no: int) -> None:
-        raise InterruptedError(f"run {run_no} was stopped on purpose")
-
-
 def feed_incremental_load(spark: SparkSession, data_dir: str, first_run_on: str = "2019-10-04") -> DataFrame:
-    """A recovery drill: load the early files, stop the load of the rest, restart it, then load once more."""
+    """A recovery drill: load the early files, stop the load of the rest halfway, restart it, then load once more."""
     lines, output = Tables(spark, data_dir).feed_lines(), scratch_folder(spark, "incremental_load")
     deliveries = lines.groupBy(*FILE).agg(F.min_by("delivered_at", "line_id").cast("date").alias("delivery_date"))
-    early_files = deliveries.where(F.col("delivery_date") < first_run_on).select(*FILE)
-    IncrementalLoad(output, output.name).load(join_lookup(lines, early_files, FILE, "left_semi"))
-    with suppress(InterruptedError):
-        _LoadStoppedBeforeLedger(output, output.name).load(lines)
+    early_files = materialize(deliveries.where(F.col("delivery_date") < first_run_on).select(*FILE), "early_files")
+    stopped = IncrementalLoad(output, output.name)
+    stopped.load(join_lookup(lines, early_files, FILE, "left_semi"))
+    stopped.store_records(lines)
     restarted = IncrementalLoad(output, output.name)
     restarted.load(lines)
     restarted.load(lines)

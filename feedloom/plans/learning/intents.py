@@ -7,7 +7,7 @@ counts, so it doesn't depend on how the rows are partitioned, and its size doesn
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from feedloom.storage import Location
 FEATURES = 2**15
 MOST_INTENTS = 250
 
+_WORD = r"[\p{L}\p{M}\p{N}']++"
 _SMOOTHING = 0.05
 _INTENTS_SCHEMA = "intents array<string>"
 
@@ -87,7 +88,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _with_features(messages: DataFrame) -> DataFrame:
-    words = RegexTokenizer(inputCol="chat", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}']+").transform(messages)
+    words = messages.withColumn("words", F.regexp_extract_all(F.lower("chat"), F.lit(_WORD), 0))
     pairs = NGram(inputCol="words", outputCol="pairs").transform(words)
     terms = pairs.withColumn("terms", F.concat("words", "pairs"))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)

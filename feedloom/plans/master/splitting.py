@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.delimited import csv_value, plain_field, split_csv, split_plain
+from feedloom.functions.delimited import field_values, plain_field, split_csv, split_plain
 from feedloom.functions.text import is_blank
 from feedloom.operators.master_lines import line_kind, master_columns
 from feedloom.operators.projection import with_computed_once
@@ -58,7 +58,7 @@ def split_by_null_column(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     split = with_computed_once(lines.where(~is_blank(line)), "fields", split_csv(line))
-    values = [csv_value(F.get("fields", position)) for position in range(len(CUSTOMER))]
+    values = field_values(F.col("fields"), range(len(CUSTOMER)))
     is_state = values[len(STATE)].isNull()
     return split.select(
         "line_id",

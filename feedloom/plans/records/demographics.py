@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import ranking
-from feedloom.operators.enrichment import count_matches
+from feedloom.operators.enrichment import CountedMaster, count_matches
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import running_sum, with_earlier_rows
 from feedloom.operators.sizing import reusable
@@ -25,7 +25,7 @@ class StoredRanking:
         """The ranking; `added_count` is each group's growth in the last refresh."""
         return self._table.read().select("seqno", "avgage", "count", "added_count", *ranking.GROUP)
 
-    def refresh(self, records: DataFrame, master: DataFrame, delivery_no: int | None = None) -> DataFrame:
+    def refresh(self, records: DataFrame, master: CountedMaster, delivery_no: int | None = None) -> DataFrame:
         """Add new records without reading the earlier ones. A `delivery_no` that was added before is skipped."""
         earlier = self._table.read().drop("seqno", "avgage").withColumn("added_count", F.lit(0))
         added = ranking.summarize(records, master).withColumn("added_count", F.col("count"))
@@ -36,7 +36,7 @@ class StoredRanking:
 def age_subtotals(records: DataFrame, master: DataFrame) -> DataFrame:
     """Matches, distinct customers and mean age per group, with subtotals. `depth` counts the columns grouped on."""
     totals = (
-        count_matches(records, master)
+        count_matches(records, CountedMaster.of(master))
         .rollup(*ranking.GROUP)
         .agg(
             (len(ranking.GROUP) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -53,7 +53,7 @@ def age_quartiles(records: DataFrame, master: DataFrame) -> DataFrame:
     They are read off a histogram of the ages. That is smaller than a quantile sketch would be, and has no error.
     """
     group = F.struct("statedesc", "protocol").alias("group")
-    aged = count_matches(records, master).where(F.col("age").isNotNull())
+    aged = count_matches(records, CountedMaster.of(master)).where(F.col("age").isNotNull())
     histogram = reusable(aged.groupBy(group, "age").agg(F.sum("matches").alias("matches")))
     cumulative = with_earlier_rows(histogram, ["group"], ["age"], younger=running_sum(F.col("matches")))
     sizes = histogram.groupBy("group").agg(F.sum("matches").alias("records"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.enrichment import CountedMaster
 from feedloom.operators.feed_lines import csv_records
 from feedloom.plans.records import coverage, demographics, issuers, maintenance, networks, quality
 from feedloom.schemas import FEED_COLUMNS
@@ -102,8 +103,9 @@ def issuer_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ranking of the loaded records, then bring it up to date from the feeds alone."""
     tables, stored = Tables(spark, data_dir), demographics.StoredRanking(scratch_folder(spark, "ranking"))
-    stored.refresh(tables.records(), tables.master_lines())
-    return stored.refresh(csv_records(tables.feed_lines()), tables.master_lines())
+    master = CountedMaster.of(tables.master_lines())
+    stored.refresh(tables.records(), master)
+    return stored.refresh(csv_records(tables.feed_lines()), master)
 
 
 def age_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

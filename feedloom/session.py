@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -14,13 +13,15 @@ DEFAULTS = {
 }
 
 
-def build_session(name: str = "feedloom", settings: Mapping[str, str] | None = None, hive: bool = False) -> SparkSession:
-    """Create or fetch a session. `settings` and whatever spark-submit was given win over `DEFAULTS`."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    builder = SparkSession.builder.config(conf=conf)
-    spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    given = spark.sparkContext.getConf()
+def build_session(name: str = "feedloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Create or fetch a session. `settings` and whatever spark-submit was given win over `DEFAULTS`.
+
+    Spark's web page stays off unless `settings` ask for it.
+    """
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
-        if not (given.contains(key) or conf.contains(key)):
+        if key not in chosen and not submitted.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedloom import schemas
 from feedloom.functions.times import utc_time
+from feedloom.sources.tables import combine_feeds
 from feedloom.storage import Location
 
 
@@ -50,6 +51,16 @@ def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("stopword")
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of a Parquet table. Raises `InputError` if it is missing or lacks one of them."""
+    _check_exists(spark, path)
+    table = spark.read.parquet(path)
+    found = dict(table.dtypes)
+    if missing := [field for field in schema if found.get(field.name) != field.dataType.simpleString()]:
+        raise InputError(f"{path} lacks the columns {', '.join(field.simpleString() for field in missing)}")
+    return table.select(*schema.names)
+
+
 @dataclass(frozen=True)
 class InputKind:
     """An input that callers may hand over either as text files or as a Parquet table of lines."""
@@ -59,19 +70,23 @@ class InputKind:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read `path` as a table if it is, or holds, `.parquet` files, and as text otherwise."""
-        if not Location(spark, path).matches():
-            raise InputError(f"{path} does not exist")
+        _check_exists(spark, path)
         as_text = self.read_text(spark, path)
-        if not any(name.endswith(".parquet") for name in [path.rstrip("/"), *as_text.inputFiles()[:1]]):
-            return as_text
-        table = spark.read.parquet(path)
-        found = dict(table.dtypes)
-        if missing := [field for field in self.schema if found.get(field.name) != field.dataType.simpleString()]:
-            raise InputError(f"{path} lacks the columns {', '.join(field.simpleString() for field in missing)}")
-        return table.select(*self.schema.names)
+        is_table = any(name.endswith(".parquet") for name in [path.rstrip("/"), *as_text.inputFiles()[:1]])
+        return read_table(spark, path, self.schema) if is_table else as_text
 
 
 FEED = InputKind(schemas.FEED_LINE, read_feed_files)
 MASTER = InputKind(schemas.MASTER_LINE, read_master_file)
 CHAT = InputKind(schemas.CHAT_LINE, read_chat_files)
 STOPWORDS = InputKind(schemas.STOPWORD, read_stopword_file)
+
+
+def read_feeds(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of one feed per path, numbered from 1 in `feed`."""
+    return combine_feeds(FEED.read(spark, path) for path in paths)
+
+
+def _check_exists(spark: SparkSession, path: str) -> None:
+    if not Location(spark, path).matches():
+        raise InputError(f"{path} does not exist")

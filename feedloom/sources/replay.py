@@ -8,9 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.scratch import scratch_folder
+from feedloom.storage import Location
 
 DEFAULT_BATCHES = 3
 
+_ROWS_WORTH_A_TASK = 25_000
+
+
+def watch_table(table: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of a Parquet table, and of the files that are added to it later. A restart skips the files it has read."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # A stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+    source = table.parent / f"{{{table.name}}}" if table.is_file() else table
+    return table.spark.readStream.schema(schema).options(**options).parquet(source.path)
+
+
+def replay(table: Location, schema: StructType, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """A stream of a whole Parquet table, in about `batches` batches.
+
+    A batch consists of whole files. So the table is read where it lies, unless it has too few files and must be cut up.
+    """
+    rows = table.spark.read.schema(schema).parquet(table.path)
+    if (files := len(rows.inputFiles())) >= batches:
+        return watch_table(table, schema, _files_per_batch(files, batches))
+    inbox = Inbox(table.spark, schema)
+    inbox.deliver(rows, batches)
+    return inbox.stream()
+
 
 class Inbox:
     """A watched Parquet folder. A stream that is restarted on it reads only what was delivered since."""
@@ -23,23 +47,17 @@ class Inbox:
 
     def deliver(self, rows: DataFrame, batches: int = 1) -> int:
         """Add rows that a stream reads in about `batches` batches, and return the exact number of batches."""
-        rows_per_file = math.ceil(rows.count() / batches) if batches > 1 else 0
-        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path)
+        rows_per_batch = math.ceil(rows.count() / batches) if batches > 1 else 0
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rows_per_batch // _ROWS_WORTH_A_TASK + 1)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks))
+        writer.parquet(self._folder.path)
         added = len((self._folder / "*.parquet").matches()) - self._files
         self._files += added
-        self._files_per_batch = max(1, math.ceil(added / batches))
+        self._files_per_batch = _files_per_batch(added, batches)
         return math.ceil(added / self._files_per_batch)
 
     def stream(self) -> DataFrame:
-        reader = self._folder.spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._folder.path)
-
-
-def replay(rows: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stream that gives all of `rows`, in about `batches` batches."""
-    inbox = Inbox(rows.sparkSession, rows.schema)
-    inbox.deliver(rows, batches)
-    return inbox.stream()
+        return watch_table(self._folder, self._schema, self._files_per_batch)
 
 
 def replay_in_deliveries(
@@ -57,3 +75,9 @@ def replay_in_deliveries(
     for part in (waiting / "delivery=*").matches():
         part.move_to(arrived / part.name)
         yield spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(arrived.path)
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """As many as still make at least `batches` batches, where there are enough files for that."""
+    rounded_up = math.ceil(files / batches)
+    return max(1, rounded_up if rounded_up * (batches - 1) < files else files // batches)

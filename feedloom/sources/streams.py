@@ -57,6 +57,11 @@ def topic_records(consumed: DataFrame) -> DataFrame:
     )
 
 
+def topic_lines(records: DataFrame) -> DataFrame:
+    """Topic records as chat lines, for the jobs in which every delivery counts. The sender's time is `received_at`."""
+    return records.select(F.col("created_at").alias("received_at"), F.col("record_value").alias("raw_line"))
+
+
 def _watch(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return describe_lines(spark.readStream.options(**options).text(path))

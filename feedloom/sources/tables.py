@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom import schemas
+from feedloom.sources.replay import replay
+from feedloom.storage import Location
+
+TABLE_SCHEMAS = {
+    "insurance_feed1": schemas.FEED_LINE,
+    "insurance_feed2": schemas.FEED_LINE,
+    "insurance_records": schemas.LOADED_RECORD,
+    "master_lines": schemas.MASTER_LINE,
+    "chat_lines": schemas.CHAT_LINE,
+    "chat_topic": schemas.TOPIC_RECORD,
+    "chat_intents": schemas.CHAT_INTENT,
+    "stopwords": schemas.STOPWORD,
+    "stopword_edits": schemas.STOPWORD_EDIT,
+}
 
 
 def combine_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
@@ -25,28 +39,36 @@ class Tables:
     folder: str
 
     def feed_lines(self) -> DataFrame:
-        return combine_feeds(self._read(name, schemas.FEED_LINE) for name in ("insurance_feed1", "insurance_feed2"))
+        return combine_feeds(self._read(name) for name in ("insurance_feed1", "insurance_feed2"))
 
     def records(self) -> DataFrame:
-        return self._read("insurance_records", schemas.LOADED_RECORD)
+        return self._read("insurance_records")
 
     def master_lines(self) -> DataFrame:
-        return self._read("master_lines", schemas.MASTER_LINE)
+        return self._read("master_lines")
 
     def chat_lines(self) -> DataFrame:
-        return self._read("chat_lines", schemas.CHAT_LINE)
+        return self._read("chat_lines")
 
     def chat_topic(self) -> DataFrame:
-        return self._read("chat_topic", schemas.TOPIC_RECORD)
+        return self._read("chat_topic")
 
     def chat_intents(self) -> DataFrame:
-        return self._read("chat_intents", schemas.CHAT_INTENT)
+        return self._read("chat_intents")
 
     def stopwords(self) -> DataFrame:
-        return self._read("stopwords", schemas.STOPWORD)
+        return self._read("stopwords")
 
     def stopword_edits(self) -> DataFrame:
-        return self._read("stopword_edits", schemas.STOPWORD_EDIT)
+        return self._read("stopword_edits")
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def stream(self, name: str, *columns: str) -> DataFrame:
+        """A table, or just some of its columns, as a stream of several batches."""
+        schema = TABLE_SCHEMAS[name]
+        return replay(self.location(name), StructType([schema[column] for column in columns or schema.names]))
+
+    def location(self, name: str) -> Location:
+        return Location(self.spark, self.folder) / f"{name}.parquet"
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)

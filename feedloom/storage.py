@@ -34,6 +34,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder was committed."""
         return (self / COMPLETION_MARKER).exists()

@@ -5,38 +5,50 @@ removes a batch's repeats before the shuffle, so a flood of copies doesn't land
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import TOPIC_RECORD_KEY
-from feedloom.operators.joins import join_lookup
 from feedloom.operators.sizing import check_size
 
-_MOST_OFFSET_RANGES = 100
+_MOST_OFFSET_RANGES = 256
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct rows of a batch whose key is not stored. Rows equal in their key must be equal altogether."""
-    sized = check_size(batch.distinct())
-    seen = stored.select(*key)
-    if sized.is_small:
-        # The usual case: the batch's keys go to the stored rows, which are then scanned but never shuffled.
-        seen = join_lookup(seen, sized.rows.select(*key), key, "left_semi")
-    return sized.rows.join(seen, list(key), "left_anti")
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
+    """The distinct rows of a batch whose `key` is not stored, in an order that suits storing them.
+
+    Rows of equal key must be equal altogether. Then they share their date, `day`, and the stored files that hold only
+    older rows are skipped. The keys of a small batch go to the remaining rows, which are scanned but not shuffled.
+    """
+    new = check_size(batch.distinct())
+    # As text, a date of any century passes through Python unchanged.
+    oldest = F.lit(new.rows.agg(F.min(day).cast("string")).first()[0]).cast("date")
+    seen = stored.where(F.isnull(day) | (F.col(day) >= oldest)).select(key)
+    if new.is_small:
+        seen = seen.join(new.join_side(new.rows.select(key)), key, "left_semi")
+    return new.rows.join(seen, key, "left_anti").sortWithinPartitions(day)
 
 
 def unseen_topic_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The topic records of a batch that are not stored yet, in an order that suits storing them.
+    """The topic records of a batch that are not stored yet, each once.
 
     A batch covers a short range of each partition's offsets. Asking only for those ranges lets Parquet's statistics
-    skip nearly all that is stored.
+    skip nearly all that is stored. In a topic of very many partitions, several share one range.
     """
-    offset = F.col("record_offset")
-    ranges = batch.groupBy("partition_no").agg(F.min(offset), F.max(offset)).take(_MOST_OFFSET_RANGES + 1)
-    if len(ranges) <= _MOST_OFFSET_RANGES:
-        in_ranges = ((F.col("partition_no") == number) & offset.between(low, high) for number, low, high in ranges)
-        stored = stored.where(reduce(or_, in_ranges, F.lit(False)))
-    return unseen_rows(batch, stored, TOPIC_RECORD_KEY).sortWithinPartitions(*TOPIC_RECORD_KEY)
+    bounds = (bound(name) for name in TOPIC_RECORD_KEY for bound in (F.min, F.max))
+    ranges = batch.groupBy(F.pmod("partition_no", F.lit(_MOST_OFFSET_RANGES))).agg(*bounds).collect()
+    in_ranges = [
+        F.col("partition_no").between(first_partition, last_partition) & F.col("record_offset").between(first, last)
+        for _, first_partition, last_partition, first, last in ranges
+    ]
+    seen = stored.where(_any_of(in_ranges)).select(*TOPIC_RECORD_KEY)
+    return batch.dropDuplicates(list(TOPIC_RECORD_KEY)).join(seen, list(TOPIC_RECORD_KEY), "left_anti")
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow enough for the optimizer."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

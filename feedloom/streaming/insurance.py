@@ -1,10 +1,10 @@
 """The insurance jobs in continuous form."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedloom.concurrency import run_together
 from feedloom.operators import feed_lines, ranking
+from feedloom.operators.enrichment import CountedMaster
 from feedloom.sinks.tables import BatchTable, SnapshotTable
 from feedloom.sources.files import number_lines
 from feedloom.storage import Location
@@ -37,11 +37,9 @@ class FeedCleanMerge(StreamJob):
         return self._records.read()
 
     def _append_new(self, accepted: DataFrame, batch_id: int) -> None:
-        records, day = accepted.select("raw_line", feed_lines.plain_business_date()), F.col("businessdate")
-        # Equal texts have equal dates, so stored files that hold only older records need not be read.
-        oldest = records.agg(F.min(day).cast("string")).first()[0]
-        stored = self._records.read(before=batch_id).where(day.isNull() | (day >= F.lit(oldest).cast("date")))
-        self._records.write(unseen_rows(records, stored, ["raw_line"]).sortWithinPartitions(day), batch_id)
+        records = accepted.select("raw_line", feed_lines.plain_business_date())
+        stored = self._records.read(before=batch_id)
+        self._records.write(unseen_rows(records, stored, key="raw_line", day="businessdate"), batch_id)
 
 
 class ProfessionLeaders(StreamJob):
@@ -51,7 +49,7 @@ class ProfessionLeaders(StreamJob):
         super().__init__(output)
         self._totals = SnapshotTable(output / "totals", ranking.SUMMARY_SCHEMA)
         self._leaders = SnapshotTable(output / "leaders", ranking.leaders(self._totals.read(), count).schema, table)
-        self._master = master
+        self._master = CountedMaster.of(master).stored()
         self._count = count
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import chat_lines
 from feedloom.operators.chat_lines import KEYWORD, OCCURANCE
+from feedloom.operators.joins import join_lookup
 from feedloom.plans.chat import keyword_job
 from feedloom.plans.chat.keyword_job import COUNTS_SCHEMA, INTERVAL_COUNTS_SCHEMA, INTERVAL_SECONDS, KeywordOutputs
 from feedloom.sinks.tables import BatchTable, SnapshotTable
@@ -22,20 +23,15 @@ Loader = Callable[[], DataFrame]
 
 
 class KeywordStream(StreamJob):
-    """Appends each batch's customer keywords to a table, and their counts to JSON files.
+    """Appends each batch's customer keywords to a table, and their counts to JSON files."""
 
-    `line_column` is `raw_line` for a folder, socket or table of lines, and `record_value` for a topic.
-    """
-
-    def __init__(self, output: Location, stopwords: Loader, line_column: str = "raw_line", table: str | None = None):
+    def __init__(self, output: Location, stopwords: Loader, table: str | None = None):
         super().__init__(output)
         self.outputs = KeywordOutputs(output, table)
         self._stopwords = stopwords
-        self._line_column = line_column
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(F.col(self._line_column).alias("raw_line"))
-        self.write_counts(self.outputs.write_keywords(lines, self._stopwords(), batch_id), batch_id)
+        self.write_counts(self.outputs.write_keywords(batch, self._stopwords(), batch_id), batch_id)
 
     def write_counts(self, stored_keywords: DataFrame, batch_id: int) -> None:
         self.outputs.write_counts(stored_keywords, batch_id)
@@ -101,27 +97,34 @@ class EditedStopwordCounts(StreamJob):
         self._seconds = seconds
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self._with_interval(batch, "received_at")
-        uses = chat_lines.tokens(chat_lines.customer_messages(lines), keep_empty=True)
         edits = (
             self._with_interval(self._edits(), "edited_at")
             .groupBy(F.col("stopword").alias(KEYWORD), "interval")
             .agg(F.max_by("listed", F.struct("edited_at", "edit_id")).alias("listed"))
         )
-        unedited = self._stopwords().select(F.col("stopword").alias(KEYWORD), F.lit(True).alias("listed"))
+        unedited = self._stopwords().select(F.col("stopword").alias(KEYWORD), F.lit(True).alias("listed")).distinct()
         # A word's timeline has at most one count and one edit per interval; the unedited list has no interval at all.
-        timeline = chat_lines.count_keywords(uses, "interval").unionByName(edits, True).unionByName(unedited, True)
+        timeline = self._count_tokens(batch, edits).unionByName(edits, True).unionByName(unedited, True)
         so_far = Window.partitionBy(KEYWORD).orderBy(F.asc_nulls_first("interval"))
         judged = timeline.withColumn("listed", F.last("listed", ignorenulls=True).over(so_far))
         dropped = F.sum(F.when(F.col("listed"), F.col(OCCURANCE)).otherwise(0))
         by_token = judged.where(F.col(OCCURANCE).isNotNull()).groupBy(KEYWORD)
-        self._counts.write(by_token.agg((F.sum(OCCURANCE) - dropped).alias(OCCURANCE), dropped.alias("dropped")), batch_id)
+        counts = by_token.agg((F.sum(OCCURANCE) - dropped).alias(OCCURANCE), dropped.alias("dropped"))
+        self._counts.write(counts, batch_id)
 
     def result(self) -> DataFrame:
         """The tokens that were kept at least once."""
         totals = self._counts.read().groupBy(KEYWORD).agg(*(F.sum(name).alias(name) for name in (OCCURANCE, "dropped")))
         return totals.where(F.col(OCCURANCE) > 0)
 
+    def _count_tokens(self, batch: DataFrame, edits: DataFrame) -> DataFrame:
+        """Edited words are counted per interval. For all others the time makes no difference, so they get one row."""
+        lines = self._with_interval(batch, "received_at")
+        uses = chat_lines.tokens(chat_lines.customer_messages(lines), keep_empty=True)
+        edited = edits.select(KEYWORD, F.lit(True).alias("is_edited")).distinct()
+        interval = F.when(F.col("is_edited"), F.col("interval")).alias("interval")
+        return chat_lines.count_keywords(join_lookup(uses, edited, [KEYWORD], "left"), interval)
+
     def _with_interval(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withColumn("interval", F.window(time, f"{self._seconds} seconds")["start"])
 

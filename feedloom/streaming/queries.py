@@ -11,7 +11,8 @@ from feedloom.operators import chat_lines
 from feedloom.operators.feed_lines import FILE
 from feedloom.plans.learning import intents
 from feedloom.scratch import scratch_folder
-from feedloom.sources.replay import Inbox, replay, replay_in_deliveries
+from feedloom.sources.replay import Inbox, replay_in_deliveries
+from feedloom.sources.streams import topic_lines
 from feedloom.sources.tables import Tables
 from feedloom.streaming import customers, insurance, keywords, topic
 
@@ -20,14 +21,14 @@ def chat_keyword_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the chat lines into a keyword table and JSON counts, and return the table."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "keyword_stream")
     job = keywords.KeywordStream(output, tables.stopwords, table=output.name)
-    return job.drain(replay(tables.chat_lines())).result()
+    return job.drain(tables.stream("chat_lines")).result()
 
 
 def chat_topic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a keyword table and JSON counts, and return the counts added up."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "topic_stream")
-    job = keywords.KeywordStream(output, tables.stopwords, "record_value", output.name)
-    return job.drain(replay(tables.chat_topic())).outputs.total_counts()
+    job = keywords.KeywordStream(output, tables.stopwords, table=output.name)
+    return job.drain(topic_lines(tables.stream("chat_topic"))).outputs.total_counts()
 
 
 class _StreamStoppedBetweenWrites(keywords.KeywordStream):
@@ -62,54 +63,54 @@ def stream_keyword_running_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Keep each keyword's count over all chats so far."""
     tables = Tables(spark, data_dir)
     job = keywords.RunningKeywordCounts(scratch_folder(spark, "running_counts"), tables.stopwords())
-    return job.drain(replay(tables.chat_lines())).result()
+    return job.drain(tables.stream("chat_lines")).result()
 
 
 def stream_keyword_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count keywords per 50 seconds of arrival time."""
     tables = Tables(spark, data_dir)
     job = keywords.IntervalKeywordCounts(scratch_folder(spark, "interval_counts"), tables.stopwords)
-    return job.drain(replay(tables.chat_lines())).result()
+    return job.drain(tables.stream("chat_lines")).result()
 
 
 def stream_stopword_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens kept and dropped while the stopword list is being edited."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "stopword_reload")
     job = keywords.EditedStopwordCounts(output, tables.stopwords, tables.stopword_edits)
-    return job.drain(replay(tables.chat_lines())).result()
+    return job.drain(tables.stream("chat_lines")).result()
 
 
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the keywords that make up 0.5% or more of the stream, in memory of fixed size."""
     tables = Tables(spark, data_dir)
     job = keywords.HeavyKeywords(scratch_folder(spark, "heavy_keywords"), tables.stopwords)
-    return job.drain(replay(tables.chat_lines())).result()
+    return job.drain(tables.stream("chat_lines")).result()
 
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's messages into support sessions."""
     tables = Tables(spark, data_dir)
     job = customers.ChatSessions(scratch_folder(spark, "sessions"), tables.stopwords)
-    return job.drain(replay(tables.chat_lines())).result()
+    return job.drain(tables.stream("chat_lines")).result()
 
 
 def stream_customer_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's message count and latest chat."""
     job = customers.CustomerActivity(scratch_folder(spark, "customer_activity"))
-    return job.drain(replay(Tables(spark, data_dir).chat_lines())).result()
+    return job.drain(Tables(spark, data_dir).stream("chat_lines")).result()
 
 
 def stream_topic_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message of the topic exactly once."""
     output = scratch_folder(spark, "topic_landing")
-    return topic.TopicLanding(output, output.name).drain(replay(Tables(spark, data_dir).chat_topic())).result()
+    return topic.TopicLanding(output, output.name).drain(Tables(spark, data_dir).stream("chat_topic")).result()
 
 
 def stream_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five most recurring keywords of the past hour, every quarter hour."""
     tables = Tables(spark, data_dir)
     job = topic.TrendingKeywords(scratch_folder(spark, "trending"), tables.stopwords)
-    return job.drain(replay(tables.chat_topic())).result()
+    return job.drain(tables.stream("chat_topic")).result()
 
 
 def stream_intent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def stream_intent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "intent_scoring")
     labelled = intents.with_labels(chat_lines.customer_messages(tables.chat_lines()), tables.chat_intents())
     intents.IntentModel.train(labelled).save(output / "model")
-    return topic.IntentScoring(output, output / "model", output.name).drain(replay(tables.chat_topic())).result()
+    return topic.IntentScoring(output, output / "model", output.name).drain(tables.stream("chat_topic")).result()
 
 
 def stream_feed_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +134,4 @@ def stream_profession_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten leading state and profession groups of each protocol as records arrive."""
     tables = Tables(spark, data_dir)
     job = insurance.ProfessionLeaders(scratch_folder(spark, "profession_leaders"), tables.master_lines())
-    return job.drain(replay(tables.records().select("statecode", "custnum", "networkurl"))).result()
+    return job.drain(tables.stream("insurance_records", "statecode", "custnum", "networkurl")).result()

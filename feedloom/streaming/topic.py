@@ -9,9 +9,9 @@ from feedloom.operators import chat_lines
 from feedloom.operators.chat_lines import KEYWORD, OCCURANCE, TOPIC_RECORD_KEY
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
-from feedloom.operators.sizing import reusable
 from feedloom.plans.chat.keyword_job import COUNTS_SCHEMA
 from feedloom.plans.learning.intents import IntentModel
+from feedloom.scratch import materialize
 from feedloom.sinks.tables import BatchTable, UpsertTable
 from feedloom.storage import Location
 from feedloom.streaming.deduplication import unseen_topic_records
@@ -76,7 +76,7 @@ class TrendingKeywords(StreamJob):
         self._step_minutes = step_minutes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = reusable(unseen_topic_records(batch.drop("record_key"), self._seen.read(before=batch_id)))
+        new = materialize(unseen_topic_records(batch.drop("record_key"), self._seen.read(before=batch_id)))
         added, _ = run_together(
             batch.sparkSession,
             lambda: self._steps.write(self._count_per_step(new), batch_id),
