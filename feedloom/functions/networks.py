@@ -41,13 +41,13 @@ _SQL_BODIES = {
 }
 
 
-def register_sql_functions(spark: SparkSession, **names: str) -> None:
-    """Make the three functions callable from SQL, under their own names unless renamed: `clean_name="scrub"`.
+def register_sql_functions(spark: SparkSession, **aliases: str) -> None:
+    """Make the three functions callable from SQL under their own names, and any `aliases`: `clean_name="scrub"`.
 
     They are SQL functions, which Spark inlines into the calling query, so no row goes through Python.
     """
-    if unknown := names.keys() - _SQL_BODIES.keys():
+    if unknown := aliases.keys() - _SQL_BODIES.keys():
         raise ValueError(f"no such function: {', '.join(sorted(unknown))}")
-    for function, body in _SQL_BODIES.items():
-        name = names.get(function, function)
+    bodies = _SQL_BODIES | {alias: _SQL_BODIES[function] for function, alias in aliases.items()}
+    for name, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS STRING RETURN {body}")

@@ -37,8 +37,8 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_first_line(lines: DataFrame) -> DataFrame:
-    """Give every line its file's `first_line`, without bringing a file's lines together."""
-    return join_lookup(lines, first_lines(lines), FILE)
+    """Give every line its file's `first_line`, unless it has it, without bringing a file's lines together."""
+    return lines if "first_line" in lines.columns else join_lookup(lines, first_lines(lines), FILE)
 
 
 def is_header_line() -> Column:

@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import tokenize
 from feedloom.operators import chat_lines
 from feedloom.operators.chat_lines import KEYWORD, OCCURANCE
+from feedloom.sinks.catalog import register_view
 from feedloom.sinks.files import read_json, read_parquet, replace_partitions
 from feedloom.sinks.tables import BatchTable
 from feedloom.storage import Location
@@ -56,6 +58,14 @@ def process_backlog(lines: DataFrame, stopwords: DataFrame, outputs: KeywordOutp
     return outputs.write_counts(outputs.write_keywords(lines, stopwords, batch_id), batch_id)
 
 
+def offer_views(lines: DataFrame, stopwords: DataFrame) -> None:
+    """Offer SQL users the stopwords and each step from a customer's message to its tokens, replacing earlier views."""
+    chats = chat_lines.customer_messages(lines).select("id", "chat")
+    register_view(chats.withColumn("chat_tokens", tokenize(F.col("chat"))), "customer_chats")
+    register_view(chat_lines.tokens(chats, keep_empty=True).withColumnRenamed(KEYWORD, CHAT_SPLITS), "customer_tokens")
+    register_view(stopwords, "stopwords")
+
+
 def count_per_interval(lines: DataFrame, stopwords: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """Keyword counts per `interval_start`; intervals start at multiples of their length since 1970."""
     timed = lines.select(F.window("received_at", f"{seconds} seconds")["start"].alias("interval_start"), "raw_line")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import cached_property, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,10 @@ class BatchRun:
         """
         if not jobs or set(jobs) - set(JOBS):
             raise ValueError(f"choose one or more of {', '.join(JOBS)}")
-        run_together(self.output.spark, *(lambda job=job: self._finish(job) for job in set(jobs)))
+        if unfinished := [job for job in JOBS if job in jobs and not self._marker(job).exists()]:
+            log.info("running %s", ", ".join(unfinished))
+            lines = feed_lines.with_first_line(self.lines)
+            run_together(self.output.spark, *(partial(self._finish, job, lines) for job in unfinished))
         counts = (
             rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("output_name"), "row_count")
             for name, rows in self._finished_outputs().items()
@@ -68,34 +71,30 @@ class BatchRun:
         _check_counts(dict(report.collect()))
         return report
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        return feed_lines.csv_records(self.lines, self.settings.escape)
-
-    def _finish(self, job: str) -> None:
-        if self._marker(job).exists():
-            log.info("%s was finished by an earlier run", job)
-            return
-        {"clean": self._clean, "curate": self._curate, "enrich": self._enrich, "rank": self._rank}[job]()
+    def _finish(self, job: str, lines: DataFrame) -> None:
+        {"clean": self._clean, "curate": self._curate, "enrich": self._enrich, "rank": self._rank}[job](lines)
         self._marker(job).touch()
 
     def _marker(self, job: str) -> Location:
         return self.output / "_finished" / job
 
-    def _clean(self) -> None:
+    def _records(self, lines: DataFrame) -> DataFrame:
+        return feed_lines.csv_records(lines, self.settings.escape)
+
+    def _clean(self, lines: DataFrame) -> None:
         settings = self.settings
-        clean_merge.clean_and_merge(self.lines, self.output, settings.partitions, settings.slice_dates, resume=True)
+        clean_merge.clean_and_merge(lines, self.output, settings.partitions, settings.slice_dates, resume=True)
 
-    def _curate(self) -> None:
-        staged = enrichment.stage(self._records, self.clock)
-        publishing.publish_curated(staged, self.output, self.settings.table_prefix, self.settings.single_file, load_no=1)
+    def _curate(self, lines: DataFrame) -> None:
+        staged, settings = enrichment.stage(self._records(lines), self.clock), self.settings
+        publishing.publish_curated(staged, self.output, settings.table_prefix, settings.single_file, load_no=1)
 
-    def _enrich(self) -> None:
-        staged = enrichment.stage(self._records, self.clock)
-        publishing.publish_enriched(staged, self.master, self.output / "enriched", self.clock, self.settings.single_file)
+    def _enrich(self, lines: DataFrame) -> None:
+        staged, target = enrichment.stage(self._records(lines), self.clock), self.output / "enriched"
+        publishing.publish_enriched(staged, self.master, target, self.clock, self.settings.single_file)
 
-    def _rank(self) -> None:
-        ranked = publishing.publish_ranking(self._records, self.master, self.settings.database)
+    def _rank(self, lines: DataFrame) -> None:
+        ranked = publishing.publish_ranking(self._records(lines), self.master, self.settings.database)
         if not self.settings.database:
             overwrite_table(ranked, f"{self.settings.table_prefix}_ranking", self.output / "ranking")
 

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # Names that SQL users and the downstream database know these outputs by.
 FEED_VIEW, CUSTOMER_VIEW, STATE_VIEW = "insureview", "custview", "statesview"
+NAME_CLEANER = "remspecialcharudf"
 RANKING_TABLE = "insureaggregated"
 
 
@@ -41,15 +42,16 @@ def publish_curated(
 
     The table `<prefix>_staged` and the folders `curated_json` and `curated_csv` are replaced. The external table
     `<prefix>_curated` gets one more load; giving the `load_no` of a stopped run repeats that load instead.
-    The feeds are parsed once, for the staging table, and all else is drawn from there.
+    Each output is drawn from the one before, so the feeds are parsed once and the names are scrubbed once.
     """
     curated = enrichment.curate(overwrite_table(staged, f"{table_prefix}_staged", output / "staged"))
     table = BatchTable(output / "curated", curated.schema, name=f"{table_prefix}_curated")
+    added = table.write(curated, table.next_batch() if load_no is None else load_no)
     complete_rows, *_ = run_together(
         staged.sparkSession,
-        lambda: table.write(curated, table.next_batch() if load_no is None else load_no).count(),
-        lambda: write_json(curated, output / "curated_json", single_file),
-        lambda: write_tilde_csv(curated, output / "curated_csv", single_file),
+        added.count,
+        lambda: write_json(added, output / "curated_json", single_file),
+        lambda: write_tilde_csv(added, output / "curated_csv", single_file),
     )
     log.info("curated %d complete rows", complete_rows)
     return Curated(table.read(), complete_rows)
@@ -60,7 +62,7 @@ def offer_views(staged: DataFrame, master: DataFrame) -> None:
     register_view(staged, FEED_VIEW)
     register_view(master_lines.customers(master).drop("line_id"), CUSTOMER_VIEW)
     register_view(master_lines.states(master).drop("line_id"), STATE_VIEW)
-    register_sql_functions(staged.sparkSession)
+    register_sql_functions(staged.sparkSession, clean_name=NAME_CLEANER)
 
 
 def publish_enriched(

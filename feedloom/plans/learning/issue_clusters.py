@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
@@ -28,10 +28,10 @@ def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     """
     with_keywords = messages.where(F.size("keywords") > 0)
     bags = materialize(with_keywords.groupBy(F.sort_array("keywords").alias("keywords")).count(), "bags")
-    bag_count = bags.count()
-    if not bag_count:
+    model = _fit(bags, clusters)
+    if model is None:
         return with_keywords.withColumn("cluster_id", F.lit(0))
-    return _fit(bags, bag_count, clusters).transform(with_keywords).select(*messages.columns, "cluster_id")
+    return model.transform(with_keywords).select(*messages.columns, "cluster_id")
 
 
 def describe_clusters(clustered: DataFrame, count: int = 10) -> DataFrame:
@@ -48,14 +48,17 @@ def describe_clusters(clustered: DataFrame, count: int = 10) -> DataFrame:
     return clustered.groupBy("cluster_id").agg(F.count("*").alias("messages")).join(telling, "cluster_id")
 
 
-def _fit(bags: DataFrame, bag_count: int, clusters: int) -> PipelineModel:
+def _fit(bags: DataFrame, clusters: int) -> PipelineModel | None:
+    """The model, or None if no keyword tells any two bags apart."""
+    if not (bag_count := bags.count()):
+        return None
+    hashing = HashingTF(inputCol="keywords", outputCol="counts", numFeatures=_FEATURES)
+    idf = IDF(inputCol="counts", outputCol="weights").fit(hashing.transform(bags))
+    if set(idf.docFreq) <= {0, bag_count}:
+        return None
+    features = [hashing, idf, Normalizer(inputCol="weights", outputCol="features")]
     # K-means draws its starting points partition by partition. A layout that depends on the bags alone makes the
     # result the same for any order or partitioning of the messages.
     laid_out = bags.repartition(math.ceil(bag_count / _BAGS_PER_PARTITION), "keywords").sortWithinPartitions("keywords")
-    stages = [
-        HashingTF(inputCol="keywords", outputCol="counts", numFeatures=_FEATURES),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=clusters, maxIter=_ITERATIONS, seed=_SEED, weightCol="count", predictionCol="cluster_id"),
-    ]
-    return Pipeline(stages=stages).fit(laid_out)
+    k_means = KMeans(k=clusters, maxIter=_ITERATIONS, seed=_SEED, weightCol="count", predictionCol="cluster_id")
+    return PipelineModel([*features, k_means.fit(PipelineModel(features).transform(laid_out))])

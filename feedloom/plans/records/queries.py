@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.networks import register_sql_functions
 from feedloom.operators.enrichment import CountedMaster
 from feedloom.operators.feed_lines import csv_records
 from feedloom.plans.records import coverage, demographics, issuers, maintenance, networks, quality
@@ -13,7 +14,8 @@ from feedloom.sources.tables import Tables
 
 
 def network_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scrub every network name by both rules."""
+    """Scrub every network name by both rules, and leave the rules callable from SQL."""
+    register_sql_functions(spark)
     return networks.cleaned_names(Tables(spark, data_dir).records())
 
 

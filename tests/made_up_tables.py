@@ -12,18 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedloom import schemas
-
-SCHEMAS = {
-    "insurance_feed1": schemas.FEED_LINE,
-    "insurance_feed2": schemas.FEED_LINE,
-    "insurance_records": schemas.LOADED_RECORD,
-    "master_lines": schemas.MASTER_LINE,
-    "chat_lines": schemas.CHAT_LINE,
-    "chat_topic": schemas.TOPIC_RECORD,
-    "chat_intents": schemas.CHAT_INTENT,
-    "stopwords": schemas.STOPWORD,
-    "stopword_edits": schemas.STOPWORD_EDIT,
-}
+from feedloom.sources.tables import TABLE_SCHEMAS
 
 HEADER = ",".join(schemas.FEED_COLUMNS)
 LONG = "Längé " * 60
@@ -49,12 +38,14 @@ STOPWORDS = ["the", "the", "don't", "The ", "Lost", "back\\", "${x}", "unused"]
 EDGES_IN_TIME = [0, 49.999999, 50, 600, 600.000001, 900, 1800, 1800.000001, 3600.000001, 7200, 86399.999999]
 
 
-def write_tables(folder: Path, **rows: list[tuple]) -> str:
-    """Write all input tables; those that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
+def write_tables(folder: Path, parts: int = 1, **rows: list[tuple]) -> str:
+    """Write all input tables, each as a folder of `parts` files; those that are not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(parts):
+            table = pa.Table.from_pylist(records[part::parts], to_arrow_schema(schema))
+            pq.write_table(table, folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 
