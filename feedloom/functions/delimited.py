@@ -10,9 +10,9 @@ from feedloom.functions.text import empty_to_null
 QUOTE = '"'
 
 
-def field_count(line: Column) -> Column:
-    """How many fields `split_plain` gives, without building them."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+def field_count(line: Column, delimiter: str = ",") -> Column:
+    """How many fields a split at an ASCII character gives, without building them."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter))) + 1
 
 
 def split_plain(line: Column) -> Column:

@@ -29,6 +29,10 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def upper_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def tokenize(text: Column) -> Column:
     """Cut at every white space character; two in a row, or one at either end, give an empty token."""
     return F.split(text, r"\s", -1)

@@ -34,7 +34,9 @@ def messages(lines: DataFrame, column: str = "raw_line") -> DataFrame:
 
 
 def customer_messages(lines: DataFrame, column: str = "raw_line") -> DataFrame:
-    return messages(lines, column).where(F.col("type") == CUSTOMER).drop("type")
+    """The customers' messages. Most other lines are told by their last character and are not even split."""
+    may_fit = F.col(column).endswith(CUSTOMER) | F.col(column).endswith("~")
+    return messages(lines.where(may_fit), column).where(F.col("type") == CUSTOMER).drop("type")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -158,3 +158,19 @@ FROM (
     SELECT *, record_offset - lag(record_offset) OVER by_offset - 1 AS skipped, max(created_at) OVER by_offset AS newest
     FROM records WINDOW by_offset AS (PARTITION BY partition_no ORDER BY record_offset))
 GROUP BY partition_no"""
+
+UNANSWERED_CONVERSATIONS = f"""
+WITH {TOPIC_RECORDS},
+turns AS (
+    SELECT *, count(*) FILTER (type = 'a') OVER (PARTITION BY record_key) AS agent_messages,
+           count(*) FILTER (type = 'a') OVER (
+               PARTITION BY record_key ORDER BY created_at DESC, partition_no DESC, record_offset DESC) AS answers_after
+    FROM messages WHERE type IN ('c', 'a') AND record_key IS NOT NULL)
+SELECT record_key, min(created_at) AS waiting_since, count(*) AS unanswered_messages, agent_messages
+FROM turns WHERE answers_after = 0 GROUP BY ALL"""
+
+DOUBLE_SENDS = f"""
+WITH {CHATS}
+SELECT line_id, id, type, date_diff('microsecond', lag(received_at) OVER same_message, received_at) / 1e6 AS seconds_after
+FROM messages WINDOW same_message AS (PARTITION BY id, type, chat ORDER BY received_at, line_id)
+QUALIFY seconds_after <= 3"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.chat_lines import malformed_lines
-from feedloom.plans.chat import audiences, cooccurrence, keyword_job, topic, trends, vocabulary
+from feedloom.plans.chat import audiences, conversations, cooccurrence, delivery, keyword_job, trends, vocabulary
 from feedloom.scratch import scratch_folder
 from feedloom.sinks.files import write_parquet
 from feedloom.sources.tables import Tables
@@ -98,12 +98,22 @@ def keywords_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long customers wait for each agent."""
-    return topic.reply_times(Tables(spark, data_dir).chat_topic())
+    return conversations.reply_times(Tables(spark, data_dir).chat_topic())
+
+
+def unanswered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the conversations in which a customer is still waiting."""
+    return conversations.unanswered(Tables(spark, data_dir).chat_topic())
+
+
+def chat_double_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the chat lines that were sent twice within seconds."""
+    return delivery.double_sends(Tables(spark, data_dir).chat_lines())
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the topic for skipped, redelivered and late records."""
-    return topic.offset_audit(Tables(spark, data_dir).chat_topic())
+    return delivery.offset_audit(Tables(spark, data_dir).chat_topic())
 
 
 def _chats(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.casts import to_type
-from feedloom.functions.delimited import QUOTE, field_count, plain_field, split_csv
+from feedloom.functions.casts import apply_schema, to_type
+from feedloom.functions.delimited import QUOTE, field_count, field_values, plain_field, split_csv
 from feedloom.functions.text import is_blank
 from feedloom.operators import feed_lines
 from feedloom.operators.feed_lines import DELIVERY_ORDER, FILE, TYPED_COLUMNS, WIDTH
@@ -55,6 +55,14 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     return per_text.where(F.col("feed1_copies") + F.col("feed2_copies") > 1)
 
 
+def file_novelty(records: DataFrame) -> DataFrame:
+    """Per file, how many of its plain records nothing had delivered before. A file that was sent again has none."""
+    first_copies = records.groupBy("raw_line").agg(F.min(F.struct(*DELIVERY_ORDER, "file_name")).alias("first"))
+    new = first_copies.groupBy("first.feed", "first.file_name").agg(F.count("*").alias("new_records"))
+    counts = records.groupBy(*FILE).agg(F.count("*").alias("records")).join(new, list(FILE), "left").na.fill(0)
+    return counts.withColumn("new_share", F.col("new_records") / F.col("records"))
+
+
 def reconciliation(records: DataFrame) -> DataFrame:
     """Per business date, the distinct plain records that only one feed sent and those that both sent."""
     in_feed1, in_feed2 = F.col("feed1_copies") > 0, F.col("feed2_copies") > 0
@@ -84,6 +92,17 @@ def recover_rejects(data: DataFrame) -> DataFrame:
     return feed_lines.parse_csv(recoverable).select("feed", "line_id", "plain_fields", *FEED_COLUMNS)
 
 
+def recover_wrong_delimiter(data: DataFrame, delimiters: str = ";|\t") -> DataFrame:
+    """As typed records, the lines of the wrong width that one of the `delimiters` splits into the declared fields."""
+    line = F.col("raw_line")
+    fitting = F.coalesce(*(F.when(field_count(line, delimiter) == WIDTH, delimiter) for delimiter in delimiters))
+    tried = with_computed_once(data.where(field_count(line) != WIDTH), "delimiter", fitting)
+    fields = F.split(F.replace(line, "delimiter", F.lit("\n")), "\n", -1)
+    split = with_computed_once(tried.where(F.col("delimiter").isNotNull()), "fields", fields)
+    typed = apply_schema(field_values(F.col("fields"), range(WIDTH)), FEED_RECORD)
+    return split.select("feed", "line_id", "delimiter", *typed)
+
+
 def late_arrivals(records: DataFrame, allowed_lag_days: int = 1) -> DataFrame:
     """Per feed and delivery day, how far the business dates of the CSV records lag behind."""
     per_date = records.groupBy("feed", F.col("delivered_at").cast("date").alias("delivery_date"), "businessdate").count()

@@ -91,6 +91,15 @@ SELECT raw_line, count(*) FILTER (feed = 1) AS feed1_copies, count(*) FILTER (fe
        min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
 FROM plain_records GROUP BY raw_line HAVING count(*) > 1"""
 
+FILE_NOVELTY = f"""
+WITH {FEEDS}
+SELECT feed, file_name, count(*) AS records, count(*) FILTER (copy_no = 1) AS new_records,
+       new_records / records AS new_share
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY raw_line ORDER BY delivered_at, feed, line_id) AS copy_no
+    FROM plain_records)
+GROUP BY feed, file_name"""
+
 DATE_SLICES = f"""
 WITH {FEEDS}
 SELECT businessdate, count(*) AS records, count(DISTINCT nullif(custnum, '')) AS customers,
@@ -117,6 +126,15 @@ WITH {FEEDS}
 SELECT feed, line_id, len(plain)::INT AS plain_fields, {TEN_COLUMNS}
 FROM csv_records WHERE len(plain) > 10 AND len(f) = 10"""
 
+RECORDS_WITH_ANOTHER_DELIMITER = f"""
+WITH {FEEDS}
+SELECT feed, line_id, delimiter, {TYPED_FIELDS}
+FROM (
+    SELECT *, [mark FOR mark IN [';', '|', chr(9)] IF len(string_split(raw_line, mark)) = 10][1] AS delimiter,
+           [nullif(field, '') FOR field IN string_split(raw_line, delimiter)] AS f
+    FROM data_lines WHERE len(plain) <> 10)
+WHERE delimiter IS NOT NULL"""
+
 HEADER_STATUS = f"""
 WITH {FEEDS},
 files AS (SELECT DISTINCT feed, file_name, {_HEADER_NAMES} AS names FROM feed_lines)

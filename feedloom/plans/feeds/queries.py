@@ -82,6 +82,11 @@ def feed_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_records(_plain_records(spark, data_dir))
 
 
+def feed_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each file was new when it came."""
+    return audits.file_novelty(_plain_records(spark, data_dir))
+
+
 def feed_date_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one text slice per business date and describe each."""
     return clean_merge.store_date_slices(_plain_records(spark, data_dir), scratch_folder(spark, "slices") / "output")
@@ -103,6 +108,11 @@ def feed_reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.recover_rejects(feed_lines.data_lines(Tables(spark, data_dir).feed_lines()))
 
 
+def feed_delimiter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the lines that were rejected because they use another delimiter than the comma."""
+    return audits.recover_wrong_delimiter(feed_lines.data_lines(Tables(spark, data_dir).feed_lines()))
+
+
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's header with the declared schema."""
     return headers.check_headers(Tables(spark, data_dir).feed_lines())

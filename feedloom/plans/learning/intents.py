@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.concurrency import run_together
@@ -87,6 +87,14 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return counts.withColumn("accuracy", F.col("correct") / F.col("messages"))
 
 
+def daily_mix(messages: DataFrame, model: IntentModel) -> DataFrame:
+    """Per day, the messages of each intent and their share. The model stands in wherever a label is missing."""
+    intent = F.coalesce("intent", "predicted_intent").alias("intent")
+    by_day = model.predict(messages).groupBy(F.col("received_at").cast("date").alias("chat_date"), intent)
+    counts = by_day.agg(F.count("*").alias("messages"), F.count("intent").alias("labelled"))
+    return counts.withColumn("day_share", F.col("messages") / F.sum("messages").over(Window.partitionBy("chat_date")))
+
+
 def _with_features(messages: DataFrame) -> DataFrame:
     words = messages.withColumn("words", F.regexp_extract_all(F.lower("chat"), F.lit(_WORD), 0))
     pairs = NGram(inputCol="words", outputCol="pairs").transform(words)

@@ -31,6 +31,12 @@ def chat_intent_accuracy(spark: SparkSession, data_dir: str, held_out_from: str
     return intents.accuracy(_predictions(Tables(spark, data_dir), held_out_from, scratch_folder(spark, "intents")))
 
 
+def chat_intent_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all labelled chats and show which intents make up each day's customer messages."""
+    messages = _labelled_messages(Tables(spark, data_dir))
+    return intents.daily_mix(messages, intents.IntentModel.train(messages))
+
+
 def chat_issue_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer messages into twenty issues; a description of each is stored too."""
     output = scratch_folder(spark, "issue_clusters")
@@ -50,10 +56,13 @@ def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.related_keywords(_keyword_arrays(Tables(spark, data_dir)))
 
 
+def _labelled_messages(tables: Tables) -> DataFrame:
+    return intents.with_labels(chat_lines.customer_messages(tables.chat_lines()), tables.chat_intents())
+
+
 def _predictions(tables: Tables, held_out_from: str, output: Location) -> DataFrame:
-    messages = intents.with_labels(chat_lines.customer_messages(tables.chat_lines()), tables.chat_intents())
     held_out = F.col("received_at").cast("date") >= held_out_from
-    return intents.classify(messages.withColumn("held_out", held_out), output / "model")
+    return intents.classify(_labelled_messages(tables).withColumn("held_out", held_out), output / "model")
 
 
 def _clustered(tables: Tables, output: Location) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the master file jobs in DuckDB's SQL."""
 
-from feedloom.operators.duckdb_sql import CHATS, MASTER, csv_fields, is_blank
+from feedloom.operators.duckdb_sql import CHATS, MASTER, SPACE, csv_fields, is_blank
 
 SPLIT_BY_FIELD_COUNT = f"""
 WITH {MASTER}
@@ -28,6 +28,20 @@ uses AS (
 SELECT repeated.*, count(record_id) AS records, count(record_id) * (line_count - 1) AS extra_rows
 FROM repeated LEFT JOIN uses USING (kind, master_key) GROUP BY kind, master_key, line_count, variants"""
 
+KEY_REPAIRS = rf"""
+WITH {MASTER},
+known AS (SELECT 'state' AS kind, statecode AS key FROM state_lines UNION SELECT 'customer', custid FROM customer_lines),
+written AS (
+    SELECT *, regexp_replace(key, '^{SPACE}+|{SPACE}+$', '', 'g') AS trimmed, count(*) AS records
+    FROM (SELECT 'state' AS kind, statecode AS key FROM insurance_records
+          UNION ALL SELECT 'customer', custnum FROM insurance_records) ANTI JOIN known USING (kind, key)
+    WHERE key IS NOT NULL GROUP BY ALL)
+SELECT w.kind, w.key AS written_key, k.key AS repaired_key, records
+FROM written w LEFT JOIN known k ON k.kind = w.kind AND k.key = if(
+    w.kind = 'state',
+    translate(trimmed, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+    regexp_replace(trimmed, '^(?:[A-Za-z]+-?)?0*([0-9]+)$', '\1'))"""
+
 LAST_KNOWN_CUSTOMER_VALUES = f"""
 WITH {MASTER}
 SELECT custid, arg_max(firstname, line_id) AS firstname, arg_max(lastname, line_id) AS lastname,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.plans.master import customers, splitting
+from feedloom.plans.master import customers, keys, splitting
 from feedloom.plans.master.customer_table import CustomerTable
 from feedloom.scratch import scratch_folder
 from feedloom.sources.tables import Tables
@@ -25,7 +25,13 @@ def master_csv_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that the master file repeats."""
     tables = Tables(spark, data_dir)
-    return splitting.repeated_keys(tables.master_lines(), tables.records())
+    return keys.repeated_keys(tables.master_lines(), tables.records())
+
+
+def master_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the records' unknown state codes and customer numbers to the known keys they were meant to be."""
+    tables = Tables(spark, data_dir)
+    return keys.key_repairs(tables.master_lines(), tables.records())
 
 
 def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Two ways to split the ragged master file, and a check of the keys it repeats."""
+"""Two ways to split the ragged master file."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.delimited import field_values, plain_field, split_csv, split_plain
+from feedloom.functions.delimited import field_values, split_csv, split_plain
 from feedloom.functions.text import is_blank
 from feedloom.operators.master_lines import line_kind, master_columns
 from feedloom.operators.projection import with_computed_once
@@ -66,23 +66,3 @@ def split_by_null_column(lines: DataFrame) -> DataFrame:
         *(value.alias(f"field{number}") for number, value in enumerate(values, start=1)),
         (F.size("fields") != F.when(is_state, len(STATE)).otherwise(len(CUSTOMER))).alias("suspect"),
     )
-
-
-def repeated_keys(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """The customer ids and state codes that stand on several lines, and the rows that each adds to a join."""
-    key = ["kind", "master_key"]
-    keyed = lines.select(line_kind().alias("kind"), plain_field(F.col("raw_line"), 0).alias("master_key"), "raw_line")
-    repeated = (
-        keyed.where((F.col("kind") != "reject") & (F.col("master_key") != ""))
-        .groupBy(*key)
-        .agg(F.count("*").alias("line_count"), F.count_distinct("raw_line").alias("variants"))
-        .where(F.col("line_count") > 1)
-    )
-    uses = (
-        records.select(F.col("custnum").alias("customer"), F.col("statecode").alias("state"))
-        .unpivot([], ["customer", "state"], *key)
-        .groupBy(*key)
-        .agg(F.count("*").alias("records"))
-    )
-    counted = repeated.join(uses, key, "left").na.fill(0)
-    return counted.withColumn("extra_rows", F.col("records") * (F.col("line_count") - 1))

@@ -54,6 +54,23 @@ FROM (SELECT {name}::VARCHAR AS value, count({name}) OVER (PARTITION BY {name})
     for name in FEED_COLUMNS
 )
 
+_CELLS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {name}::VARCHAR AS value, {table == 'csv_records'} AS is_new FROM {table}"
+    for name in FEED_COLUMNS
+    for table in ("insurance_records", "csv_records")
+)
+
+VALUE_DRIFT = f"""
+WITH {FEEDS},
+shares AS (
+    SELECT column_name, value, count(*) FILTER (is_new) / (SELECT nullif(count(*), 0) FROM csv_records) AS new,
+           count(*) FILTER (NOT is_new) / (SELECT nullif(count(*), 0) FROM insurance_records) AS old
+    FROM ({_CELLS}) WHERE column_name <> 'businessdate' GROUP BY column_name, value)
+SELECT column_name, sum(abs(new - old)) / 2 AS distance, sum(if(old = 0, new, 0)) AS unseen_share,
+       first(value ORDER BY abs(new - old) DESC, value NULLS FIRST) AS most_shifted_value,
+       first(new - old ORDER BY abs(new - old) DESC, value NULLS FIRST) AS shift
+FROM shares WHERE new - old IS NOT NULL GROUP BY column_name"""
+
 MISSING_PATTERNS = f"""
 SELECT sourcename,
        concat_ws(',', {", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in FEED_COLUMNS[:9])})

@@ -1,4 +1,4 @@
-"""What is missing from the loaded records, and what curation and enrichment would lose because of it."""
+"""What the loaded records hold and lack, and what curation and enrichment would lose because of it."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,16 @@ from feedloom.functions.text import is_blank
 from feedloom.operators import master_lines
 from feedloom.operators.enrichment import KEPT_COLUMNS
 from feedloom.operators.joins import join_lookup
+from feedloom.operators.sizing import reusable
 from feedloom.schemas import FEED_COLUMNS
 
+# The columns whose values should look much the same in every delivery.
+STEADY_COLUMNS = tuple(name for name in FEED_COLUMNS if name != "businessdate")
+
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """One row per column: its nulls, blanks, distinct values, longest value and most frequent value, all exact."""
-    cells = rows.select(*(F.col(name).cast("string") for name in columns)).unpivot([], None, "column_name", "value")
-    frequencies = cells.groupBy("column_name", "value").count()
+    frequencies = _cells(rows, columns).groupBy("column_name", "value").count()
     # A count of no nulls for every column keeps the profile whole when there are no rows at all.
     every_column = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("count")
@@ -33,6 +36,29 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> Da
     )
 
 
+def value_drift(stored: DataFrame, delivered: DataFrame, columns: Sequence[str] = STEADY_COLUMNS) -> DataFrame:
+    """Per column, how far the values of a delivery stray from the stored ones. Null counts as a value.
+
+    `distance` is the share of the delivered rows that would need another value for both to be distributed alike, and
+    `unseen_share` the share whose value is new. `most_shifted_value` gained or lost the largest share, by `shift`.
+    """
+    sides = _cells(stored, columns).withColumn("is_new", F.lit(False)).unionByName(
+        _cells(delivered, columns).withColumn("is_new", F.lit(True))
+    )
+    by_value = sides.groupBy("column_name", "value")
+    counts = reusable(by_value.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")))
+    totals = counts.agg(F.struct(*((F.sum(side) / len(columns)).alias(side) for side in ("old", "new")))).scalar()
+    old_share, new_share = (F.try_divide(side, totals[side]) for side in ("old", "new"))
+    shares = counts.withColumns({"new_share": new_share, "shift": new_share - old_share}).where(F.isnotnull("shift"))
+    largest = F.min(F.struct(-F.abs("shift"), "value", "shift"))
+    return shares.groupBy("column_name").agg(
+        (F.sum(F.abs("shift")) / 2).alias("distance"),
+        F.sum(F.when(F.col("old") == 0, F.col("new_share")).otherwise(0)).alias("unseen_share"),
+        largest["value"].alias("most_shifted_value"),
+        largest["shift"].alias("shift"),
+    )
+
+
 def missing_patterns(records: DataFrame) -> DataFrame:
     """Per source, how many records lack which combination of the columns that curation requires."""
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in KEPT_COLUMNS)).alias("missing_columns")
@@ -57,5 +83,10 @@ def join_losses(records: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per `column_name` and `value` as text, so that one scan and one shuffle serve all columns."""
+    return rows.select(*(F.col(name).cast("string") for name in columns)).unpivot([], None, "column_name", "value")
+
+
 def _status(key: str, found: str) -> Column:
     return F.when(F.isnull(key), "missing").when(F.col(found), "ok").otherwise("unknown")

@@ -40,6 +40,12 @@ def records_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(Tables(spark, data_dir).records())
 
 
+def records_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per column how far the feeds stray from the loaded records, before they are loaded too."""
+    tables = Tables(spark, data_dir)
+    return quality.value_drift(tables.records(), csv_records(tables.feed_lines()))
+
+
 def records_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source which combinations of columns are missing."""
     return quality.missing_patterns(Tables(spark, data_dir).records())

@@ -89,7 +89,7 @@ def _feed_line(draw: random.Random, first_line: str) -> str:
     if draw.random() < 0.25:
         fields[:3] = draw.choice(BAD_IDS), draw.choice(BAD_IDS[:4]), draw.choice(BAD_DAYS + DAYS[:2])
     quoted = ['"' + field.replace('"', '""') + '"' if {",", '"'} & set(field) else field for field in fields]
-    return ",".join([*quoted, "extra", "more"][: draw.choice([3, 9, 11, 12] + [10] * 20)])
+    return draw.choice(";|\t" + "," * 60).join([*quoted, "extra", "more"][: draw.choice([3, 9, 11, 12] + [10] * 20)])
 
 
 def _feed(draw: random.Random) -> list[tuple]:
@@ -125,7 +125,9 @@ def _records(draw: random.Random) -> list[tuple]:
     chain = draw.sample(range(-30, 200, 3), 40)
     links = [*zip(chain, chain[1:]), (2147483647, -2147483648), (900, None), (None, 901), (902, 902)]
     broken_lines = ["two\nlines", "return\r", "\r\n", "nul\0"]
-    values += [[*link, None, "BX", None, draw.choice(broken_lines), None, "8", None, None] for link in links]
+    for link in links:
+        custnum = draw.choice(["8", " 8\t", "C-008", "c8", "0500", "000", "C-", "-8", "C-404"])
+        values.append([*link, None, "BX", None, draw.choice(broken_lines), None, custnum, None, None])
     return [(number - 7, *row, _time(draw)) for number, row in enumerate(values)]
 
 

@@ -27,10 +27,12 @@ SQL_OF = {
     feeds.feed_cleaning_metrics: feeds_sql.CLEANING_METRICS,
     feeds.feed_merge_check: feeds_sql.MERGE_CHECK,
     feeds.feed_duplicate_records: feeds_sql.DUPLICATE_RECORDS,
+    feeds.feed_file_novelty: feeds_sql.FILE_NOVELTY,
     feeds.feed_date_slices: feeds_sql.DATE_SLICES,
     feeds.feed_csv_load: feeds_sql.CSV_RECORDS,
     feeds.feed_cast_failures: feeds_sql.CAST_FAILURES,
     feeds.feed_reject_recovery: feeds_sql.RECOVERED_REJECTS,
+    feeds.feed_delimiter_recovery: feeds_sql.RECORDS_WITH_ANOTHER_DELIMITER,
     feeds.feed_header_check: feeds_sql.HEADER_STATUS,
     feeds.feed_schema_migration: feeds_sql.RECORDS_BY_COLUMN_NAME,
     feeds.feed_file_preview: feeds_sql.FILE_PREVIEWS,
@@ -40,6 +42,7 @@ SQL_OF = {
     master.master_split: master_sql.SPLIT_BY_FIELD_COUNT,
     master.master_csv_split: master_sql.SPLIT_BY_NULL_COLUMN,
     master.master_repeated_keys: master_sql.REPEATED_KEYS,
+    master.master_key_repairs: master_sql.KEY_REPAIRS,
     master.customer_master_upsert: master_sql.LAST_KNOWN_CUSTOMER_VALUES,
     master.lapsed_customers: master_sql.LAPSED_CUSTOMERS,
     master.customer_overview: master_sql.CUSTOMER_OVERVIEW,
@@ -48,6 +51,7 @@ SQL_OF = {
     records.network_directory: records_sql.NETWORK_DIRECTORY,
     records.network_name_near_matches: records_sql.NEAR_MATCHING_NAMES,
     records.records_column_profile: records_sql.COLUMN_PROFILE,
+    records.records_value_drift: records_sql.VALUE_DRIFT,
     records.records_missing_patterns: records_sql.MISSING_PATTERNS,
     records.records_join_losses: records_sql.JOIN_LOSSES,
     records.records_json_export: records_sql.EXPORTED_RECORDS,
@@ -79,6 +83,8 @@ SQL_OF = {
     chat.keywords_by_profession: chat_sql.TOP_KEYWORDS_PER_PROFESSION,
     chat.keywords_by_issuer: chat_sql.TOP_KEYWORDS_PER_ISSUER,
     chat.agent_reply_times: chat_sql.AGENT_REPLY_TIMES,
+    chat.unanswered_conversations: chat_sql.UNANSWERED_CONVERSATIONS,
+    chat.chat_double_sends: chat_sql.DOUBLE_SENDS,
     chat.topic_offset_audit: chat_sql.OFFSET_AUDIT,
     streaming.chat_keyword_stream_job: streaming_sql.KEYWORD_ROWS,
     streaming.chat_topic_stream_job: streaming_sql.TOPIC_KEYWORD_COUNTS,

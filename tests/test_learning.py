@@ -14,6 +14,10 @@ from feedloom.streaming.queries import stream_intent_scoring
 from tests.helpers import frame, rows_of
 
 
+def _labelled_messages(tables: Tables):
+    return intents.with_labels(chat_lines.customer_messages(tables.chat_lines()), tables.chat_intents())
+
+
 def _keyword_arrays(tables: Tables):
     return chat_lines.with_keyword_arrays(chat_lines.customer_messages(tables.chat_lines()), tables.stopwords())
 
@@ -51,10 +55,24 @@ def test_model_with_no_choice_of_intents(spark, output, intent):
     assert rows_of(IntentModel.load(output).predict(messages), "predicted_intent") == [(intent,)]
 
 
+def test_daily_mix_counts_labels_and_else_predictions(on_all_inputs):
+    def check(spark, folder):
+        messages = _labelled_messages(Tables(spark, folder))
+        predicted = IntentModel.train(messages).predict(messages).collect()
+        expected = Counter((row.received_at.date(), row.intent or row.predicted_intent) for row in predicted)
+        per_day = Counter(day for day, _ in expected.elements())
+        mix = queries.chat_intent_daily_mix(spark, folder).collect()
+        assert {row[:2]: row.messages for row in mix} == expected
+        assert sum(row.labelled for row in mix) == sum(row.intent is not None for row in predicted)
+        assert all(row.day_share == row.messages / per_day[row.chat_date] for row in mix)
+
+    on_all_inputs(check)
+
+
 def test_stream_scores_each_record_once_as_the_model_would_in_a_batch(on_all_inputs):
     def check(spark, folder):
         tables = Tables(spark, folder)
-        labelled = intents.with_labels(chat_lines.customer_messages(tables.chat_lines()), tables.chat_intents())
+        labelled = _labelled_messages(tables)
         messages = chat_lines.customer_messages(tables.chat_topic().distinct(), "record_value")
         scored = stream_intent_scoring(spark, folder)
         assert rows_of(scored) == rows_of(IntentModel.train(labelled).predict(messages), *scored.columns)
