@@ -66,8 +66,8 @@ def load_feeds(spark: SparkSession, options: Namespace) -> None:
     lines = files.read_feeds(spark, options.feed1, options.feed2)
     load = IncrementalLoad(Location(spark, options.output), options.table, options.escape)
     with temporary_scratch():
-        run_no = load.load(lines)
-    print("no new files" if run_no is None else f"loaded the new files as run {run_no}")
+        run = load.load(lines)
+    print(f"run {run.number} loaded {run.file_count} new files")
 
 
 def _load_feeds_options(parser: ArgumentParser) -> None:

@@ -83,6 +83,13 @@ def most_frequent_first() -> list[Column]:
     return [F.desc(OCCURANCE), F.asc(KEYWORD)]
 
 
+def most_frequent(counted: DataFrame, count: int) -> DataFrame:
+    """One row with the array `top`: the `count` first rows of keyword counts, the most frequent first."""
+    ranked = F.struct(-F.col(OCCURANCE), KEYWORD, F.struct(*counted.columns).alias("row"))
+    first_rows = counted.orderBy(*most_frequent_first()).limit(count)
+    return first_rows.agg(F.sort_array(F.collect_list(ranked))["row"].alias("top"))
+
+
 def neighbouring_keywords(chats: DataFrame, distances: Sequence[int] = (1,)) -> DataFrame:
     """Each word of the arrays `keywords` as `first_word`, with each word that far after it as `second_word`."""
     placed = chats.select("keywords", F.posexplode_outer("keywords").alias("place", "first_word"))

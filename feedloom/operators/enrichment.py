@@ -23,6 +23,24 @@ STAGED_NAMES = {"statecode": "stcd", "sourcename": "srcnm"}
 KEPT_COLUMNS = tuple(name for name in FEED_COLUMNS if name != "dentalonlyplan")
 
 
+class CountedMaster(NamedTuple):
+    """The distinct states and customers of the master file, each with the number of lines that state it."""
+
+    states: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def of(cls, master: DataFrame) -> "CountedMaster":
+        by_state = master_lines.states(master).groupBy("statecode", "statedesc")
+        by_customer = master_lines.customers(master).groupBy(F.col("custid").alias("custnum"), "profession", "age")
+        lines = F.count("*")
+        return cls(by_state.agg(lines.alias("state_lines")), by_customer.agg(lines.alias("customer_lines")))
+
+    def stored(self) -> "CountedMaster":
+        """The same counts, computed once for a job that matches many deliveries against them."""
+        return CountedMaster(*run_together(self.states.sparkSession, *(partial(materialize, part) for part in self)))
+
+
 def run_clock() -> datetime:
     """The time to stamp on a run. `current_timestamp()` would differ between the run's outputs."""
     return datetime.now(UTC)
@@ -42,11 +60,14 @@ def curate(staged: DataFrame) -> DataFrame:
     return staged.na.drop("any").withColumn("networknametrimmed", clean_name("networkname"))
 
 
-def enrich(staged: DataFrame, master: DataFrame, clock: datetime) -> DataFrame:
-    """One row per match: the staged record, the columns derived from it, its state and its customer."""
-    states = master_lines.states(master).select(F.col("statecode").alias("stcd"), "statedesc")
-    customers = master_lines.customers(master).select(F.col("custid").alias("custnum"), "age", "profession")
-    matches = join_lookup(join_lookup(staged, states, ["stcd"]), customers, ["custnum"])
+def enrich(staged: DataFrame, master: CountedMaster, clock: datetime) -> DataFrame:
+    """One row per match: the staged record, the columns derived from it, its state and its customer.
+
+    Equal master lines take part in the joins as one, and the rows are repeated afterwards.
+    """
+    with_state = join_lookup(staged, master.states.withColumnsRenamed(STAGED_NAMES), ["stcd"])
+    repeats = F.array_repeat(F.lit(True), (F.col("state_lines") * F.col("customer_lines")).cast("int"))
+    matches = join_lookup(with_state, master.customers, ["custnum"]).withColumn("repeat", F.explode_outer(repeats))
     return matches.select(
         *staged.columns,
         clean_name("networkname").alias("cleannetworkname"),
@@ -59,24 +80,6 @@ def enrich(staged: DataFrame, master: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-class CountedMaster(NamedTuple):
-    """The distinct states and customers of the master file, each with the number of lines that state it."""
-
-    states: DataFrame
-    customers: DataFrame
-
-    @classmethod
-    def of(cls, master: DataFrame) -> "CountedMaster":
-        by_state = master_lines.states(master).groupBy("statecode", "statedesc")
-        by_customer = master_lines.customers(master).groupBy(F.col("custid").alias("custnum"), "profession", "age")
-        lines = F.count("*")
-        return cls(by_state.agg(lines.alias("state_lines")), by_customer.agg(lines.alias("customer_lines")))
-
-    def stored(self) -> "CountedMaster":
-        """The same counts, computed once for a job that matches many deliveries against them."""
-        return CountedMaster(*run_together(self.states.sparkSession, *(partial(materialize, part) for part in self)))
-
-
 def count_matches(records: DataFrame, master: CountedMaster) -> DataFrame:
     """The number of `matches` per `custnum`, `statedesc`, `protocol`, `profession` and `age`.
 

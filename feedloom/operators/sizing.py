@@ -39,9 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are drawn from. A source that can't tell, such as a topic, counts as huge."""
+    # PySpark has no accessor for these statistics, which `explain("cost")` prints.
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether `rows` are drawn from a few megabytes of files at most. Finding out takes no job."""
-    return _input_bytes(rows) * _COMPRESSION_RATIO < small_table_bytes(rows.sparkSession)
+    return input_bytes(rows) * _COMPRESSION_RATIO < small_table_bytes(rows.sparkSession)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def check_size(rows: DataFrame) -> Sized:
     limit = small_table_bytes(spark)
     if is_tiny(rows) and _broadcasts_by_itself(spark):
         return Sized(rows, is_small=True, measured=False)
-    is_small = _input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit
+    is_small = input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit
     return Sized(rows, is_small, measured=True)
 
 
@@ -67,11 +74,6 @@ def _broadcasts_by_itself(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-
-
 def _row_bytes(schema: StructType) -> Column:
     varying = (field for field in schema if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)))
     lengths = (F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) for field in varying)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import fold_word, tokenize
@@ -25,8 +25,8 @@ def most_recurring(lines: DataFrame, stopwords: DataFrame, count: int = 30) -> D
     """The most frequent keywords of all, numbered from 1, with the number of customers who used each."""
     uses = chat_lines.customer_keywords(lines, stopwords, keep_empty=True)
     counted = uses.groupBy(KEYWORD).agg(F.count("*").alias(OCCURANCE), F.count_distinct("id").alias("customers"))
-    order = chat_lines.most_frequent_first()
-    return counted.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("seqno"), "*")
+    placed = chat_lines.most_frequent(counted, count).select(F.posexplode("top").alias("place", "row"))
+    return placed.select((F.col("place") + 1).alias("seqno"), "row.*")
 
 
 def stopword_hits(lines: DataFrame, stopwords: DataFrame) -> DataFrame:

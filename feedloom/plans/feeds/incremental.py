@@ -19,11 +19,12 @@ from feedloom.storage import Location
 _FILE_SCHEMA = "feed int, file_name string"
 
 
-class OpenRun(NamedTuple):
-    """A run whose records are stored, but whose files are not in the ledger yet."""
+class Run(NamedTuple):
+    """A run's number, counted from 1, and the files that were new to it."""
 
     number: int
     files: DataFrame
+    file_count: int
 
 
 class IncrementalLoad:
@@ -38,26 +39,22 @@ class IncrementalLoad:
         self._ledger = BatchTable(output / "loaded_files", _FILE_SCHEMA)
         self._escape = escape
 
-    def load(self, lines: DataFrame) -> int | None:
-        """Load the files that the ledger doesn't list. Returns the run's number, or None if there were none."""
+    def load(self, lines: DataFrame) -> Run:
+        """Load the files that the ledger doesn't list."""
         run = self.store_records(lines)
-        if run is None:
-            return None
         self._ledger.write(run.files, run.number)
-        return run.number
+        return run
 
-    def store_records(self, lines: DataFrame) -> OpenRun | None:
+    def store_records(self, lines: DataFrame) -> Run:
         """The first half of `load`. Of the files that were loaded before, it reads little more than their names."""
         number = self._ledger.next_batch()
         unlisted = lines.select(*FILE).distinct().join(self._ledger.read(before=number), list(FILE), "left_anti")
         files = materialize(unlisted, "new_files")
-        first_name, last_name = files.agg(F.min("file_name"), F.max("file_name")).first()
-        if first_name is None:
-            return None
+        count, first_name, last_name = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
         # Unlike the join, this filter reaches the scan. Dated file names make it a narrow one.
-        recent = lines.where(F.col("file_name").between(first_name, last_name))
+        recent = lines.where(F.col("file_name").between(F.lit(first_name), F.lit(last_name)))
         self._records.write(feed_lines.csv_records(join_lookup(recent, files, FILE, "left_semi"), self._escape), number)
-        return OpenRun(number, files)
+        return Run(number, files, count)
 
     def records(self) -> DataFrame:
         """The records of all finished runs."""

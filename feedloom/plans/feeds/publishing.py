@@ -70,7 +70,8 @@ def publish_enriched(
 ) -> DataFrame:
     """Replace a Parquet folder with the staged rows joined to their state and customer, and return what it holds."""
     offer_views(staged, master)
-    return write_parquet(enrichment.enrich(staged, master, clock), target, single_file=single_file)
+    enriched = enrichment.enrich(staged, enrichment.CountedMaster.of(master), clock)
+    return write_parquet(enriched, target, single_file=single_file)
 
 
 def publish_ranking(records: DataFrame, master: DataFrame, database: Database | None = None) -> DataFrame:

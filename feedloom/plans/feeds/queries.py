@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import enrichment, feed_lines
 from feedloom.operators.feed_lines import FILE
 from feedloom.operators.joins import join_lookup
+from feedloom.operators.sizing import input_bytes
 from feedloom.plans.feeds import audits, clean_merge, headers, publishing
 from feedloom.plans.feeds.batch_run import BatchRun, RunSettings
 from feedloom.plans.feeds.incremental import IncrementalLoad
@@ -13,11 +14,13 @@ from feedloom.schemas import FEED_COLUMNS
 from feedloom.scratch import materialize, scratch_folder
 from feedloom.sources.tables import Tables
 
+_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 
 def feed_clean_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and merge both feeds, store every output and return the distinct records."""
-    output = scratch_folder(spark, "clean_merge") / "output"
-    return clean_merge.clean_and_merge(Tables(spark, data_dir).feed_lines(), output, _partitions(spark)).records
+    lines, output = Tables(spark, data_dir).feed_lines(), scratch_folder(spark, "clean_merge") / "output"
+    return clean_merge.clean_and_merge(lines, output, _partitions(lines)).records
 
 
 def feed_curation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,8 @@ def insurance_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four feed jobs and report how many rows each output holds."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "batch_run")
     inputs = (tables.location(name).path for name in ("insurance_feed1", "insurance_feed2", "master_lines"))
-    return BatchRun.from_paths(*inputs, output, RunSettings(_partitions(spark), table_prefix=output.name)).run()
+    settings = RunSettings(_partitions(tables.feed_lines()), table_prefix=output.name)
+    return BatchRun.from_paths(*inputs, output, settings).run()
 
 
 def feed_incremental_load(spark: SparkSession, data_dir: str, first_run_on: str = "2019-10-04") -> DataFrame:
@@ -148,5 +152,5 @@ def _plain_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lines.plain_records(Tables(spark, data_dir).feed_lines())
 
 
-def _partitions(spark: SparkSession) -> int:
-    return max(clean_merge.DEFAULT_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _partitions(lines: DataFrame) -> int:
+    return max(clean_merge.DEFAULT_PARTITIONS, input_bytes(lines) // _INPUT_BYTES_PER_PARTITION)

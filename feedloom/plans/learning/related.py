@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD, neighbouring_keywords
@@ -46,7 +46,8 @@ def _issue_terms(messages: DataFrame, share: Fraction) -> DataFrame:
     """The issue terms with their `uses`, numbered from 0 in alphabetical order."""
     counts = messages.select(F.explode("keywords").alias(KEYWORD)).groupBy(KEYWORD).agg(F.count("*").alias("uses"))
     terms = counts.where(F.col("uses") * share.denominator >= counts.agg(F.sum("uses")).scalar() * share.numerator)
-    return terms.withColumn("term_no", F.row_number().over(Window.orderBy(KEYWORD)) - 1)
+    in_order = terms.agg(F.sort_array(F.collect_list(F.struct(KEYWORD, "uses"))).alias("terms"))
+    return in_order.select(F.posexplode("terms").alias("term_no", "term")).select("term.*", "term_no")
 
 
 def _contexts(messages: DataFrame, terms: DataFrame, reach: int) -> DataFrame:

@@ -34,15 +34,16 @@ class StoredRanking:
 
 
 def age_subtotals(records: DataFrame, master: DataFrame) -> DataFrame:
-    """Matches, distinct customers and mean age per group, with subtotals. `depth` counts the columns grouped on."""
-    totals = (
-        count_matches(records, CountedMaster.of(master))
-        .rollup(*ranking.GROUP)
-        .agg(
-            (len(ranking.GROUP) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count_distinct("custnum").alias("customers"),
-            *ranking.age_totals(),
-        )
+    """Matches, distinct customers and mean age per group, with subtotals. `depth` counts the columns grouped on.
+
+    The join leaves each customer's rows together. `rollup` would forget that and shuffle them again for every depth.
+    """
+    depth = F.explode(F.lit(list(range(len(ranking.GROUP) + 1))))
+    group = (F.when(F.col("depth") > place, F.col(name)).alias(name) for place, name in enumerate(ranking.GROUP))
+    at_every_depth = count_matches(records, CountedMaster.of(master)).withColumn("depth", depth)
+    per_customer = at_every_depth.groupBy("custnum", "depth", *group).agg(*ranking.age_totals())
+    totals = per_customer.groupBy("depth", *ranking.GROUP).agg(
+        F.count("*").alias("customers"), *(F.sum(name).alias(name) for name in ("count", "age_sum", "age_count"))
     )
     return totals.select("depth", *ranking.GROUP, F.col("count").alias("records"), "customers", ranking.average_age())
 

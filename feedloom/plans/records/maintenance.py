@@ -42,7 +42,7 @@ class RecordsTable:
 
     def append_new(self, records: DataFrame) -> None:
         """Add the first copy of each feed record that equals no stored row, so that repeating a load adds nothing."""
-        incoming = materialize(self._as_stored(records), "incoming")
+        incoming = self._as_stored(records)
         # A stored row counts as the very first copy. So one aggregation both removes repeats and finds known rows.
         known = self._in_months_of(incoming).withColumn("feed", F.lit(None).cast("int"))
         self.append(_first_copies(incoming.unionByName(known)).where(F.col("feed").isNotNull()))

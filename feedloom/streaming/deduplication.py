@@ -10,24 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import TOPIC_RECORD_KEY
-from feedloom.operators.sizing import check_size
+from feedloom.operators.sizing import check_size, input_bytes
 
 _MOST_OFFSET_RANGES = 256
+_BATCHES_WORTH_SHUFFLING = 8
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, day: str) -> DataFrame:
-    """The distinct rows of a batch whose `key` is not stored, in an order that suits storing them.
+def unseen_texts(batch: DataFrame, stored: DataFrame, day: str, day_of_text: Column) -> DataFrame:
+    """The distinct texts of a one-column batch that are not stored, with the date `day` that follows from each.
 
-    Rows of equal key must be equal altogether. Then they share their date, `day`, and the stored files that hold only
-    older rows are skipped. The keys of a small batch go to the remaining rows, which are scanned but not shuffled.
+    Once the store is much larger than a batch, it is no longer shuffled: its files that hold only older days are
+    skipped, and the rest is searched for the batch's texts where it lies.
     """
-    new = check_size(batch.distinct())
-    # As text, a date of any century passes through Python unchanged.
-    oldest = F.lit(new.rows.agg(F.min(day).cast("string")).first()[0]).cast("date")
-    seen = stored.where(F.isnull(day) | (F.col(day) >= oldest)).select(key)
-    if new.is_small:
-        seen = seen.join(new.join_side(new.rows.select(key)), key, "left_semi")
-    return new.rows.join(seen, key, "left_anti").sortWithinPartitions(day)
+    texts, key = batch.distinct(), batch.columns
+    if input_bytes(stored) > _BATCHES_WORTH_SHUFFLING * input_bytes(batch):
+        size = check_size(texts)
+        texts = size.rows
+        # As text, a date of any century passes through Python unchanged.
+        oldest = F.lit(texts.agg(F.min(day_of_text).cast("string")).first()[0]).cast("date")
+        stored = stored.where(F.isnull(day) | (F.col(day) >= oldest))
+        if size.is_small:
+            stored = stored.join(size.join_side(texts), key, "left_semi")
+    return texts.join(stored, key, "left_anti").withColumn(day, day_of_text).sortWithinPartitions(day)
 
 
 def unseen_topic_records(batch: DataFrame, stored: DataFrame) -> DataFrame:

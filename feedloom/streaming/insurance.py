@@ -8,7 +8,7 @@ from feedloom.operators.enrichment import CountedMaster
 from feedloom.sinks.tables import BatchTable, SnapshotTable
 from feedloom.sources.files import number_lines
 from feedloom.storage import Location
-from feedloom.streaming.deduplication import unseen_rows
+from feedloom.streaming.deduplication import unseen_texts
 from feedloom.streaming.job import StreamJob
 
 _REJECTS_SCHEMA = "feed int, line_id bigint, file_name string, raw_line string, field_count int, reason string"
@@ -37,9 +37,9 @@ class FeedCleanMerge(StreamJob):
         return self._records.read()
 
     def _append_new(self, accepted: DataFrame, batch_id: int) -> None:
-        records = accepted.select("raw_line", feed_lines.plain_business_date())
         stored = self._records.read(before=batch_id)
-        self._records.write(unseen_rows(records, stored, key="raw_line", day="businessdate"), batch_id)
+        new = unseen_texts(accepted.select("raw_line"), stored, "businessdate", feed_lines.plain_business_date())
+        self._records.write(new, batch_id)
 
 
 class ProfessionLeaders(StreamJob):

@@ -149,13 +149,15 @@ class HeavyKeywords(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.summary.read()
         counts = chat_lines.count_keywords(chat_lines.customer_keywords(batch, self._stopwords()))
-        added = counts.unionByName(earlier.drop("total_keywords")).groupBy(KEYWORD).agg(F.sum(OCCURANCE).alias("sum"))
-        largest = added.orderBy(F.desc("sum"), KEYWORD).limit(self._counters + 1)
-        all_kept = Window.partitionBy()
-        left_out = F.when(F.count("*").over(all_kept) > self._counters, F.min("sum").over(all_kept)).otherwise(0)
+        added = counts.unionByName(earlier.drop("total_keywords")).groupBy(KEYWORD)
+        largest = chat_lines.most_frequent(added.agg(F.sum(OCCURANCE).alias(OCCURANCE)), self._counters + 1)
         totals = (earlier.agg(F.max("total_keywords")), counts.agg(F.sum(OCCURANCE)))
-        total = sum(F.zeroifnull(part.scalar()) for part in totals)
-        self.summary.replace(largest.withColumns({OCCURANCE: F.col("sum") - left_out, "total_keywords": total}), batch_id)
+        kept = largest.select(
+            F.inline("top"),
+            F.zeroifnull(F.get("top", self._counters)[OCCURANCE]).alias("left_out"),
+            sum(F.zeroifnull(part.scalar()) for part in totals).alias("total_keywords"),
+        )
+        self.summary.replace(kept.withColumn(OCCURANCE, F.col(OCCURANCE) - F.col("left_out")), batch_id)
 
     def result(self) -> DataFrame:
         """Every keyword that may have the wanted share of all uses, given how far its counter can be too low."""

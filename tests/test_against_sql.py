@@ -1,5 +1,7 @@
 """Every result that SQL can state is compared with that statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedloom.plans.chat import duckdb_sql as chat_sql
@@ -101,6 +103,16 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, on_all_inputs):
+    """The comparisons for all selected tests. They run several at a time, as one alone leaves most cores idle."""
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    checks = {query: agrees_with_sql(query, SQL_OF[query], ignoring=CLOCK_COLUMNS) for query in selected}
+    pool = ThreadPoolExecutor(3)
+    yield {query: pool.submit(on_all_inputs, check) for query, check in checks.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL_OF)
-def test_result_is_what_its_sql_states(on_all_inputs, query):
-    on_all_inputs(agrees_with_sql(query, SQL_OF[query], ignoring=CLOCK_COLUMNS))
+def test_result_is_what_its_sql_states(comparisons, query):
+    comparisons[query].result()

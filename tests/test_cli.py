@@ -57,7 +57,7 @@ def test_nothing_is_written_if_an_input_is_missing(feedloom, run_feeds, tmp_path
 
 def test_files_are_loaded_once(feedloom, feed_options, capsys):
     assert feedloom(f"load-feeds {feed_options}") == feedloom(f"load-feeds {feed_options}") == 0
-    assert capsys.readouterr().out.splitlines() == ["loaded the new files as run 1", "no new files"]
+    assert capsys.readouterr().out.splitlines() == ["run 1 loaded 2 new files", "run 2 loaded 0 new files"]
 
 
 def test_backlog_prints_its_keywords(feedloom, chat_options, tmp_path, capsys):

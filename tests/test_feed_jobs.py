@@ -100,10 +100,17 @@ def test_rerun_finishes_a_stopped_run_without_appending_twice(spark, output, tab
 def test_incremental_load_neither_shows_nor_doubles_a_stopped_run(spark, output):
     early, late = feeds(spark, [FIRST_DAY], file_name="b.csv"), feeds(spark, [SECOND_DAY] * 2, file_name="a.csv")
     everything = early.union(late).union(feeds(spark, [], file_name="c.csv"))
-    assert IncrementalLoad(output).load(early) == 1
+    assert IncrementalLoad(output).load(early).number == 1
     IncrementalLoad(output).store_records(early.union(late))
     restarted = IncrementalLoad(output)
     assert restarted.records().count() == 1
-    assert (restarted.load(everything), restarted.load(everything)) == (2, None)
+    assert [restarted.load(everything).file_count for _ in range(2)] == [4, 0]
     report = rows_of(restarted.report().where("feed = 1"), "file_name", "run_no", "records")
     assert report == [("a.csv", 2, 2), ("b.csv", 1, 1), ("c.csv", 2, 0)]
+
+
+def test_run_without_new_files_still_takes_a_number(spark, output):
+    lines, load = feeds(spark, [FIRST_DAY]), IncrementalLoad(output)
+    load.load(lines.limit(0))
+    load.load(lines)
+    assert rows_of(load.report(), "feed", "run_no") == [(1, 2), (2, 2)]

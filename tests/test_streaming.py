@@ -125,14 +125,16 @@ def test_profession_totals_survive(spark, run_with_a_crash, output):
     assert rows_of(job.result()) == [(1, 50.0, 3, "Axland", "noprotocol", "Cook")]
 
 
-def test_feed_files_are_merged_across_restarts(spark, output, tmp_path):
-    dated, undated, new = record_line(), record_line(businessdate="soon"), record_line(businessdate="2019-10-02")
+def test_small_delivery_is_merged_into_a_much_larger_store_after_a_restart(spark, output, tmp_path):
+    undated, new = record_line(businessdate="soon"), record_line(businessdate="2019-10-02")
+    history = [record_line(businessdate=f"2019-09-{number % 20 + 10}", custnum=number) for number in range(5000)]
+    deliveries = [(history, [undated, history[0]]), ([new], [undated, history[5], "short,line"])]
     folders = [str(tmp_path / name) for name in ("feed1", "feed2")]
-    for number, (feed1, feed2) in enumerate([([dated, undated], [dated]), ([new], [undated, dated, "short,line"])]):
+    for number, (feed1, feed2) in enumerate(deliveries):
         write_lines(tmp_path / "feed1" / f"{number}.csv", HEADER, *feed1)
         write_lines(tmp_path / "feed2" / f"{number}.csv", HEADER.upper(), *feed2)
         job = insurance.FeedCleanMerge(output).drain(streams.feed_folders(spark, *folders))
-    assert rows_of(job.result(), "raw_line") == [(dated,), (new,), (undated,)]
+    assert rows_of(job.result(), "raw_line") == sorted((line,) for line in [*history, undated, new])
     assert rows_of(job.quarantine.read(), "feed", "raw_line", "reason") == [(2, "short,line", "too_few_fields")]
 
 
