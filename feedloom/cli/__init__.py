@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedloom.cli import batch, streams
-from feedloom.plans.feeds.clean_merge import CountCheckError
+from feedloom.errors import CountCheckError, InputError
 from feedloom.session import build_session
-from feedloom.sources.files import InputError
 
 log = logging.getLogger("feedloom")
 

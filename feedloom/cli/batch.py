@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.errors import InputError
 from feedloom.functions.delimited import QUOTE
 from feedloom.operators import chat_lines
 from feedloom.plans.chat import keyword_job
@@ -42,6 +43,7 @@ def run_feeds(spark: SparkSession, options: Namespace) -> None:
         slice_dates=options.slice_dates,
         escape=options.escape,
         table_prefix=options.table_prefix,
+        curated_folder=options.curated,
         single_file=options.single_file,
         database=_database(options.database) if options.database else None,
     )
@@ -54,9 +56,10 @@ def _run_feeds_options(parser: ArgumentParser) -> None:
     _feed_options(parser)
     parser.add_argument("--master", required=True, help=f"customers and states: {TEXT_OR_TABLE}")
     parser.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="default: all")
-    parser.add_argument("--partitions", type=int, default=clean_merge.DEFAULT_PARTITIONS, help="of the distinct records")
+    parser.add_argument("--partitions", type=int, default=RunSettings.partitions, help="of the distinct records")
     parser.add_argument("--slice-dates", nargs="+", type=date.fromisoformat, default=clean_merge.DEFAULT_SLICE_DATES)
     parser.add_argument("--table-prefix", default=RunSettings.table_prefix, help="of the catalog tables")
+    parser.add_argument("--curated", help="folder of the table that all deliveries append to; default: in --output")
     parser.add_argument("--single-file", action="store_true", help="one file per export; for small deliveries only")
     parser.add_argument("--database", type=Path, help="TOML file with the JDBC url and properties for the ranking")
 
@@ -145,7 +148,7 @@ def _database(settings_file: Path) -> Database:
     """Credentials come from a file, because a command line is visible to every user of the machine."""
     properties = {key: str(value) for key, value in tomllib.loads(settings_file.read_text()).items()}
     if "url" not in properties:
-        raise files.InputError(f"{settings_file} names no url")
+        raise InputError(f"{settings_file} names no url")
     return Database(properties.pop("url"), properties)
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
+from feedloom.errors import InputError
 from feedloom.sources import files, streams
 from feedloom.sources.replay import watch_table
 from feedloom.storage import Location
@@ -110,7 +111,7 @@ def _chat_source(spark: SparkSession, options: Namespace) -> DataFrame:
         records = _topic_source(spark, options)
         return records if options.job in TOPIC_JOBS else streams.topic_lines(records)
     if options.job in TOPIC_JOBS:
-        raise files.InputError(f"{options.job} needs --topics or --topic-table")
+        raise InputError(f"{options.job} needs --topics or --topic-table")
     if options.socket:
         return streams.chat_socket(spark, *options.socket)
     if options.folder:
@@ -122,14 +123,14 @@ def _topic_source(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.topic_table:
         return watch_table(Location(spark, options.topic_table), schemas.TOPIC_RECORD, options.files_per_batch)
     if options.job in TOPIC_JOBS and len(options.topics) > 1:
-        raise files.InputError(f"{options.job} tells records apart by partition and offset, so it takes one topic")
+        raise InputError(f"{options.job} tells records apart by partition and offset, so it takes one topic")
     group = {"kafka.group.id": options.group_id} if options.group_id else {}
     return streams.chat_topic(spark, _required(options, "brokers"), options.topics, options.start_at, group)
 
 
 def _required(options: Namespace, name: str) -> str:
     if (value := getattr(options, name)) is None:
-        raise files.InputError(f"--{name} is missing")
+        raise InputError(f"--{name} is missing")
     return value
 
 

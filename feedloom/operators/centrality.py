@@ -1,18 +1,19 @@
 """PageRank on an undirected, weighted graph, to a guaranteed relative error."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import prepare_join
-from feedloom.operators.sizing import check_size
+from feedloom.operators.sizing import Sized, size_of_stored
 from feedloom.scratch import materialize
 
 DAMPING = 0.85
 
-_FIRST_STEPS = 18
-_STEPS_PER_TABLE = 6
+_FIRST_STEPS, _FURTHER_STEPS = 18, 3
+_STEPS_PER_TABLE = 3
 
 
 def pagerank(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -22,30 +23,32 @@ def pagerank(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     the scores and one sum; the edges of a hub are spread over many tasks in both.
     """
     both_ways = F.array(
-        F.struct(F.col("one").alias("node"), F.col("other").alias("receiver")),
-        F.struct(F.col("other").alias("node"), F.col("one").alias("receiver")),
+        F.struct(F.col("one").alias("node"), F.col("other").alias("neighbour")),
+        F.struct(F.col("other").alias("node"), F.col("one").alias("neighbour")),
     )
     edges = materialize(links.select(F.inline(both_ways), "weight"), "edges")
-    size = check_size(edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight")))
-    nodes, link_weight = size.rows, F.col("link_weight")
+    totals = edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight"))
+    nodes = size_of_stored(materialize(totals.withColumn("node_no", F.monotonically_increasing_id()), "nodes"))
+    send = prepare_join(materialize(_shares(edges, nodes), "shares"), nodes, ["node_no"])
 
-    # An edge passes on a share of its node's score. An added loop without a share brings each node its own score.
-    shares = prepare_join(edges, size, ["node"])(nodes).withColumn("share", F.col("weight") / link_weight)
-    with_loops = shares.unionByName(nodes.withColumn("receiver", F.col("node")), allowMissingColumns=True)
-    send = prepare_join(materialize(with_loops.select("node", "receiver", "share"), "shares"), size, ["node"])
-
-    guess = 1 - DAMPING + DAMPING * link_weight / nodes.agg(F.avg(link_weight)).scalar()
-    scores, steps = nodes.select("node", guess.alias("score")), _FIRST_STEPS
+    guess = 1 - DAMPING + DAMPING * F.col("link_weight") / nodes.rows.agg(F.avg("link_weight")).scalar()
+    scores, steps = nodes.rows.select("node_no", guess.alias("score")), _FIRST_STEPS
     while True:
-        for done, stretch in enumerate(_stretches(steps), start=1):
-            scores = _step(send(scores), stretch)
-            if done % _STEPS_PER_TABLE == 0:
-                scores = materialize(scores, "scores")
-        last_step = scores.withColumnRenamed("score", "earlier_score").join(_step(send(scores)), "node")
-        ranked = materialize(nodes.join(last_step, "node"), "ranks")
+        scores = _take_steps(scores, _stretches(steps), send)
+        compared = scores.withColumnRenamed("score", "earlier_score").join(_take_steps(scores, [1.0], send), "node_no")
+        ranked = materialize(nodes.rows.join(compared, "node_no"), "ranks")
         if _is_within(ranked, tolerance):
-            return ranked.drop("earlier_score")
-        steps = _STEPS_PER_TABLE
+            return ranked.drop("node_no", "earlier_score")
+        steps = _FURTHER_STEPS
+
+
+def _shares(edges: DataFrame, nodes: Sized) -> DataFrame:
+    """The `share` of its score that each `node_no` passes to each `receiver`, and a loop without share at each node."""
+    receivers = nodes.rows.select(F.col("node").alias("neighbour"), F.col("node_no").alias("receiver"))
+    addressed = prepare_join(edges, nodes, ["neighbour"])(receivers)
+    share = (F.col("weight") / F.col("link_weight")).alias("share")
+    shares = prepare_join(addressed, nodes, ["node"])(nodes.rows).select("node_no", "receiver", share)
+    return shares.unionByName(nodes.rows.selectExpr("node_no", "node_no AS receiver"), allowMissingColumns=True)
 
 
 def _stretches(steps: int) -> list[float]:
@@ -57,11 +60,19 @@ def _stretches(steps: int) -> list[float]:
     return [1 / (1 + DAMPING * math.cos(math.pi * (step + 0.5) / steps)) for step in range(steps)]
 
 
-def _step(sent: DataFrame, stretch: float = 1.0) -> DataFrame:
-    """Move each score `stretch` times as far as one repetition of the PageRank formula would."""
-    factor = F.coalesce(stretch * DAMPING * F.col("share"), F.lit(1 - stretch))
-    score = stretch * (1 - DAMPING) + F.sum(factor * F.col("score"))
-    return sent.groupBy(F.col("receiver").alias("node")).agg(score.alias("score"))
+def _take_steps(scores: DataFrame, stretches: Sequence[float], send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each stretch, move the scores that many times as far as one repetition of the PageRank formula would."""
+    # Looking the stretch up by a column gives every step the same generated code, which is then compiled only once.
+    stretch, score = F.get(F.lit(list(stretches)), "step"), F.col("score")
+    from_neighbour = stretch * DAMPING * F.col("share") * score
+    from_loop = (1 - stretch) * score + stretch * (1 - DAMPING)
+    stepped = F.sum(F.coalesce(from_neighbour, from_loop)).alias("score"), (F.max("step") + 1).alias("step")
+    scores = scores.withColumn("step", F.lit(0))
+    for done in range(1, len(stretches) + 1):
+        scores = send(scores).groupBy(F.col("receiver").alias("node_no")).agg(*stepped)
+        if done % _STEPS_PER_TABLE == 0:
+            scores = materialize(scores, "scores")
+    return scores.drop("step")
 
 
 def _is_within(ranked: DataFrame, tolerance: float) -> bool:

@@ -71,7 +71,9 @@ def customer_keywords(lines: DataFrame, stopwords: DataFrame, keep_empty: bool =
 def with_keyword_arrays(chats: DataFrame, stopwords: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Add each message's `keywords` as an array, in the order written."""
     words = tokenize(F.col("chat"))
-    return filter_word_arrays(chats, "line_id", words if keep_empty else F.array_remove(words, ""), stopwords, "keywords")
+    if not keep_empty:
+        words = F.array_remove(words, "")
+    return filter_word_arrays(chats, "line_id", words, stopwords, "keywords")
 
 
 def count_keywords(uses: DataFrame, *per: Column | str) -> DataFrame:

@@ -54,7 +54,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _labels(links: DataFrame, step: int, links_held_at_once: int) -> DataFrame:
-    """Each task proposes labels from the links it happens to hold; a node with very many links needs no task of its own."""
+    """Each task proposes labels from the links it happens to hold, so a hub's links need not come together."""
 
     def propose(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         one, other, one_hash, other_hash = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import join_lookup
-from feedloom.operators.sizing import is_tiny, reusable, shuffle_partitions
+from feedloom.operators.sizing import fits_in, shuffle_partitions, small_table_bytes
+from feedloom.scratch import materialize
 
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 65_535
 
+# Sorting in one task hurts sooner than a broadcast does, so rows go uncut only if they are this many times smaller.
+_SMALLER_THAN_BROADCAST = 64
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
@@ -61,8 +65,9 @@ def with_earlier_rows(
     task. Here large groups are cut into stretches: each stretch gets its own window, and takes over from the
     stretches before it a total that is computed from one summary row per stretch.
     """
-    placed = reusable(rows).withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
-    if is_tiny(placed):
+    stored = materialize(rows, "ordered")
+    placed = stored.withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
+    if fits_in(stored, small_table_bytes(rows.sparkSession) // _SMALLER_THAN_BROADCAST):
         stretch = ["_group"]
         taken_over = {name: F.lit(None) for name in totals}
     else:

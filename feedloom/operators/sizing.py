@@ -60,14 +60,21 @@ def check_size(rows: DataFrame) -> Sized:
     """Find out whether `rows` are small enough for every executor to hold with ease.
 
     Spark's estimate after a filter or an aggregation says next to nothing, so the rows are computed once and stored.
-    The size of their files settles the clear cases; in between, the bytes they would take in memory are added up.
     """
-    spark, rows = rows.sparkSession, reusable(rows)
-    limit = small_table_bytes(spark)
+    return size_of_stored(reusable(rows))
+
+
+def size_of_stored(rows: DataFrame) -> Sized:
+    """`check_size` for rows that are cheap to read again."""
+    spark = rows.sparkSession
     if is_tiny(rows) and _broadcasts_by_itself(spark):
         return Sized(rows, is_small=True, measured=False)
-    is_small = input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit
-    return Sized(rows, is_small, measured=True)
+    return Sized(rows, fits_in(rows, small_table_bytes(spark)), measured=True)
+
+
+def fits_in(stored: DataFrame, limit: int) -> bool:
+    """Whether stored rows take less than `limit` bytes in memory. They are not read if even their files are larger."""
+    return input_bytes(stored) < limit and (stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0) < limit
 
 
 def _broadcasts_by_itself(spark: SparkSession) -> bool:

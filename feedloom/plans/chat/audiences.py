@@ -16,7 +16,8 @@ def distinctive_per_customer(lines: DataFrame, stopwords: DataFrame, count: int
     uses = reusable(chat_lines.count_keywords(chat_lines.customer_keywords(lines, stopwords), "id"))
     users = uses.groupBy(KEYWORD).agg(F.count("*").alias("users"))
     all_users = uses.agg(F.count_distinct("id")).scalar()
-    scored = join_lookup(uses, users, [KEYWORD]).withColumn("score", F.col(OCCURANCE) * F.ln(all_users / F.col("users")))
+    score = F.col(OCCURANCE) * F.ln(all_users / F.col("users"))
+    scored = join_lookup(uses, users, [KEYWORD]).withColumn("score", score)
     top = top_per_group(scored, ["id"], [F.round("score", 6).desc(), KEYWORD], count)
     return top.select("id", "seqno", KEYWORD, OCCURANCE, "score")
 

@@ -171,6 +171,7 @@ FROM turns WHERE answers_after = 0 GROUP BY ALL"""
 
 DOUBLE_SENDS = f"""
 WITH {CHATS}
-SELECT line_id, id, type, date_diff('microsecond', lag(received_at) OVER same_message, received_at) / 1e6 AS seconds_after
+SELECT line_id, id, type,
+       date_diff('microsecond', lag(received_at) OVER same_message, received_at) / 1e6 AS seconds_after
 FROM messages WINDOW same_message AS (PARTITION BY id, type, chat ORDER BY received_at, line_id)
 QUALIFY seconds_after <= 3"""

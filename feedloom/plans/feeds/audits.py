@@ -105,7 +105,8 @@ def recover_wrong_delimiter(data: DataFrame, delimiters: str = ";|\t") -> DataFr
 
 def late_arrivals(records: DataFrame, allowed_lag_days: int = 1) -> DataFrame:
     """Per feed and delivery day, how far the business dates of the CSV records lag behind."""
-    per_date = records.groupBy("feed", F.col("delivered_at").cast("date").alias("delivery_date"), "businessdate").count()
+    delivery_date = F.col("delivered_at").cast("date").alias("delivery_date")
+    per_date = records.groupBy("feed", delivery_date, "businessdate").count()
     count, lag = F.col("count"), F.datediff("delivery_date", "businessdate")
     kinds = {"undated": lag.isNull(), "ahead": lag < 0, "late": lag > allowed_lag_days}
     return per_date.groupBy("feed", "delivery_date").agg(

@@ -2,20 +2,22 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.concurrency import run_together
+from feedloom.errors import CountCheckError
 from feedloom.functions.delimited import QUOTE
 from feedloom.operators import enrichment, feed_lines
 from feedloom.plans.feeds import clean_merge, publishing
 from feedloom.sinks.catalog import overwrite_table
 from feedloom.sinks.database import Database
 from feedloom.sinks.files import write_parquet
+from feedloom.sinks.tables import BATCH_ID
 from feedloom.sources import files
 from feedloom.storage import Location
 
@@ -23,34 +25,37 @@ log = logging.getLogger(__name__)
 
 JOBS = ("clean", "curate", "enrich", "rank")
 
+_CLOCK_FORMAT = "%Y%m%d-%H%M%S-%f"
+
 
 @dataclass(frozen=True)
 class RunSettings:
+    """`curated_folder` holds the table that all deliveries append to. Without it, the run has a table of its own."""
+
     partitions: int = clean_merge.DEFAULT_PARTITIONS
     slice_dates: Sequence[date] = clean_merge.DEFAULT_SLICE_DATES
     escape: str = QUOTE
     table_prefix: str = "insurance"
+    curated_folder: str | None = None
     single_file: bool = False
     database: Database | None = None
 
 
-@dataclass(frozen=True)
 class BatchRun:
     """One run over one delivery. Its output folder also holds its progress, so every delivery needs its own."""
 
-    lines: DataFrame
-    master: DataFrame
-    output: Location
-    settings: RunSettings = RunSettings()
-    clock: datetime = field(default_factory=enrichment.run_clock)
+    def __init__(self, lines: DataFrame, master: DataFrame, output: Location, settings: RunSettings):
+        self._lines = lines
+        self._master = master
+        self._output = output
+        self._settings = settings
+        self._curated = Location(output.spark, settings.curated_folder or (output / "curated").path)
 
     @classmethod
-    def from_paths(
-        cls, feed1: str, feed2: str, master: str, output: Location, settings: RunSettings = RunSettings()
-    ) -> "BatchRun":
+    def from_paths(cls, feed1: str, feed2: str, master: str, output: Location, settings: RunSettings) -> "BatchRun":
         """Open text files or tables of lines. Raises `InputError` if one is missing or lacks a declared column."""
-        lines = files.read_feeds(output.spark, feed1, feed2)
-        return cls(lines, files.MASTER.read(output.spark, master), output, settings)
+        spark = output.spark
+        return cls(files.read_feeds(spark, feed1, feed2), files.MASTER.read(spark, master), output, settings)
 
     def run(self, jobs: Sequence[str] = JOBS) -> DataFrame:
         """Run those of `jobs` that are not finished yet, and return `output_name` and `row_count` of every output.
@@ -59,48 +64,52 @@ class BatchRun:
         """
         if not jobs or set(jobs) - set(JOBS):
             raise ValueError(f"choose one or more of {', '.join(JOBS)}")
+        clock = self._first_start()
         if unfinished := [job for job in JOBS if job in jobs and not self._marker(job).exists()]:
             log.info("running %s", ", ".join(unfinished))
-            lines = feed_lines.with_first_line(self.lines)
-            run_together(self.output.spark, *(partial(self._finish, job, lines) for job in unfinished))
+            lines = feed_lines.with_first_line(self._lines)
+            run_together(self._output.spark, *(partial(self._finish, job, lines, clock) for job in unfinished))
         counts = (
             rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("output_name"), "row_count")
-            for name, rows in self._finished_outputs().items()
+            for name, rows in self._finished_outputs(clock).items()
         )
-        report = write_parquet(reduce(DataFrame.unionByName, counts), self.output / "report", single_file=True)
+        report = write_parquet(reduce(DataFrame.unionByName, counts), self._output / "report", single_file=True)
         _check_counts(dict(report.collect()))
         return report
 
-    def _finish(self, job: str, lines: DataFrame) -> None:
-        {"clean": self._clean, "curate": self._curate, "enrich": self._enrich, "rank": self._rank}[job](lines)
-        self._marker(job).touch()
+    def _first_start(self) -> datetime:
+        """The run's clock. A rerun keeps it, so it stamps the same time and repeats the same load."""
+        if markers := (self._output / "_started" / "[0-9]*").matches():
+            return datetime.strptime(markers[0].name, _CLOCK_FORMAT).replace(tzinfo=UTC)
+        clock = enrichment.run_clock()
+        (self._output / "_started" / clock.strftime(_CLOCK_FORMAT)).touch()
+        return clock
 
     def _marker(self, job: str) -> Location:
-        return self.output / "_finished" / job
-
-    def _records(self, lines: DataFrame) -> DataFrame:
-        return feed_lines.csv_records(lines, self.settings.escape)
-
-    def _clean(self, lines: DataFrame) -> None:
-        settings = self.settings
-        clean_merge.clean_and_merge(lines, self.output, settings.partitions, settings.slice_dates, resume=True)
-
-    def _curate(self, lines: DataFrame) -> None:
-        staged, settings = enrichment.stage(self._records(lines), self.clock), self.settings
-        publishing.publish_curated(staged, self.output, settings.table_prefix, settings.single_file, load_no=1)
-
-    def _enrich(self, lines: DataFrame) -> None:
-        staged, target = enrichment.stage(self._records(lines), self.clock), self.output / "enriched"
-        publishing.publish_enriched(staged, self.master, target, self.clock, self.settings.single_file)
-
-    def _rank(self, lines: DataFrame) -> None:
-        ranked = publishing.publish_ranking(self._records(lines), self.master, self.settings.database)
-        if not self.settings.database:
-            overwrite_table(ranked, f"{self.settings.table_prefix}_ranking", self.output / "ranking")
+        return self._output / "_finished" / job
+
+    def _finish(self, job: str, lines: DataFrame, clock: datetime) -> None:
+        output, settings = self._output, self._settings
+        records = feed_lines.csv_records(lines, settings.escape)
+        staged = enrichment.stage(records, clock)
+        match job:
+            case "clean":
+                clean_merge.clean_and_merge(lines, output, settings.partitions, settings.slice_dates, resume=True)
+            case "curate":
+                publishing.publish_curated(
+                    staged, output, settings.table_prefix, settings.single_file, self._curated, _load_no(clock)
+                )
+            case "enrich":
+                publishing.publish_enriched(staged, self._master, output / "enriched", clock, settings.single_file)
+            case "rank":
+                ranked = publishing.publish_ranking(records, self._master, settings.database)
+                if not settings.database:
+                    overwrite_table(ranked, f"{settings.table_prefix}_ranking", output / "ranking")
+        self._marker(job).touch()
 
-    def _finished_outputs(self) -> dict[str, DataFrame]:
-        spark, database = self.output.spark, self.settings.database
-        slices = {clean_merge.slice_name(day): "text" for day in self.settings.slice_dates}
+    def _finished_outputs(self, clock: datetime) -> dict[str, DataFrame]:
+        spark, database = self._output.spark, self._settings.database
+        slices = {clean_merge.slice_name(day): "text" for day in self._settings.slice_dates}
         formats = {
             "clean": {"rejects": "parquet", "merged": "text", **slices},
             "curate": {"staged": "parquet", "curated": "parquet"},
@@ -111,15 +120,20 @@ class BatchRun:
         def read(name: str, file_format: str) -> DataFrame:
             if name == "ranking" and database:
                 return database.read(spark, publishing.RANKING_TABLE)
+            folder = self._curated / f"{BATCH_ID}={_load_no(clock)}" if name == "curated" else self._output / name
             # Counting needs no real column, and an output without rows may have no file to take a schema from.
-            return spark.read.load((self.output / name).path, file_format, "value string")
+            return spark.read.load(folder.path, file_format, "value string")
 
         finished = (job for job in JOBS if self._marker(job).exists())
         return {name: read(name, file_format) for job in finished for name, file_format in formats[job].items()}
 
 
+def _load_no(clock: datetime) -> int:
+    return round(clock.timestamp() * 1000)
+
+
 def _check_counts(counts: dict[str, int]) -> None:
     """Every data line is either rejected or merged, and every data line is staged."""
     log.info("outputs: %s", counts)
     if {"merged", "staged"} <= counts.keys() and counts["rejects"] + counts["merged"] != counts["staged"]:
-        raise clean_merge.CountCheckError(f"rejected and merged lines don't add up to the staged rows: {counts}")
+        raise CountCheckError(f"rejected and merged lines don't add up to the staged rows: {counts}")

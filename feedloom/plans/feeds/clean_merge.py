@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.concurrency import run_together
+from feedloom.errors import CountCheckError
 from feedloom.functions.delimited import plain_field
 from feedloom.functions.text import empty_to_null
 from feedloom.operators import feed_lines
@@ -22,10 +23,6 @@ DEFAULT_PARTITIONS = 8
 DEFAULT_SLICE_DATES = (date(2019, 10, 1), date(2019, 10, 2))
 
 
-class CountCheckError(RuntimeError):
-    """Stored outputs don't add up to what was read."""
-
-
 @dataclass(frozen=True)
 class MergeReport:
     """What cleaning and merging did; the dictionaries are keyed by feed."""

@@ -36,16 +36,17 @@ def publish_curated(
     output: Location,
     table_prefix: str = "insurance",
     single_file: bool = False,
+    table_folder: Location | None = None,
     load_no: int | None = None,
 ) -> Curated:
     """Keep the staged rows, and publish the complete ones three times.
 
     The table `<prefix>_staged` and the folders `curated_json` and `curated_csv` are replaced. The external table
-    `<prefix>_curated` gets one more load; giving the `load_no` of a stopped run repeats that load instead.
+    `<prefix>_curated`, in `table_folder` or else in `output`, gets one more load, or repeats the load `load_no`.
     Each output is drawn from the one before, so the feeds are parsed once and the names are scrubbed once.
     """
     curated = enrichment.curate(overwrite_table(staged, f"{table_prefix}_staged", output / "staged"))
-    table = BatchTable(output / "curated", curated.schema, name=f"{table_prefix}_curated")
+    table = BatchTable(table_folder or output / "curated", curated.schema, name=f"{table_prefix}_curated")
     added = table.write(curated, table.next_batch() if load_no is None else load_no)
     complete_rows, *_ = run_together(
         staged.sparkSession,

@@ -41,7 +41,8 @@ class IntentModel:
             if not intents:
                 return cls((), None)
             numbered = labelled.withColumn("label", F.array_position(F.lit(intents), F.col("intent")) - 1)
-            return cls(tuple(intents), NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(numbered)))
+            learner = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="")
+            return cls(tuple(intents), learner.fit(_with_features(numbered)))
         finally:
             labelled.unpersist()
 
@@ -79,7 +80,7 @@ def classify(messages: DataFrame, model_location: Location) -> DataFrame:
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """The share of labelled, held-out messages that were predicted right: per intent, and overall where that is null."""
+    """The share of labelled, held-out messages that were predicted right: per intent, and overall under null."""
     judged = predictions.where(F.col("held_out") & F.col("intent").isNotNull())
     counts = judged.rollup("intent").agg(
         F.count("*").alias("messages"), F.count_if(F.col("intent") == F.col("predicted_intent")).alias("correct")

@@ -18,6 +18,7 @@ _FEATURES = 2**12
 _ITERATIONS = 10
 _SEED = 1
 _BAGS_PER_PARTITION = 100_000
+_FEWEST_PARTITIONS = 8
 
 
 def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -59,6 +60,7 @@ def _fit(bags: DataFrame, clusters: int) -> PipelineModel | None:
     features = [hashing, idf, Normalizer(inputCol="weights", outputCol="features")]
     # K-means draws its starting points partition by partition. A layout that depends on the bags alone makes the
     # result the same for any order or partitioning of the messages.
-    laid_out = bags.repartition(math.ceil(bag_count / _BAGS_PER_PARTITION), "keywords").sortWithinPartitions("keywords")
+    partitions = max(_FEWEST_PARTITIONS, math.ceil(bag_count / _BAGS_PER_PARTITION))
+    laid_out = bags.repartition(partitions, "keywords").sortWithinPartitions("keywords")
     k_means = KMeans(k=clusters, maxIter=_ITERATIONS, seed=_SEED, weightCol="count", predictionCol="cluster_id")
     return PipelineModel([*features, k_means.fit(PipelineModel(features).transform(laid_out))])

@@ -48,7 +48,8 @@ def chat_issue_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer messages into twenty issues and give each one's size and ten most telling keywords."""
-    return issue_clusters.describe_clusters(_clustered(Tables(spark, data_dir), scratch_folder(spark, "issue_clusters")))
+    output = scratch_folder(spark, "issue_clusters")
+    return issue_clusters.describe_clusters(_clustered(Tables(spark, data_dir), output))
 
 
 def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ FROM repeated LEFT JOIN uses USING (kind, master_key) GROUP BY kind, master_key,
 
 KEY_REPAIRS = rf"""
 WITH {MASTER},
-known AS (SELECT 'state' AS kind, statecode AS key FROM state_lines UNION SELECT 'customer', custid FROM customer_lines),
+known AS (
+    SELECT 'state' AS kind, statecode AS key FROM state_lines UNION SELECT 'customer', custid FROM customer_lines),
 written AS (
     SELECT *, regexp_replace(key, '^{SPACE}+|{SPACE}+$', '', 'g') AS trimmed, count(*) AS records
     FROM (SELECT 'state' AS kind, statecode AS key FROM insurance_records

@@ -39,7 +39,8 @@ class MasterParts:
 def split_by_field_count(lines: DataFrame, output: Location) -> MasterParts:
     """Store customers, states and rejects in a folder each, in one pass over the file."""
     line, kind = F.col("raw_line"), F.col("kind")
-    split = with_computed_once(lines.where(~is_blank(line)).withColumn("kind", line_kind()), "fields", split_plain(line))
+    classified = lines.where(~is_blank(line)).withColumn("kind", line_kind())
+    split = with_computed_once(classified, "fields", split_plain(line))
     routed = split.select(
         "line_id",
         kind,

@@ -43,8 +43,9 @@ class CoverageTable:
             .when(new_date < old_date, "stale")
             .otherwise("updated")
         )
+        takes_new = outcome.isin("inserted", "updated")
         values = (
-            F.when(outcome.isin("inserted", "updated"), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+            F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
             for name in ("businessdate", *_DETAILS)
         )
         return self._table.replace(both.select(*PAIR, *values, outcome.alias("outcome")))

@@ -7,7 +7,6 @@ from feedloom.operators import ranking
 from feedloom.operators.enrichment import CountedMaster, count_matches
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import running_sum, with_earlier_rows
-from feedloom.operators.sizing import reusable
 from feedloom.sinks.tables import SnapshotTable
 from feedloom.storage import Location
 
@@ -55,9 +54,9 @@ def age_quartiles(records: DataFrame, master: DataFrame) -> DataFrame:
     """
     group = F.struct("statedesc", "protocol").alias("group")
     aged = count_matches(records, CountedMaster.of(master)).where(F.col("age").isNotNull())
-    histogram = reusable(aged.groupBy(group, "age").agg(F.sum("matches").alias("matches")))
+    histogram = aged.groupBy(group, "age").agg(F.sum("matches").alias("matches"))
     cumulative = with_earlier_rows(histogram, ["group"], ["age"], younger=running_sum(F.col("matches")))
-    sizes = histogram.groupBy("group").agg(F.sum("matches").alias("records"))
+    sizes = cumulative.groupBy("group").agg(F.sum("matches").alias("records"))
     quartiles = (
         F.max(F.when(F.col("younger") * 100 < F.col("records") * percent, F.col("age"))).alias(f"age_p{percent}")
         for percent in QUARTILES

@@ -31,7 +31,8 @@ def state_reach(records: DataFrame) -> DataFrame:
         distinct_sketch("custnum").alias("approx_customers"),
         distinct_sketch("networkname").alias("approx_networks"),
     )
-    return sketched.withColumns({name: distinct_estimate(F.col(name)) for name in ("approx_customers", "approx_networks")})
+    estimates = ("approx_customers", "approx_networks")
+    return sketched.withColumns({name: distinct_estimate(F.col(name)) for name in estimates})
 
 
 def families(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from feedloom.functions.times import year_and_month
 from feedloom.operators.joins import join_lookup
 from feedloom.schemas import FEED_COLUMNS, FEED_RECORD
 from feedloom.scratch import materialize
-from feedloom.sinks.catalog import append_to_external_table, declare_external_table
+from feedloom.sinks.catalog import append_to_external_table, attach_partitioned_table
 from feedloom.sinks.files import replace_partitions
 from feedloom.sinks.tables import SnapshotTable
 from feedloom.storage import Location
@@ -28,10 +28,8 @@ class RecordsTable:
     def __init__(self, location: Location, name: str):
         self._location = location.make_folder()
         self._name = name
-        if not location.spark.catalog.tableExists(name):
-            schema = StructType.fromDDL(f"feed int, line_id bigint, {FEED_RECORD.toDDL()}, {MONTH} date")
-            declare_external_table(name, location, schema, [MONTH])
-            location.spark.catalog.recoverPartitions(name)
+        schema = StructType.fromDDL(f"feed int, line_id bigint, {FEED_RECORD.toDDL()}, {MONTH} date")
+        attach_partitioned_table(name, location, schema, MONTH)
 
     def read(self) -> DataFrame:
         return self._location.spark.table(self._name)
@@ -62,7 +60,7 @@ class RecordsTable:
         self._replace_months(self._as_stored(touched.where(~is_restated)).unionByName(incoming))
         after = _tally(rows_after=self.read())
         joined = changes.join(after, changes[MONTH].eqNullSafe(after[MONTH]))
-        return joined.select(*year_and_month(after[MONTH]), "rows_before", "rows_deleted", "rows_inserted", "rows_after")
+        return joined.select(*year_and_month(after[MONTH]), *joined.drop(MONTH).columns)
 
     def _as_stored(self, records: DataFrame) -> DataFrame:
         origin = (

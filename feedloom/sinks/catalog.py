@@ -1,11 +1,11 @@
 """Names for SQL users: temporary views and external tables."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedloom.errors import InputError
 from feedloom.storage import Location
 
 
@@ -22,20 +22,6 @@ def drop_view(spark: SparkSession, name: str) -> bool:
     return spark.catalog.dropTempView(name)
 
 
-@contextmanager
-def temporary_views(**views: DataFrame) -> Iterator[None]:
-    """Offer views for the length of the block. Names that are taken are refused, never replaced."""
-    registered = []
-    try:
-        for name, rows in views.items():
-            register_view(rows, name, replace=False)
-            registered.append(name)
-        yield
-    finally:
-        for name in registered:
-            drop_view(views[name].sparkSession, name)
-
-
 def declare_external_table(
     name: str, location: Location, schema: StructType, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> None:
@@ -47,6 +33,22 @@ def declare_external_table(
     )
 
 
+def attach_partitioned_table(
+    name: str, location: Location, schema: StructType, partition_by: str, file_format: str = "parquet"
+) -> None:
+    """Make `name` stand for a folder and the partitions in it. A name that stands for another folder is refused."""
+    spark = location.spark
+    if spark.catalog.tableExists(name):
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {quote_name(name)}").collect()}
+        if "Location" not in details or Location(spark, details["Location"]).uri() != location.uri():
+            raise InputError(f"the table {name} is kept in {details.get('Location')}, not in {location.path}")
+        spark.catalog.refreshTable(name)
+    else:
+        declare_external_table(name, location, schema, [partition_by], file_format)
+        if (location / f"{partition_by}=*").matches():
+            spark.catalog.recoverPartitions(name)
+
+
 def append_to_external_table(rows: DataFrame, name: str, location: Location, partition_by: Sequence[str] = ()) -> None:
     """Add rows to an external table, which is declared on first use. Stored files are not touched."""
     rows.write.mode("append").option("path", location.uri()).partitionBy(*partition_by).saveAsTable(name, "parquet")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedloom.sinks.catalog import declare_external_table, quote_location, quote_name
+from feedloom.sinks.catalog import attach_partitioned_table, declare_external_table, quote_location, quote_name
 from feedloom.sinks.files import TIME_FORMATS, writer
 from feedloom.storage import COMPLETION_MARKER, Location, OwnFolder
 
@@ -44,17 +44,12 @@ class BatchTable:
         self.schema = _as_schema(schema)
         self._format = file_format
         self._name = name
-        if name and not location.spark.catalog.tableExists(name):
-            declare_external_table(name, location, _with_batch_id(self.schema), [BATCH_ID], file_format)
-            if self.last_batch() is not None:
-                location.spark.catalog.recoverPartitions(name)
-
-    def last_batch(self) -> int | None:
-        return _last_complete(self.location, BATCH_ID)
+        if name:
+            attach_partitioned_table(name, location, _with_batch_id(self.schema), BATCH_ID, file_format)
 
     def next_batch(self) -> int:
         """The number for a new batch, from 1. It stays the same until that batch is complete."""
-        return (self.last_batch() or 0) + 1
+        return (_last_complete(self.location, BATCH_ID) or 0) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as stored."""

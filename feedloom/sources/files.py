@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom import schemas
+from feedloom.errors import InputError
 from feedloom.functions.times import utc_time
 from feedloom.sources.tables import combine_feeds
 from feedloom.storage import Location
 
 
-class InputError(ValueError):
-    """An input is missing or doesn't have its declared columns."""
-
-
 def describe_lines(text: DataFrame) -> DataFrame:
     """`file_name`, `delivered_at` and `raw_line` of a text scan, batch or streaming.
 

@@ -16,7 +16,7 @@ _ROWS_WORTH_A_TASK = 25_000
 
 
 def watch_table(table: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a Parquet table, and of the files that are added to it later. A restart skips the files it has read."""
+    """The rows of a Parquet table, and of files that are added to it later. A restart skips the files it has read."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     source = table.parent / f"{{{table.name}}}" if table.is_file() else table

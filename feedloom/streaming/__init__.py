@@ -1 +1 @@
-"""Structured Streaming jobs. Each gives the same result for any order and batching of its input, and after any restart."""
+"""Structured Streaming jobs. Each gives the same result for any order and batching of its input, and after restarts."""

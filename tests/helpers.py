@@ -35,7 +35,7 @@ def record_line(**changes: object) -> str:
 
 def feeds(spark: SparkSession, feed1: Sequence[str], feed2: Sequence[str] = (), file_name: str = "a.csv") -> DataFrame:
     """One file per feed, with a header before the given lines."""
-    files = ([(number, file_name, NOON, line) for number, line in enumerate([HEADER, *feed])] for feed in (feed1, feed2))
+    files = ([(place, file_name, NOON, line) for place, line in enumerate([HEADER, *feed])] for feed in (feed1, feed2))
     return combine_feeds(frame(spark, lines, schemas.FEED_LINE) for lines in files)
 
 

@@ -61,7 +61,8 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "chat_intents": [(3 * number - 100, draw.choice(["claim", "card", None])) for number in range(0, 800, 3)],
         "stopwords": [(word,) for word in STOPWORDS],
         "stopword_edits": [
-            (number, _time(draw), draw.choice(["the", "claim", "card", ""]), draw.random() < 0.5) for number in range(60)
+            (number, _time(draw), draw.choice(["the", "claim", "card", ""]), draw.random() < 0.5)
+            for number in range(60)
         ],
     }
     for rows in tables.values():
@@ -134,11 +135,12 @@ def _records(draw: random.Random) -> list[tuple]:
 def _master(draw: random.Random) -> list[str]:
     ages, professions = ["41", "7", "-1", "forty", "", "2147483647"], ["Pilot", "pilot", "Pilot ", "", '"Cook, head"']
     customers = [
-        ",".join([custid, draw.choice(["Ada", ""]), draw.choice(["Bel", ""]), draw.choice(ages), draw.choice(professions)])
+        ",".join([custid, *map(draw.choice, [["Ada", ""], ["Bel", ""], ages, professions])])
         for custid in [*CUSTOMERS[3:], *CUSTOMERS[6:], "no records"]
         if custid != "unknown"
     ]
-    lines = [*customers, "AX,Axland", "AX,Axland", "BX,Axland", "BX,Bexia", "CX,", ",Nowhere", "", " ", "x", "a,b,c", ","]
+    states = ["AX,Axland", "AX,Axland", "BX,Axland", "BX,Bexia", "CX,", ",Nowhere"]
+    lines = [*customers, *states, "", " ", "x", "a,b,c", ","]
     return draw.sample(lines, len(lines))
 
 

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from feedloom.errors import InputError
 from feedloom.operators import enrichment, feed_lines
 from feedloom.plans.feeds import clean_merge, publishing
 from feedloom.plans.feeds.batch_run import BatchRun, RunSettings
@@ -55,7 +56,8 @@ def test_curation_replaces_its_exports_and_appends_to_its_table(spark, output, t
     curated = publishing.publish_curated(staged, output, table_name, single_file=True)
     assert curated.complete_rows == 1
     assert rows_of(spark.table(f"{table_name}_staged"), "custnum") == [("2",), ("7",)]
-    assert rows_of(spark.table(f"{table_name}_curated"), "custnum", "networknametrimmed") == [("1", "Orla"), ("2", "A~B")]
+    both_loads = spark.table(f"{table_name}_curated")
+    assert rows_of(both_loads, "custnum", "networknametrimmed") == [("1", "Orla"), ("2", "A~B")]
     assert {(row.sysdt, row.systs.astimezone(UTC)) for row in curated.table.collect()} == {(date(2020, 1, 2), CLOCK)}
     for name, read in (("curated_json", files.read_json), ("curated_csv", files.read_tilde_csv)):
         assert len(data_files((output / name).path)) == 1
@@ -93,10 +95,23 @@ def test_rerun_finishes_a_stopped_run_without_appending_twice(spark, output, tab
     counts = dict(run.run().collect())
     slices = {"slice_20191001": 1, "slice_20191002": 1}
     assert counts == {"rejects": 1, "merged": 3, **slices, "staged": 4, "curated": 3, "enriched": 3, "ranking": 1}
-    assert len(stored_lines((output / "curated_json").path)) == 3
+    assert len(stored_lines((output / "curated_json").path)) == spark.table(f"{table_name}_curated").count() == 3
     assert data_files((output / "merged").path) == merged_files
 
 
+def test_deliveries_append_to_one_curated_table(spark, output, table_name):
+    def curate(delivery: str, curated_folder: str | None) -> dict[str, int]:
+        settings = RunSettings(table_prefix=table_name, curated_folder=curated_folder)
+        run = BatchRun(feeds(spark, [record_line(custnum=delivery)]), master(spark), output / delivery, settings)
+        return dict(run.run(["curate"]).collect())
+
+    shared = (output / "all deliveries").path
+    assert curate("1", shared) == curate("2", shared) == {"staged": 1, "curated": 1}
+    with pytest.raises(InputError, match="is kept in"):
+        curate("3", None)
+    assert rows_of(spark.table(f"{table_name}_curated"), "custnum") == [("1",), ("2",)]
+
+
 def test_incremental_load_neither_shows_nor_doubles_a_stopped_run(spark, output):
     early, late = feeds(spark, [FIRST_DAY], file_name="b.csv"), feeds(spark, [SECOND_DAY] * 2, file_name="a.csv")
     everything = early.union(late).union(feeds(spark, [], file_name="c.csv"))

@@ -73,7 +73,7 @@ def test_folding_keeps_inner_punctuation_and_accents(check):
 
 
 def test_name_cleaners(check):
-    check(networks.clean_name, {"Orla - 4K (no referrals)": "Orla K no referrals", "[1/2]": "", "A&ö": "A&ö", None: None})
+    check(networks.clean_name, {"Orla - 4K (no referrals)": "Orla K no referrals", "[1/2]": "", "&ö": "&ö", None: None})
     check(networks.alnum_name, {"Orla - 4K (x)": "Orla   4K  x ", "😀ö": "  ", None: None})
 
 

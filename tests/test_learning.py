@@ -1,4 +1,4 @@
-"""The learned jobs, by held-out accuracy and planted structure. Chat turns written out here are made up for the tests."""
+"""The learned jobs, by held-out accuracy and planted structure. The chat turns here are made up for the tests."""
 
 import random
 from collections import Counter, defaultdict
@@ -82,7 +82,8 @@ def test_stream_scores_each_record_once_as_the_model_would_in_a_batch(on_all_inp
 
 def test_clusters_cover_every_message_and_have_themes(on_all_inputs, sample_dir):
     def check(spark, folder):
-        keywords = {row.line_id: row.keywords for row in _keyword_arrays(Tables(spark, folder)).collect() if row.keywords}
+        messages = _keyword_arrays(Tables(spark, folder)).collect()
+        keywords = {row.line_id: row.keywords for row in messages if row.keywords}
         clustered = queries.chat_issue_clusters(spark, folder).collect()
         assert sorted(row[:2] for row in clustered) == sorted((line, len(words)) for line, words in keywords.items())
         clusters = defaultdict(list)
@@ -103,7 +104,8 @@ def test_clusters_cover_every_message_and_have_themes(on_all_inputs, sample_dir)
 def test_clusters_do_not_depend_on_the_layout_of_the_messages(spark, awkward_dir):
     messages = _keyword_arrays(Tables(spark, awkward_dir)).select("line_id", "keywords")
     reshuffled = issue_clusters.cluster_messages(messages.repartition(5, "line_id"))
-    assert rows_of(issue_clusters.describe_clusters(reshuffled)) == rows_of(queries.chat_issue_summary(spark, awkward_dir))
+    summary = queries.chat_issue_summary(spark, awkward_dir)
+    assert rows_of(issue_clusters.describe_clusters(reshuffled)) == rows_of(summary)
 
 
 def test_one_message_makes_one_cluster(spark):
@@ -112,7 +114,11 @@ def test_one_message_makes_one_cluster(spark):
 
 
 def test_words_that_stand_in_for_each_other_are_nearest(spark):
-    issues = {("bill", "invoice"): "late high wrong", ("doctor", "physician"): "find near visit", ("app", "site"): "a b c"}
+    issues = {
+        ("bill", "invoice"): "late high wrong",
+        ("doctor", "physician"): "find near visit",
+        ("app", "site"): "slow login error",
+    }
     draw = random.Random(1)
     messages = [
         ([draw.choice(synonyms), *draw.sample(context.split(), 2)],) for synonyms, context in [*issues.items()] * 100

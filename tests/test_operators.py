@@ -24,7 +24,7 @@ from tests.helpers import frame, rows_of, stopwords
 def test_salted_lookup_equals_a_plain_join(as_if_large, how):
     keys = ["hot"] * 60 + ["hot and unknown"] * 40 + [None] * 30 + ["cold", "cold and unknown"]
     rows = frame(as_if_large, enumerate(keys), "number int, key string")
-    lookup = frame(as_if_large, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, value int")
+    lookup = frame(as_if_large, enumerate(["hot", "hot", "cold", None, "unused"]), "value int, key string")
     assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
@@ -41,7 +41,8 @@ def test_totals_over_earlier_rows_equal_a_plain_window(either_session):
     totals = {"total": ordering.running_sum(value), "peak": ordering.running_max(value)}
     earlier = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select("*", F.zeroifnull(F.sum(value).over(earlier)).alias("total"), F.max(value).over(earlier))
-    assert Counter(ordering.with_earlier_rows(rows, ["key"], ["place"], **totals).collect()) == Counter(expected.collect())
+    actual = ordering.with_earlier_rows(rows, ["key"], ["place"], **totals)
+    assert Counter(actual.collect()) == Counter(expected.collect())
 
 
 def test_word_lists_may_hold_repeats_nulls_and_quotes(either_session):
@@ -64,7 +65,8 @@ def test_one_edit_pairs_are_found_at_every_place_of_any_text(spark):
     draw = random.Random(1)
     long = "".join(draw.choices("ab😀", k=140))
     texts = {"".join(draw.choices("ab😀", k=draw.randint(0, 5))) for _ in range(150)} | {long}
-    texts |= {long[:place] + put + long[place + cut :] for place in range(141) for put, cut in [("x", 0), ("x", 1), ("", 1)]}
+    for put, cut in [("x", 0), ("x", 1), ("", 1)]:
+        texts |= {long[:place] + put + long[place + cut :] for place in range(141)}
     pairs = one_edit_pairs(frame(spark, [(text,) for text in texts], "text string"), "text")
     expected = [pair for pair in combinations(sorted(texts), 2) if _is_one_edit(*pair)]
     assert rows_of(pairs, "lower.text", "higher.text") == expected
@@ -73,9 +75,9 @@ def test_one_edit_pairs_are_found_at_every_place_of_any_text(spark):
 def test_frequent_sets_equal_counting_every_subset(spark):
     draw = random.Random(1)
     baskets = [draw.choices("aaabbcdefghij", k=draw.randint(0, 7)) for _ in range(300)]
-    counts = Counter(words for basket in baskets for size in (2, 3) for words in combinations(sorted(set(basket)), size))
+    counts = Counter(words for items in baskets for size in (2, 3) for words in combinations(sorted(set(items)), size))
     needed = sum(map(bool, baskets)) / 20
-    found = frequent_sets(frame(spark, [(basket,) for basket in baskets], "items array<string>"), "items", Fraction(1, 20))
+    found = frequent_sets(frame(spark, zip(baskets), "items array<string>"), "items", Fraction(1, 20))
     assert rows_of(found, "words", "baskets") == sorted((list(words), n) for words, n in counts.items() if n >= needed)
 
 

@@ -27,12 +27,16 @@ def test_appending_again_adds_nothing_and_never_rewrites_a_file(spark, records,
         table.append_new(records(stored, undated, record_line(networkname="new"), record_line(networkname="new")))
     assert first_files < set(data_files(output.path))
     spark.sql(f"DROP TABLE {table_name}")
-    assert rows_of(RecordsTable(output, table_name).read(), "networkname") == [(None,), ("new",), ("stored",), ("stored",)]
+    reopened = RecordsTable(output, table_name)
+    assert rows_of(reopened.read(), "networkname") == [(None,), ("new",), ("stored",), ("stored",)]
 
 
 def test_restating_rewrites_only_touched_months_and_can_be_repeated(records, output, table_name):
     table = RecordsTable(output, table_name)
-    others = record_line(issuerid=5, networkname="other issuer"), record_line(businessdate="2019-09-01", networkname="old")
+    others = [
+        record_line(issuerid=5, networkname="other issuer"),
+        record_line(businessdate="2019-09-01", networkname="old"),
+    ]
     table.append(records(record_line(networkname="wrong"), *others))
     september = data_files((output / "business_month=2019-09-01").path)
     for _ in range(2):

@@ -50,7 +50,7 @@ def test_replay_gives_every_row_once_in_several_batches(spark, output, tmp_path,
     table = output if file_count > 1 else Location(spark, str(data_files(output.path)[0]))
     batches = []
     writer = replay(table, schemas.CHAT_LINE).writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
-    writer.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert len(batches) >= 3
     assert sorted(row for batch in batches for row in batch) == rows_of(lines)
 

@@ -103,7 +103,8 @@ def test_late_message_joins_two_stored_sessions(run_with_a_crash, output, listed
 
 
 def test_redelivered_record_lands_once(run_with_a_crash, output):
-    first, other_partition, skipped = (5, 0, NOON, "k", "7~hi~c"), (5, 256, NOON, "k", "7~hi~c"), (4, 0, NOON, None, "1~~a")
+    first, other_partition = (5, 0, NOON, "k", "7~hi~c"), (5, 256, NOON, "k", "7~hi~c")
+    skipped = (4, 0, NOON, None, "1~~a")
     deliveries = [first], [first, other_partition, skipped, skipped]
     job = run_with_a_crash(partial(topic.TopicLanding, output), schemas.TOPIC_RECORD, *deliveries)
     assert rows_of(job.result(), "partition_no", "record_offset") == [(0, 4), (0, 5), (256, 5)]
@@ -158,6 +159,8 @@ def test_heavy_keywords_are_close_to_the_exact_counts(on_all_inputs):
         reported, total = rows_of(queries.approx_heavy_keywords(spark, folder)), exact.total()
         assert {row[0] for row in reported} >= {word for word, count in exact.items() if count >= 0.005 * total}
         for word, count, reported_total in reported:
-            assert exact[word] >= 0.003 * total and abs(exact[word] - count) <= 0.001 * total and reported_total == total
+            assert exact[word] >= 0.003 * total
+            assert abs(exact[word] - count) <= 0.001 * total
+            assert reported_total == total
 
     on_all_inputs(check)
