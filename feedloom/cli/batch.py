@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.errors import InputError
 from feedloom.functions.delimited import QUOTE
-from feedloom.operators import chat_lines
+from feedloom.operators import chat_lines, feed_lines
 from feedloom.plans.chat import keyword_job
 from feedloom.plans.chat import queries as chat_queries
-from feedloom.plans.feeds import clean_merge
 from feedloom.plans.feeds import queries as feed_queries
 from feedloom.plans.feeds.batch_run import JOBS, BatchRun, RunSettings
 from feedloom.plans.feeds.incremental import IncrementalLoad
@@ -22,6 +21,8 @@ from feedloom.plans.learning import intents
 from feedloom.plans.learning import queries as learning_queries
 from feedloom.plans.master import queries as master_queries
 from feedloom.plans.records import queries as record_queries
+from feedloom.plans.records.coverage import CoverageTable
+from feedloom.plans.records.maintenance import RecordsTable
 from feedloom.schemas import CHAT_INTENT, CHAT_LINE
 from feedloom.scratch import temporary_scratch
 from feedloom.sinks.database import Database
@@ -57,7 +58,7 @@ def _run_feeds_options(parser: ArgumentParser) -> None:
     parser.add_argument("--master", required=True, help=f"customers and states: {TEXT_OR_TABLE}")
     parser.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="default: all")
     parser.add_argument("--partitions", type=int, default=RunSettings.partitions, help="of the distinct records")
-    parser.add_argument("--slice-dates", nargs="+", type=date.fromisoformat, default=clean_merge.DEFAULT_SLICE_DATES)
+    parser.add_argument("--slice-dates", nargs="+", type=date.fromisoformat, default=RunSettings.slice_dates)
     parser.add_argument("--table-prefix", default=RunSettings.table_prefix, help="of the catalog tables")
     parser.add_argument("--curated", help="folder of the table that all deliveries append to; default: in --output")
     parser.add_argument("--single-file", action="store_true", help="one file per export; for small deliveries only")
@@ -78,6 +79,27 @@ def _load_feeds_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", help="catalog name for the typed table")
 
 
+def apply_delivery(spark: SparkSession, options: Namespace) -> None:
+    """Bring a lasting table up to date with one delivery of both feeds. Applying it again changes nothing."""
+    lines, output = files.read_feeds(spark, options.feed1, options.feed2), Location(spark, options.output)
+    with temporary_scratch():
+        records = feed_lines.csv_records(lines, options.escape)
+        match options.change:
+            case "append-new":
+                RecordsTable(output, options.table).append_new(records)
+            case "restate":
+                RecordsTable(output, options.table).restate(records).where("rows_inserted > 0").show()
+            case "coverage":
+                CoverageTable(output, options.table).merge(records).groupBy("outcome").count().show()
+
+
+def _apply_delivery_options(parser: ArgumentParser) -> None:
+    changes = "add the records it lacks, replace the delivered issuer days, or merge into the current coverage"
+    parser.add_argument("change", choices=("append-new", "restate", "coverage"), help=changes)
+    _feed_options(parser)
+    parser.add_argument("--table", required=True, help="catalog name for the table")
+
+
 def count_keywords(spark: SparkSession, options: Namespace) -> None:
     """Append the customers' keywords in a backlog of chats to a table, and their counts to JSON."""
     lines, stopwords = files.CHAT.read(spark, options.chats), files.STOPWORDS.read(spark, options.stopwords)
@@ -95,6 +117,17 @@ def _count_keywords_options(parser: ArgumentParser) -> None:
     parser.add_argument("--show", type=int, default=30, help="how many of the most recurring keywords to print")
 
 
+def compact_counts(spark: SparkSession, options: Namespace) -> None:
+    """Fold the JSON counts of `stream-chats interval-counts` into a table of daily totals."""
+    keyword_job.compact_interval_counts(Location(spark, options.counts), Location(spark, options.output), options.days)
+
+
+def _compact_counts_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--counts", required=True, help="the folder `counts` in the stream's output")
+    parser.add_argument("--output", required=True, help="folder of the daily totals")
+    parser.add_argument("--days", nargs="+", type=date.fromisoformat, help="the days to replace; default: all")
+
+
 def train_intents(spark: SparkSession, options: Namespace) -> None:
     """Learn the intents of customer messages from their labels, and save the model for `stream-chats intents`."""
     messages = chat_lines.customer_messages(files.read_table(spark, options.chats, CHAT_LINE))
@@ -155,7 +188,9 @@ def _database(settings_file: Path) -> Database:
 COMMANDS = {
     "run-feeds": (_run_feeds_options, run_feeds),
     "load-feeds": (_load_feeds_options, load_feeds),
+    "apply-delivery": (_apply_delivery_options, apply_delivery),
     "count-keywords": (_count_keywords_options, count_keywords),
+    "compact-counts": (_compact_counts_options, compact_counts),
     "train-intents": (_train_intents_options, train_intents),
     "query": (_run_query_options, run_query),
 }

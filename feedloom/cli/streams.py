@@ -59,7 +59,7 @@ def stream_leaders(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream_leaders_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--records", required=True, help="Parquet table of typed records")
+    parser.add_argument("--records", required=True, help="Parquet table of typed records; every new file in it counts")
     parser.add_argument("--master", required=True, help="customers and states: a text file or a Parquet table of lines")
     _stream_options(parser)
 

@@ -2,7 +2,7 @@
 
 A *message* is a line `id~chat~type` whose id is an integer. Cutting its chat at white space gives its *tokens*, and
 the tokens of a customer's message that are no stopwords are *keywords*. Case and punctuation stay as written.
-Everything here keeps the other columns of its input and works on streams as well, except `with_keyword_arrays`.
+The steps from lines to keyword rows keep the other columns of their input, and work on streams as well.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.casts import to_integer
 from feedloom.functions.delimited import split_chat
-from feedloom.functions.text import is_blank, tokenize
+from feedloom.functions.text import fold_word, is_blank, tokenize
 from feedloom.operators.projection import with_computed_once
 from feedloom.operators.word_lists import drop_listed_rows, filter_word_arrays
 
@@ -76,6 +76,12 @@ def with_keyword_arrays(chats: DataFrame, stopwords: DataFrame, keep_empty: bool
     return filter_word_arrays(chats, "line_id", words, stopwords, "keywords")
 
 
+def with_folded_keyword_arrays(chats: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The same with case and outer punctuation folded, in the messages and in the stopwords."""
+    words = F.array_remove(F.transform(tokenize(F.col("chat")), fold_word), "")
+    return filter_word_arrays(chats, "line_id", words, stopwords.select(fold_word(F.col("stopword"))), "keywords")
+
+
 def count_keywords(uses: DataFrame, *per: Column | str) -> DataFrame:
     """Occurrences of each keyword, overall or per further columns."""
     return uses.groupBy(*per, KEYWORD).agg(F.count("*").alias(OCCURANCE))

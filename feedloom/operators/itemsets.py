@@ -1,4 +1,8 @@
-"""Frequent sets of two and three words, level by level: a set is only counted if all its subsets are frequent."""
+"""Frequent sets of two and three words, level by level: a set is only counted if all its subsets are frequent.
+
+Equal baskets are handled once, with a weight. Before any pair is formed a basket is cut down to its frequent words, of
+which there are at most (mean basket size / minimum support) at any scale. That bounds the work for the longest basket.
+"""
 
 from fractions import Fraction
 from math import ceil

@@ -131,7 +131,10 @@ def store_date_slices(records: DataFrame, output: Location) -> DataFrame:
 
 
 def read_date_slices(source: Location) -> DataFrame:
-    """`raw_line` and `businessdate` of stored slices. A filter on the date reads only that day's folder."""
+    """`raw_line` and `businessdate` of stored slices. A filter on the date reads only that day's folder.
+
+    Like any read of text by Spark, this skips a byte order mark at the very start of a file.
+    """
     if (source / "businessdate=*").matches():
         return source.spark.read.schema("raw_line string, businessdate date").text(source.path)
     return source.spark.read.text(source.path).toDF("raw_line").withColumn("businessdate", F.lit(None).cast("date"))

@@ -1,10 +1,13 @@
-"""Recurring issues found without labels: k-means over the TF-IDF vectors of the messages' keywords."""
+"""Recurring issues found without labels: k-means over the messages' keywords, each weighted by how rare it is.
+
+Distances are angles. By straight-line distance, the vaguest cluster would attract nearly half of these short messages.
+"""
 
 import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ CLUSTERS = 20
 _FEATURES = 2**12
 _ITERATIONS = 10
 _SEED = 1
+_LEAST_WEIGHT = 0.01
 _BAGS_PER_PARTITION = 100_000
 _FEWEST_PARTITIONS = 8
 
@@ -53,14 +57,16 @@ def _fit(bags: DataFrame, clusters: int) -> PipelineModel | None:
     """The model, or None if no keyword tells any two bags apart."""
     if not (bag_count := bags.count()):
         return None
-    hashing = HashingTF(inputCol="keywords", outputCol="counts", numFeatures=_FEATURES)
-    idf = IDF(inputCol="counts", outputCol="weights").fit(hashing.transform(bags))
-    if set(idf.docFreq) <= {0, bag_count}:
+    hashing = HashingTF(inputCol="keywords", outputCol="present", numFeatures=_FEATURES, binary=True)
+    rarity = IDF(inputCol="present").fit(hashing.transform(bags))
+    if set(rarity.docFreq) <= {0, bag_count}:
         return None
-    features = [hashing, idf, Normalizer(inputCol="weights", outputCol="features")]
+    # A keyword of every bag still needs some weight, since a vector of zeros has no angle.
+    weighting = ElementwiseProduct(inputCol="present", outputCol="features", scalingVec=rarity.idf + _LEAST_WEIGHT)
     # K-means draws its starting points partition by partition. A layout that depends on the bags alone makes the
     # result the same for any order or partitioning of the messages.
     partitions = max(_FEWEST_PARTITIONS, math.ceil(bag_count / _BAGS_PER_PARTITION))
     laid_out = bags.repartition(partitions, "keywords").sortWithinPartitions("keywords")
-    k_means = KMeans(k=clusters, maxIter=_ITERATIONS, seed=_SEED, weightCol="count", predictionCol="cluster_id")
-    return PipelineModel([*features, k_means.fit(PipelineModel(features).transform(laid_out))])
+    k_means = KMeans(k=clusters, maxIter=_ITERATIONS, seed=_SEED, distanceMeasure="cosine", weightCol="count")
+    centres = k_means.setPredictionCol("cluster_id").fit(weighting.transform(hashing.transform(laid_out)))
+    return PipelineModel([hashing, weighting, centres])

@@ -61,14 +61,12 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
-        rows = self.read_with_batch_id()
-        return (rows if before is None else rows.where(F.col(BATCH_ID) < before)).drop(BATCH_ID)
+        return self.read_with_batch_id(before).drop(BATCH_ID)
 
-    def read_with_batch_id(self) -> DataFrame:
-        spark = self.location.spark
-        if self._name:
-            return spark.table(self._name)
-        return spark.read.load(self.location.path, self._format, _with_batch_id(self.schema))
+    def read_with_batch_id(self, before: int | None = None) -> DataFrame:
+        spark, schema = self.location.spark, _with_batch_id(self.schema)
+        rows = spark.table(self._name) if self._name else spark.read.load(self.location.path, self._format, schema)
+        return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
 
 class SnapshotTable:
@@ -132,32 +130,36 @@ class SnapshotTable:
 class UpsertTable:
     """A keyed table in which a batch replaces all rows of the keys it names.
 
-    A batch stores only its own rows, so its cost doesn't grow with the table. Reading takes each key from the
-    latest batch that has it, and every `fold_every` batches that result is stored, so that reading stays cheap too.
+    A batch stores only its own rows, so its cost doesn't grow with the table. Reading takes each key from the latest
+    batch that has it. Every `fold_every` batches that result is stored, and the batches before are never read again.
     """
 
     def __init__(self, location: Location, schema: StructType | str, key: str, fold_every: int = 50):
-        self._changes = BatchTable(location / "changes", schema)
-        self._folded = SnapshotTable(location / "folded", _with_batch_id(self._changes.schema))
+        self._location = location
+        self._schema = _as_schema(schema)
+        self._folded = SnapshotTable(location / "folded", _with_batch_id(self._schema))
         self._key = key
         self._fold_every = fold_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        folded_at = self._folded.version()
         # Only earlier batches are folded: this one may yet be repeated, and must then find them as they were.
-        if batch_id and batch_id % self._fold_every == 0:
+        if batch_id >= (folded_at or 0) + self._fold_every:
             self._folded.replace(self._latest(before=batch_id), version=batch_id)
-        self._changes.write(rows, batch_id)
+            folded_at = batch_id
+        self._changes_since(folded_at).write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as the running batch `before` found it."""
         return self._latest(before).drop(BATCH_ID)
 
+    def _changes_since(self, folded_at: int | None) -> BatchTable:
+        return BatchTable(self._location / "changes" / f"since_{folded_at or 0}", self._schema)
+
     def _latest(self, before: int | None) -> DataFrame:
         folded_at = self._folded.version()
-        rows = self._changes.read_with_batch_id()
-        if before is not None:
-            rows = rows.where(F.col(BATCH_ID) < before)
+        rows = self._changes_since(folded_at).read_with_batch_id(before)
         if folded_at is not None:
-            rows = rows.where(F.col(BATCH_ID) >= folded_at).unionByName(self._folded.read_version(folded_at))
+            rows = rows.unionByName(self._folded.read_version(folded_at))
         recency = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc(BATCH_ID)))
         return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

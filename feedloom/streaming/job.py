@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -10,6 +11,8 @@ from feedloom.scratch import temporary_scratch
 from feedloom.sinks.tables import UpsertTable
 from feedloom.storage import Location
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL_SECONDS = 50
 
 
@@ -45,9 +48,15 @@ class StreamJob(ABC):
         return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            with temporary_scratch():
-                self.process(batch, batch_id)
+        if self._is_empty(batch):
+            log.info("batch %d of %s is empty", batch_id, self.output.path)
+            return
+        with temporary_scratch():
+            self.process(batch, batch_id)
+        log.info("batch %d of %s is stored", batch_id, self.output.path)
+
+    def _is_empty(self, batch: DataFrame) -> bool:
+        return batch.isEmpty()
 
 
 class RunningAggregateJob(StreamJob):
@@ -73,6 +82,6 @@ class RunningAggregateJob(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return super()._writer(self.aggregate(stream)).outputMode("update")
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+    def _is_empty(self, batch: DataFrame) -> bool:
         # State is committed only when every partition of the batch is read to its end, so there is no peeking here.
-        self.process(batch, batch_id)
+        return False

@@ -7,7 +7,7 @@ import pytest
 from feedloom import cli
 from feedloom.plans.feeds.publishing import RANKING_TABLE
 from feedloom.sinks.database import Database
-from tests.helpers import record_line, rows_of, stored_lines, write_lines
+from tests.helpers import data_files, record_line, rows_of, stored_lines, write_lines
 from tests.made_up_tables import HEADER
 
 
@@ -60,6 +60,38 @@ def test_files_are_loaded_once(feedloom, feed_options, capsys):
     assert capsys.readouterr().out.splitlines() == ["run 1 loaded 2 new files", "run 2 loaded 0 new files"]
 
 
+@pytest.mark.parametrize(("change", "rows"), [("append-new", 2), ("restate", 2), ("coverage", 1)])
+def test_first_delivery_starts_a_table(spark, feedloom, feed_options, table_name, change, rows):
+    assert feedloom(f"apply-delivery {change} {feed_options} --table {table_name}") == 0
+    assert spark.table(table_name).count() == rows
+
+
+def test_feed_folders_are_merged(spark, feedloom, feed_options, output):
+    assert feedloom(f"stream-feeds {feed_options.replace('/a.csv', '')} --drain") == 0
+    assert rows_of(spark.read.parquet((output / "records").path), "raw_line") == [(record_line(),)]
+
+
+def test_leaders_follow_the_incrementally_loaded_table(spark, feedloom, feed_options, tmp_path, output, table_name):
+    master_file = write_lines(tmp_path / "master.csv", "7,Ada,Bel,40,Pilot", "AX,Axland")
+    inputs = f"--records {output.path}/records --master {master_file}"
+    assert feedloom(f"load-feeds {feed_options}") == 0
+    assert feedloom(f"stream-leaders {inputs} --output {tmp_path / 'leaders'} --table {table_name} --drain") == 0
+    assert rows_of(spark.table(table_name)) == [(1, 40.0, 3, "Axland", "http", "Pilot")]
+
+
+def test_streamed_counts_are_compacted(spark, feedloom, chat_options, tmp_path, output):
+    assert feedloom(f"stream-chats interval-counts --folder {tmp_path / 'chats'} {chat_options} --drain") == 0
+    assert feedloom(f"compact-counts --counts {output.path}/counts --output {output.path}/daily") == 0
+    assert rows_of(spark.read.parquet((output / "daily").path), "chatkeywords", "occurance") == [("card", 1)]
+
+
+@pytest.mark.parametrize("job", ["running-counts", "edited-counts", "heavy-keywords", "sessions", "activity"])
+def test_every_job_on_lines_runs_on_text_files(feedloom, chat_options, awkward_dir, tmp_path, output, job):
+    inputs = f"--folder {tmp_path / 'chats'} --edits {awkward_dir}/stopword_edits.parquet"
+    assert feedloom(f"stream-chats {job} {inputs} {chat_options} --drain") == 0
+    assert data_files(output.path)
+
+
 def test_backlog_prints_its_keywords(feedloom, chat_options, tmp_path, capsys):
     assert feedloom(f"count-keywords --chats {tmp_path / 'chats'} {chat_options}") == 0
     assert "|card|1|" in capsys.readouterr().out.replace(" ", "")

@@ -93,7 +93,7 @@ def test_clusters_cover_every_message_and_have_themes(on_all_inputs, sample_dir)
         assert set(Counter(bag for bags in clusters.values() for bag in set(bags)).values()) <= {1}
         if folder == sample_dir:
             assert len(clusters) >= 10
-            assert max(map(len, clusters.values())) <= 0.8 * len(clustered)
+            assert max(map(len, clusters.values())) <= 0.25 * len(clustered)
             large = [bags for bags in clusters.values() if len(bags) >= 20]
             shares = [max(Counter(word for bag in bags for word in set(bag)).values()) / len(bags) for bags in large]
             assert sum(share > 1 / 3 for share in shares) >= 5
