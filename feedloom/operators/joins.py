@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.sizing import Sized, check_size, shuffle_partitions
@@ -14,6 +14,10 @@ _SIGHTINGS_OF_A_HOT_KEY = 100
 _MOST_SALTED_KEYS = 200
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns; `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
@@ -47,7 +51,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The heaviest keys, judged from a sample. This only decides where rows are joined, never whether."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     sightings = rows.select(F.xxhash64(*on).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
     heaviest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))

@@ -6,15 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import join_lookup
-from feedloom.operators.sizing import fits_in, shuffle_partitions, small_table_bytes
+from feedloom.operators.joins import hot_key_rows, join_lookup
+from feedloom.operators.projection import with_computed_once
+from feedloom.operators.sizing import shuffle_partitions
 from feedloom.scratch import materialize
 
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 65_535
 
-# Sorting in one task hurts sooner than a broadcast does, so rows go uncut only if they are this many times smaller.
-_SMALLER_THAN_BROADCAST = 64
+# Sorting a group in one task hurts sooner than joining it there: rows go uncut only if this many times fewer.
+_FEWER_THAN_A_HOT_KEY = 16
 
 
 def latest_per_key(
@@ -67,12 +68,13 @@ def with_earlier_rows(
     """
     stored = materialize(rows, "ordered")
     placed = stored.withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
-    if fits_in(stored, small_table_bytes(rows.sparkSession) // _SMALLER_THAN_BROADCAST):
+    row_count = stored.count()
+    if row_count * _FEWER_THAN_A_HOT_KEY < hot_key_rows(rows.sparkSession):
         stretch = ["_group"]
         taken_over = {name: F.lit(None) for name in totals}
     else:
         stretch = ["_group", "_stretch"]
-        placed = _cut_into_stretches(placed)
+        placed = _cut_into_stretches(placed, row_count)
         placed = join_lookup(placed, _totals_before_each_stretch(placed, totals), stretch, "left")
         taken_over = {name: F.col(f"_before_{name}") for name in totals}
     earlier = _earlier_rows(stretch, "_position")
@@ -95,27 +97,31 @@ def _earlier_rows(partition_by: Sequence[str], order_by: str) -> WindowSpec:
     return Window.partitionBy(*partition_by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_stretches(placed: DataFrame) -> DataFrame:
+def _cut_into_stretches(placed: DataFrame, row_count: int) -> DataFrame:
     """Add `_stretch`, which rises with the position, and `_is_cut`, which says whether the group has several.
 
     The rows with the lowest hashes serve as cuts. They are evenly spread, so a group gets cuts in proportion to its
     size, and they are the same whenever they are computed.
     """
     cut_count = min(_MOST_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(placed.sparkSession))
+    draw = F.xxhash64("_group", "_position") / 2.0**64 + 0.5
     cuts = (
-        placed.select("_group", "_position")
-        .orderBy(F.xxhash64("_group", "_position"), "_group", "_position")
+        # Without this filter, every task would send its own lowest rows to the one task that applies the limit.
+        placed.where(draw < cut_count / row_count)
+        .orderBy(draw, "_group", "_position")
         .limit(cut_count)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    rows = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_stretch", F.lit(0))
+    rows = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_passed", F.lit(0))
     # A binary search for the number of cuts at or before the row, one bit at a time.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_stretch") + 2**bit
-        is_passed = F.get("_cuts", further - 1) <= F.col("_position")
-        rows = rows.withColumn("_stretch", F.when(is_passed, further).otherwise(F.col("_stretch")))
-    return rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    passed = F.col("_passed")
+    for step in (2**bit for bit in reversed(range(cut_count.bit_length()))):
+        goes_further = F.get("_cuts", passed + (step - 1)) <= F.col("_position")
+        rows = rows.withColumn("_passed", passed + F.when(goes_further, step).otherwise(0))
+    # Tracing a join key back through these steps, the optimizer would double the expression at each of them.
+    searched = with_computed_once(rows.withColumn("_is_cut", F.col("_cuts").isNotNull()), "_stretch", passed)
+    return searched.drop("_cuts", "_passed")
 
 
 def _totals_before_each_stretch(placed: DataFrame, totals: dict[str, Running]) -> DataFrame:

@@ -65,16 +65,12 @@ def check_size(rows: DataFrame) -> Sized:
 
 
 def size_of_stored(rows: DataFrame) -> Sized:
-    """`check_size` for rows that are cheap to read again."""
-    spark = rows.sparkSession
-    if is_tiny(rows) and _broadcasts_by_itself(spark):
+    """The size of the files settles the clear cases; in between, the bytes the rows take in memory are added up."""
+    if is_tiny(rows) and _broadcasts_by_itself(rows.sparkSession):
         return Sized(rows, is_small=True, measured=False)
-    return Sized(rows, fits_in(rows, small_table_bytes(spark)), measured=True)
-
-
-def fits_in(stored: DataFrame, limit: int) -> bool:
-    """Whether stored rows take less than `limit` bytes in memory. They are not read if even their files are larger."""
-    return input_bytes(stored) < limit and (stored.agg(F.sum(_row_bytes(stored.schema))).first()[0] or 0) < limit
+    limit = small_table_bytes(rows.sparkSession)
+    is_small = input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit
+    return Sized(rows, is_small, measured=True)
 
 
 def _broadcasts_by_itself(spark: SparkSession) -> bool:

@@ -1,6 +1,7 @@
 """Properties of the plans on which the jobs' behaviour on a large cluster depends."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import DataFrame
@@ -48,6 +49,15 @@ def test_large_group_is_numbered_by_many_tasks(skewed):
     assert _largest_task_share(number_within_groups(skewed, ["key"], ["id"])) < 1 / 5
 
 
+def test_cutting_groups_is_planned_quickly_for_the_partitions_of_a_large_cluster(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 20_000)
+    started = time.monotonic()
+    numbered = number_within_groups(session.range(100_000).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    assert "_stretch" in plan_of(numbered)
+    assert time.monotonic() - started < 60
+
+
 def test_lookup_is_broadcast_only_while_it_measures_small(spark, plan_of):
     session = spark.newSession()
     session.conf.set(SMALL_TABLE_SETTING, 100_000)
