@@ -70,11 +70,14 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds between two batches")
     parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     parser.add_argument("--drain", action="store_true", help="stop after all that the source holds now")
+    parser.add_argument("--show", type=int, help="how many rows of the result to print after --drain")
 
 
 def _follow(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
     if options.drain:
         job.drain(stream)
+        if options.show:
+            job.result().show(options.show)
     else:
         job.start(stream, options.interval).awaitTermination()
 

@@ -135,7 +135,7 @@ def read_date_slices(source: Location) -> DataFrame:
 
     Like any read of text by Spark, this skips a byte order mark at the very start of a file.
     """
-    if (source / "businessdate=*").matches():
+    if (source / "businessdate=*").count_matches():
         return source.spark.read.schema("raw_line string, businessdate date").text(source.path)
     return source.spark.read.text(source.path).toDF("raw_line").withColumn("businessdate", F.lit(None).cast("date"))
 

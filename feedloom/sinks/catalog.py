@@ -45,7 +45,7 @@ def attach_partitioned_table(
         spark.catalog.refreshTable(name)
     else:
         declare_external_table(name, location, schema, [partition_by], file_format)
-        if (location / f"{partition_by}=*").matches():
+        if (location / f"{partition_by}=*").count_matches():
             spark.catalog.recoverPartitions(name)
 
 

@@ -85,5 +85,5 @@ def read_feeds(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def _check_exists(spark: SparkSession, path: str) -> None:
-    if not Location(spark, path).matches():
+    if not Location(spark, path).count_matches():
         raise InputError(f"{path} does not exist")

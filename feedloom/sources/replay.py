@@ -15,12 +15,16 @@ DEFAULT_BATCHES = 3
 _ROWS_WORTH_A_TASK = 25_000
 
 
+def watch_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options of a file stream. By default Spark would skip a late file that is a week older than the newest one."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+
+
 def watch_table(table: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet table, and of files that are added to it later. A restart skips the files it has read."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     source = table.parent / f"{{{table.name}}}" if table.is_file() else table
-    return table.spark.readStream.schema(schema).options(**options).parquet(source.path)
+    return table.spark.readStream.schema(schema).options(**watch_options(files_per_batch)).parquet(source.path)
 
 
 def replay(table: Location, schema: StructType, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -51,7 +55,7 @@ class Inbox:
         tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rows_per_batch // _ROWS_WORTH_A_TASK + 1)
         writer = rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks))
         writer.parquet(self._folder.path)
-        added = len((self._folder / "*.parquet").matches()) - self._files
+        added = (self._folder / "*.parquet").count_matches() - self._files
         self._files += added
         self._files_per_batch = _files_per_batch(added, batches)
         return math.ceil(added / self._files_per_batch)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import utc_time
 from feedloom.sources.files import describe_lines
+from feedloom.sources.replay import watch_options
 from feedloom.sources.tables import combine_feeds
 
 
@@ -63,5 +64,4 @@ def topic_lines(records: DataFrame) -> DataFrame:
 
 
 def _watch(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return describe_lines(spark.readStream.options(**options).text(path))
+    return describe_lines(spark.readStream.options(**watch_options(files_per_batch)).text(path))

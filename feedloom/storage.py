@@ -44,8 +44,11 @@ class Location:
 
     def matches(self) -> list["Location"]:
         """Everything that this path names when it is read as a glob pattern."""
-        file_system, path = self._resolve()
-        return [Location(self.spark, found.getPath().toString()) for found in file_system.globStatus(path) or []]
+        return [Location(self.spark, found.getPath().toString()) for found in self._glob()]
+
+    def count_matches(self) -> int:
+        """The number of `matches`, without fetching them one by one from the JVM."""
+        return len(self._glob())
 
     def make_folder(self) -> "Location":
         file_system, path = self._resolve()
@@ -61,7 +64,12 @@ class Location:
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _glob(self):
+        file_system, path = self._resolve()
+        return file_system.globStatus(path) or []
+
     def _resolve(self):
+        """Hadoop's file system and path objects. PySpark has no API of its own for them."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 

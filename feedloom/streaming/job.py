@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedloom.errors import InputError
 from feedloom.scratch import temporary_scratch
 from feedloom.sinks.tables import UpsertTable
 from feedloom.storage import Location
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL_SECONDS = 50
 
+_NUMBERED_FOLDERS = "{*,*/*,*/*/*}/{batch_id,version}=*"
+
 
 class StreamJob(ABC):
     """A stream that keeps its progress and its outputs in one folder.
@@ -44,8 +47,10 @@ class StreamJob(ABC):
         return self
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        checkpoint = (self.output / "checkpoint").path
-        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._handle)
+        checkpoint = self.output / "checkpoint"
+        if not checkpoint.exists() and (self.output / _NUMBERED_FOLDERS).count_matches():
+            raise InputError(f"{self.output.path} holds batches but no checkpoint; a new stream would overwrite them")
+        return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if self._is_empty(batch):

@@ -1,5 +1,7 @@
 """The command line, on text files. All lines, names and credentials here are made up for the tests."""
 
+import os
+import re
 import shlex
 
 import pytest
@@ -7,8 +9,8 @@ import pytest
 from feedloom import cli
 from feedloom.plans.feeds.publishing import RANKING_TABLE
 from feedloom.sinks.database import Database
-from tests.helpers import data_files, record_line, rows_of, stored_lines, write_lines
-from tests.made_up_tables import HEADER
+from tests.helpers import NOON, record_line, rows_of, stored_lines, write_lines
+from tests.made_up_tables import HEADER, write_tables
 
 
 @pytest.fixture
@@ -86,10 +88,11 @@ def test_streamed_counts_are_compacted(spark, feedloom, chat_options, tmp_path,
 
 
 @pytest.mark.parametrize("job", ["running-counts", "edited-counts", "heavy-keywords", "sessions", "activity"])
-def test_every_job_on_lines_runs_on_text_files(feedloom, chat_options, awkward_dir, tmp_path, output, job):
-    inputs = f"--folder {tmp_path / 'chats'} --edits {awkward_dir}/stopword_edits.parquet"
-    assert feedloom(f"stream-chats {job} {inputs} {chat_options} --drain") == 0
-    assert data_files(output.path)
+def test_every_job_on_lines_runs_on_text_files(feedloom, chat_options, tmp_path, capsys, job):
+    tables = write_tables(tmp_path / "tables", stopword_edits=[(1, NOON, "my", False)])
+    inputs = f"--folder {tmp_path / 'chats'} --edits {tables}/stopword_edits.parquet"
+    assert feedloom(f"stream-chats {job} {inputs} {chat_options} --drain --show 5") == 0
+    assert re.search(r"^\| *(card|7)\|", capsys.readouterr().out, re.MULTILINE)
 
 
 def test_backlog_prints_its_keywords(feedloom, chat_options, tmp_path, capsys):
@@ -97,10 +100,10 @@ def test_backlog_prints_its_keywords(feedloom, chat_options, tmp_path, capsys):
     assert "|card|1|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_restarted_stream_reads_only_new_files(spark, feedloom, chat_options, tmp_path, table_name):
+def test_restarted_stream_reads_only_new_files_however_old(spark, feedloom, chat_options, tmp_path, table_name):
     command = f"stream-chats keywords --folder {tmp_path / 'chats'} {chat_options} --table {table_name} --drain"
     assert feedloom(command) == 0
-    write_lines(tmp_path / "chats" / "2", "8~lost~c")
+    os.utime(write_lines(tmp_path / "chats" / "2", "8~lost~c"), (86_400, 86_400))
     assert feedloom(command) == 0
     assert rows_of(spark.table(table_name), "id", "chat_splits") == [(7, "card"), (8, "lost")]
 

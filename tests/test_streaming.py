@@ -10,7 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedloom import schemas
+from feedloom.errors import InputError
 from feedloom.plans.chat.duckdb_sql import KEYWORD_COUNTS
+from feedloom.plans.chat.keyword_job import process_backlog
 from feedloom.sources import files, streams
 from feedloom.sources.replay import Inbox
 from feedloom.streaming import customers, insurance, keywords, queries, topic
@@ -22,6 +24,12 @@ def at(minutes: float):
     return NOON + timedelta(minutes=minutes)
 
 
+def catch_up(query):
+    """Waits twice, since the first wait may end on a look at the folder that began before the last file came."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 @pytest.fixture
 def listed(spark):
     return partial(stopwords, spark, "my")
@@ -56,11 +64,11 @@ def test_keyword_stream_follows_a_folder_and_edits_of_the_stopword_file(spark, o
     write_lines(tmp_path / "chats" / "1", "7~my card~c")
     query = job.start(streams.chat_folder(spark, str(tmp_path / "chats")), interval_seconds=0)
     try:
-        query.processAllAvailable()
+        catch_up(query)
         write_lines(tmp_path / "stopwords", "card")
         # A file must appear in a watched folder all at once.
         (tmp_path / "chats" / "2").hardlink_to(write_lines(tmp_path / "incoming", "8~my card~c"))
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
     assert rows_of(job.result()) == [(7, "card"), (8, "my")]
@@ -72,6 +80,29 @@ def test_empty_batch_writes_nothing(spark, output, tmp_path, listed):
     assert not (output / "*" / "batch_id=*").matches()
 
 
+def test_new_stream_refuses_a_folder_that_holds_batches(spark, output, tmp_path, listed):
+    job = keywords.KeywordStream(output, listed)
+    process_backlog(chats(spark, "7~card~c"), listed(), job.outputs)
+    write_lines(tmp_path / "chats" / "1", "8~lost~c")
+    with pytest.raises(InputError, match="no checkpoint"):
+        job.drain(streams.chat_folder(spark, str(tmp_path / "chats")))
+
+
+def test_stopword_edit_applies_from_then_on_without_a_restart(spark, output, listed):
+    edits, inbox = [], Inbox(spark, schemas.CHAT_LINE)
+    job = keywords.EditedStopwordCounts(output, listed, lambda: frame(spark, edits, schemas.STOPWORD_EDIT))
+    inbox.deliver(frame(spark, [(1, at(0), "7~my card~c")], schemas.CHAT_LINE))
+    query = job.start(inbox.stream(), interval_seconds=0)
+    try:
+        catch_up(query)
+        edits += [(1, at(5), "card", True), (2, at(5), "my", False)]
+        inbox.deliver(frame(spark, [(2, at(10), "7~my my card card card~c")], schemas.CHAT_LINE))
+        catch_up(query)
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("card", 1, 3), ("my", 2, 1)]
+
+
 def test_keyword_stream_doubles_neither_output(run_with_a_crash, output, listed):
     lines = [(1, at(0), "7~my card~c")], [(2, at(1), "8~card lost~c")]
     job = run_with_a_crash(partial(keywords.KeywordStream, output, listed), schemas.CHAT_LINE, *lines)
