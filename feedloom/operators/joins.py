@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.sizing import Sized, check_size, shuffle_partitions
+from feedloom.scratch import materialize
 
 HOT_KEY_SETTING = "spark.feedloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
-_MOST_SALTED_KEYS = 200
+_PIECES_OF_A_HOT_KEY = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -22,7 +23,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Join on equally named columns; `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
     A lookup that measures small is broadcast, so that `rows` are not shuffled at all. A larger one is joined by
-    shuffle, with the rows of each hot key spread over all partitions.
+    shuffle, with the rows of each hot key spread over partitions in proportion to their number. Finding those keys
+    reads the key columns of `rows` once more, so `rows` are best taken from a stored table.
     """
     sized = check_size(lookup)
     return prepare_join(rows, sized, on, how)(sized.rows)
@@ -34,25 +36,38 @@ def prepare_join(
     """`join_lookup` as a function of the lookup, for any number of lookups whose `size` was checked once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    hot = [] if size.is_small or rows.isStreaming else _hot_key_hashes(rows, on)
-    if hot:
-        return lambda lookup: _salted_join(rows, lookup, on, how, hot)
-    return lambda lookup: rows.join(size.join_side(lookup), list(on), how)
+    hot = None if size.is_small or rows.isStreaming else _hot_keys(rows, on)
+    if hot is None:
+        return lambda lookup: rows.join(size.join_side(lookup), list(on), how)
+    return lambda lookup: _salted_join(rows, lookup, on, how, hot)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: list[int]) -> DataFrame:
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    salts = F.when(key_hash.isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    def with_salts(side: DataFrame) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(name).try_cast(nullable[name].dataType) for name in on))
+        return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+
+    nullable, salts = rows.schema.toNullable(), F.coalesce("_salts", F.lit(1))
     # The partition number separates even identical rows, and unlike rand() it is the same when a task is retried.
-    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    spread = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread, repeated = (side.drop("_key_hash", "_salts") for side in (spread, repeated))
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
 
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """Every hot key's hash and the number of pieces to cut it into, or nothing if no key is hot.
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The heaviest keys, judged from a sample. This only decides where rows are joined, never whether."""
-    hot_rows = hot_key_rows(rows.sparkSession)
+    Keys are judged from a sample, which only decides where rows are joined, never whether. A key with less than a
+    quarter of an average partition's rows is never hot, so there are at most four hot keys per partition.
+    """
+    hot_rows, partitions = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
-    sightings = rows.select(F.xxhash64(*on).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    heaviest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [key.key_hash for key in heaviest.take(_MOST_SALTED_KEYS)]
+    sample = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(fraction, seed=0)
+    sightings = materialize(sample.groupBy("_key_hash").count(), "sightings")
+    total, most = sightings.agg(F.sum("count"), F.max("count")).first()
+    hot_from = max(hot_rows * fraction, (total or 0) / partitions / _PIECES_OF_A_HOT_KEY)
+    if not most or most < hot_from:
+        return None
+    salts = F.ceil(F.col("count") * _PIECES_OF_A_HOT_KEY / hot_from).cast("int")
+    return sightings.where(F.col("count") >= hot_from).select("_key_hash", salts.alias("_salts"))

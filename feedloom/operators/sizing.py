@@ -4,16 +4,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from feedloom.scratch import materialize
 
 SMALL_TABLE_SETTING = "spark.feedloom.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 64 * 1024 * 1024
+DEFAULT_SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
-_COMPRESSION_RATIO = 8
+_COMPRESSION_RATIO = 4
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 class Sized(NamedTuple):
@@ -21,14 +22,10 @@ class Sized(NamedTuple):
 
     rows: DataFrame
     is_small: bool
-    measured: bool
 
     def join_side(self, rows: DataFrame) -> DataFrame:
-        """Rows of at most this size, marked for broadcast if the size was measured and is small.
-
-        Rows that are only known to come from tiny files get no mark, which leaves them to Spark's own size check.
-        """
-        return F.broadcast(rows) if self.is_small and self.measured else rows
+        """Rows of at most this size, marked for broadcast if that is small and barred from it otherwise."""
+        return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
 
 def small_table_bytes(spark: SparkSession) -> int:
@@ -65,19 +62,12 @@ def check_size(rows: DataFrame) -> Sized:
 
 
 def size_of_stored(rows: DataFrame) -> Sized:
-    """The size of the files settles the clear cases; in between, the bytes the rows take in memory are added up."""
-    if is_tiny(rows) and _broadcasts_by_itself(rows.sparkSession):
-        return Sized(rows, is_small=True, measured=False)
+    """Large files settle the matter. Small ones may hold a lot, so the bytes their rows take in memory are added up."""
     limit = small_table_bytes(rows.sparkSession)
-    is_small = input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit
-    return Sized(rows, is_small, measured=True)
-
-
-def _broadcasts_by_itself(spark: SparkSession) -> bool:
-    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith(("-", "0"))
+    return Sized(rows, input_bytes(rows) < limit and (rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) < limit)
 
 
 def _row_bytes(schema: StructType) -> Column:
-    varying = (field for field in schema if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)))
+    varying = (field for field in schema if isinstance(field.dataType, _VARYING_TYPES))
     lengths = (F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) for field in varying)
     return sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("bigint"))
