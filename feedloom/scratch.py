@@ -1,33 +1,21 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.session import checkpoint_folder
 from feedloom.storage import Location, OwnFolder
 
 _temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_folders", default=None)
 
 
-def shared_root(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
-        root = context.getCheckpointDir()
-    return Location(spark, root)
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty shared folder. Its name is unique and also valid as a table name."""
-    folder = OwnFolder(shared_root(spark) / f"{purpose}_{uuid.uuid4().hex}")
+    folder = OwnFolder(Location(spark, checkpoint_folder(spark)) / f"{purpose}_{uuid.uuid4().hex}")
     if (temporary := _temporary.get()) is not None:
         temporary.append(folder)
     return folder.location
@@ -35,10 +23,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 def materialize(rows: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """Compute `rows` once and return them without their lineage, as a Parquet table in the shared folder."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str = "result") -> DataFrame:
+    """Materialize what `compute` returns, then remove the intermediate tables that it made on the way."""
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with temporary_scratch():
+        return _store(compute(), folder)
 
 
 @contextmanager
@@ -52,3 +44,8 @@ def temporary_scratch() -> Iterator[None]:
         _temporary.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

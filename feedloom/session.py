@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit the jobs. Any other session works too."""
 
+import tempfile
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +27,18 @@ def build_session(name: str = "feedloom", settings: Mapping[str, str] | None = N
         if key not in chosen and not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder named by `spark.checkpoint.dir`. Only a session on one machine may do without that setting."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _folder_of_local_sessions()
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="feedloom-")

@@ -73,10 +73,10 @@ class SnapshotTable:
     """A table that is replaced as a whole. Readers see the earlier version until the new one is complete.
 
     With a `name`, an external table in the catalog follows the latest version. Of the versions that this object
-    wrote, it keeps the last `keep`; versions left by other runs are never removed.
+    wrote, it keeps the last `keep`, or all; versions left by other runs are never removed.
     """
 
-    def __init__(self, location: Location, schema: StructType | str, name: str | None = None, keep: int = 5):
+    def __init__(self, location: Location, schema: StructType | str, name: str | None = None, keep: int | None = 5):
         self.location = location
         self.schema = _as_schema(schema)
         self._name = name
@@ -105,7 +105,7 @@ class SnapshotTable:
             writer(rows.select(*self.schema.names)).parquet(target.path)
         if self._name:
             self._point_catalog_at(self._folder(self.version()))
-        while len(self._written) > self._keep:
+        while self._keep and len(self._written) > self._keep:
             self._written.popleft().remove()
         return self.read()
 

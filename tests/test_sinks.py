@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from feedloom.scratch import materialize, scratch_folder, shared_root, temporary_scratch
+from feedloom.scratch import materialize, scratch_folder, temporary_scratch
+from feedloom.session import checkpoint_folder
 from feedloom.sinks import catalog, files
 from feedloom.sinks.database import Database
 from feedloom.sinks.tables import BatchTable, SnapshotTable, UpsertTable
@@ -102,7 +103,7 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_temporary_part_is_remove
 def test_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster)
+        checkpoint_folder(cluster)
 
 
 def test_existing_folder_cannot_be_taken_for_removal(output):
