@@ -2,10 +2,12 @@
 
 A few words make a long text toxic, and a cosine over all words would mostly measure topic. So, as usual for
 nearest-neighbour text categorisation (Yang and Pedersen, "A comparative study on feature selection in text
-categorization", 1997), the terms are the words that the labels single out. Every document becomes a TF-IDF vector over
-them, with document frequencies from the whole corpus. A block-max index finds its nearest examples by exact cosine,
-nearer ones get heavier votes, and a logistic curve, fitted to each example's vote from the others, turns votes into
-probabilities.
+categorization", 1997), the terms are the words that the labels single out. One further term counts a text's pairs of
+such words, so that two abusive texts are close even where their insults differ, and far from one stray use of a word.
+
+Every document becomes a TF-IDF vector, with document frequencies from the whole corpus. A block-max index finds its
+nearest examples by exact cosine, nearer ones get heavier votes, and a logistic curve, fitted to each example's vote
+from the others, turns votes into probabilities.
 """
 
 from collections.abc import Iterator
@@ -29,14 +31,15 @@ from feedloom.operators.ordering import top_per_group
 from feedloom.scratch import materialize, materialize_result
 
 _COUNTS = "terms array<int>, counts array<int>"
-_SCORES = (
-    "score double, terms array<string>, evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"
-)
+_SCORES = "score double, terms array<string>, evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"
 _BETWEEN_WORDS = r"[^\pL\pM\pN ]+"
 
+# The number and the name of the term that counts pairs of words. No word is spelled like it.
+_PAIRS, _PAIRS_NAME = 0, "(pairs)"
+
 # The log-likelihood ratio that a word unrelated to the label reaches once in 200 times.
 _SIGNIFICANT = 7.88
-_TERMS_PER_EXAMPLE = 3
+_TERMS_PER_EXAMPLE = 4
 _WEAKEST_AGAINST_BEST = 0.25
 _EXAMPLES_SHOWN = 3
 
@@ -109,9 +112,10 @@ class Jury:
         nearest, cosines = self._index.search(vectors, self._voters)
         shown = (nearest != NOBODY) & (np.arange(self._voters) < _EXAMPLES_SHOWN)
         evidence = [self._doc_ids[nearest[shown]], cosines[shown], self._is_toxic[nearest[shown]]]
+        is_word = vectors.terms != _PAIRS
         return {
             "score": pa.array(sigmoid(self._slope * self._votes(nearest, cosines) + self._intercept)),
-            "terms": pack_lists(self._terms.take(vectors.terms), vectors.offsets),
+            "terms": pack_lists(self._terms.take(vectors.terms[is_word]), offsets_of(is_word)[vectors.offsets]),
             "evidence": pack_lists(
                 pa.StructArray.from_arrays(evidence, ["doc_id", "cosine", "toxic"]), offsets_of(shown.sum(axis=1))
             ),
@@ -164,7 +168,12 @@ def _distinct_words(texts: pa.Array) -> list[pa.Array]:
 def _count_terms(texts: pa.Array, terms: pa.Array) -> list[pa.Array]:
     words = _words(texts)
     numbers = pc.index_in(words.spellings, terms).fill_null(-1).to_numpy()[words.numbers]
-    numbers, counts, offsets = _tally(numbers[numbers >= 0], owners_of(words.offsets)[numbers >= 0], len(texts))
+    numbers, owners = numbers[numbers >= 0], owners_of(words.offsets)[numbers >= 0]
+    numbers, counts, offsets = _tally(numbers, owners, len(texts))
+    pairs = np.diff(offsets) * (np.diff(offsets) - 1) // 2
+    starts = offsets[:-1][pairs > 0]
+    numbers, counts = np.insert(numbers, starts, _PAIRS), np.insert(counts, starts, pairs[pairs > 0])
+    offsets = offsets + offsets_of(pairs > 0)
     return [pack_lists(numbers, offsets), pack_lists(counts, offsets)]
 
 
@@ -193,7 +202,7 @@ def _telling_terms(sample: DataFrame, most: int) -> pa.Array:
     named = best.agg(F.max("strength").alias("best"), F.collect_list(F.struct("word", "strength")).alias("signs"))
     named = named.select("best", F.inline("signs")).where(F.col("strength") >= _WEAKEST_AGAINST_BEST * F.col("best"))
     chosen = named.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return pa.array([term.word for term in chosen.collect()], pa.string())
+    return pa.array([_PAIRS_NAME, *(term.word for term in chosen.collect())])
 
 
 def _rarities(counted: DataFrame, term_count: int) -> np.ndarray:
