@@ -66,9 +66,9 @@ def near_duplicate_vectors(
         compared = join_tiles(into_tiles(seats, F.lit(1), chunk_vectors), compare, "node long, root long, links long")
         found = materialize(compared.union(_within_cores(seats)), "links")
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = join_lookup(least_of_components(nodes, found.select("node", "root"), "first_id"), totals, ["node"])
+        linked = least_of_components(nodes, found.select("node", "root"), "first_id").join(totals, "node")
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        verdicts = join_lookup(nodes, linked, ["node"], "left")
+        verdicts = nodes.join(linked, "node", "left")
         verdicts = verdicts.select("digest", n_links, F.coalesce("least", "first_id").alias("first_id"))
         return join_lookup(rows.select("vec_id", "digest"), verdicts.where(F.col("n_links") > 0), ["digest"], "left")
 

@@ -51,6 +51,6 @@ def join_tiles(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.Table], sc
 
 def least_of_components(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:
     """For every linked `node`, the `least` non-null `value` that `nodes` give to any node connected with it."""
-    linked = materialize(join_lookup(nodes.select("node", value), connected_components(links), ["node"]), "linked")
+    linked = materialize(nodes.select("node", value).join(connected_components(links), "node"), "linked")
     least = linked.groupBy("component").agg(F.min(value).alias("least"))
     return join_lookup(linked, least, ["component"]).select("node", "least")

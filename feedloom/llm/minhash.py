@@ -88,7 +88,7 @@ def _grouped(docs: DataFrame, settings: MinHash) -> DataFrame:
         texts = materialize(_distinct_texts(rows, rank), "texts")
         links = materialize_result(docs.sparkSession, lambda: _links(docs, texts, settings), "links")
         firsts = (
-            join_lookup(texts, least_of_components(texts, links, "first"), ["node"], "left")
+            texts.join(least_of_components(texts, links, "first"), "node", "left")
             .where(F.col("least").isNotNull() | (F.col("copies") > 1))
             .select("digest", F.coalesce("least", "first").alias("first"))
         )
@@ -114,7 +114,7 @@ def _distinct_texts(rows: DataFrame, rank: Column) -> DataFrame:
 def _links(docs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     homes = materialize_result(docs.sparkSession, lambda: _homes(_prefixes(texts, settings.matches())), "homes")
     weight = (F.col("n_shingles") + settings.coordinates).alias("weight")
-    wanted = join_lookup(texts.select("node", "digest", weight), homes, ["node"])
+    wanted = texts.select("node", "digest", weight).join(homes, "node")
     members = join_lookup(docs.select(text_digest(), "text"), wanted, ["digest"]).drop("digest")
     members = materialize(members.dropDuplicates(["node"]).withColumn("text", F.make_valid_utf8("text")), "members")
     chunks = members.groupBy("home").agg(F.ceil(F.sum("weight") / settings.chunk_shingles).alias("chunks"))
@@ -123,11 +123,11 @@ def _links(docs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
 
     merge = partial(_merge_lists, settings=settings, matches=settings.matches())
     at_home = materialize(join_tiles(_home_tiles(members, placed, chunks), merge, _FOREST), "forest")
-    remaining = materialize(_remaining_meetings(join_lookup(placed, at_home, ["node"], "left")), "meetings")
+    remaining = materialize(_remaining_meetings(placed.join(at_home, "node", "left")), "meetings")
     if remaining.isEmpty():
         return at_home
     tiles = into_tiles(remaining, F.col("weight"), settings.chunk_shingles)
-    return at_home.union(join_tiles(join_lookup(tiles, members.drop("weight"), ["node"]), merge, _FOREST))
+    return at_home.union(join_tiles(tiles.join(members.drop("weight"), "node"), merge, _FOREST))
 
 
 def _prefixes(texts: DataFrame, matches: int) -> DataFrame:
@@ -154,7 +154,7 @@ def _homes(prefixes: DataFrame) -> DataFrame:
 def _home_tiles(members: DataFrame, placed: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each chunk of a home's texts, together with the home itself."""
     guests = placed.where(F.col("node") != F.col("home")).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-    hosts = join_lookup(members.drop("home"), chunks.withColumn("node", F.col("home")), ["node"])
+    hosts = members.drop("home").join(chunks.withColumn("node", F.col("home")), "node")
     hosts = hosts.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     tile = F.struct("home", "chunk").alias("tile")
     return guests.unionByName(hosts).select(tile, "node", "home", "prefix", "text", F.lit(BOTH).alias("side"))
