@@ -14,6 +14,11 @@ def minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
+def day_numbers(start: Column, end: Column) -> Column:
+    """The days from that of `start` to that of `end`, as an array of their numbers since 1970 in text."""
+    return F.sequence(F.unix_date(start.cast("date")), F.unix_date(end.cast("date"))).cast("array<string>")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds, to the microsecond."""
     return (end - start).cast("decimal(18, 6)")

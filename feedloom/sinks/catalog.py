@@ -1,13 +1,18 @@
 """Names for SQL users: temporary views and external tables."""
 
+import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedloom.errors import InputError
+from feedloom.sinks.files import gathered
 from feedloom.storage import Location
 
+log = logging.getLogger(__name__)
+
 
 def register_view(rows: DataFrame, name: str, replace: bool = True) -> None:
     """Offer rows as a view. Without `replace`, a view of that name makes this raise `AnalysisException`."""
@@ -39,7 +44,7 @@ def attach_partitioned_table(
     """Make `name` stand for a folder and the partitions in it. A name that stands for another folder is refused."""
     spark = location.spark
     if spark.catalog.tableExists(name):
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {quote_name(name)}").collect()}
+        details = _describe(spark, name)
         if "Location" not in details or Location(spark, details["Location"]).uri() != location.uri():
             raise InputError(f"the table {name} is kept in {details.get('Location')}, not in {location.path}")
         spark.catalog.refreshTable(name)
@@ -49,9 +54,33 @@ def attach_partitioned_table(
             spark.catalog.recoverPartitions(name)
 
 
+def point_table_at(name: str, location: Location, schema: StructType) -> None:
+    """Make `name` stand for a complete folder of Parquet files, whatever table it stood for. No file is removed.
+
+    A table of another shape is declared anew. If the catalog owns its files, it is kept under another name.
+    """
+    spark = location.spark
+    if not spark.catalog.tableExists(name):
+        return declare_external_table(name, location, schema)
+    details = _describe(spark, name)
+    is_external = details.get("Type") == "EXTERNAL"
+    is_plain = details.get("Provider") == "parquet" and not details.keys() & {"# Partition Information", "Num Buckets"}
+    if is_external and is_plain and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {quote_location(location)}")
+        return
+    successor, predecessor = (f"{name}_{role}_{uuid.uuid4().hex[:8]}" for role in ("next", "before"))
+    declare_external_table(successor, location, schema)
+    if is_external:
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+    else:
+        spark.sql(f"ALTER TABLE {quote_name(name)} RENAME TO {quote_name(predecessor)}")
+        log.warning("the managed table %s is now called %s", name, predecessor)
+    spark.sql(f"ALTER TABLE {quote_name(successor)} RENAME TO {quote_name(name)}")
+
+
 def append_to_external_table(rows: DataFrame, name: str, location: Location, partition_by: Sequence[str] = ()) -> None:
     """Add rows to an external table, which is declared on first use. Stored files are not touched."""
-    rows.write.mode("append").option("path", location.uri()).partitionBy(*partition_by).saveAsTable(name, "parquet")
+    gathered(rows, partition_by).write.saveAsTable(name, "parquet", "append", list(partition_by), path=location.uri())
 
 
 def overwrite_table(rows: DataFrame, name: str, location: Location | None = None) -> DataFrame:
@@ -68,3 +97,7 @@ def quote_name(name: str) -> str:
 
 def quote_location(location: Location) -> str:
     return "'" + location.uri().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _describe(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {quote_name(name)}").collect()}

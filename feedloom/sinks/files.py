@@ -33,6 +33,11 @@ def writer(rows: DataFrame, mode: str = "overwrite", single_file: bool = False)
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, lest every task leave a file in every folder. Spark splits large folders."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def write_text(
     rows: DataFrame,
     target: Location,
@@ -41,7 +46,7 @@ def write_text(
     single_file: bool = False,
 ) -> None:
     """Write the one column that is not in `partition_by` as lines. An existing folder is refused by default."""
-    writer(rows, mode, single_file).partitionBy(*partition_by).text(target.path)
+    writer(gathered(rows, partition_by), mode, single_file).partitionBy(*partition_by).text(target.path)
 
 
 def write_json(rows: DataFrame, target: Location, single_file: bool = False) -> None:
@@ -73,7 +78,8 @@ def write_parquet(
 
 def replace_partitions(rows: DataFrame, target: Location, partition_by: Sequence[str]) -> None:
     """Replace the Parquet partitions that `rows` have, once all tasks are done, and leave the others alone."""
-    writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target.path)
+    replacing = writer(gathered(rows, partition_by)).option("partitionOverwriteMode", "dynamic")
+    replacing.partitionBy(*partition_by).parquet(target.path)
 
 
 def read_parquet(source: Location, schema: StructType) -> DataFrame:

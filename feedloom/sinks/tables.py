@@ -4,17 +4,21 @@ Spark's plain append doubles rows when a batch is repeated, and its plain overwr
 new ones exist. These classes avoid both with ordinary Spark writes into numbered folders. Each table has one writer.
 """
 
-from collections import deque
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedloom.sinks.catalog import attach_partitioned_table, declare_external_table, quote_location, quote_name
-from feedloom.sinks.files import TIME_FORMATS, writer
+from feedloom.errors import InputError
+from feedloom.sinks.catalog import attach_partitioned_table, point_table_at, quote_name
+from feedloom.sinks.files import TIME_FORMATS, replace_partitions, writer
 from feedloom.storage import COMPLETION_MARKER, Location, OwnFolder
 
-BATCH_ID = "batch_id"
+BATCH_ID, BUCKET = "batch_id", "bucket"
+FOLD_EVERY = 50
+
+_MOST_LISTED_BUCKETS = 2000
 
 
 def _as_schema(schema: StructType | str) -> StructType:
@@ -25,10 +29,10 @@ def _with_batch_id(schema: StructType) -> StructType:
     return StructType([*schema, StructField(BATCH_ID, LongType())])
 
 
-def _last_complete(location: Location, prefix: str) -> int | None:
-    """The highest number among the folders `<prefix>=<number>` whose write was committed."""
+def _complete(location: Location, prefix: str) -> list[int]:
+    """In order, the numbers of the folders `<prefix>=<number>` whose write was committed."""
     markers = (location / f"{prefix}=*" / COMPLETION_MARKER).matches()
-    return max((int(marker.parent.name.removeprefix(f"{prefix}=")) for marker in markers), default=None)
+    return sorted(int(marker.parent.name.removeprefix(f"{prefix}=")) for marker in markers)
 
 
 class BatchTable:
@@ -49,15 +53,25 @@ class BatchTable:
 
     def next_batch(self) -> int:
         """The number for a new batch, from 1. It stays the same until that batch is complete."""
-        return (_last_complete(self.location, BATCH_ID) or 0) + 1
+        return max(_complete(self.location, BATCH_ID), default=0) + 1
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int, single_file: bool = False) -> DataFrame:
         """Store one batch and return it as stored."""
-        spark, target = self.location.spark, self.location / f"{BATCH_ID}={batch_id}"
-        writer(rows.select(*self.schema.names)).options(**TIME_FORMATS).save(target.path, self._format)
-        if self._name:
-            spark.sql(f"ALTER TABLE {quote_name(self._name)} ADD IF NOT EXISTS PARTITION ({BATCH_ID} = {batch_id})")
-        return spark.read.load(target.path, self._format, self.schema)
+        stored = self._write(rows, self.location / f"{BATCH_ID}={batch_id}", single_file)
+        self._declare(batch_id)
+        return stored
+
+    def stage(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Like `write`, but into a folder that no reader sees, not even a stream that watches the table."""
+        return self._write(rows, self._staged(batch_id))
+
+    def publish(self, batch_id: int) -> None:
+        """Move a staged batch into the table, all at once where renaming a folder is atomic. This may be repeated."""
+        target = self.location / f"{BATCH_ID}={batch_id}"
+        if self._staged(batch_id).exists():
+            self._staged(batch_id).move_to(target)
+        if target.exists():
+            self._declare(batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -68,6 +82,27 @@ class BatchTable:
         rows = spark.table(self._name) if self._name else spark.read.load(self.location.path, self._format, schema)
         return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
+    def _staged(self, batch_id: int) -> Location:
+        return self.location / "_staged" / f"batch_{batch_id}"
+
+    def _write(self, rows: DataFrame, target: Location, single_file: bool = False) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        writer(rows, single_file=single_file).options(**TIME_FORMATS).save(target.path, self._format)
+        return target.spark.read.load(target.path, self._format, self.schema)
+
+    def _declare(self, batch_id: int) -> None:
+        if self._name:
+            partition = f"PARTITION ({BATCH_ID} = {batch_id})"
+            self.location.spark.sql(f"ALTER TABLE {quote_name(self._name)} ADD IF NOT EXISTS {partition}")
+
+
+class Expired(NamedTuple):
+    """A version that can no longer be read, and whether its folder is gone."""
+
+    version: int
+    folder: Location
+    freed: bool
+
 
 class SnapshotTable:
     """A table that is replaced as a whole. Readers see the earlier version until the new one is complete.
@@ -81,10 +116,14 @@ class SnapshotTable:
         self.schema = _as_schema(schema)
         self._name = name
         self._keep = keep
-        self._written: deque[OwnFolder] = deque()
+        self._written: dict[int, OwnFolder] = {}
 
     def version(self) -> int | None:
-        return _last_complete(self.location, "version")
+        return max(_complete(self.location, "version"), default=None)
+
+    def versions(self) -> list[int]:
+        """The versions that can be read, oldest first."""
+        return [version for version in _complete(self.location, "version") if not self._expiry(version).exists()]
 
     def has_reached(self, version: int) -> bool:
         current = self.version()
@@ -101,30 +140,130 @@ class SnapshotTable:
         if not self.has_reached(version):
             target = self._folder(version)
             if not target.exists():
-                self._written.append(OwnFolder(target))
+                self._written[version] = OwnFolder(target)
             writer(rows.select(*self.schema.names)).parquet(target.path)
         if self._name:
-            self._point_catalog_at(self._folder(self.version()))
+            point_table_at(self._name, self._folder(self.version()), self.schema)
         while self._keep and len(self._written) > self._keep:
-            self._written.popleft().remove()
+            self._written.pop(min(self._written)).remove()
         return self.read()
 
+    def expire(self, keep: int) -> list[Expired]:
+        """Withdraw all but the newest `keep` versions. Stopping or repeating this never harms a kept one.
+
+        Folders that this object wrote are removed. The library deletes nothing else, so those of other runs are only
+        marked and reported, for the storage's own tools or lifecycle rules to clear.
+        """
+        if keep < 1:
+            raise InputError("at least one version must be kept")
+        expired = []
+        for version in _complete(self.location, "version")[:-keep]:
+            self._expiry(version).touch()
+            if own := self._written.pop(version, None):
+                own.remove()
+            expired.append(Expired(version, self._folder(version), freed=own is not None))
+        return expired
+
     def read(self) -> DataFrame:
         return self.read_version(self.version())
 
     def read_version(self, version: int | None) -> DataFrame:
-        """One version; `None` stands for the empty table before the first."""
+        """One version; `None` stands for the empty table before the first. Raises `InputError` if it is gone."""
         spark = self.location.spark
         if version is None:
             return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+        if not self._folder(version).is_complete() or self._expiry(version).exists():
+            raise InputError(f"{self.location.path} keeps no version {version}")
         return spark.read.schema(self.schema).parquet(self._folder(version).path)
 
     def _folder(self, version: int) -> Location:
         return self.location / f"version={version}"
 
-    def _point_catalog_at(self, folder: Location) -> None:
-        declare_external_table(self._name, folder, self.schema)
-        folder.spark.sql(f"ALTER TABLE {quote_name(self._name)} SET LOCATION {quote_location(folder)}")
+    def _expiry(self, version: int) -> Location:
+        return self._folder(version) / "_EXPIRED"
+
+
+class Ledger:
+    """What each version of a `SnapshotTable` added, so that loads may come in any order and any number of times.
+
+    An entry is written before its version and counts only once that is complete, so the two always agree.
+    """
+
+    def __init__(self, table: SnapshotTable, schema: str):
+        self._table = table
+        self._entries = BatchTable(table.location / "ledger", schema)
+
+    def entries(self) -> DataFrame:
+        return self._entries.read(before=self._next_version())
+
+    def replace(self, rows: DataFrame, **entry: object) -> DataFrame:
+        """Store `rows` as the next version, with `entry` to say what it added, and return the table."""
+        version = self._next_version()
+        values = (F.lit(entry[field.name]).cast(field.dataType).alias(field.name) for field in self._entries.schema)
+        self._entries.write(rows.sparkSession.range(1, numPartitions=1).select(*values), version)
+        return self._table.replace(rows, version)
+
+    def _next_version(self) -> int:
+        return (self._table.version() or 0) + 1
+
+
+class BucketedLog:
+    """Rows that a stream appends, and that its later batches look up by `bucket`, such as a date.
+
+    The batches of an epoch, `fold_every` of them, are folded into one folder per bucket when the next epoch begins.
+    A lookup lists only the running epoch and the buckets it asks for, so its cost doesn't grow with the stream's age.
+    `fold_every` must stay the same for the life of the log.
+    """
+
+    def __init__(self, location: Location, schema: str, fold_every: int = FOLD_EVERY):
+        self._location = location
+        self._folded = (location / "folded").make_folder()
+        self._schema = f"{schema}, {BUCKET} string"
+        self._fold_every = fold_every
+        self._written: dict[int, OwnFolder] = {}
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, which name their `bucket`, and return them as stored."""
+        return self._running_epoch(batch_id // self._fold_every).write(rows, batch_id)
+
+    def look_up(self, buckets: DataFrame, before: int) -> DataFrame:
+        """The rows that batches before the running one put into `buckets`, and all if those are too many to list."""
+        epoch = before // self._fold_every
+        recent = self._running_epoch(epoch).read(before)
+        names = [name for (name,) in buckets.select(BUCKET).distinct().take(_MOST_LISTED_BUCKETS + 1)] if epoch else []
+        if len(names) > _MOST_LISTED_BUCKETS:
+            return self._with_folded(recent, [self._folded], epoch)
+        folders = (self._folded / f"{BUCKET}={name}" for name in names)
+        return self._with_folded(recent, [folder for folder in folders if folder.exists()], epoch)
+
+    def read(self) -> DataFrame:
+        epoch = max((int(marker.name) for marker in (self._location / "begun" / "[0-9]*").matches()), default=0)
+        return self._with_folded(self._batches(epoch).read(), [self._folded], epoch)
+
+    def _with_folded(self, recent: DataFrame, folders: list[Location], epoch: int) -> DataFrame:
+        if not folders:
+            return recent
+        reader = self._location.spark.read.schema(f"{self._schema}, epoch bigint").option("basePath", self._folded.path)
+        folded = reader.parquet(*(folder.path for folder in folders))
+        return recent.unionByName(folded.where(F.col("epoch") < epoch).drop("epoch"))
+
+    def _batches(self, epoch: int) -> BatchTable:
+        folder = self._location / f"epoch_{epoch}"
+        if not folder.exists():
+            self._written[epoch] = OwnFolder(folder)
+        return BatchTable(folder, self._schema)
+
+    def _running_epoch(self, epoch: int) -> BatchTable:
+        """Begin `epoch`, if need be, by folding the last one that had rows. A stopped fold is simply made again."""
+        begun = self._location / "begun"
+        last = next((earlier for earlier in range(epoch, 0, -1) if (begun / str(earlier)).exists()), 0)
+        if last < epoch:
+            ended = self._batches(last).read().withColumn("epoch", F.lit(last))
+            replace_partitions(ended, self._folded, [BUCKET, "epoch"])
+            (begun / str(epoch)).touch()
+            if own := self._written.pop(last, None):
+                own.remove()
+        return self._batches(epoch)
 
 
 class UpsertTable:
@@ -134,7 +273,7 @@ class UpsertTable:
     batch that has it. Every `fold_every` batches that result is stored, and the batches before are never read again.
     """
 
-    def __init__(self, location: Location, schema: StructType | str, key: str, fold_every: int = 50):
+    def __init__(self, location: Location, schema: StructType | str, key: str, fold_every: int = FOLD_EVERY):
         self._location = location
         self._schema = _as_schema(schema)
         self._folded = SnapshotTable(location / "folded", _with_batch_id(self._schema))

@@ -2,23 +2,26 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedloom import schemas
+from feedloom.operators.feed_lines import csv_records
 from feedloom.sources.tables import TABLE_SCHEMAS, combine_feeds
 from tests.made_up_tables import HEADER
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 NOON = datetime(2019, 10, 2, 12)
+CLOCK_COLUMNS = {"systs": "sysdt", "curts": "curdt"}
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -39,6 +42,12 @@ def feeds(spark: SparkSession, feed1: Sequence[str], feed2: Sequence[str] = (),
     return combine_feeds(frame(spark, lines, schemas.FEED_LINE) for lines in files)
 
 
+def loaded_records(spark: SparkSession, *lines: str) -> DataFrame:
+    """Feed lines as loaded records, numbered from 1."""
+    records = csv_records(feeds(spark, lines)).withColumnsRenamed({"line_id": "record_id", "delivered_at": "loaded_at"})
+    return records.select(*schemas.LOADED_RECORD.names)
+
+
 def master(spark: SparkSession, *lines: str) -> DataFrame:
     return frame(spark, enumerate(lines), schemas.MASTER_LINE)
 
@@ -84,12 +93,22 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def agrees_with_sql(query: Query, sql: str, ignoring: Sequence[str] = ()) -> Callable[[SparkSession, str], None]:
-    """A check that `query` and `sql` give the same columns and the same rows, equally often."""
+def agrees_with_sql(query: Query, sql: str) -> Callable[[SparkSession, str], None]:
+    """A check that `query` and `sql` give the same columns, of the same types, and the same rows, equally often.
+
+    Columns that hold the run's clock are held against the real clock instead.
+    """
 
     def check(spark: SparkSession, folder: str) -> None:
-        actual, expected = query(spark, folder).drop(*ignoring).toArrow(), run_sql(folder, sql)
-        assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+        started = datetime.now(UTC)
+        actual, expected = query(spark, folder).toArrow(), run_sql(folder, sql)
+        zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+        for time in CLOCK_COLUMNS.keys() & actual.column_names:
+            stamps = set(zip(actual[time].to_pylist(), actual[CLOCK_COLUMNS[time]].to_pylist()))
+            assert len(stamps) <= 1
+            assert all(started <= at <= datetime.now(UTC) and day == at.astimezone(zone).date() for at, day in stamps)
+            actual = actual.drop_columns([time, CLOCK_COLUMNS[time]])
+        assert _types(actual) == _types(expected), (_types(actual), _types(expected))
         found, wanted = _counted(actual), _counted(expected)
         extra, missing = list(found - wanted), list(wanted - found)
         assert not extra and not missing, f"on {folder}: unexpected {extra[:3]}, missing {missing[:3]}"
@@ -104,6 +123,10 @@ def assert_estimates(estimates_and_truths: Iterable[tuple[int, int]]) -> None:
     assert sum(error <= max(2, 0.05 * truth) for error, truth in errors) >= 0.95 * len(errors)
 
 
+def _types(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _counted(table: pa.Table) -> Counter:
     def comparable(value: object) -> object:
         if isinstance(value, float):

@@ -10,7 +10,7 @@ from feedloom.scratch import materialize, scratch_folder, temporary_scratch
 from feedloom.session import checkpoint_folder
 from feedloom.sinks import catalog, files
 from feedloom.sinks.database import Database
-from feedloom.sinks.tables import BatchTable, SnapshotTable, UpsertTable
+from feedloom.sinks.tables import BatchTable, BucketedLog, SnapshotTable, UpsertTable
 from feedloom.storage import OwnFolder
 from tests.helpers import data_files, failing, frame, rows_of, stored_lines
 
@@ -86,6 +86,23 @@ def test_upsert_replaces_whole_keys_across_folds_and_repeats(rows, output):
     assert rows_of(table.read()) == [(1, "e"), (2, "c"), (3, "d")]
 
 
+def test_log_lists_no_more_files_as_it_ages_and_still_finds_old_rows(spark, output):
+    def in_bucket(bucket: int, batch_id: int = 0):
+        return frame(spark, [(batch_id, str(bucket))], "batch int, bucket string").coalesce(1)
+
+    log, listed = BucketedLog(output, "batch int", fold_every=2), []
+    batch_ids = [0, 1, 2, 3, 4, 4, 5, 10, 11]
+    for batch_id in batch_ids:
+        found = log.look_up(in_bucket(batch_id // 2), before=batch_id)
+        assert rows_of(found, "batch") == [(batch_id - 1,)] * (batch_id % 2)
+        listed.append(len(found.inputFiles()))
+        log.append(in_bucket(batch_id // 2, batch_id), batch_id)
+    assert max(listed) == 1
+    restarted = BucketedLog(output, "batch int", fold_every=2)
+    assert rows_of(restarted.look_up(in_bucket(0).union(in_bucket(5)), before=12), "batch") == [*zip([0, 1, 10, 11])]
+    assert rows_of(restarted.read(), "batch") == [*zip(sorted(set(batch_ids)))]
+
+
 def test_database_never_shows_its_credentials():
     # The address and the password are made up for the test.
     assert "made-up" not in repr(Database("jdbc:x://db.invalid?password=made-up", {"password": "made-up"}))
