@@ -16,7 +16,6 @@ from feedloom.sinks.files import read_json, write_json
 from feedloom.storage import Location
 
 FEATURES = 2**15
-MOST_INTENTS = 250
 
 _WORD = r"[\p{L}\p{M}\p{N}']++"
 _SMOOTHING = 0.05
@@ -31,18 +30,16 @@ class IntentModel:
     classifier: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, messages: DataFrame) -> "IntentModel":
-        """Learn from the `chat` of the messages whose `intent` is not null."""
+    def train(cls, messages: DataFrame, features: int = FEATURES) -> "IntentModel":
+        """Learn from the `chat` of the messages whose `intent` is not null; each intent gets `features` weights."""
         labelled = messages.select("chat", "intent").where(F.col("intent").isNotNull()).persist()
         try:
-            intents = sorted(intent for (intent,) in labelled.select("intent").distinct().take(MOST_INTENTS + 1))
-            if len(intents) > MOST_INTENTS:
-                raise ValueError(f"more than {MOST_INTENTS} intents: the labels look like free text")
+            intents = sorted(intent for (intent,) in labelled.select("intent").distinct().collect())
             if not intents:
                 return cls((), None)
             numbered = labelled.withColumn("label", F.array_position(F.lit(intents), F.col("intent")) - 1)
             learner = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="")
-            return cls(tuple(intents), learner.fit(_with_features(numbered)))
+            return cls(tuple(intents), learner.fit(_with_features(numbered, features)))
         finally:
             labelled.unpersist()
 
@@ -51,7 +48,8 @@ class IntentModel:
         if self.classifier is None:
             return messages.withColumn("predicted_intent", F.lit(None).cast("string"))
         intent = F.get(F.lit(list(self.intents)), F.col("prediction").cast("int")).alias("predicted_intent")
-        return self.classifier.transform(_with_features(messages)).select(*messages.columns, intent)
+        described = _with_features(messages, self.classifier.numFeatures)
+        return self.classifier.transform(described).select(*messages.columns, intent)
 
     def save(self, location: Location) -> None:
         intents = F.lit(list(self.intents)).cast("array<string>").alias("intents")
@@ -96,8 +94,8 @@ def daily_mix(messages: DataFrame, model: IntentModel) -> DataFrame:
     return counts.withColumn("day_share", F.col("messages") / F.sum("messages").over(Window.partitionBy("chat_date")))
 
 
-def _with_features(messages: DataFrame) -> DataFrame:
+def _with_features(messages: DataFrame, features: int) -> DataFrame:
     words = messages.withColumn("words", F.regexp_extract_all(F.lower("chat"), F.lit(_WORD), 0))
     pairs = NGram(inputCol="words", outputCol="pairs").transform(words)
     terms = pairs.withColumn("terms", F.concat("words", "pairs"))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True).transform(terms)

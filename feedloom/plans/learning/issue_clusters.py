@@ -1,42 +1,41 @@
 """Recurring issues found without labels: k-means over the messages' keywords, each weighted by how rare it is.
 
 Distances are angles. By straight-line distance, the vaguest cluster would attract nearly half of these short messages.
+The centres are a table with a row per keyword, so the vocabulary is neither cut, hashed nor collected. Weights are
+whole numbers, whose sums don't depend on their order, so the clusters are the same for any layout of the messages.
 """
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD
+from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
 from feedloom.scratch import materialize
 
 CLUSTERS = 20
+ITERATIONS = 4
 
-_FEATURES = 2**12
-_ITERATIONS = 10
-_SEED = 1
-_LEAST_WEIGHT = 0.01
-_BAGS_PER_PARTITION = 100_000
-_FEWEST_PARTITIONS = 8
+_UNIT = 10_000
+_LEAST_RARITY = 0.01
 
 
-def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS, iterations: int = ITERATIONS) -> DataFrame:
     """Add `cluster_id` to the messages that have `keywords`. Messages with the same keywords share a cluster.
 
     The model is fitted to the distinct bags of keywords, each weighted by its messages, so a text that was sent a
-    million times costs as much as any other.
+    million times costs as much as any other. A bag that has nothing in common with any centre gets a cluster by hash.
     """
-    with_keywords = messages.where(F.size("keywords") > 0)
-    bags = materialize(with_keywords.groupBy(F.sort_array("keywords").alias("keywords")).count(), "bags")
-    model = _fit(bags, clusters)
-    if model is None:
-        return with_keywords.withColumn("cluster_id", F.lit(0))
-    return model.transform(with_keywords).select(*messages.columns, "cluster_id")
+    with_keywords = messages.where(F.size("keywords") > 0).withColumn("bag", F.xxhash64(F.sort_array("keywords")))
+    entries = _weighted_keywords(with_keywords)
+    centres = _first_centres(entries, clusters)
+    for _ in range(iterations):
+        centres = _centres_of(_nearest(entries, centres, clusters).join(entries, "bag"), clusters)
+    clustered = join_lookup(with_keywords, materialize(_nearest(entries, centres, clusters)), ["bag"], "left")
+    cluster_id = F.coalesce("cluster_id", F.pmod("bag", F.lit(clusters))).cast("int")
+    return clustered.select(*messages.columns, cluster_id.alias("cluster_id"))
 
 
 def describe_clusters(clustered: DataFrame, count: int = 10) -> DataFrame:
@@ -53,20 +52,36 @@ def describe_clusters(clustered: DataFrame, count: int = 10) -> DataFrame:
     return clustered.groupBy("cluster_id").agg(F.count("*").alias("messages")).join(telling, "cluster_id")
 
 
-def _fit(bags: DataFrame, clusters: int) -> PipelineModel | None:
-    """The model, or None if no keyword tells any two bags apart."""
-    if not (bag_count := bags.count()):
-        return None
-    hashing = HashingTF(inputCol="keywords", outputCol="present", numFeatures=_FEATURES, binary=True)
-    rarity = IDF(inputCol="present").fit(hashing.transform(bags))
-    if set(rarity.docFreq) <= {0, bag_count}:
-        return None
-    # A keyword of every bag still needs some weight, since a vector of zeros has no angle.
-    weighting = ElementwiseProduct(inputCol="present", outputCol="features", scalingVec=rarity.idf + _LEAST_WEIGHT)
-    # K-means draws its starting points partition by partition. A layout that depends on the bags alone makes the
-    # result the same for any order or partitioning of the messages.
-    partitions = max(_FEWEST_PARTITIONS, math.ceil(bag_count / _BAGS_PER_PARTITION))
-    laid_out = bags.repartition(partitions, "keywords").sortWithinPartitions("keywords")
-    k_means = KMeans(k=clusters, maxIter=_ITERATIONS, seed=_SEED, distanceMeasure="cosine", weightCol="count")
-    centres = k_means.setPredictionCol("cluster_id").fit(weighting.transform(hashing.transform(laid_out)))
-    return PipelineModel([hashing, weighting, centres])
+def _weighted_keywords(messages: DataFrame) -> DataFrame:
+    """Each bag as a unit vector: a row per keyword with its `weight`, and its `mass` in all the bag's messages."""
+    bags = materialize(messages.groupBy("bag", F.array_distinct(F.sort_array("keywords")).alias("words")).count())
+    uses = bags.select("bag", "count", F.explode("words").alias(KEYWORD))
+    rarity = F.ceil(_UNIT * (F.log(bags.count() / F.count("*")) + _LEAST_RARITY))
+    rated = join_lookup(uses, uses.groupBy(KEYWORD).agg(rarity.alias("rarity")), [KEYWORD])
+    length = F.sqrt(F.sum(F.col("rarity") * F.col("rarity")).over(Window.partitionBy("bag")))
+    weighted = rated.withColumn("weight", F.ceil(_UNIT * F.col("rarity") / length))
+    return materialize(weighted.select("bag", KEYWORD, "weight", (F.col("weight") * F.col("count")).alias("mass")))
+
+
+def _first_centres(entries: DataFrame, clusters: int) -> DataFrame:
+    """Each of the keywords of greatest mass starts a cluster."""
+    masses = entries.groupBy(KEYWORD).agg(F.sum("mass").alias("mass"))
+    heaviest = masses.orderBy(F.desc("mass"), KEYWORD).limit(clusters).agg(F.collect_list(KEYWORD).alias("words"))
+    seeds = heaviest.select(F.posexplode(F.sort_array("words")).alias("cluster_id", KEYWORD))
+    return _centres_of(seeds.withColumn("mass", F.lit(1)), clusters)
+
+
+def _centres_of(members: DataFrame, clusters: int) -> DataFrame:
+    """A row per keyword, with its weight in each cluster's unit vector in the columns `in_0`, `in_1` and so on."""
+    names = [f"in_{cluster}" for cluster in range(clusters)]
+    masses = (F.sum(F.when(F.col("cluster_id") == cluster, F.col("mass")).otherwise(0)) for cluster in range(clusters))
+    sums = materialize(members.groupBy(KEYWORD).agg(*masses).toDF(KEYWORD, *names), "centres")
+    squares = sums.selectExpr(*(f"sum({name}::decimal(18, 0) * {name}::decimal(18, 0))" for name in names)).first()
+    scales = (_UNIT**2 / math.sqrt(square or 1) for square in squares)
+    return sums.select(KEYWORD, *(F.ceil(F.col(name) * scale).alias(name) for name, scale in zip(names, scales)))
+
+
+def _nearest(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
+    products = F.expr(f"array({', '.join(f'sum(weight * in_{cluster})' for cluster in range(clusters))})")
+    scored = join_lookup(entries, centres, [KEYWORD]).groupBy("bag").agg(products.alias("products"))
+    return scored.select("bag", (F.array_position("products", F.array_max("products")) - 1).alias("cluster_id"))

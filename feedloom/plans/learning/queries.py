@@ -53,7 +53,7 @@ def chat_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each keyword, case and outer punctuation aside, the five recurring ones used most like it."""
+    """List for each keyword, case and outer punctuation aside, the five others used most like it."""
     tables = Tables(spark, data_dir)
     messages = chat_lines.customer_messages(tables.chat_lines())
     return related.related_keywords(chat_lines.with_folded_keyword_arrays(messages, tables.stopwords()))

@@ -1,13 +1,13 @@
 """Keywords that stand for the same issue, recognised by being used among the same words.
 
-*Issue terms* are the keywords that make up at least a given share of all keyword uses, so the inverse of that share
-bounds their number at any scale. Every keyword, however rare, is described by how much more often than by chance each
-issue term stands near it (positive pointwise mutual information). Its related keywords are the issue terms with the
-most similar description. The search is exact and its cost grows linearly with the vocabulary.
-"""
+Every keyword, however rare, is a sparse vector that says how much more often than by chance each other keyword stands
+near it (positive pointwise mutual information). Its related keywords are those with the most similar vector.
 
-from collections.abc import Iterator
-from fractions import Fraction
+Keywords can only be similar if they share a context, so each is listed under its strongest contexts. A long list is
+ordered by a weighted min-hash of the keywords' other contexts, which brings similar ones together, and cut into
+buckets; no keyword and no bucket is left out. Every bucket proposes neighbours, and the best proposals are ranked by
+the exact cosine of the whole vectors. The work grows linearly with the vocabulary, which is never collected.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -17,83 +17,89 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD, neighbouring_keywords
 from feedloom.operators.joins import join_lookup
-from feedloom.operators.sizing import reusable
+from feedloom.operators.ordering import number_within_groups, top_per_group
+from feedloom.operators.sizing import shuffle_partitions
 from feedloom.scratch import materialize
 
-SMALLEST_TERM_SHARE = Fraction(1, 4000)
+BUCKET_KEYWORDS = 512
 
-_SCHEMA = f"{KEYWORD} string, seqno int, related_keyword string, similarity double"
-_ROWS_AT_ONCE = 1024
+_STRONGEST_CONTEXTS = 96
+_HASHES_PER_LIST = 3
+_CANDIDATES_PER_NEIGHBOUR = 8
 
 
 def related_keywords(
-    messages: DataFrame, count: int = 5, reach: int = 3, term_share: Fraction = Fraction(1, 2000)
+    messages: DataFrame, count: int = 5, reach: int = 3, bucket_keywords: int = BUCKET_KEYWORDS
 ) -> DataFrame:
-    """For each word of the messages' `keywords`, up to `count` related issue terms with their cosine `similarity`.
+    """For each word of the messages' `keywords`, up to `count` related ones with their cosine `similarity`.
 
     Two keywords stand near each other if they are at most `reach` places apart in a message.
     """
-    if term_share < SMALLEST_TERM_SHARE:
-        raise ValueError(f"below a share of {SMALLEST_TERM_SHARE}, the issue terms may be too many to broadcast")
-    messages = reusable(messages.select("keywords"))
-    terms = materialize(_issue_terms(messages, term_share), "terms")
-    contexts = materialize(_contexts(messages, terms, reach), "contexts")
-    of_terms = terms.join(contexts.where(F.col("term_no").isNotNull()).drop(KEYWORD), "term_no", "left")
-    return _nearest_terms(contexts, of_terms.toArrow().sort_by("term_no"), count)
-
-
-def _issue_terms(messages: DataFrame, share: Fraction) -> DataFrame:
-    """The issue terms with their `uses`, numbered from 0 in alphabetical order."""
-    counts = messages.select(F.explode("keywords").alias(KEYWORD)).groupBy(KEYWORD).agg(F.count("*").alias("uses"))
-    terms = counts.where(F.col("uses") * share.denominator >= counts.agg(F.sum("uses")).scalar() * share.numerator)
-    in_order = terms.agg(F.sort_array(F.collect_list(F.struct(KEYWORD, "uses"))).alias("terms"))
-    return in_order.select(F.posexplode("terms").alias("term_no", "term")).select("term.*", "term_no")
-
-
-def _contexts(messages: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
-    """Per keyword, how often each issue term stands `near` it, and its own `term_no` if it is one."""
+    vectors = context_vectors(messages, reach)
+    candidates = materialize(_candidates(vectors, count * _CANDIDATES_PER_NEIGHBOUR, bucket_keywords), "candidates")
+    theirs = vectors.toDF("related_keyword", "context", "their_weight")
+    shared = join_lookup(vectors, candidates, [KEYWORD]).join(theirs, ["related_keyword", "context"])
+    # Nine decimals make ties exact, in whatever order the products are added.
+    cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), 9).alias("similarity")
+    scored = shared.groupBy(KEYWORD, "related_keyword").agg(cosine).where(F.col("similarity") > 0)
+    nearest = top_per_group(scored, [KEYWORD], [F.desc("similarity"), "related_keyword"], count)
+    return nearest.select(KEYWORD, "seqno", "related_keyword", "similarity")
+
+
+def context_vectors(messages: DataFrame, reach: int) -> DataFrame:
+    """Each keyword's unit vector, as a row per `context` with its `weight`. A context seen only once counts half."""
     pairs = neighbouring_keywords(messages, [distance for distance in range(-reach, reach + 1) if distance])
-    near_terms = join_lookup(pairs, terms.select(F.col(KEYWORD).alias("second_word"), "term_no"), ["second_word"])
-    counted = near_terms.groupBy(F.col("first_word").alias(KEYWORD), "term_no").count()
-    contexts = counted.groupBy(KEYWORD).agg(F.collect_list(F.struct("term_no", "count")).alias("near"))
-    return join_lookup(contexts, terms.drop("uses"), [KEYWORD], "left")
-
-
-def _nearest_terms(contexts: DataFrame, terms: pa.Table, count: int) -> DataFrame:
-    chance = terms["uses"].to_numpy() / (pc.sum(terms["uses"]).as_py() or 1)
-
-    def describe(near: pa.ListArray) -> np.ndarray:
-        """One unit vector per keyword. A context seen only once or twice counts for less."""
-        seen = np.zeros((len(near), len(chance)))
-        term_nos, counts = (field.to_numpy() for field in near.flatten().flatten())
-        seen[pc.list_parent_indices(near).to_numpy(), term_nos] = counts
-        expected = np.maximum(seen.sum(axis=1, keepdims=True), 1) * chance
-        weights = np.log(np.maximum(seen / expected, 1)) * seen / (seen + 1)
-        return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), np.finfo(float).tiny)
-
-    shared = contexts.sparkSession.sparkContext.broadcast(
-        (terms[KEYWORD].combine_chunks(), describe(terms["near"].combine_chunks()))
-    )
-
-    def rank_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names, vectors = shared.value
-        # Nine decimals make ties exact, however the rows are batched; the stable sort then breaks them by name.
-        similarity = np.around(describe(batch["near"]) @ vectors.T, 9)
-        similarity[batch["term_no"].fill_null(-1).to_numpy()[:, None] == np.arange(len(names))] = 0
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
-        rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) > 0)
-        return pa.record_batch(
-            {
-                KEYWORD: batch[KEYWORD].take(rows),
-                "seqno": pa.array(places + 1, pa.int32()),
-                "related_keyword": names.take(best[rows, places]),
-                "similarity": similarity[rows, best[rows, places]],
-            }
-        )
-
-    def rank_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                yield rank_terms(batch.slice(start, _ROWS_AT_ONCE))
-
-    return contexts.mapInArrow(rank_in_portions, _SCHEMA)
+    seen = materialize(pairs.toDF(KEYWORD, "context").groupBy(KEYWORD, "context").count(), "contexts")
+    totals = materialize(seen.groupBy(KEYWORD).agg(F.sum("count").alias("of_keyword")), "totals")
+    both = join_lookup(join_lookup(seen, totals, [KEYWORD]), totals.toDF("context", "of_context"), ["context"])
+    times, all_pairs = F.col("count"), totals.agg(F.sum("of_keyword")).first()[0] or 1
+    weight = F.log(times / F.col("of_keyword") * all_pairs / F.col("of_context")) * times / (times + 1)
+    weighted = both.select(KEYWORD, "context", weight.alias("weight")).where(F.col("weight") > 0)
+    lengths = weighted.groupBy(KEYWORD).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    unit = (F.col("weight") / F.col("length")).alias("weight")
+    return materialize(join_lookup(weighted, lengths, [KEYWORD]).select(KEYWORD, "context", unit), "vectors")
+
+
+def _candidates(vectors: DataFrame, most: int, bucket_keywords: int) -> DataFrame:
+    """For each keyword, the `most` bucket mates that are nearest when only the strongest contexts are compared."""
+
+    def propose(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by(KEYWORD)
+        profiles, names = bucket["profile"].combine_chunks(), bucket[KEYWORD]
+        contexts, weights = (field.to_numpy() for field in profiles.flatten().flatten())
+        _, columns, uses = np.unique(contexts, return_inverse=True, return_counts=True)
+        rows, shared = pc.list_parent_indices(profiles).to_numpy(), uses[columns] > 1
+        matrix = np.zeros((len(names), np.count_nonzero(uses > 1)))
+        matrix[rows[shared], np.cumsum(uses > 1)[columns[shared]] - 1] = weights[shared]
+        estimates = np.around(matrix @ matrix.T, 9) * (1 - np.eye(len(names)))
+        best = np.argsort(-estimates, axis=1, kind="stable")[:, :most]
+        one, place = np.nonzero(np.take_along_axis(estimates, best, axis=1))
+        other = best[one, place]
+        return pa.table([names.take(one), names.take(other), estimates[one, other]], [KEYWORD, "other", "estimate"])
+
+    strongest = top_per_group(vectors, [KEYWORD], [F.round("weight", 9).desc(), "context"], _STRONGEST_CONTEXTS)
+    entry = F.struct(F.xxhash64("context").alias("context"), "weight")
+    profiles = materialize(strongest.groupBy(KEYWORD).agg(F.collect_list(entry).alias("profile")), "profiles")
+    buckets = _buckets(profiles, bucket_keywords).join(profiles, KEYWORD)
+    spread = buckets.repartition(shuffle_partitions(vectors.sparkSession), "context", "bucket")
+    schema = f"{KEYWORD} string, other string, estimate double"
+    proposals = spread.groupBy("context", "bucket").applyInArrow(propose, schema)
+    distinct = proposals.groupBy(KEYWORD, "other").agg(F.max("estimate").alias("estimate"))
+    best = top_per_group(distinct, [KEYWORD], [F.desc("estimate"), "other"], most)
+    return best.select(KEYWORD, F.col("other").alias("related_keyword"))
+
+
+def _buckets(profiles: DataFrame, bucket_keywords: int) -> DataFrame:
+    """A row per keyword and strong `context`, with the keyword's `bucket` in that context's list."""
+
+    def drawn(entry):
+        # The lower of such exponential draws falls on each context in proportion to its squared weight.
+        uniform = (F.shiftrightunsigned(F.xxhash64("context", entry["context"]), 11) + 1) / 2.0**53
+        return F.struct(-F.log(uniform) / entry["weight"] ** 2, entry["context"].alias("context"))
+
+    listed = profiles.select(KEYWORD, "profile", F.explode("profile.context").alias("context"))
+    others = F.filter("profile", lambda entry: entry["context"] != F.col("context"))
+    min_hashes = F.slice(F.sort_array(F.transform(others, drawn))["context"], 1, _HASHES_PER_LIST)
+    hashed = listed.select(KEYWORD, "context", min_hashes.alias("min_hashes"))
+    numbered = number_within_groups(hashed, ["context"], ["min_hashes", KEYWORD], "place")
+    return numbered.select(KEYWORD, "context", F.ceil(F.col("place") / bucket_keywords).alias("bucket"))

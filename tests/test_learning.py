@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,44 @@ def test_stream_scores_each_record_once_as_the_model_would_in_a_batch(on_all_inp
     on_all_inputs(check)
 
 
+def test_stream_gives_most_messages_the_intent_that_their_words_point_to(spark, sample_dir):
+    tables, holders = Tables(spark, sample_dir), defaultdict(Counter)
+    for row in _labelled_messages(tables).where(F.isnotnull("intent")).collect():
+        for token in set(row.chat.split()):
+            holders[token][row.intent] += 1
+    telling = {token: counts for token, counts in holders.items() if counts.total() >= 20}
+    points_to = {token: max(n, key=n.get) for token, n in telling.items() if max(n.values()) >= 0.8 * n.total()}
+    messages = chat_lines.customer_messages(tables.chat_topic().distinct(), "record_value")
+    scored = stream_intent_scoring(spark, sample_dir).join(messages, list(chat_lines.TOPIC_RECORD_KEY)).collect()
+    pointed = [{points_to[token] for token in row.chat.split() if token in points_to} for row in scored]
+    right = [{row.predicted_intent} == wanted for row, wanted in zip(scored, pointed) if len(wanted) == 1]
+    assert sum(right) >= 0.75 * len(right) > 100
+
+
+def test_model_takes_any_number_of_intents_and_keeps_its_width(spark, output):
+    messages = frame(spark, [(f"a{n} b{n}", f"intent {n}") for n in range(300)], "chat string, intent string")
+    IntentModel.train(messages, features=2**12).save(output)
+    assert IntentModel.load(output).predict(messages).where("predicted_intent = intent").count() == 300
+
+
+def test_clusters_keep_their_themes_among_100_000_one_off_codes(spark, sample_dir):
+    messages = _keyword_arrays(Tables(spark, sample_dir)).where(F.size("keywords") > 0)
+    codes = F.expr(f"transform(sequence(0, {100_000 // messages.count()}), n -> concat('#', line_id, '-', n))")
+    noisy = messages.select(F.col("keywords").alias("words"), F.concat("keywords", codes).alias("keywords"))
+    clusters = defaultdict(list)
+    for row in issue_clusters.cluster_messages(noisy).collect():
+        clusters[row.cluster_id].append(row.words)
+    _assert_themes(clusters)
+
+
+def _assert_themes(clusters: dict[int, list]):
+    assert len(clusters) >= 10
+    assert max(map(len, clusters.values())) <= 0.25 * sum(map(len, clusters.values()))
+    large = [bags for bags in clusters.values() if len(bags) >= 20]
+    shares = [max(Counter(word for bag in bags for word in set(bag)).values()) / len(bags) for bags in large]
+    assert sum(share > 1 / 3 for share in shares) >= 5
+
+
 def test_clusters_cover_every_message_and_have_themes(on_all_inputs, sample_dir):
     def check(spark, folder):
         messages = _keyword_arrays(Tables(spark, folder)).collect()
@@ -92,11 +131,7 @@ def test_clusters_cover_every_message_and_have_themes(on_all_inputs, sample_dir)
         assert clusters.keys() <= set(range(20))
         assert set(Counter(bag for bags in clusters.values() for bag in set(bags)).values()) <= {1}
         if folder == sample_dir:
-            assert len(clusters) >= 10
-            assert max(map(len, clusters.values())) <= 0.25 * len(clustered)
-            large = [bags for bags in clusters.values() if len(bags) >= 20]
-            shares = [max(Counter(word for bag in bags for word in set(bag)).values()) / len(bags) for bags in large]
-            assert sum(share > 1 / 3 for share in shares) >= 5
+            _assert_themes(clusters)
 
     on_all_inputs(check)
 
@@ -128,6 +163,28 @@ def test_words_that_stand_in_for_each_other_are_nearest(spark):
     assert all(nearest[one] == other and nearest[other] == one for one, other in issues)
 
 
+def test_rare_pair_is_found_among_40_000_other_messages(spark):
+    draw = random.Random(1)
+    others = [([f"w{int(draw.paretovariate(1))}" for _ in range(4)],) for _ in range(40_000)]
+    planted = [([word, "ramp", "battery", "w1"],) for word in ("wheelchair", "scooter")] * 25
+    found = related.related_keywords(frame(spark, others + planted, "keywords array<string>"))
+    nearest = rows_of(found.where("seqno = 1 AND chatkeywords IN ('wheelchair', 'scooter')"))
+    assert nearest == [("scooter", 1, "wheelchair", 1.0), ("wheelchair", 1, "scooter", 1.0)]
+
+
+@pytest.mark.parametrize(("bucket_keywords", "least_recall"), [(related.BUCKET_KEYWORDS, 0.97), (64, 0.9)])
+def test_related_keywords_are_those_that_all_pairs_give(spark, sample_dir, bucket_keywords, least_recall):
+    messages = _keyword_arrays(Tables(spark, sample_dir))
+    entries = related.context_vectors(messages, reach=3).toPandas()
+    vectors = entries.pivot(index="chatkeywords", columns="context", values="weight").fillna(0)
+    cosines = vectors.to_numpy() @ vectors.to_numpy().T * (1 - np.eye(len(vectors)))
+    best = -np.sort(-cosines)[:, :5]
+    found = related.related_keywords(messages, bucket_keywords=bucket_keywords).toPandas()
+    one, other = (vectors.index.get_indexer(found[name]) for name in ("chatkeywords", "related_keyword"))
+    assert np.allclose(found["similarity"], cosines[one, other], atol=1e-8)
+    assert (cosines[one, other] >= best[one, -1] - 1e-8).sum() / np.count_nonzero(best) >= least_recall
+
+
 def test_related_keywords_are_ranked_by_similarity(on_all_inputs):
     def check(spark, folder):
         neighbours = defaultdict(list)
@@ -135,5 +192,6 @@ def test_related_keywords_are_ranked_by_similarity(on_all_inputs):
             neighbours[word].append(similarity)
             assert word != other and seqno == len(neighbours[word]) <= 5
             assert 0 < similarity == min(neighbours[word]) <= 1
+        assert neighbours or Tables(spark, folder).chat_lines().isEmpty()
 
     on_all_inputs(check)
