@@ -55,6 +55,16 @@ def stage(records: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
+def unstage(staged: DataFrame) -> DataFrame:
+    """Staged rows under the declared column names again."""
+    return staged.withColumnsRenamed({short: name for name, short in STAGED_NAMES.items()})
+
+
+def derive(staged: DataFrame, clock: datetime) -> DataFrame:
+    """Every staged record with the columns that follow from it alone."""
+    return staged.select("*", *_derived_columns(clock))
+
+
 def curate(staged: DataFrame) -> DataFrame:
     """The staged rows without a null, with their scrubbed network name."""
     return staged.na.drop("any").withColumn("networknametrimmed", clean_name("networkname"))
@@ -68,16 +78,7 @@ def enrich(staged: DataFrame, master: CountedMaster, clock: datetime) -> DataFra
     with_state = join_lookup(staged, master.states.withColumnsRenamed(STAGED_NAMES), ["stcd"])
     repeats = F.array_repeat(F.lit(True), (F.col("state_lines") * F.col("customer_lines")).cast("int"))
     matches = join_lookup(with_state, master.customers, ["custnum"]).withColumn("repeat", F.explode_outer(repeats))
-    return matches.select(
-        *staged.columns,
-        clean_name("networkname").alias("cleannetworkname"),
-        *_stamp(clock, "curdt", "curts"),
-        *year_and_month("businessdate"),
-        url_protocol(F.col("networkurl")).alias("protocol"),
-        "statedesc",
-        "age",
-        "profession",
-    )
+    return matches.select(*staged.columns, *_derived_columns(clock), "statedesc", "age", "profession")
 
 
 def count_matches(records: DataFrame, master: CountedMaster) -> DataFrame:
@@ -98,6 +99,15 @@ def count_matches(records: DataFrame, master: CountedMaster) -> DataFrame:
     )
 
 
+def _derived_columns(clock: datetime) -> list[Column]:
+    return [
+        clean_name("networkname").alias("cleannetworkname"),
+        *_stamp(clock, "curdt", "curts"),
+        *year_and_month("businessdate"),
+        url_protocol(F.col("networkurl")).alias("protocol"),
+    ]
+
+
 def _stamp(clock: datetime, date_name: str, time_name: str) -> list[Column]:
     now = F.lit(clock.isoformat()).cast("timestamp_ltz")
     return [now.cast("date").alias(date_name), now.alias(time_name)]

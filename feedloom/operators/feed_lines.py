@@ -8,6 +8,9 @@ in one of two ways:
 * as *CSV records*, by quoting rules that refuse nothing and leave null whatever is missing or unreadable.
 """
 
+from itertools import groupby
+from operator import attrgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +32,24 @@ DELIVERY_ORDER = ("delivered_at", "feed", "line_id")
 FEEDS_WITH_KEY_RULE = (2,)
 
 _BOTH_KEYS_BLANK = r"^\s*+,\s*+,"
+_MOST_LISTED_FILES = 5000
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file, with its `first_line`."""
-    return lines.groupBy(*FILE).agg(F.min_by("raw_line", "line_id").alias("first_line"))
+    """One row per file, with its `first_line`.
+
+    The ids of those lines, which are unique within a feed, are found without reading any text. Unless there are very
+    many files they become a filter, so that a table of lines is hardly read at all.
+    """
+    first_ids = lines.groupBy(*FILE).agg(F.min("line_id").alias("line_id")).select("feed", "line_id")
+    listed = first_ids.take(_MOST_LISTED_FILES + 1)
+    if len(listed) > _MOST_LISTED_FILES:
+        first = join_lookup(lines, first_ids, ["feed", "line_id"], "left_semi")
+    else:
+        by_feed = groupby(sorted(listed), key=attrgetter("feed"))
+        tests = (f"feed = {feed} AND line_id IN ({','.join(str(row.line_id) for row in ids)})" for feed, ids in by_feed)
+        first = lines.where(" OR ".join(tests) or "false")
+    return first.select(*FILE, F.col("raw_line").alias("first_line"))
 
 
 def with_first_line(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from feedloom.operators import enrichment, feed_lines
 from feedloom.plans.feeds import clean_merge, publishing
 from feedloom.sinks.catalog import overwrite_table
 from feedloom.sinks.database import Database
-from feedloom.sinks.files import write_parquet
+from feedloom.sinks.files import read_parquet, write_parquet
 from feedloom.sinks.tables import BATCH_ID
 from feedloom.sources import files
 from feedloom.storage import Location
@@ -68,7 +68,12 @@ class BatchRun:
         if unfinished := [job for job in JOBS if job in jobs and not self._marker(job).exists()]:
             log.info("running %s", ", ".join(unfinished))
             lines = feed_lines.with_first_line(self._lines)
-            run_together(self._output.spark, *(partial(self._finish, job, lines, clock) for job in unfinished))
+            from_staged = [job for job in unfinished if job != "clean"]
+            run_together(
+                self._output.spark,
+                lambda: "clean" in unfinished and self._clean(lines),
+                lambda: from_staged and self._stage_and_publish(lines, from_staged, clock),
+            )
         counts = (
             rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("output_name"), "row_count")
             for name, rows in self._finished_outputs(clock).items()
@@ -88,21 +93,32 @@ class BatchRun:
     def _marker(self, job: str) -> Location:
         return self._output / "_finished" / job
 
-    def _finish(self, job: str, lines: DataFrame, clock: datetime) -> None:
+    def _clean(self, lines: DataFrame) -> None:
+        settings = self._settings
+        clean_merge.clean_and_merge(lines, self._output, settings.partitions, settings.slice_dates, resume=True)
+        self._marker("clean").touch()
+
+    def _stage_and_publish(self, lines: DataFrame, jobs: Sequence[str], clock: datetime) -> None:
+        """The feeds are parsed once, also across reruns: all three jobs read the stored staged rows."""
+        output, settings = self._output, self._settings
+        staged = enrichment.stage(feed_lines.csv_records(lines, settings.escape), clock)
+        if not self._marker("stage").exists():
+            publishing.publish_staged(staged, output, settings.table_prefix)
+            self._marker("stage").touch()
+        staged = read_parquet(output / "staged", staged.schema)
+        run_together(output.spark, *(partial(self._publish, job, staged, clock) for job in jobs))
+
+    def _publish(self, job: str, staged: DataFrame, clock: datetime) -> None:
         output, settings = self._output, self._settings
-        records = feed_lines.csv_records(lines, settings.escape)
-        staged = enrichment.stage(records, clock)
         match job:
-            case "clean":
-                clean_merge.clean_and_merge(lines, output, settings.partitions, settings.slice_dates, resume=True)
             case "curate":
-                publishing.publish_curated(
+                publishing.publish_complete_rows(
                     staged, output, settings.table_prefix, settings.single_file, self._curated, _load_no(clock)
                 )
             case "enrich":
                 publishing.publish_enriched(staged, self._master, output / "enriched", clock, settings.single_file)
             case "rank":
-                ranked = publishing.publish_ranking(records, self._master, settings.database)
+                ranked = publishing.publish_ranking(enrichment.unstage(staged), self._master, settings.database)
                 if not settings.database:
                     overwrite_table(ranked, f"{settings.table_prefix}_ranking", output / "ranking")
         self._marker(job).touch()

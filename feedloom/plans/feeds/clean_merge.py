@@ -1,11 +1,12 @@
 """Cleaning and merging the feeds as plain records."""
 
+import codecs
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.concurrency import run_together
@@ -14,6 +15,7 @@ from feedloom.functions.delimited import plain_field
 from feedloom.functions.text import empty_to_null
 from feedloom.operators import feed_lines
 from feedloom.schemas import FEED_COLUMNS
+from feedloom.scratch import scratch_folder, temporary_scratch
 from feedloom.sinks.files import read_parquet, write_parquet, write_text
 from feedloom.storage import Location
 
@@ -54,24 +56,27 @@ def clean_and_merge(
 
     `output` gets `rejects`, `merged` (text, duplicates included), `distinct` (in `partitions` files) and one text
     slice per date. It must not exist, unless `resume` asks to add what a stopped run on the same lines left out.
+    The lines are read once, and their text is shuffled once.
     """
     if output.exists() and not resume:
         raise FileExistsError(f"{output.path} exists")
     spark = lines.sparkSession
-    data = feed_lines.data_lines(lines)
-    merged = feed_lines.accepted(data)
-    counted = copies_per_feed(merged)
 
     def store(name: str, write: Callable[[DataFrame, Location], object], rows: DataFrame) -> Callable[[], object]:
         return lambda: (resume and (output / name).is_complete()) or write(rows, output / name)
 
-    lines_read, *_ = run_together(
-        spark,
-        lambda: lines.agg(F.count_if(F.col("feed") == 1), F.count_if(F.col("feed") == 2)).first(),
-        store("rejects", quarantine, feed_lines.rejected(data)),
-        store("merged", _replace_text, merged.select("raw_line")),
-        store("distinct", write_parquet, counted.repartition(partitions, "raw_line")),
-    )
+    with temporary_scratch():
+        folder = scratch_folder(spark, "classified")
+        classified = write_parquet(_classify(lines), folder)
+        in_own_session = read_parquet(Location(_session_with(spark, partitions), folder.path), classified.schema)
+        counted = copies_per_feed(in_own_session.where("is_record"))
+        per_feed, *_ = run_together(
+            spark,
+            classified.groupBy("feed").agg(F.count("*"), F.count_if("is_record")).collect,
+            store("rejects", quarantine, feed_lines.rejected(classified.where("is_data AND NOT is_record"))),
+            store("merged", _replace_text, classified.where("is_record").select("raw_line")),
+            store("distinct", write_parquet, counted),
+        )
     distinct = read_parquet(output / "distinct", counted.schema)
     texts = distinct.select("raw_line")
     totals, stored_records, *_ = run_together(
@@ -84,14 +89,14 @@ def clean_and_merge(
         ),
     )
     report = MergeReport(
-        lines_read={1: lines_read[0], 2: lines_read[1]},
-        lines_removed={1: lines_read[0] - totals.feed1_records, 2: lines_read[1] - totals.feed2_records},
+        lines_read={1: 0, 2: 0} | {feed: read for feed, read, _ in per_feed},
+        lines_removed={1: 0, 2: 0} | {feed: read - kept for feed, read, kept in per_feed},
         merged_records=stored_records,
         duplicates=totals.duplicate_records,
     )
     log.info("cleaned and merged: %s", report)
-    if stored_records != totals.feed1_records + totals.feed2_records:
-        raise CountCheckError(f"merged {stored_records} records out of {totals.feed1_records} + {totals.feed2_records}")
+    if {stored_records, totals.merged_records} != {cleaned := sum(kept for *_, kept in per_feed)}:
+        raise CountCheckError(f"of {cleaned} records, {stored_records} were merged and {totals.merged_records} counted")
     return Merged(feed_lines.type_plain_records(texts), report)
 
 
@@ -109,24 +114,29 @@ def copies_per_feed(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_check(records: DataFrame) -> DataFrame:
-    """One row that compares the merged records with those of each feed and counts the duplicates."""
-    return _merge_totals(copies_per_feed(records))
+def merge_check(feed1: DataFrame, feed2: DataFrame, merged: DataFrame) -> DataFrame:
+    """One row that compares the `merged` records with those of each feed, counted apart, and counts the duplicates."""
+    first, second = (feed.agg(F.count("*")).scalar() for feed in (feed1, feed2))
+    totals = _merge_totals(copies_per_feed(merged)).withColumns({"feed1_records": first, "feed2_records": second})
+    matching = (F.col("merged_records") == F.col("feed1_records") + F.col("feed2_records")).alias("counts_match")
+    counts = ("feed1_records", "feed2_records", "merged_records")
+    return totals.select(*counts, matching, "distinct_records", "duplicate_records")
 
 
 def store_date_slices(records: DataFrame, output: Location) -> DataFrame:
-    """Store the distinct records as text, in one folder per business date, and describe what the folders hold.
-
-    Most records share a few dates, so the rows are not gathered by date: every task writes its part of each slice.
-    """
+    """Store the distinct records as text, in one folder per business date, and describe what the folders hold."""
     distinct = records.select("raw_line").distinct()
     write_text(distinct.select("raw_line", feed_lines.plain_business_date()), output, partition_by=["businessdate"])
     customer = empty_to_null(plain_field(F.col("raw_line"), FEED_COLUMNS.index("custnum")))
+    # Spark's reader skips a byte order mark at the start of a file. The bytes that no line accounts for reveal them.
+    files = F.collect_set(F.struct("_metadata.file_name", "_metadata.file_size"))
+    stored_bytes = F.aggregate(files, F.lit(0).cast("bigint"), lambda total, file: total + file["file_size"])
+    skipped_marks = (stored_bytes - F.sum(F.octet_length("raw_line") + 1)) / len(codecs.BOM_UTF8)
     by_slice = read_date_slices(output).groupBy("businessdate")
     return by_slice.agg(
         F.count("*").alias("records"),
         F.count_distinct(customer).alias("customers"),
-        F.sum(F.length("raw_line")).alias("characters"),
+        (F.sum(F.length("raw_line")) + skipped_marks.cast("bigint")).alias("characters"),
     )
 
 
@@ -144,13 +154,24 @@ def _replace_text(rows: DataFrame, target: Location) -> None:
     write_text(rows, target, mode="overwrite")
 
 
+def _classify(lines: DataFrame) -> DataFrame:
+    classified = feed_lines.with_first_line(lines).withColumn("is_data", feed_lines.is_data_line())
+    is_record = (F.col("is_data") & feed_lines.reject_reason().isNull()).alias("is_record")
+    return classified.select("feed", "line_id", "file_name", "raw_line", "is_data", is_record)
+
+
+def _session_with(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session whose aggregations end in exactly so many partitions. `repartition` would shuffle a second time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def _merge_totals(counted: DataFrame) -> DataFrame:
-    feed1, feed2, merged = (F.coalesce(F.sum(name), F.lit(0)) for name in ("feed1_copies", "feed2_copies", "copies"))
+    merged = F.coalesce(F.sum("copies"), F.lit(0))
     return counted.agg(
-        feed1.alias("feed1_records"),
-        feed2.alias("feed2_records"),
         merged.alias("merged_records"),
-        (merged == feed1 + feed2).alias("counts_match"),
         F.count("*").alias("distinct_records"),
         (merged - F.count("*")).alias("duplicate_records"),
     )

@@ -11,6 +11,7 @@ from feedloom.operators.duckdb_sql import (
     is_blank,
     lower_ascii,
     matches,
+    protocol,
     ranking,
 )
 from feedloom.schemas import FEED_COLUMNS
@@ -192,3 +193,30 @@ SELECT feed, delivered_at::DATE AS delivery_date, count(*) AS records, count(*)
        count(DISTINCT businessdate) FILTER (lag > 1) AS late_dates,
        max(lag)::INT AS max_lag_days, avg(lag) AS avg_lag_days
 FROM (SELECT *, delivered_at::DATE - businessdate AS lag FROM csv_records) GROUP BY feed, delivery_date"""
+
+_UNSEEN = " OR ".join(
+    f"({name} IS NOT NULL AND {name} NOT IN (SELECT {name} FROM insurance_records WHERE {name} IS NOT NULL))"
+    for name in ("statecode", "sourcename", "marketcoverage", "dentalonlyplan")
+)
+
+FILE_VERDICTS = f"""
+WITH {FEEDS},
+counts AS (
+    SELECT feed, file_name, count(*) AS n, count(*) FILTER (malformed) AS bad, count(*) FILTER (unseen) AS odd
+    FROM (SELECT *, {_UNSEEN} AS unseen FROM ({CSV_RECORDS})) JOIN feed_lines USING (feed, line_id) GROUP BY ALL)
+SELECT feed, file_name, coalesce(n, 0) AS records, coalesce(bad, 0) AS malformed_records,
+       coalesce(odd, 0) AS unseen_records,
+       concat_ws(',', if(status <> 'ok', 'header', NULL), if(10 * bad > n, 'malformed', NULL),
+                 if(10 * odd > n, 'unseen', NULL)) AS failed_checks,
+       if(failed_checks = '', records - malformed_records, 0) AS loaded_records,
+       records - loaded_records AS held_records
+FROM ({HEADER_STATUS}) LEFT JOIN counts USING (feed, file_name)"""
+
+MARKET_REPORT = f"""
+WITH {FEEDS}, {MASTER}, {matches("csv_records")}
+SELECT year(businessdate)::INT AS yr, month(businessdate)::INT AS mth, marketcoverage,
+       {protocol("networkurl")} AS protocol, count(DISTINCT (feed, line_id)) AS records,
+       count(DISTINCT {clean_name("networkname")}) AS networks, count(matched) AS joined_rows,
+       count(DISTINCT matched) AS customers, avg(age) AS avgage
+FROM csv_records LEFT JOIN (SELECT feed, line_id, custnum AS matched, age FROM matches) USING (feed, line_id)
+GROUP BY ALL"""

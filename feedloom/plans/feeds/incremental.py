@@ -14,9 +14,10 @@ from feedloom.operators.joins import join_lookup
 from feedloom.schemas import FEED_COLUMNS, FEED_RECORD
 from feedloom.scratch import materialize
 from feedloom.sinks.tables import BATCH_ID, BatchTable
+from feedloom.sources.files import read_unlisted_feeds
 from feedloom.storage import Location
 
-_FILE_SCHEMA = "feed int, file_name string"
+FILE_SCHEMA = "feed int, file_name string"
 
 
 class Run(NamedTuple):
@@ -27,43 +28,74 @@ class Run(NamedTuple):
     file_count: int
 
 
-class IncrementalLoad:
-    """A table of typed records, and the ledger of the files that are in it.
+class FileLedger:
+    """The files that earlier runs have put into some `tables`.
 
-    A run stores its records first and enters its files in the ledger last. If it is stopped in between, the next run
-    gets the same number and replaces those records.
+    A run stages its rows, enters its files in the ledger, and only then moves the rows into the tables. If it stops
+    before the entry, the next run gets the same number and replaces the staged rows; if after, the next run finishes
+    the move. So whoever reads or streams the tables sees each file's rows exactly once.
     """
 
+    def __init__(self, location: Location, schema: str, *tables: BatchTable):
+        self.entries = BatchTable(location, schema)
+        self._tables = tables
+        self._publish(self.entries.next_batch() - 1)
+
+    def read_new_files(self, *paths: str) -> DataFrame:
+        """The lines of one feed per path, without opening the text files that the ledger lists."""
+        return read_unlisted_feeds(self.entries.read(before=self.entries.next_batch()), *paths)
+
+    def begin(self, lines: DataFrame) -> tuple[Run, DataFrame]:
+        """The next run, and those of `lines` whose files are new."""
+        number = self.entries.next_batch()
+        unlisted = lines.select(*FILE).distinct().join(self.entries.read(before=number), list(FILE), "left_anti")
+        files = materialize(unlisted, "new_files")
+        count, first_name, last_name = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
+        # In a table of lines this filter reaches the scan, unlike the join. Dated file names make it a narrow one.
+        recent = lines.where(F.col("file_name").between(F.lit(first_name), F.lit(last_name)))
+        return Run(number, files, count), join_lookup(recent, files, FILE, "left_semi")
+
+    def commit(self, entries: DataFrame, number: int) -> None:
+        self.entries.write(entries, number)
+        self._publish(number)
+
+    def _publish(self, number: int) -> None:
+        for table in self._tables:
+            table.publish(number)
+
+
+class IncrementalLoad:
+    """A table of typed records, and the ledger of the files that are in it."""
+
     def __init__(self, output: Location, table: str | None = None, escape: str = QUOTE):
-        self._records = BatchTable(output / "records", f"{_FILE_SCHEMA}, {FEED_RECORD.toDDL()}", name=table)
-        self._ledger = BatchTable(output / "loaded_files", _FILE_SCHEMA)
+        self._records = BatchTable(output / "records", f"{FILE_SCHEMA}, {FEED_RECORD.toDDL()}", name=table)
+        self._ledger = FileLedger(output / "loaded_files", FILE_SCHEMA, self._records)
         self._escape = escape
 
+    def load_paths(self, *paths: str) -> Run:
+        """Load what is new under one path per feed."""
+        return self.load(self._ledger.read_new_files(*paths))
+
     def load(self, lines: DataFrame) -> Run:
         """Load the files that the ledger doesn't list."""
         run = self.store_records(lines)
-        self._ledger.write(run.files, run.number)
+        self._ledger.commit(run.files, run.number)
         return run
 
     def store_records(self, lines: DataFrame) -> Run:
-        """The first half of `load`. Of the files that were loaded before, it reads little more than their names."""
-        number = self._ledger.next_batch()
-        unlisted = lines.select(*FILE).distinct().join(self._ledger.read(before=number), list(FILE), "left_anti")
-        files = materialize(unlisted, "new_files")
-        count, first_name, last_name = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
-        # Unlike the join, this filter reaches the scan. Dated file names make it a narrow one.
-        recent = lines.where(F.col("file_name").between(F.lit(first_name), F.lit(last_name)))
-        self._records.write(feed_lines.csv_records(join_lookup(recent, files, FILE, "left_semi"), self._escape), number)
-        return Run(number, files, count)
+        """The first half of `load`, which no reader notices."""
+        run, new_lines = self._ledger.begin(lines)
+        self._records.stage(feed_lines.csv_records(new_lines, self._escape), run.number)
+        return run
 
     def records(self) -> DataFrame:
         """The records of all finished runs."""
-        return self._records.read(before=self._ledger.next_batch())
+        return self._records.read()
 
     def report(self) -> DataFrame:
         """Per loaded file, the run that loaded it and how many records, and complete records, the table holds."""
         is_complete = reduce(and_, map(F.isnotnull, FEED_COLUMNS))
         stored = self.records().groupBy(*FILE)
         counts = stored.agg(F.count("*").alias("records"), F.count_if(is_complete).alias("complete_records"))
-        loaded = self._ledger.read_with_batch_id().select(*FILE, F.col(BATCH_ID).cast("int").alias("run_no"))
+        loaded = self._ledger.entries.read_with_batch_id().select(*FILE, F.col(BATCH_ID).cast("int").alias("run_no"))
         return loaded.join(counts, list(FILE), "left").na.fill(0)

@@ -32,20 +32,34 @@ class Curated:
 
 
 def publish_curated(
+    staged: DataFrame, output: Location, table_prefix: str = "insurance", single_file: bool = False
+) -> Curated:
+    """Keep the staged rows and publish the complete ones.
+
+    Each output is drawn from the one before, so the feeds are parsed once and the names are scrubbed once.
+    """
+    return publish_complete_rows(publish_staged(staged, output, table_prefix), output, table_prefix, single_file)
+
+
+def publish_staged(staged: DataFrame, output: Location, table_prefix: str) -> DataFrame:
+    """Replace the table `<prefix>_staged`, and return it."""
+    return overwrite_table(staged, f"{table_prefix}_staged", output / "staged")
+
+
+def publish_complete_rows(
     staged: DataFrame,
     output: Location,
-    table_prefix: str = "insurance",
+    table_prefix: str,
     single_file: bool = False,
     table_folder: Location | None = None,
     load_no: int | None = None,
 ) -> Curated:
-    """Keep the staged rows, and publish the complete ones three times.
+    """Replace the folders `curated_json` and `curated_csv` by the complete staged rows, and add those to a table.
 
-    The table `<prefix>_staged` and the folders `curated_json` and `curated_csv` are replaced. The external table
-    `<prefix>_curated`, in `table_folder` or else in `output`, gets one more load, or repeats the load `load_no`.
-    Each output is drawn from the one before, so the feeds are parsed once and the names are scrubbed once.
+    The external table `<prefix>_curated`, in `table_folder` or else in `output`, gets one more load, or repeats the
+    load `load_no`.
     """
-    curated = enrichment.curate(overwrite_table(staged, f"{table_prefix}_staged", output / "staged"))
+    curated = enrichment.curate(staged)
     table = BatchTable(table_folder or output / "curated", curated.schema, name=f"{table_prefix}_curated")
     added = table.write(curated, table.next_batch() if load_no is None else load_no)
     complete_rows, *_ = run_together(

@@ -1,14 +1,18 @@
 """The feed jobs on a folder of input tables. Outputs go to a new folder under `spark.checkpoint.dir`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.concurrency import run_together
 from feedloom.operators import enrichment, feed_lines
 from feedloom.operators.feed_lines import FILE
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.sizing import input_bytes
-from feedloom.plans.feeds import audits, clean_merge, headers, publishing
+from feedloom.plans.feeds import audits, clean_merge, headers, publishing, views
 from feedloom.plans.feeds.batch_run import BatchRun, RunSettings
+from feedloom.plans.feeds.gated_load import GatedLoad
 from feedloom.plans.feeds.incremental import IncrementalLoad
 from feedloom.schemas import FEED_COLUMNS
 from feedloom.scratch import materialize, scratch_folder
@@ -65,6 +69,21 @@ def feed_incremental_load(spark: SparkSession, data_dir: str, first_run_on: str
     return restarted.report()
 
 
+def feed_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the files that pass the quality limits to the loaded records, hold the rest back, and report each file."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "gated_load")
+    load = GatedLoad(output, tables.records(), output.name)
+    load.load(tables.feed_lines())
+    return load.report()
+
+
+def enriched_sql_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the derived and the joined records as SQL views, and report on each market through them."""
+    tables = Tables(spark, data_dir)
+    views.offer_views(tables.feed_lines(), tables.master_lines())
+    return views.market_report(spark)
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that cleaning refuses and return them with their reasons."""
     data = feed_lines.data_lines(Tables(spark, data_dir).feed_lines())
@@ -78,7 +97,9 @@ def feed_cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_merge_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that merging loses nothing, and count the duplicates."""
-    return clean_merge.merge_check(_plain_records(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    feed1, feed2 = run_together(spark, *(partial(feed_lines.plain_records, tables.lines_of_feed(n)) for n in (1, 2)))
+    return clean_merge.merge_check(feed1, feed2, feed1.unionByName(feed2))
 
 
 def feed_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

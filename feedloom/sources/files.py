@@ -1,5 +1,6 @@
 """Inputs kept as text files. A path may name a file, a folder or a glob pattern."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return number_lines(describe_lines(spark.read.text(path)))
 
 
@@ -67,10 +68,7 @@ class InputKind:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read `path` as a table if it is, or holds, `.parquet` files, and as text otherwise."""
-        _check_exists(spark, path)
-        as_text = self.read_text(spark, path)
-        is_table = any(name.endswith(".parquet") for name in [path.rstrip("/"), *as_text.inputFiles()[:1]])
-        return read_table(spark, path, self.schema) if is_table else as_text
+        return read_table(spark, path, self.schema) if _is_table(spark, path) else self.read_text(spark, path)
 
 
 FEED = InputKind(schemas.FEED_LINE, read_feed_files)
@@ -84,6 +82,27 @@ def read_feeds(spark: SparkSession, *paths: str) -> DataFrame:
     return combine_feeds(FEED.read(spark, path) for path in paths)
 
 
+def read_unlisted_feeds(listed: DataFrame, *paths: str) -> DataFrame:
+    """Like `read_feeds`, but the text files whose `feed` and `file_name` are `listed` are never opened."""
+    spark = listed.sparkSession
+
+    def read(feed: int, path: str) -> DataFrame:
+        if _is_table(spark, path):
+            return read_table(spark, path, schemas.FEED_LINE)
+        present = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("name"))
+        unlisted = present.join(listed.where(F.col("feed") == feed), F.col("name") == F.col("file_name"), "left_anti")
+        return read_feed_files(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in unlisted.collect()])
+
+    return combine_feeds(read(feed, path) for feed, path in enumerate(paths, start=1))
+
+
+def _is_table(spark: SparkSession, path: str) -> bool:
+    _check_exists(spark, path)
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles()[:1])
+
+
 def _check_exists(spark: SparkSession, path: str) -> None:
     if not Location(spark, path).count_matches():
         raise InputError(f"{path} does not exist")

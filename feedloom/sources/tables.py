@@ -41,6 +41,9 @@ class Tables:
     def feed_lines(self) -> DataFrame:
         return combine_feeds(self._read(name) for name in ("insurance_feed1", "insurance_feed2"))
 
+    def lines_of_feed(self, feed: int) -> DataFrame:
+        return self._read(f"insurance_feed{feed}").select(F.lit(feed).alias("feed"), "*")
+
     def records(self) -> DataFrame:
         return self._read("insurance_records")
 

@@ -1,17 +1,26 @@
 """What the feed jobs store, and how they recover. All feed and master lines here are made up for the tests."""
 
+import os
 from datetime import UTC, date, datetime
+from fractions import Fraction
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from feedloom.errors import InputError
 from feedloom.operators import enrichment, feed_lines
-from feedloom.plans.feeds import clean_merge, publishing
+from feedloom.plans.feeds import clean_merge, publishing, views
 from feedloom.plans.feeds.batch_run import BatchRun, RunSettings
-from feedloom.plans.feeds.incremental import IncrementalLoad
+from feedloom.plans.feeds.gated_load import GatedLoad, Limits
+from feedloom.plans.feeds.incremental import FileLedger, IncrementalLoad
+from feedloom.schemas import FEED_RECORD
 from feedloom.sinks import files
-from tests.helpers import data_files, failing, feeds, master, record_line, rows_of, stored_lines
+from feedloom.sinks.tables import BatchTable
+from feedloom.sources.replay import watch_table
+from feedloom.streaming.insurance import ProfessionLeaders
+from tests.helpers import data_files, failing, feeds, master, record_line, rows_of, stored_lines, write_lines
+from tests.made_up_tables import HEADER
 
 CLOCK = datetime(2020, 1, 2, 3, 4, 5, 678901, UTC)
 FIRST_DAY, SECOND_DAY = record_line(), record_line(businessdate="2019-10-02")
@@ -129,3 +138,83 @@ def test_run_without_new_files_still_takes_a_number(spark, output):
     load.load(lines.limit(0))
     load.load(lines)
     assert rows_of(load.report(), "feed", "run_no") == [(1, 2), (2, 2)]
+
+
+def _stop(*_):
+    raise InterruptedError("stopped on purpose")
+
+
+@pytest.mark.parametrize(("owner", "step"), [(FileLedger, "commit"), (BatchTable, "publish")])
+def test_stream_that_follows_a_stopped_and_restarted_load_counts_once(spark, output, monkeypatch, owner, step):
+    lines, load = feeds(spark, [FIRST_DAY]), IncrementalLoad(output / "load")
+    leaders = ProfessionLeaders(output / "leaders", master(spark, *MASTER))
+    loaded = watch_table(output / "load" / "records", FEED_RECORD)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, _stop)
+        load.load(lines)
+    assert leaders.drain(loaded).result().isEmpty()
+    IncrementalLoad(output / "load").load(lines)
+    assert rows_of(leaders.drain(watch_table(output / "load" / "records", FEED_RECORD)).result(), "count") == [(1,)]
+
+
+def test_second_load_opens_only_the_new_text_files(spark, output, tmp_path):
+    old = write_lines(tmp_path / "feed 1" / "a [1]*%20.csv", HEADER, FIRST_DAY)
+    write_lines(tmp_path / "feed2" / "a.csv", HEADER)
+    folders, load = [str(tmp_path / "feed 1"), str(tmp_path / "feed2")], IncrementalLoad(output)
+    assert load.load_paths(*folders).file_count == 2
+    # A checksum file that is wrong on purpose makes any read of the old file fail.
+    (tmp_path / "feed 1" / f".{os.path.basename(old)}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    with pytest.raises(Exception, match="Checksum"):
+        spark.read.text(folders[0]).collect()
+    write_lines(tmp_path / "feed 1" / "b.csv", HEADER, SECOND_DAY)
+    assert [load.load_paths(*folders).file_count for _ in range(2)] == [1, 0]
+    assert rows_of(load.records(), "businessdate") == [(date(2019, 10, 1),), (date(2019, 10, 2),)]
+
+
+def test_batch_run_reads_the_lines_twice(spark, output, table_name):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    lines = feed_lines.with_first_line(feeds(spark, [FIRST_DAY, "short,line"], [SECOND_DAY]))
+    counted = lines.withColumn("raw_line", counting("raw_line"))
+    BatchRun(counted, master(spark, *MASTER), output, RunSettings(table_prefix=table_name)).run()
+    assert reads.value == 2 * lines.count()
+
+
+def test_merge_check_notices_a_lost_record(spark):
+    records = feed_lines.plain_records(feeds(spark, [FIRST_DAY, FIRST_DAY], [SECOND_DAY]))
+    feed1, feed2 = records.where("feed = 1"), records.where("feed = 2")
+    assert rows_of(clean_merge.merge_check(feed1, feed2, records)) == [(2, 1, 3, True, 2, 1)]
+    assert rows_of(clean_merge.merge_check(feed1, feed2, feed1)) == [(2, 1, 2, False, 1, 1)]
+
+
+def test_slice_counts_a_byte_order_mark_at_the_start_of_its_file(spark, output):
+    records = feed_lines.plain_records(feeds(spark, ["\ufeff" + FIRST_DAY, SECOND_DAY]))
+    described = rows_of(clean_merge.store_date_slices(records, output), "businessdate", "characters")
+    assert described == [(date(2019, 10, 1), len(FIRST_DAY) + 1), (date(2019, 10, 2), len(SECOND_DAY))]
+
+
+def test_gate_holds_back_files_and_malformed_records_and_hides_a_stopped_run(spark, output, monkeypatch):
+    bad, foreign = record_line(issuerid="x"), record_line(statecode="ZZ")
+    trusted = feed_lines.csv_records(feeds(spark, [FIRST_DAY]))
+    lines = feeds(spark, [SECOND_DAY, bad, foreign], [SECOND_DAY, foreign])
+    limits = Limits(Fraction(1, 3), Fraction(1, 3))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileLedger, "commit", _stop)
+        GatedLoad(output, trusted, limits=limits).load(lines)
+    load = GatedLoad(output, failing(trusted), limits=limits)
+    assert (load.records.read().count(), load.quarantine.read().count()) == (1, 0)
+    assert [load.load(lines).file_count for _ in range(2)] == [2, 0]
+    assert rows_of(load.report().drop("file_name")) == [(1, 3, 1, 1, "", 2, 1), (2, 2, 0, 1, "unseen", 0, 2)]
+    held = rows_of(load.quarantine.read(), "feed", "raw_line", "reason")
+    assert held == [(1, bad, "malformed_record"), (2, foreign, "unseen"), (2, SECOND_DAY, "unseen")]
+
+
+def test_views_hold_all_derived_and_joined_columns_and_are_dropped_on_request(spark):
+    for _ in range(2):
+        views.offer_views(feeds(spark, [record_line(custnum=number) for number in (7, 8, 404)]), master(spark, *MASTER))
+    enriched = enrichment.enrich(_staged(spark), enrichment.CountedMaster.of(master(spark)), CLOCK)
+    assert spark.table("joinedview").dtypes == enriched.dtypes
+    assert spark.table("insurederived").dtypes == enriched.dtypes[:-3]
+    assert rows_of(views.market_report(spark)) == [(2019, 10, "Single", "http", 3, 1, 2, 2, 45.0)]
+    views.drop_views(spark)
+    assert not spark.catalog.tableExists("joinedview") and not spark.catalog.tableExists("insurederived")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import feed_lines
-from feedloom.operators.joins import join_lookup
+from feedloom.operators.joins import HOT_KEY_SETTING, join_lookup
 from feedloom.operators.ordering import number_within_groups
-from feedloom.operators.sizing import SMALL_TABLE_SETTING
+from feedloom.operators.sizing import SMALL_TABLE_SETTING, input_bytes
 from feedloom.plans.chat import queries as chat
 from feedloom.plans.feeds import queries as feeds
 from feedloom.plans.records import queries as records
+from feedloom.sinks.files import write_parquet
 from feedloom.sources.tables import Tables
 
 
@@ -45,6 +46,33 @@ def test_hot_key_of_a_join_is_spread_over_tasks(skewed):
     assert _largest_task_share(join_lookup(skewed, lookup, ["key"])) < 1 / 5
 
 
+@pytest.mark.parametrize("customers", [300_000, 900_000])
+def test_lookup_from_small_files_is_broadcast_or_salted_under_default_limits(spark, plan_of, output, customers):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, 1000)
+    lookup = write_parquet(session.range(customers).selectExpr("string(id) AS key", "'Pilot' AS profession"), output)
+    rows = session.range(30_000).selectExpr("string(id * (id % 3)) AS key")
+    plan = plan_of(join_lookup(rows, lookup, ["key"]))
+    assert input_bytes(lookup) < 7_000_000
+    assert ("BroadcastHashJoin [key" if customers < 500_000 else "_salt") in plan
+
+
+def test_hundreds_of_hot_keys_are_all_split(spark):
+    session = spark.newSession()
+    for setting, value in {SMALL_TABLE_SETTING: 0, HOT_KEY_SETTING: 50, "spark.sql.shuffle.partitions": 100}.items():
+        session.conf.set(setting, value)
+    rows = session.range(30_000, numPartitions=8).withColumn("key", F.col("id") % 300)
+    joined = join_lookup(rows, session.range(300).toDF("key"), ["key"])
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 30_000 and placed.groupby("key")["task"].nunique().min() > 1
+
+
+def test_headers_are_found_without_sorting(spark, sample_dir, plan_of):
+    plan = plan_of(feed_lines.first_lines(Tables(spark, sample_dir).feed_lines()), "formatted")
+    assert "Sort" not in plan and "PushedFilters: [In(line_id" in plan
+
+
 def test_large_group_is_numbered_by_many_tasks(skewed):
     assert _largest_task_share(number_within_groups(skewed, ["key"], ["id"])) < 1 / 5
 
