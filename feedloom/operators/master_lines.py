@@ -44,6 +44,13 @@ def current_states(lines: DataFrame) -> DataFrame:
     return latest_per_key(known, ["statecode"], ["line_id"], ["statedesc"]).drop("line_id")
 
 
+def fingerprint(lines: DataFrame, *effects: DataFrame) -> str:
+    """A name for a load of `lines`, from where it starts and what it states. How a file was split has no say in it."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)").alias("hash")
+    sums = (effect.select(row_hash).agg(F.sum("hash")).first()[0] for effect in effects)
+    return ":".join(map(str, [lines.agg(F.min("line_id")).first()[0], *sums]))
+
+
 def _lines_of_shape(lines: DataFrame, schema: StructType) -> DataFrame:
     line = F.col("raw_line")
     split = with_computed_once(lines.where(field_count(line) == len(schema)), "fields", split_plain(line))

@@ -1,11 +1,12 @@
-"""One current row per customer, kept up to date from successive parts of the master file."""
+"""One current row per customer, kept up to date from successive loads of the master file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import master_lines
 from feedloom.schemas import CUSTOMER
-from feedloom.sinks.tables import SnapshotTable
+from feedloom.scratch import materialize
+from feedloom.sinks.tables import Ledger, SnapshotTable
 from feedloom.storage import Location
 
 _DETAILS = tuple(name for name in CUSTOMER.names if name != "custid")
@@ -16,26 +17,35 @@ class CustomerTable:
 
     def __init__(self, location: Location, name: str | None = None):
         self._table = SnapshotTable(location, f"{CUSTOMER.toDDL()}, versions bigint, last_line_id bigint", name)
+        self._loads = Ledger(self._table, "load string, first_id bigint, last_id bigint, shift bigint")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, lines: DataFrame) -> DataFrame:
-        """Apply master lines in `line_id` order and return the table.
+    def merge(self, lines: DataFrame, load: str | None = None) -> DataFrame:
+        """Apply one load of master lines, after all earlier loads and in `line_id` order, and return the table.
 
-        Lines up to the last one applied are skipped, so a load may overlap the one before or be repeated.
+        A load is known by its content, so repeating one changes nothing. A file that grows, or that may come again on
+        purpose, needs a name in `load` instead: of each name, every line id is applied once. Ids that start again,
+        as those of text files do, are counted on from the highest so far.
         """
-        stored = self.read()
-        applied_up_to = stored.agg(F.max("last_line_id")).first()[0]
-        if applied_up_to is not None:
-            lines = lines.where(F.col("line_id") > applied_up_to)
-        both = stored.alias("old").join(_last_known_values(lines).alias("new"), "custid", "full")
+        lines, applied = materialize(lines, "load"), self._loads.entries()
+        load = load or master_lines.fingerprint(lines, _last_known_values(lines).drop("last_line_id"))
+        for earlier in applied.where(F.col("load") == load).collect():
+            lines = lines.where(~F.col("line_id").between(earlier.first_id, earlier.last_id))
+        first_id, last_id = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        if first_id is None:
+            return self.read()
+        highest = applied.agg(F.max(F.col("last_id") + F.col("shift"))).first()[0]
+        shift = 0 if highest is None else max(0, highest + 1 - first_id)
+        new = _last_known_values(lines.withColumn("line_id", F.col("line_id") + shift))
+        both = self.read().alias("old").join(new.alias("new"), "custid", "full")
         merged = both.select(
             "custid",
             *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in (*_DETAILS, "last_line_id")),
             (F.zeroifnull("old.versions") + F.zeroifnull("new.versions")).alias("versions"),
         )
-        return self._table.replace(merged)
+        return self._loads.replace(merged, load=load, first_id=first_id, last_id=last_id, shift=shift)
 
 
 def _last_known_values(lines: DataFrame) -> DataFrame:

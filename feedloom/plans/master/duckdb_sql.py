@@ -64,3 +64,24 @@ insured AS (
     FROM current_customers LEFT JOIN insurance_records ON custnum = custid GROUP BY ALL)
 SELECT insured.*, count(id) AS messages, max(received_at) AS last_chat_at
 FROM insured LEFT JOIN (FROM messages WHERE type = 'c') ON id::VARCHAR = custid GROUP BY ALL"""
+
+
+def _details(which_lines: str) -> str:
+    """Each matching record's `details` according to the last of the chosen master lines."""
+    last = f"WHERE {which_lines} QUALIFY line_id = max(line_id) OVER"
+    return f"""
+    SELECT record_id, struct_pack(statedesc, age, profession) AS details FROM insurance_records
+    JOIN (SELECT * FROM state_lines {last} (PARTITION BY statecode)) USING (statecode)
+    JOIN (SELECT * FROM customer_lines {last} (PARTITION BY custid)) ON custnum = custid"""
+
+
+REFRESH_OUTCOMES = f"""
+WITH {MASTER},
+early AS (SELECT line_id FROM master_lines QUALIFY row_number() OVER (ORDER BY line_id) <= count(*) OVER () * 4 // 5)
+SELECT record_id,
+       CASE WHEN later.details IS NULL THEN 'pending' WHEN earlier.details IS NULL THEN 'released'
+            WHEN earlier.details IS DISTINCT FROM later.details THEN 'corrected' ELSE 'unchanged' END AS outcome,
+       unnest(later.details)
+FROM insurance_records
+LEFT JOIN ({_details("line_id IN (SELECT line_id FROM early)")}) earlier USING (record_id)
+LEFT JOIN ({_details("true")}) later USING (record_id)"""

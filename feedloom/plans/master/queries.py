@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.ordering import running_sum, with_earlier_rows
 from feedloom.plans.master import customers, keys, splitting
 from feedloom.plans.master.customer_table import CustomerTable
-from feedloom.scratch import scratch_folder
+from feedloom.plans.master.enriched_records import EnrichedRecords
+from feedloom.scratch import materialize, scratch_folder
 from feedloom.sources.tables import Tables
 
 
@@ -44,6 +46,17 @@ def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.merge(lines.where(F.col("line_id") > middle))
 
 
+def enrichment_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the records from the first four fifths of the master file, refresh them from the rest, and report each."""
+    tables, stored = Tables(spark, data_dir), EnrichedRecords(scratch_folder(spark, "enriched_records"))
+    lines = tables.master_lines().withColumn("file", F.lit(0))
+    lines = materialize(with_earlier_rows(lines, ["file"], ["line_id"], lines_before=running_sum(F.lit(1))))
+    is_early = F.col("lines_before") < lines.count() * 4 // 5
+    stored.start(tables.records(), lines.where(is_early))
+    stored.refresh(lines.where(~is_early))
+    return stored.outcomes()
+
+
 def lapsed_customers(spark: SparkSession, data_dir: str, cutoff: date = date(2019, 7, 1)) -> DataFrame:
     """Find the customers without a recent insurance record."""
     tables = Tables(spark, data_dir)

@@ -1,14 +1,20 @@
 """Which network each customer has with each issuer: now, over time, and how many customers an issuer keeps."""
 
+import logging
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import year_and_month
 from feedloom.operators.feed_lines import DELIVERY_ORDER
 from feedloom.operators.ordering import latest_per_key
-from feedloom.sinks.tables import SnapshotTable
+from feedloom.sinks.tables import Expired, SnapshotTable
 from feedloom.storage import Location
 
+log = logging.getLogger(__name__)
+
 PAIR = ["custnum", "issuerid"]
 
 _DETAILS = ("statecode", "networkname", "networkurl")
@@ -19,18 +25,31 @@ _SCHEMA = (
 
 
 class CoverageTable:
-    """The current network of each customer and issuer. `outcome` says what the last merge did to a row."""
+    """The current network of each customer and issuer. `outcome` says what the last merge did to a row.
+
+    Every change makes a new version, and earlier ones stay readable as they were until they are expired.
+    """
 
     def __init__(self, location: Location, name: str | None = None):
-        self._table = SnapshotTable(location, _SCHEMA, name)
+        self._table = SnapshotTable(location, _SCHEMA, name, keep=None)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest version, or the given one. Raises `InputError` if that has expired."""
+        return self._table.read() if version is None else self._table.read_version(version)
+
+    def versions(self) -> list[int]:
+        return self._table.versions()
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def expire(self, keep: int) -> list[Expired]:
+        """Withdraw all but the newest `keep` versions, as `SnapshotTable.expire` does."""
+        expired = self._table.expire(keep)
+        log.info("expired the coverage versions %s", [entry.version for entry in expired])
+        return expired
 
     def rebuild(self, records: DataFrame) -> DataFrame:
-        """Start again from the latest loaded record of each pair."""
+        """Start again from the latest loaded record of each pair. In a new table, that is version 0."""
         latest = latest_per_key(_identified(records), PAIR, ["businessdate", "record_id"], _DETAILS)
-        return self._table.replace(latest.withColumn("outcome", F.lit("inserted")))
+        return self._table.replace(latest.withColumn("outcome", F.lit("inserted")), None if self.versions() else 0)
 
     def merge(self, feed_records: DataFrame) -> DataFrame:
         """Apply the latest feed record of each pair, unless it is dated before the stored one."""
@@ -51,6 +70,23 @@ class CoverageTable:
         return self._table.replace(both.select(*PAIR, *values, outcome.alias("outcome")))
 
 
+def describe_versions(table: CoverageTable, delivery_dates: Mapping[int, str]) -> DataFrame:
+    """Per kept version and state: its pairs, their latest date, and how many of them the newest version has changed."""
+
+    def numbered(version: int) -> DataFrame:
+        day = F.lit(delivery_dates.get(version)).cast("date")
+        return table.read(version).withColumns({"version_no": F.lit(version), "delivery_date": day})
+
+    values = F.struct("businessdate", *_DETAILS)
+    newest = table.read().select(*PAIR, values.alias("newest"))
+    compared = reduce(DataFrame.unionByName, map(numbered, table.versions())).join(newest, PAIR, "left")
+    return compared.groupBy("version_no", "delivery_date", "statecode").agg(
+        F.count("*").alias("pairs"),
+        F.max("businessdate").alias("last_businessdate"),
+        F.count_if(~values.eqNullSafe(F.col("newest"))).alias("superseded"),
+    )
+
+
 def spells(records: DataFrame) -> DataFrame:
     """One row per unbroken run of business days on which a customer had the same network with an issuer.
 

@@ -7,7 +7,7 @@ from feedloom.operators import ranking
 from feedloom.operators.enrichment import CountedMaster, count_matches
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import running_sum, with_earlier_rows
-from feedloom.sinks.tables import SnapshotTable
+from feedloom.sinks.tables import Ledger, SnapshotTable
 from feedloom.storage import Location
 
 QUARTILES = (25, 50, 75)
@@ -19,16 +19,19 @@ class StoredRanking:
     def __init__(self, location: Location, name: str | None = None):
         schema = f"{ranking.SUMMARY_SCHEMA}, added_count bigint, seqno int, avgage double"
         self._table = SnapshotTable(location, schema, name)
+        self._deliveries = Ledger(self._table, "delivery_no bigint")
 
     def read(self) -> DataFrame:
         """The ranking; `added_count` is each group's growth in the last refresh."""
         return self._table.read().select("seqno", "avgage", "count", "added_count", *ranking.GROUP)
 
     def refresh(self, records: DataFrame, master: CountedMaster, delivery_no: int | None = None) -> DataFrame:
-        """Add new records without reading the earlier ones. A `delivery_no` that was added before is skipped."""
+        """Add new records without reading the earlier ones. Each `delivery_no` is added once, in whatever order."""
+        if delivery_no is not None and self._deliveries.entries().where(F.col("delivery_no") == delivery_no).count():
+            return self.read()
         earlier = self._table.read().drop("seqno", "avgage").withColumn("added_count", F.lit(0))
         added = ranking.summarize(records, master).withColumn("added_count", F.col("count"))
-        self._table.replace(ranking.rank(ranking.add_summaries(earlier, added)), delivery_no)
+        self._deliveries.replace(ranking.rank(ranking.add_summaries(earlier, added)), delivery_no=delivery_no)
         return self.read()
 
 

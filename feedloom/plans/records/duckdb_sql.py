@@ -205,3 +205,34 @@ members AS (SELECT issuerid, min(origin) AS family_id FROM reached GROUP BY issu
 SELECT issuerid, family_id, count(*) OVER (PARTITION BY family_id) AS family_size,
        sum(count(record_id)) OVER (PARTITION BY family_id)::BIGINT AS family_records
 FROM members LEFT JOIN insurance_records USING (issuerid) GROUP BY issuerid, family_id"""
+
+_FILLABLE = ("issuerid2", "statecode", "sourcename", "networkname", "networkurl", "marketcoverage")
+
+FILLED_RECORDS = f"""
+WITH filled AS (
+    SELECT * REPLACE ({", ".join(f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in _FILLABLE)})
+    FROM insurance_records WHERE {_IDENTIFIED}
+    WINDOW so_far AS (PARTITION BY custnum, issuerid ORDER BY businessdate, record_id)
+    UNION ALL SELECT * FROM insurance_records WHERE NOT ({_IDENTIFIED}))
+SELECT f.* EXCLUDE (loaded_at),
+       concat_ws(',', {", ".join(f"if(f.{name} IS DISTINCT FROM r.{name}, '{name}', NULL)" for name in _FILLABLE)})
+           AS filled_columns,
+       {" AND ".join(f"f.{name} IS NOT NULL" for name in FEED_COLUMNS[:9])} AS complete
+FROM filled f JOIN insurance_records r ON f.record_id = r.record_id"""
+
+NEWEST_COVERAGE_VERSIONS = f"""
+WITH {FEEDS},
+days AS (SELECT delivered_at::DATE AS delivery_date FROM feed_lines UNION SELECT NULL),
+versions AS (
+    SELECT (row_number() OVER (ORDER BY delivery_date NULLS FIRST) - 1)::INT AS version_no, delivery_date
+    FROM days ORDER BY version_no DESC LIMIT 3),
+kept AS (
+    SELECT *, struct_pack(businessdate, statecode, networkname, networkurl) AS held
+    FROM versions JOIN (SELECT * FROM insurance_records UNION ALL BY NAME SELECT * FROM csv_records)
+    ON delivered_at IS NULL OR delivered_at::DATE <= delivery_date WHERE {_IDENTIFIED}
+    QUALIFY row_number() OVER (
+        PARTITION BY version_no, custnum, issuerid
+        ORDER BY businessdate DESC, delivered_at DESC NULLS LAST, feed DESC, line_id DESC, record_id DESC) = 1)
+SELECT version_no, delivery_date, statecode, count(*) AS pairs, max(businessdate) AS last_businessdate,
+       count(*) FILTER (held IS DISTINCT FROM newest) AS superseded
+FROM (SELECT *, arg_max(held, version_no) OVER (PARTITION BY custnum, issuerid) AS newest FROM kept) GROUP BY ALL"""

@@ -40,9 +40,11 @@ class RecordsTable:
 
     def append_new(self, records: DataFrame) -> None:
         """Add the first copy of each feed record that equals no stored row, so that repeating a load adds nothing."""
-        incoming = self._as_stored(records)
+        incoming, record_hash = materialize(self._as_stored(records), "incoming"), F.xxhash64(*FEED_COLUMNS)
+        stored = self._in_months_of(incoming).withColumn("hash", record_hash)
+        may_match = join_lookup(stored, incoming.select(record_hash.alias("hash")).distinct(), ["hash"], "left_semi")
         # A stored row counts as the very first copy. So one aggregation both removes repeats and finds known rows.
-        known = self._in_months_of(incoming).withColumn("feed", F.lit(None).cast("int"))
+        known = may_match.drop("hash").withColumn("feed", F.lit(None).cast("int"))
         self.append(_first_copies(incoming.unionByName(known)).where(F.col("feed").isNotNull()))
 
     def restate(self, records: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the loaded records hold and lack, and what curation and enrichment would lose because of it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +11,16 @@ from feedloom.functions.text import is_blank
 from feedloom.operators import master_lines
 from feedloom.operators.enrichment import KEPT_COLUMNS
 from feedloom.operators.joins import join_lookup
+from feedloom.operators.ordering import running_max, with_earlier_rows
 from feedloom.operators.sizing import reusable
 from feedloom.schemas import FEED_COLUMNS
 
 # The columns whose values should look much the same in every delivery.
 STEADY_COLUMNS = tuple(name for name in FEED_COLUMNS if name != "businessdate")
 
+# The columns that a record may take over from an earlier one of its customer and issuer.
+FILLABLE_COLUMNS = ("issuerid2", "statecode", "sourcename", "networkname", "networkurl", "marketcoverage")
+
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """One row per column: its nulls, blanks, distinct values, longest value and most frequent value, all exact."""
@@ -68,6 +74,27 @@ def missing_patterns(records: DataFrame) -> DataFrame:
     return patterns.withColumn("source_share", F.col("records") / of_source)
 
 
+def fill_gaps(records: DataFrame) -> DataFrame:
+    """Give each null in a fillable column the latest earlier value of the same customer and issuer, if there is one.
+
+    `filled_columns` names what a record took over, and `complete` says whether curation would now keep it. Records
+    without customer, issuer or date neither take nor lend.
+    """
+    pair, order = ["custnum", "issuerid"], ["businessdate", "record_id"]
+    records = records.select("record_id", *FEED_COLUMNS)
+    has_history = F.isnotnull("custnum") & F.isnotnull("issuerid") & F.isnotnull("businessdate")
+    offers = {name: F.when(F.isnotnull(name), F.struct(*order, name)) for name in FILLABLE_COLUMNS}
+    lenders = {f"lent_{name}": running_max(offer) for name, offer in offers.items()}
+    compared = with_earlier_rows(records.where(has_history), pair, order, **lenders)
+    lent = {name: F.col(f"lent_{name}.{name}") for name in FILLABLE_COLUMNS}
+    taken = F.concat_ws(",", *(F.when(F.isnull(name) & value.isNotNull(), name) for name, value in lent.items()))
+    filled = compared.unionByName(records.where(~has_history), allowMissingColumns=True).withColumns(
+        {"filled_columns": taken} | {name: F.coalesce(name, value) for name, value in lent.items()}
+    )
+    complete = reduce(and_, map(F.isnotnull, KEPT_COLUMNS)).alias("complete")
+    return filled.select(*records.columns, "filled_columns", complete)
+
+
 def join_losses(records: DataFrame, master: DataFrame) -> DataFrame:
     """The records whose state or customer is `missing` from the record or `unknown` to the master file."""
     known = F.lit(True)

@@ -51,6 +51,11 @@ def records_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_patterns(Tables(spark, data_dir).records())
 
 
+def records_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing values from the same customer's earlier records with that issuer, and mark what was filled."""
+    return quality.fill_gaps(Tables(spark, data_dir).records())
+
+
 def records_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that enrichment would lose."""
     tables = Tables(spark, data_dir)
@@ -98,6 +103,19 @@ def coverage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.merge(csv_records(tables.feed_lines()))
 
 
+def coverage_version_retention(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Make a version of the coverage table per delivery day, expire all but the newest, and describe those."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "coverage_versions")
+    table, day = coverage.CoverageTable(folder / "coverage"), F.col("delivered_at").cast("date").cast("string")
+    days = dict(enumerate(sorted(name for (name,) in tables.feed_lines().select(day).distinct().collect()), start=1))
+    delivered = files.write_parquet(csv_records(tables.feed_lines()).withColumn("day", day), folder / "feeds", ["day"])
+    table.rebuild(tables.records())
+    for name in days.values():
+        table.merge(delivered.where(F.col("day") == name))
+        table.expire(keep)
+    return coverage.describe_versions(table, days)
+
+
 def coverage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the records into the history of each customer's networks."""
     return coverage.spells(Tables(spark, data_dir).records())

@@ -2,15 +2,29 @@
 
 import pytest
 
+from feedloom.errors import InputError
 from feedloom.operators.enrichment import CountedMaster
 from feedloom.operators.feed_lines import csv_records
 from feedloom.plans.master.customer_table import CustomerTable
+from feedloom.plans.master.enriched_records import EnrichedRecords
 from feedloom.plans.master.splitting import split_by_field_count
 from feedloom.plans.records import duckdb_sql, queries
 from feedloom.plans.records.coverage import CoverageTable
 from feedloom.plans.records.demographics import StoredRanking
-from feedloom.plans.records.maintenance import RecordsTable
-from tests.helpers import assert_estimates, data_files, failing, feeds, master, record_line, rows_of, run_sql
+from feedloom.plans.records.maintenance import RecordsTable, rewrite_without_copies
+from feedloom.sources.files import MASTER
+from tests.helpers import (
+    assert_estimates,
+    data_files,
+    failing,
+    feeds,
+    loaded_records,
+    master,
+    record_line,
+    rows_of,
+    run_sql,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -66,13 +80,82 @@ def test_ranking_takes_a_numbered_delivery_once(spark, records, output):
 
 def test_customer_loads_may_overlap(spark, output):
     lines = master(spark, "7,Ada,Bel,40,Pilot", "7,,Dorn,forty,", "8,Cy,,,Cook")
-    CustomerTable(output).merge(lines.where("line_id < 1"))
-    assert rows_of(CustomerTable(output).merge(lines)) == [
+    CustomerTable(output).merge(lines.where("line_id < 1"), load="growing file")
+    assert rows_of(CustomerTable(output).merge(lines, load="growing file")) == [
         ("7", "Ada", "Dorn", 40, "Pilot", 2, 1),
         ("8", "Cy", None, None, "Cook", 1, 2),
     ]
 
 
+def test_successive_master_files_equal_their_concatenation_and_a_repeat_changes_nothing(spark, output, tmp_path):
+    first, second = ["7,Ada,Bel,40,Pilot", "8,Cy,Dorn,50,Cook", "AX,Axland"], ["7,,,41,", "9,Eli,Fay,30,Nurse"]
+    for number, lines in enumerate([first, second, first, second]):
+        merged = CustomerTable(output).merge(MASTER.read(spark, write_lines(tmp_path / f"{number}.csv", *lines)))
+    assert rows_of(merged) == rows_of(CustomerTable(output / "whole").merge(master(spark, *first, *second)))
+    assert rows_of(merged, "custid", "age", "versions") == [("7", 41, 2), ("8", 50, 1), ("9", 30, 1)]
+
+
+def test_ranking_takes_deliveries_in_any_order_and_forgets_a_failed_one(spark, records, output):
+    counted = CountedMaster.of(master(spark, "AX,Axland", "7,Ada,Bel,40,Pilot", "8,Cy,Dorn,50,Pilot"))
+    StoredRanking(output).refresh(records(record_line(custnum=8)), counted, delivery_no=2)
+    with pytest.raises(Exception, match="failed on purpose"):
+        StoredRanking(output).refresh(failing(records(record_line())), counted, delivery_no=1)
+    ranked = StoredRanking(output).refresh(records(record_line(custnum=7)), counted, delivery_no=1)
+    assert rows_of(ranked, "avgage", "count") == [(45.0, 2)]
+
+
+@pytest.mark.parametrize("kind", ["partitioned", "external", "managed"])
+def test_rewrite_replaces_any_existing_table_but_only_once_it_is_complete(spark, output, table_name, kind):
+    loaded = loaded_records(spark, record_line(), record_line(), record_line(custnum=8))
+    if kind == "partitioned":
+        RecordsTable(output / "old", table_name).append(loaded)
+    else:
+        loaded.write.saveAsTable(table_name, **({"path": (output / "old").path} if kind == "external" else {}))
+    old_files = data_files((output / "old").path)
+    with pytest.raises(Exception, match="failed on purpose"):
+        rewrite_without_copies(failing(loaded), output / "new", table_name)
+    assert spark.table(table_name).count() == 3
+    for _ in range(2):
+        rewrite_without_copies(loaded, output / "new", table_name)
+        assert rows_of(spark.table(table_name), "record_id", "copies") == [(1, 2), (3, 1)]
+    assert data_files((output / "old").path) == old_files
+
+
+def test_expiry_withdraws_old_versions_and_removes_only_its_own(records, output):
+    CoverageTable(output).merge(records(record_line(custnum=1)))
+    table = CoverageTable(output)
+    for custnum in (2, 3, 4):
+        table.merge(records(record_line(custnum=custnum)))
+    assert [(expired.version, expired.freed) for expired in table.expire(keep=2)] == [(1, False), (2, True)]
+    assert [expired.folder.exists() for expired in CoverageTable(output).expire(keep=2)] == [True]
+    assert [table.read(version).count() for version in table.versions()] == [3, 4]
+    for refused in (lambda: table.read(1), lambda: table.read(2), lambda: table.expire(keep=0)):
+        with pytest.raises(InputError):
+            refused()
+
+
+def test_late_master_files_release_and_correct_records_once(spark, output, tmp_path):
+    def load(name: str, *lines: str):
+        return MASTER.read(spark, write_lines(tmp_path / name, *lines))
+
+    stored, first = EnrichedRecords(output), load("1", "AX,Axland", "7,Ada,Bel,40,Pilot", "8,Cy,Dorn,50,Cook")
+    stored.start(loaded_records(spark, *(record_line(custnum=number) for number in (7, 8, 9, 404))), first)
+    second, before = load("2", "7,Ada,Bel,,Pilot", "8,Cy,Renamed,50,Cook", "9,Eli,Fay,30,Nurse"), stored.outcomes()
+    with pytest.raises(Exception, match="failed on purpose"):
+        stored.refresh(failing(second))
+    assert rows_of(stored.outcomes()) == rows_of(before)
+    for lines in (second, second, first):
+        EnrichedRecords(output).refresh(lines)
+    assert rows_of(stored.outcomes()) == [
+        (1, "corrected", "Axland", None, "Pilot"),
+        (2, "unchanged", "Axland", 50, "Cook"),
+        (3, "released", "Axland", 30, "Nurse"),
+        (4, "pending", None, None, None),
+    ]
+    stored.refresh(load("3", "AX,New Axland"))
+    assert rows_of(stored.enriched(), "outcome", "statedesc") == [("corrected", "New Axland")] * 3
+
+
 def test_master_split_delivers_three_outputs(spark, output):
     parts = split_by_field_count(master(spark, "AX,Axland", "7,Ada,Bel,40,", " ", "a,b,c"), output)
     assert {file.parent.name for file in data_files(output.path)} == {"kind=customer", "kind=state", "kind=reject"}
