@@ -12,6 +12,9 @@ def _folded(word: str) -> str:
 KEYWORD_COUNTS = f"""
 WITH {CHATS} SELECT chatkeywords, count(*) AS occurance FROM keywords GROUP BY chatkeywords"""
 
+KEYWORD_COUNTS_PER_REMOVAL_FORM = f"""
+SELECT unnest(['not_listed', 'unmatched']) AS removal_form, * FROM ({KEYWORD_COUNTS})"""
+
 MALFORMED_LINES = f"""
 SELECT line_id, received_at, raw_line,
        CASE WHEN {is_blank("rest")} THEN 'blank'

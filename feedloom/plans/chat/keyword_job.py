@@ -6,10 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import tokenize
 from feedloom.operators import chat_lines
 from feedloom.operators.chat_lines import KEYWORD, OCCURANCE
-from feedloom.sinks.catalog import register_view
 from feedloom.sinks.files import read_json, read_parquet, replace_partitions
 from feedloom.sinks.tables import BatchTable
 from feedloom.storage import Location
@@ -25,9 +23,10 @@ INTERVAL_SECONDS = 50
 class KeywordOutputs:
     """The keyword table and the JSON counts, which the batch job and the streaming job fill alike."""
 
-    def __init__(self, output: Location, table: str | None = None):
+    def __init__(self, output: Location, table: str | None = None, single_file: bool = False):
         self.keywords = BatchTable(output / "keywords", f"id bigint, {CHAT_SPLITS} string", name=table)
         self.counts = BatchTable(output / "counts", COUNTS_SCHEMA, "json")
+        self._single_file = single_file
 
     def write_keywords(self, lines: DataFrame, stopwords: DataFrame, batch_id: int) -> DataFrame:
         """Append one row per keyword occurrence, and return those rows as stored."""
@@ -37,7 +36,7 @@ class KeywordOutputs:
     def write_counts(self, stored_keywords: DataFrame, batch_id: int) -> DataFrame:
         """Append the counts of stored keywords. Counting those, not the chats again, keeps both outputs in step."""
         uses = stored_keywords.withColumnRenamed(CHAT_SPLITS, KEYWORD)
-        return self.counts.write(chat_lines.count_keywords(uses), batch_id)
+        return self.counts.write(chat_lines.count_keywords(uses), batch_id, self._single_file)
 
     def total_counts(self) -> DataFrame:
         """The stored counts added up over all batches."""
@@ -58,14 +57,6 @@ def process_backlog(lines: DataFrame, stopwords: DataFrame, outputs: KeywordOutp
     return outputs.write_counts(outputs.write_keywords(lines, stopwords, batch_id), batch_id)
 
 
-def offer_views(lines: DataFrame, stopwords: DataFrame) -> None:
-    """Offer SQL users the stopwords and each step from a customer's message to its tokens, replacing earlier views."""
-    chats = chat_lines.customer_messages(lines).select("id", "chat")
-    register_view(chats.withColumn("chat_tokens", tokenize(F.col("chat"))), "customer_chats")
-    register_view(chat_lines.tokens(chats, keep_empty=True).withColumnRenamed(KEYWORD, CHAT_SPLITS), "customer_tokens")
-    register_view(stopwords, "stopwords")
-
-
 def count_per_interval(lines: DataFrame, stopwords: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """Keyword counts per `interval_start`; intervals start at multiples of their length since 1970."""
     timed = lines.select(F.window("received_at", f"{seconds} seconds")["start"].alias("interval_start"), "raw_line")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.chat_lines import malformed_lines
-from feedloom.plans.chat import audiences, conversations, cooccurrence, delivery, keyword_job, trends, vocabulary
+from feedloom.plans.chat import audiences, conversations, cooccurrence, delivery, keyword_job, trends, views, vocabulary
 from feedloom.scratch import scratch_folder
 from feedloom.sinks.files import write_parquet
 from feedloom.sources.tables import Tables
@@ -15,6 +15,12 @@ def chat_keyword_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_job.process_backlog(*_chats(spark, data_dir), keyword_job.KeywordOutputs(output, output.name))
 
 
+def chat_sql_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer chats, tokens and stopwords as SQL views, and count keywords there by both forms of stopword removal."""
+    views.offer_views(*_chats(spark, data_dir))
+    return views.count_keywords(spark)
+
+
 def chat_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed chat lines and return them with their reasons."""
     return write_parquet(malformed_lines(Tables(spark, data_dir).chat_lines()), scratch_folder(spark, "chat_rejects"))

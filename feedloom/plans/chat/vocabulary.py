@@ -22,11 +22,15 @@ def message_tokens(lines: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def most_recurring(lines: DataFrame, stopwords: DataFrame, count: int = 30) -> DataFrame:
-    """The most frequent keywords of all, numbered from 1, with the number of customers who used each."""
-    uses = chat_lines.customer_keywords(lines, stopwords, keep_empty=True)
-    counted = uses.groupBy(KEYWORD).agg(F.count("*").alias(OCCURANCE), F.count_distinct("id").alias("customers"))
+    """The most frequent keywords of all, numbered from 1, with the number of customers who used each.
+
+    Customers are counted in a second pass, so that only their pairs with those few keywords are shuffled.
+    """
+    counted = chat_lines.count_keywords(chat_lines.customer_keywords(lines, stopwords, keep_empty=True))
     placed = chat_lines.most_frequent(counted, count).select(F.posexplode("top").alias("place", "row"))
-    return placed.select((F.col("place") + 1).alias("seqno"), "row.*")
+    top = placed.select((F.col("place") + 1).alias("seqno"), "row.*")
+    uses = chat_lines.tokens(chat_lines.customer_messages(lines), keep_empty=True).join(F.broadcast(top), KEYWORD)
+    return uses.groupBy(*top.columns).agg(F.count_distinct("id").alias("customers"))
 
 
 def stopword_hits(lines: DataFrame, stopwords: DataFrame) -> DataFrame:

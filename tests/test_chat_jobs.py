@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from feedloom.operators import chat_lines
-from feedloom.plans.chat import duckdb_sql, keyword_job, queries
+from feedloom.plans.chat import duckdb_sql, keyword_job, queries, views
 from feedloom.sinks.tables import BatchTable
 from tests.helpers import assert_estimates, chats, frame, rows_of, run_sql, stopwords, stored_lines
 
@@ -33,11 +33,29 @@ def test_backlog_is_appended_to_the_table_and_counted_as_json(spark, output, tab
 )
 def test_each_way_to_remove_stopwords_in_sql_gives_the_keywords(spark, without_stopwords):
     lines, listed = chats(spark, *LINES), stopwords(spark, "my", "is", "is")
-    keyword_job.offer_views(lines, listed)
-    assert rows_of(spark.sql(f"SELECT id, chat_splits FROM customer_tokens {without_stopwords}")) == KEYWORDS
+    views.offer_views(lines, listed)
+    assert rows_of(spark.sql(f"SELECT id, chat_splits FROM chatexploded {without_stopwords}")) == KEYWORDS
     assert rows_of(chat_lines.customer_keywords(lines, listed, keep_empty=True), "id", "chatkeywords") == KEYWORDS
 
 
+def test_views_count_alike_under_both_forms_and_are_dropped_on_request(either_session):
+    for _ in range(2):
+        views.offer_views(chats(either_session, *LINES), stopwords(either_session, "my", "is", "is", None))
+    for form in views.REMOVAL_FORMS:
+        counts = rows_of(views.count_keywords(either_session, [form]))
+        assert counts == [(form, "", 1), (form, "card", 2), (form, "lost", 1)]
+    assert rows_of(either_session.table("custchat")) == [(7, "card"), (7, "my card  is lost")]
+    assert rows_of(either_session.table("chattokenized")) == [(7, ["card"]), (7, ["my", "card", "", "is", "lost"])]
+    views.drop_views(either_session)
+    assert not any(map(either_session.catalog.tableExists, views.VIEWS))
+
+
+def test_long_stopword_list_is_not_broadcast_by_the_sql_counts(as_if_large, capsys):
+    views.offer_views(chats(as_if_large, *LINES), stopwords(as_if_large, "my"))
+    views.count_keywords(as_if_large).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_compacting_a_day_again_replaces_only_that_day(spark, output):
     counts, totals = BatchTable(output / "counts", keyword_job.INTERVAL_COUNTS_SCHEMA, "json"), output / "totals"
     first, later, next_day = datetime(2019, 10, 1), datetime(2019, 10, 1, 0, 0, 50), datetime(2019, 10, 2)
