@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import minutes
+from feedloom.functions.times import day_numbers, minutes
 from feedloom.operators import chat_lines
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.sizing import reusable
-from feedloom.sinks.tables import UpsertTable
+from feedloom.sinks.tables import BUCKET, FOLD_EVERY, BucketedLog
 from feedloom.sources.files import number_lines
 from feedloom.storage import Location
 from feedloom.streaming.job import RunningAggregateJob, StreamJob
@@ -37,22 +37,29 @@ class ChatSessions(StreamJob):
     There is no watermark: a late message extends a session, or joins two, however old they are. A batch is reduced to
     one fragment per customer and stretch of `gap_minutes`, which can hold no break, before anything is put in order.
     So even the busiest customer brings only a few dozen rows per day to a window.
+
+    Sessions are logged under the days they last. A batch reads only the days around its messages, and logs only the
+    sessions that it starts or extends; each of those spans, and thereby supersedes, the sessions it grew from.
     """
 
-    def __init__(self, output: Location, stopwords: Loader, gap_minutes: int = 30):
+    def __init__(self, output: Location, stopwords: Loader, gap_minutes: int = 30, fold_every: int = FOLD_EVERY):
         super().__init__(output)
         schema = "id bigint, session_start timestamp_ntz, session_end timestamp_ntz, messages bigint, keywords bigint"
-        self._sessions = UpsertTable(output / "sessions", schema, "id")
+        self._sessions = BucketedLog(output / "sessions", schema, fold_every)
         self._stopwords = stopwords
         self._gap_minutes = gap_minutes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fragments = reusable(self._fragments(number_lines(batch.select("received_at", "raw_line"))))
-        stored = join_lookup(self._sessions.read(before=batch_id), fragments.select("id"), ["id"], "left_semi")
-        self._sessions.upsert(self._joined_up(fragments.unionByName(stored)), batch_id)
+        start, end, gap = F.col("session_start"), F.col("session_end"), minutes(self._gap_minutes)
+        days = fragments.select(F.explode(day_numbers(start - gap, end + gap)).alias(BUCKET))
+        nearby = join_lookup(self._sessions.look_up(days, before=batch_id), fragments.select("id"), ["id"], "left_semi")
+        both = fragments.withColumn("is_new", F.lit(True)).unionByName(_not_superseded(nearby), True)
+        touched = self._joined_up(both).where("is_new")
+        self._sessions.append(touched.withColumn(BUCKET, F.explode(day_numbers(start, end))), batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return _not_superseded(self._sessions.read())
 
     def _fragments(self, lines: DataFrame) -> DataFrame:
         chats = chat_lines.with_keyword_arrays(chat_lines.customer_messages(lines), self._stopwords())
@@ -75,4 +82,12 @@ class ChatSessions(StreamJob):
             F.max("session_end").alias("session_end"),
             F.sum("messages").alias("messages"),
             F.sum("keywords").alias("keywords"),
+            F.bool_or("is_new").alias("is_new"),
         )
+
+
+def _not_superseded(sessions: DataFrame) -> DataFrame:
+    widest_first = Window.partitionBy("id").orderBy("session_start", F.desc("messages"))
+    reached = F.max("session_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("superseded", (F.col("session_end") <= reached).eqNullSafe(True))
+    return marked.where(~F.col("superseded")).drop("superseded", BUCKET)

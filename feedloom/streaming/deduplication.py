@@ -1,58 +1,41 @@
-"""Recognising rows that earlier batches have stored, however long ago.
+"""Recognising rows that earlier batches have seen, however long ago.
 
-The stored table itself is the memory. Unlike `dropDuplicates` on a stream, this keeps nothing in the state store and
-removes a batch's repeats before the shuffle, so a flood of copies doesn't land on one task.
+The memory is a stored index of keys, in buckets that follow from the keys: a record's date, or a stretch of offsets.
+A batch reads only its own buckets. Unlike `dropDuplicates` on a stream, this needs no watermark and no state store,
+and it removes a batch's repeats before the shuffle, so a flood of copies doesn't land on one task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedloom.operators.sizing import size_of_stored
+from feedloom.scratch import materialize
+from feedloom.sinks.tables import BUCKET, FOLD_EVERY, BucketedLog
+from feedloom.storage import Location
+
+_OFFSET_BITS_PER_BUCKET = 22
+
+
+class SeenKeys:
+    """The keys of all rows so far. `bucket` must be the same for rows of equal key, and fit into a folder's name."""
+
+    def __init__(self, location: Location, key_schema: str, bucket: Column, fold_every: int = FOLD_EVERY):
+        self._log = BucketedLog(location, key_schema, fold_every)
+        self._key = StructType.fromDDL(key_schema).names
+        self._bucket = bucket
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows whose key no earlier batch had, each once. A repeated batch gets the same answer."""
+        rows = materialize(batch.dropDuplicates(self._key).withColumn(BUCKET, self._bucket), "batch")
+        seen = self._log.look_up(rows, before=batch_id).select(*self._key)
+        if (keys := size_of_stored(rows.select(*self._key))).is_small:
+            seen = seen.join(keys.join_side(keys.rows), self._key, "left_semi")
+        new_keys = self._log.append(rows.join(seen, self._key, "left_anti"), batch_id)
+        return rows.drop(BUCKET).join(new_keys, self._key, "left_semi")
+
 
-from feedloom.operators.chat_lines import TOPIC_RECORD_KEY
-from feedloom.operators.sizing import check_size, input_bytes
-
-_MOST_OFFSET_RANGES = 256
-_BATCHES_WORTH_SHUFFLING = 8
-
-
-def unseen_texts(batch: DataFrame, stored: DataFrame, day: str, day_of_text: Column) -> DataFrame:
-    """The distinct texts of a one-column batch that are not stored, with the date `day` that follows from each.
-
-    Once the store is much larger than a batch, it is no longer shuffled: its files that hold only older days are
-    skipped, and the rest is searched for the batch's texts where it lies.
-    """
-    texts, key = batch.distinct(), batch.columns
-    if input_bytes(stored) > _BATCHES_WORTH_SHUFFLING * input_bytes(batch):
-        size = check_size(texts)
-        texts = size.rows
-        # As text, a date of any century passes through Python unchanged.
-        oldest = F.lit(texts.agg(F.min(day_of_text).cast("string")).first()[0]).cast("date")
-        stored = stored.where(F.isnull(day) | (F.col(day) >= oldest))
-        if size.is_small:
-            stored = stored.join(size.join_side(texts), key, "left_semi")
-    return texts.join(stored, key, "left_anti").withColumn(day, day_of_text).sortWithinPartitions(day)
-
-
-def unseen_topic_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The topic records of a batch that are not stored yet, each once.
-
-    A batch covers a short range of each partition's offsets. Asking only for those ranges lets Parquet's statistics
-    skip nearly all that is stored. In a topic of very many partitions, several share one range.
-    """
-    bounds = (bound(name) for name in TOPIC_RECORD_KEY for bound in (F.min, F.max))
-    ranges = batch.groupBy(F.pmod("partition_no", F.lit(_MOST_OFFSET_RANGES))).agg(*bounds).collect()
-    in_ranges = [
-        F.col("partition_no").between(first_partition, last_partition) & F.col("record_offset").between(first, last)
-        for _, first_partition, last_partition, first, last in ranges
-    ]
-    seen = stored.where(_any_of(in_ranges)).select(*TOPIC_RECORD_KEY)
-    return batch.dropDuplicates(list(TOPIC_RECORD_KEY)).join(seen, list(TOPIC_RECORD_KEY), "left_anti")
-
-
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """Their disjunction as a balanced tree, which stays shallow enough for the optimizer."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+def seen_topic_records(location: Location, fold_every: int = FOLD_EVERY) -> SeenKeys:
+    """A batch covers a short stretch of each partition's offsets, and so about one bucket per partition."""
+    bucket = F.concat_ws("_", "partition_no", F.shiftright("record_offset", _OFFSET_BITS_PER_BUCKET))
+    return SeenKeys(location, "partition_no int, record_offset bigint", bucket, fold_every)

@@ -75,3 +75,21 @@ DISTINCT_RECORD_TEXTS = f"WITH {FEEDS} SELECT DISTINCT raw_line, businessdate FR
 
 PROFESSION_LEADERS = f"""
 WITH {MASTER}, {matches("insurance_records")} {ranking()} QUALIFY seqno <= 10"""
+
+HOURLY_LINE_FIGURES = f"""
+WITH {CHATS},
+kept AS (SELECT line_id, count(*) AS n FROM keywords GROUP BY line_id)
+SELECT date_trunc('hour', l.received_at) AS hour_start, count(*) AS raw_lines,
+       count(*) FILTER (type = 'c') AS customer_messages, count(*) FILTER (type = 'a') AS agent_messages,
+       count(*) FILTER (type NOT IN ('c', 'a')) AS other_messages, count(*) - count(type) AS malformed_lines,
+       sum(if(type = 'c', len(pieces) - coalesce(n, 0), 0))::BIGINT AS removed_tokens,
+       sum(coalesce(n, 0))::BIGINT AS keywords
+FROM chat_lines l LEFT JOIN messages USING (line_id) LEFT JOIN kept USING (line_id) GROUP BY ALL"""
+
+TRANSCRIPTS = f"""
+WITH {TOPIC_RECORDS}
+SELECT record_key, min(created_at) AS started_at, max(created_at) AS ended_at,
+       first(id ORDER BY created_at, partition_no, record_offset) FILTER (type = 'c') AS customer_id,
+       count(DISTINCT id) FILTER (type = 'a') AS agents,
+       list(type || ':' || chat ORDER BY created_at, partition_no, record_offset) AS transcript
+FROM messages WHERE type IN ('c', 'a') AND record_key IS NOT NULL GROUP BY record_key"""

@@ -1,14 +1,15 @@
 """The insurance jobs in continuous form."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.concurrency import run_together
 from feedloom.operators import feed_lines, ranking
 from feedloom.operators.enrichment import CountedMaster
-from feedloom.sinks.tables import BatchTable, SnapshotTable
+from feedloom.sinks.tables import FOLD_EVERY, BatchTable, SnapshotTable
 from feedloom.sources.files import number_lines
 from feedloom.storage import Location
-from feedloom.streaming.deduplication import unseen_texts
+from feedloom.streaming.deduplication import SeenKeys
 from feedloom.streaming.job import StreamJob
 
 _REJECTS_SCHEMA = "feed int, line_id bigint, file_name string, raw_line string, field_count int, reason string"
@@ -20,8 +21,10 @@ class FeedCleanMerge(StreamJob):
     All lines of a file must come in one batch, as they do from `sources.streams.feed_folders`.
     """
 
-    def __init__(self, output: Location, table: str | None = None):
+    def __init__(self, output: Location, table: str | None = None, fold_every: int = FOLD_EVERY):
         super().__init__(output)
+        day = F.coalesce(F.col("businessdate").cast("string"), F.lit("undated"))
+        self._seen = SeenKeys(output / "seen", "digest binary", day, fold_every)
         self._records = BatchTable(output / "records", "raw_line string, businessdate date", name=table)
         self.quarantine = BatchTable(output / "rejects", _REJECTS_SCHEMA)
 
@@ -37,9 +40,9 @@ class FeedCleanMerge(StreamJob):
         return self._records.read()
 
     def _append_new(self, accepted: DataFrame, batch_id: int) -> None:
-        stored = self._records.read(before=batch_id)
-        new = unseen_texts(accepted.select("raw_line"), stored, "businessdate", feed_lines.plain_business_date())
-        self._records.write(new, batch_id)
+        digest = F.unhex(F.sha2("raw_line", 256)).alias("digest")
+        records = accepted.select("raw_line", feed_lines.plain_business_date(), digest)
+        self._records.write(self._seen.first_deliveries(records, batch_id), batch_id)
 
 
 class ProfessionLeaders(StreamJob):

@@ -6,39 +6,104 @@ effect without a restart.
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import tokenize
 from feedloom.operators import chat_lines
-from feedloom.operators.chat_lines import KEYWORD, OCCURANCE
+from feedloom.operators.chat_lines import AGENT, CUSTOMER, KEYWORD, OCCURANCE
 from feedloom.operators.joins import join_lookup
 from feedloom.plans.chat import keyword_job
 from feedloom.plans.chat.keyword_job import COUNTS_SCHEMA, INTERVAL_COUNTS_SCHEMA, INTERVAL_SECONDS, KeywordOutputs
+from feedloom.scratch import materialize
 from feedloom.sinks.tables import BatchTable, SnapshotTable
 from feedloom.storage import Location
 from feedloom.streaming.job import RunningAggregateJob, StreamJob
 
 Loader = Callable[[], DataFrame]
 
+PREVIEW_ROWS = 30
+
 
 class KeywordStream(StreamJob):
-    """Appends each batch's customer keywords to a table, and their counts to JSON files."""
+    """Appends each batch's customer keywords to a table, and their counts to JSON files.
+
+    `preview` prints some of both as each batch is stored. `single_file` puts a batch's counts into one file.
+    """
 
-    def __init__(self, output: Location, stopwords: Loader, table: str | None = None):
+    def __init__(
+        self,
+        output: Location,
+        stopwords: Loader,
+        table: str | None = None,
+        preview: bool = False,
+        single_file: bool = False,
+    ):
         super().__init__(output)
-        self.outputs = KeywordOutputs(output, table)
+        self.outputs = KeywordOutputs(output, table, single_file)
         self._stopwords = stopwords
+        self._preview = preview
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_counts(self.outputs.write_keywords(batch, self._stopwords(), batch_id), batch_id)
+        self._store(batch, self._stopwords(), batch_id)
 
     def write_counts(self, stored_keywords: DataFrame, batch_id: int) -> None:
-        self.outputs.write_counts(stored_keywords, batch_id)
+        counts = self.outputs.write_counts(stored_keywords, batch_id)
+        if self._preview:
+            print(f"batch {batch_id}")
+            stored_keywords.show(PREVIEW_ROWS)
+            counts.orderBy(*chat_lines.most_frequent_first()).show(PREVIEW_ROWS)
 
     def result(self) -> DataFrame:
         return self.outputs.keywords.read()
 
+    def _store(self, batch: DataFrame, stopwords: DataFrame, batch_id: int) -> None:
+        self.write_counts(self.outputs.write_keywords(batch, stopwords, batch_id), batch_id)
+
+
+class MonitoredKeywordStream(KeywordStream):
+    """A keyword stream that also stores, per batch and hour of arrival, what became of every line and every token."""
+
+    _FIGURES = ("raw_lines", "customer_messages", "agent_messages", "other_messages", "tokens", "keywords")
+
+    @cached_property
+    def figures(self) -> BatchTable:
+        counts = ", ".join(f"{name} bigint" for name in self._FIGURES)
+        return BatchTable(self.output / "figures", f"hour_start timestamp_ntz, {counts}")
+
+    def result(self) -> DataFrame:
+        """The figures of all batches so far, by hour."""
+        totals = self._added_up(self.figures.read())
+        messages = ("customer_messages", "agent_messages", "other_messages")
+        malformed = (F.col("raw_lines") - sum(map(F.col, messages))).alias("malformed_lines")
+        removed = (F.col("tokens") - F.col("keywords")).alias("removed_tokens")
+        return totals.select("hour_start", "raw_lines", *messages, malformed, removed, "keywords")
+
+    def _store(self, batch: DataFrame, stopwords: DataFrame, batch_id: int) -> None:
+        # Counts and figures must see the same list, even if it is edited between the two.
+        stopwords = materialize(stopwords, "stopwords")
+        super()._store(batch, stopwords, batch_id)
+        lines = batch.select(F.window("received_at", "1 hour")["start"].alias("hour_start"), "raw_line")
+        kind = F.col("type")
+        by_type = chat_lines.messages(lines).groupBy("hour_start")
+        uses = chat_lines.customer_keywords(lines, stopwords, keep_empty=True)
+        parts = [
+            lines.groupBy("hour_start").agg(F.count("*").alias("raw_lines")),
+            uses.groupBy("hour_start").agg(F.count("*").alias("keywords")),
+            by_type.agg(
+                F.count_if(kind == CUSTOMER).alias("customer_messages"),
+                F.count_if(kind == AGENT).alias("agent_messages"),
+                F.count_if(~kind.isin(CUSTOMER, AGENT)).alias("other_messages"),
+                F.sum(F.when(kind == CUSTOMER, F.size(tokenize(F.col("chat"))))).alias("tokens"),
+            ),
+        ]
+        self.figures.write(self._added_up(reduce(lambda one, other: one.unionByName(other, True), parts)), batch_id)
+
+    def _added_up(self, figures: DataFrame) -> DataFrame:
+        return figures.groupBy("hour_start").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._FIGURES))
+
 
 class RunningKeywordCounts(RunningAggregateJob):
     """Each keyword's count over all chats so far, with its first and last use.

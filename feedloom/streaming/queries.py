@@ -31,6 +31,13 @@ def chat_topic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(topic_lines(tables.stream("chat_topic"))).outputs.total_counts()
 
 
+def chat_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the keyword stream, and account by hour for every line and token that it saw."""
+    tables = Tables(spark, data_dir)
+    job = keywords.MonitoredKeywordStream(scratch_folder(spark, "monitored_stream"), tables.stopwords)
+    return job.drain(tables.stream("chat_lines")).result()
+
+
 class _StreamStoppedBetweenWrites(keywords.KeywordStream):
     stop_in_batch: int
     was_stopped = False
@@ -106,6 +113,12 @@ def stream_topic_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.TopicLanding(output, output.name).drain(Tables(spark, data_dir).stream("chat_topic")).result()
 
 
+def stream_conversation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every conversation of the topic as one ordered transcript."""
+    job = topic.ConversationArchive(scratch_folder(spark, "conversations"))
+    return job.drain(Tables(spark, data_dir).stream("chat_topic")).result()
+
+
 def stream_trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five most recurring keywords of the past hour, every quarter hour."""
     tables = Tables(spark, data_dir)

@@ -1,21 +1,19 @@
 """Jobs on a topic of chat records. Each counts a record once, although the broker delivers some again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.concurrency import run_together
-from feedloom.functions.times import minutes
+from feedloom.functions.times import day_numbers, minutes
 from feedloom.operators import chat_lines
-from feedloom.operators.chat_lines import KEYWORD, OCCURANCE, TOPIC_RECORD_KEY
+from feedloom.operators.chat_lines import AGENT, CUSTOMER, KEYWORD, OCCURANCE, TOPIC_RECORD_KEY
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
 from feedloom.plans.chat.keyword_job import COUNTS_SCHEMA
 from feedloom.plans.learning.intents import IntentModel
-from feedloom.scratch import materialize
-from feedloom.sinks.tables import BatchTable, UpsertTable
+from feedloom.sinks.tables import BUCKET, FOLD_EVERY, BatchTable, BucketedLog, UpsertTable
 from feedloom.storage import Location
-from feedloom.streaming.deduplication import unseen_topic_records
-from feedloom.streaming.job import StreamJob
+from feedloom.streaming.deduplication import seen_topic_records
+from feedloom.streaming.job import RunningAggregateJob, StreamJob
 from feedloom.streaming.keywords import Loader
 
 _KEY_SCHEMA = "partition_no int, record_offset bigint"
@@ -24,29 +22,62 @@ _KEY_SCHEMA = "partition_no int, record_offset bigint"
 class TopicLanding(StreamJob):
     """Appends every message of the topic to a table exactly once."""
 
-    def __init__(self, output: Location, table: str | None = None):
+    def __init__(self, output: Location, table: str | None = None, fold_every: int = FOLD_EVERY):
         super().__init__(output)
+        self._seen = seen_topic_records(output / "seen", fold_every)
         schema = f"{_KEY_SCHEMA}, created_at timestamp_ntz, record_key string, id bigint, chat string, type string"
         self._messages = BatchTable(output / "messages", schema, name=table)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = unseen_topic_records(batch, self._messages.read(before=batch_id))
+        new = self._seen.first_deliveries(batch, batch_id)
         self._messages.write(chat_lines.messages(new, "record_value"), batch_id)
 
     def result(self) -> DataFrame:
         return self._messages.read()
 
 
+class ConversationArchive(RunningAggregateJob):
+    """One ordered transcript per conversation, stored anew by each batch that adds to it.
+
+    A conversation's state is the set of its turns. So a record that is delivered again adds nothing, a late one is
+    sorted into its place, and a batch fetches only the conversations that it names.
+    """
+
+    key = "record_key"
+    schema = (
+        "record_key string, started_at timestamp_ntz, ended_at timestamp_ntz, customer_id bigint, agents bigint, "
+        "transcript array<string>"
+    )
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        messages = chat_lines.messages(stream.where(F.col("record_key").isNotNull()), "record_value")
+        turns = F.collect_set(F.struct("created_at", *TOPIC_RECORD_KEY, "type", "id", "chat"))
+        by_conversation = messages.where(F.col("type").isin(CUSTOMER, AGENT)).groupBy("record_key")
+
+        def ids_of(speaker: str) -> Column:
+            return F.filter("turns", lambda turn: turn["type"] == speaker)["id"]
+
+        return by_conversation.agg(F.sort_array(turns).alias("turns")).select(
+            "record_key",
+            F.array_min("turns.created_at").alias("started_at"),
+            F.array_max("turns.created_at").alias("ended_at"),
+            F.get(ids_of(CUSTOMER), 0).alias("customer_id"),
+            F.size(F.array_distinct(ids_of(AGENT))).cast("bigint").alias("agents"),
+            F.transform("turns", lambda turn: F.concat_ws(":", turn["type"], turn["chat"])).alias("transcript"),
+        )
+
+
 class IntentScoring(StreamJob):
     """Appends each customer message's predicted intent to a table, using a model that was saved beforehand."""
 
     def __init__(self, output: Location, model_location: Location, table: str | None = None):
         super().__init__(output)
+        self._seen = seen_topic_records(output / "seen")
         self._model = IntentModel.load(model_location)
         self._scored = BatchTable(output / "scored", f"{_KEY_SCHEMA}, id bigint, predicted_intent string", name=table)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = unseen_topic_records(batch.select(*TOPIC_RECORD_KEY, "record_value"), self._scored.read(before=batch_id))
+        new = self._seen.first_deliveries(batch.select(*TOPIC_RECORD_KEY, "record_value"), batch_id)
         self._scored.write(self._model.predict(chat_lines.customer_messages(new, "record_value")), batch_id)
 
     def result(self) -> DataFrame:
@@ -61,13 +92,19 @@ class TrendingKeywords(StreamJob):
     """
 
     def __init__(
-        self, output: Location, stopwords: Loader, count: int = 5, window_minutes: int = 60, step_minutes: int = 15
+        self,
+        output: Location,
+        stopwords: Loader,
+        count: int = 5,
+        window_minutes: int = 60,
+        step_minutes: int = 15,
+        fold_every: int = FOLD_EVERY,
     ):
         if window_minutes % step_minutes:
             raise ValueError("a window must last a whole number of steps")
         super().__init__(output)
-        self._seen = BatchTable(output / "seen", _KEY_SCHEMA)
-        self._steps = BatchTable(output / "steps", f"step_start timestamp_ntz, {COUNTS_SCHEMA}")
+        self._seen = seen_topic_records(output / "seen", fold_every)
+        self._steps = BucketedLog(output / "steps", f"step_start timestamp_ntz, {COUNTS_SCHEMA}", fold_every)
         leaders = f"window_start timestamp_ntz, seqno int, {COUNTS_SCHEMA}"
         self._leaders = UpsertTable(output / "leaders", leaders, "window_start")
         self._stopwords = stopwords
@@ -76,13 +113,12 @@ class TrendingKeywords(StreamJob):
         self._step_minutes = step_minutes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(unseen_topic_records(batch.drop("record_key"), self._seen.read(before=batch_id)))
-        added, _ = run_together(
-            batch.sparkSession,
-            lambda: self._steps.write(self._count_per_step(new), batch_id),
-            lambda: self._seen.write(new, batch_id),
-        )
-        self._leaders.upsert(self._rank_windows_of(added), batch_id)
+        counts = self._count_per_step(self._seen.first_deliveries(batch.drop("record_key"), batch_id))
+        start, reach = F.col("step_start"), minutes(self._window_minutes)
+        added = self._steps.append(counts.withColumn(BUCKET, F.explode(day_numbers(start, start))), batch_id)
+        days = added.select(F.explode(day_numbers(start - reach, start + reach)).alias(BUCKET))
+        nearby = self._steps.look_up(days, before=batch_id).unionByName(added)
+        self._leaders.upsert(self._rank_windows_of(added, nearby), batch_id)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
@@ -92,13 +128,10 @@ class TrendingKeywords(StreamJob):
         lines = records.select(step_start, F.col("record_value").alias("raw_line"))
         return chat_lines.count_keywords(chat_lines.customer_keywords(lines, self._stopwords()), "step_start")
 
-    def _rank_windows_of(self, added: DataFrame) -> DataFrame:
-        # As text, the time doesn't pass through Python's idea of a time zone.
-        earliest = F.lit(added.agg(F.min("step_start").cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = self._steps.read().where(F.col("step_start") > earliest - minutes(self._window_minutes))
+    def _rank_windows_of(self, added: DataFrame, nearby: DataFrame) -> DataFrame:
         touched = self._in_windows(added.select("step_start")).select("window_start").distinct()
         counts = (
-            join_lookup(self._in_windows(recent), touched, ["window_start"], "left_semi")
+            join_lookup(self._in_windows(nearby), touched, ["window_start"], "left_semi")
             .groupBy("window_start", KEYWORD)
             .agg(F.sum(OCCURANCE).alias(OCCURANCE))
         )

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 from functools import partial
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from feedloom.plans.chat.keyword_job import process_backlog
 from feedloom.sources import files, streams
 from feedloom.sources.replay import Inbox
 from feedloom.streaming import customers, insurance, keywords, queries, topic
-from tests.helpers import NOON, chats, frame, master, record_line, rows_of, run_sql, stopwords, write_lines
+from tests.helpers import NOON, chats, feeds, frame, master, record_line, rows_of, run_sql, stopwords, write_lines
 from tests.made_up_tables import HEADER
 
 
@@ -133,6 +134,50 @@ def test_late_message_joins_two_stored_sessions(run_with_a_crash, output, listed
     assert rows_of(job.result()) == [(7, at(0), at(60), 3, 2), (7, at(91), at(91), 1, 1)]
 
 
+def test_batch_stores_only_the_sessions_it_touches_however_late_its_message(spark, output, listed):
+    job, day, midnight = customers.ChatSessions(output, listed, fold_every=2), 24 * 60, 12 * 60
+    batches = [[midnight - 20, midnight + 20], [2 * day], [3 * day], [4 * day], [midnight - 5]]
+    for batch_id, times in enumerate(batches):
+        job.process(frame(spark, [(0, at(time), "7~card~c") for time in times], schemas.CHAT_LINE), batch_id)
+        stored = spark.read.parquet(f"{output.path}/sessions/epoch_*/batch_id={batch_id}")
+        assert stored.select("session_start").distinct().count() == len(times)
+    later = [(7, at(number * day), at(number * day), 1, 1) for number in (2, 3, 4)]
+    assert rows_of(job.result()) == [(7, at(midnight - 20), at(midnight + 20), 3, 3), *later]
+
+
+def test_duplicates_and_late_records_are_handled_several_folds_later(spark, output, listed):
+    landing = topic.TopicLanding(output / "landing", fold_every=1)
+    trending = topic.TrendingKeywords(output / "trending", listed, window_minutes=15, fold_every=1)
+    merging = insurance.FeedCleanMerge(output / "feeds", fold_every=1)
+    for batch_id, numbers in enumerate([[1], [2], [1, 3]]):
+        records = [(number << 30, 0, at(number % 2 * 3000), "k", "7~card~c") for number in numbers]
+        for job in (landing, trending):
+            job.process(frame(spark, records, schemas.TOPIC_RECORD), batch_id)
+        merging.process(feeds(spark, [record_line(businessdate=f"2019-10-0{number}") for number in numbers]), batch_id)
+    assert landing.result().count() == merging.result().count() == 3
+    assert rows_of(trending.result()) == [(at(0), 1, "card", 1), (at(3000), 1, "card", 2)]
+
+
+def test_late_turn_takes_its_place_in_a_stored_transcript(run_with_a_crash, output):
+    reply = (2, 0, at(2), "k", "100~which card~a")
+    deliveries = [reply, (3, 0, at(3), "k", "8~hi~c")], [reply, (9, 1, at(1), "k", "7~hi~c")]
+    job = run_with_a_crash(partial(topic.ConversationArchive, output), schemas.TOPIC_RECORD, *deliveries)
+    assert rows_of(job.result()) == [("k", at(1), at(3), 7, 1, ["c:hi", "a:which card", "c:hi"])]
+
+
+def test_monitor_accounts_for_every_line_once(run_with_a_crash, output, listed):
+    lines = [(1, at(0), "7~my  card~c"), (2, at(1), " ")], [(3, at(59), "1~ok~a"), (4, at(60), "7~card~C")]
+    job = run_with_a_crash(partial(keywords.MonitoredKeywordStream, output, listed), schemas.CHAT_LINE, *lines)
+    assert rows_of(job.result()) == [(at(0), 3, 1, 1, 0, 1, 1, 2), (at(60), 1, 0, 0, 1, 0, 0, 0)]
+    assert rows_of(job.outputs.total_counts()) == [("", 1), ("card", 1)]
+
+
+def test_batches_are_fifty_seconds_apart_by_default(output, listed):
+    stream = MagicMock()
+    keywords.KeywordStream(output, listed).start(stream)
+    stream.writeStream.option().foreachBatch().trigger.assert_called_once_with(processingTime="50 seconds")
+
+
 def test_redelivered_record_lands_once(run_with_a_crash, output):
     first, other_partition = (5, 0, NOON, "k", "7~hi~c"), (5, 256, NOON, "k", "7~hi~c")
     skipped = (4, 0, NOON, None, "1~~a")
