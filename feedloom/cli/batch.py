@@ -5,6 +5,7 @@ import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.errors import InputError
 from feedloom.functions.delimited import QUOTE
 from feedloom.operators import chat_lines, feed_lines
-from feedloom.plans.chat import keyword_job
+from feedloom.plans.chat import keyword_job, views
 from feedloom.plans.chat import queries as chat_queries
 from feedloom.plans.feeds import queries as feed_queries
 from feedloom.plans.feeds.batch_run import JOBS, BatchRun, RunSettings
+from feedloom.plans.feeds.gated_load import GatedLoad, Limits
 from feedloom.plans.feeds.incremental import IncrementalLoad
 from feedloom.plans.learning import intents
 from feedloom.plans.learning import queries as learning_queries
 from feedloom.plans.master import queries as master_queries
+from feedloom.plans.master.customer_table import CustomerTable
+from feedloom.plans.master.enriched_records import EnrichedRecords
 from feedloom.plans.records import queries as record_queries
 from feedloom.plans.records.coverage import CoverageTable
 from feedloom.plans.records.maintenance import RecordsTable
-from feedloom.schemas import CHAT_INTENT, CHAT_LINE
+from feedloom.schemas import CHAT_INTENT, CHAT_LINE, FEED_RECORD, LOADED_RECORD
 from feedloom.scratch import temporary_scratch
 from feedloom.sinks.database import Database
 from feedloom.sinks.files import write_json, write_parquet, write_tilde_csv
@@ -67,10 +71,9 @@ def _run_feeds_options(parser: ArgumentParser) -> None:
 
 def load_feeds(spark: SparkSession, options: Namespace) -> None:
     """Append the feed files that are not loaded yet to the typed table."""
-    lines = files.read_feeds(spark, options.feed1, options.feed2)
     load = IncrementalLoad(Location(spark, options.output), options.table, options.escape)
     with temporary_scratch():
-        run = load.load(lines)
+        run = load.load_paths(options.feed1, options.feed2)
     print(f"run {run.number} loaded {run.file_count} new files")
 
 
@@ -79,6 +82,52 @@ def _load_feeds_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", help="catalog name for the typed table")
 
 
+def gate_feeds(spark: SparkSession, options: Namespace) -> None:
+    """Append the new feed files that pass the quality limits to a records table, and hold the others back."""
+    trusted, limits = files.read_table(spark, options.trusted, FEED_RECORD), Limits(options.malformed, options.unseen)
+    load = GatedLoad(Location(spark, options.output), trusted, options.table, limits, options.escape)
+    with temporary_scratch():
+        run = load.load_paths(options.feed1, options.feed2)
+        load.report().join(run.files, list(feed_lines.FILE), "left_semi").groupBy("failed_checks").count().show()
+
+
+def _gate_feeds_options(parser: ArgumentParser) -> None:
+    _load_feeds_options(parser)
+    parser.add_argument("--trusted", required=True, help="Parquet table of the records that the table starts with")
+    parser.add_argument("--malformed", type=Fraction, default=Limits.malformed, help="largest share of such records")
+    parser.add_argument("--unseen", type=Fraction, default=Limits.unseen, help="largest share with an unseen value")
+
+
+def merge_master(spark: SparkSession, options: Namespace) -> None:
+    """Apply one load of master lines to the customer table or to the enriched records. A repeat changes nothing."""
+    lines, output = files.MASTER.read(spark, options.master), Location(spark, options.output)
+    with temporary_scratch():
+        if options.records:
+            EnrichedRecords(output).start(files.read_table(spark, options.records, LOADED_RECORD), lines)
+            EnrichedRecords(output).refresh(lines)
+        else:
+            CustomerTable(output, options.customers).merge(lines)
+
+
+def _merge_master_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--master", required=True, help=f"customers and states: {TEXT_OR_TABLE}")
+    parser.add_argument("--output", required=True, help="folder of the table to keep current")
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--customers", metavar="TABLE", help="keep one row per customer, under this catalog name")
+    target.add_argument("--records", help="keep this Parquet table of records enriched; only the first load reads it")
+
+
+def expire_versions(spark: SparkSession, options: Namespace) -> None:
+    """Withdraw all but the newest versions of the coverage table, and print the folders that nothing needs any more."""
+    for expired in CoverageTable(Location(spark, options.output)).expire(options.keep):
+        print(expired.folder.path)
+
+
+def _expire_versions_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder that `apply-delivery coverage` writes to")
+    parser.add_argument("--keep", type=int, default=3, help="how many versions stay readable; at least 1")
+
+
 def apply_delivery(spark: SparkSession, options: Namespace) -> None:
     """Bring a lasting table up to date with one delivery of both feeds. Applying it again changes nothing."""
     lines, output = files.read_feeds(spark, options.feed1, options.feed2), Location(spark, options.output)
@@ -117,6 +166,25 @@ def _count_keywords_options(parser: ArgumentParser) -> None:
     parser.add_argument("--show", type=int, default=30, help="how many of the most recurring keywords to print")
 
 
+def query_chats(spark: SparkSession, options: Namespace) -> None:
+    """Offer chats and stopwords as SQL views, and print the keyword counts or the result of a statement."""
+    views.offer_views(files.CHAT.read(spark, options.chats), files.STOPWORDS.read(spark, options.stopwords))
+    if options.sql:
+        spark.sql(options.sql).show(options.show)
+    else:
+        counts = views.count_keywords(spark, [options.removal_form])
+        counts.orderBy(*chat_lines.most_frequent_first()).show(options.show)
+
+
+def _query_chats_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--chats", required=True, help=TEXT_OR_TABLE)
+    parser.add_argument("--stopwords", required=True, help="a text file or Parquet table with one word per line")
+    parser.add_argument("--show", type=int, default=30, help="how many rows to print")
+    question = parser.add_mutually_exclusive_group()
+    question.add_argument("--removal-form", choices=views.REMOVAL_FORMS, default=views.REMOVAL_FORMS[0])
+    question.add_argument("--sql", help=f"a statement over {', '.join(views.VIEWS)}")
+
+
 def compact_counts(spark: SparkSession, options: Namespace) -> None:
     """Fold the JSON counts of `stream-chats interval-counts` into a table of daily totals."""
     keyword_job.compact_interval_counts(Location(spark, options.counts), Location(spark, options.output), options.days)
@@ -132,13 +200,14 @@ def train_intents(spark: SparkSession, options: Namespace) -> None:
     """Learn the intents of customer messages from their labels, and save the model for `stream-chats intents`."""
     messages = chat_lines.customer_messages(files.read_table(spark, options.chats, CHAT_LINE))
     labelled = intents.with_labels(messages, files.read_table(spark, options.labels, CHAT_INTENT))
-    intents.IntentModel.train(labelled).save(Location(spark, options.model))
+    intents.IntentModel.train(labelled, options.features).save(Location(spark, options.model))
 
 
 def _train_intents_options(parser: ArgumentParser) -> None:
     parser.add_argument("--chats", required=True, help="Parquet table of chat lines")
     parser.add_argument("--labels", required=True, help="Parquet table of line_id and intent")
     parser.add_argument("--model", required=True, help="folder for the model")
+    parser.add_argument("--features", type=int, default=intents.FEATURES, help="hash slots for words and word pairs")
 
 
 def run_query(spark: SparkSession, options: Namespace) -> None:
@@ -188,7 +257,11 @@ def _database(settings_file: Path) -> Database:
 COMMANDS = {
     "run-feeds": (_run_feeds_options, run_feeds),
     "load-feeds": (_load_feeds_options, load_feeds),
+    "gate-feeds": (_gate_feeds_options, gate_feeds),
     "apply-delivery": (_apply_delivery_options, apply_delivery),
+    "expire-versions": (_expire_versions_options, expire_versions),
+    "merge-master": (_merge_master_options, merge_master),
+    "query-chats": (_query_chats_options, query_chats),
     "count-keywords": (_count_keywords_options, count_keywords),
     "compact-counts": (_compact_counts_options, compact_counts),
     "train-intents": (_train_intents_options, train_intents),

@@ -7,18 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
 from feedloom.errors import InputError
+from feedloom.plans.chat.keyword_job import INTERVAL_SECONDS
 from feedloom.sources import files, streams
 from feedloom.sources.replay import watch_table
 from feedloom.storage import Location
 from feedloom.streaming import customers, insurance, keywords, topic
 from feedloom.streaming.job import DEFAULT_INTERVAL_SECONDS, StreamJob
 
-LINE_JOBS = ("keywords", "running-counts", "interval-counts", "edited-counts", "heavy-keywords", "sessions", "activity")
-TOPIC_JOBS = ("landing", "trending", "intents")
+KEYWORD_JOBS = ("keywords", "monitor")
+INTERVAL_JOBS = ("interval-counts", "edited-counts")
+LINE_JOBS = (*KEYWORD_JOBS, *INTERVAL_JOBS, "running-counts", "heavy-keywords", "sessions", "activity")
+TOPIC_JOBS = ("landing", "archive", "trending", "intents")
+
+# The options that only some chat jobs can honour. The others refuse them.
+_JOBS_OF_OPTION = {
+    "table": (*KEYWORD_JOBS, "landing", "intents"),
+    "preview": KEYWORD_JOBS,
+    "single_file": KEYWORD_JOBS,
+    "count_seconds": INTERVAL_JOBS,
+}
 
 
 def stream_chats(spark: SparkSession, options: Namespace) -> None:
     """Run a chat job on a watched folder, a socket, a Kafka topic or a stored table."""
+    for option, jobs in _JOBS_OF_OPTION.items():
+        if getattr(options, option) and options.job not in jobs:
+            raise InputError(f"--{option.replace('_', '-')} applies only to {', '.join(jobs)}")
     _follow(_chat_job(spark, options), _chat_source(spark, options), options)
 
 
@@ -36,6 +50,9 @@ def _stream_chats_options(parser: ArgumentParser) -> None:
     parser.add_argument("--stopwords", help="a text file or Parquet table, read anew for each batch")
     parser.add_argument("--edits", help="Parquet table of stopword edits, for edited-counts")
     parser.add_argument("--model", help="folder that train-intents wrote, for intents")
+    parser.add_argument("--preview", action="store_true", help="print some keywords and counts of every batch")
+    parser.add_argument("--single-file", action="store_true", help="one JSON file of counts per batch")
+    parser.add_argument("--count-seconds", type=int, help=f"length of a counted interval; default: {INTERVAL_SECONDS}")
     _stream_options(parser)
 
 
@@ -74,6 +91,8 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 
 def _follow(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
+    if options.show and not options.drain:
+        raise InputError("--show needs --drain; --preview prints while a stream runs")
     if options.drain:
         job.drain(stream)
         if options.show:
@@ -83,8 +102,10 @@ def _follow(job: StreamJob, stream: DataFrame, options: Namespace) -> None:
 
 
 def _chat_job(spark: SparkSession, options: Namespace) -> StreamJob:
-    output = Location(spark, options.output)
+    output, seconds = Location(spark, options.output), options.count_seconds or INTERVAL_SECONDS
     match options.job:
+        case "archive":
+            return topic.ConversationArchive(output)
         case "activity":
             return customers.CustomerActivity(output)
         case "landing":
@@ -96,17 +117,18 @@ def _chat_job(spark: SparkSession, options: Namespace) -> StreamJob:
         case "running-counts":
             return keywords.RunningKeywordCounts(output, stopwords())
         case "interval-counts":
-            return keywords.IntervalKeywordCounts(output, stopwords, options.interval)
+            return keywords.IntervalKeywordCounts(output, stopwords, seconds)
         case "edited-counts":
             edits = partial(files.read_table, spark, _required(options, "edits"), schemas.STOPWORD_EDIT)
-            return keywords.EditedStopwordCounts(output, stopwords, edits, options.interval)
+            return keywords.EditedStopwordCounts(output, stopwords, edits, seconds)
         case "heavy-keywords":
             return keywords.HeavyKeywords(output, stopwords)
         case "sessions":
             return customers.ChatSessions(output, stopwords)
         case "trending":
             return topic.TrendingKeywords(output, stopwords)
-    return keywords.KeywordStream(output, stopwords, options.table)
+    job = keywords.MonitoredKeywordStream if options.job == "monitor" else keywords.KeywordStream
+    return job(output, stopwords, options.table, options.preview, options.single_file)
 
 
 def _chat_source(spark: SparkSession, options: Namespace) -> DataFrame:

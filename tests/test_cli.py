@@ -9,7 +9,7 @@ import pytest
 from feedloom import cli
 from feedloom.plans.feeds.publishing import RANKING_TABLE
 from feedloom.sinks.database import Database
-from tests.helpers import NOON, record_line, rows_of, stored_lines, write_lines
+from tests.helpers import NOON, data_files, loaded_records, record_line, rows_of, stored_lines, write_lines
 from tests.made_up_tables import HEADER, write_tables
 
 
@@ -121,6 +121,65 @@ def test_stream_that_lacks_an_input_is_refused(feedloom, chat_options, arguments
     assert feedloom(f"stream-chats {arguments} {chat_options}") == cli.BAD_INPUT
 
 
+@pytest.mark.parametrize(
+    "arguments", ["sessions --table t", "activity --preview", "sessions --single-file", "keywords --count-seconds 9"]
+)
+def test_option_that_a_job_cannot_honour_is_refused(feedloom, chat_options, tmp_path, output, arguments):
+    assert feedloom(f"stream-chats {arguments} --folder {tmp_path / 'chats'} {chat_options} --drain") == cli.BAD_INPUT
+    assert not output.exists()
+
+
+@pytest.mark.parametrize(("option", "start"), [("--interval 7", "00:01:40"), ("--count-seconds 60", "00:02:00")])
+def test_only_its_own_option_sets_the_counted_interval(feedloom, chat_options, tmp_path, output, option, start):
+    os.utime(tmp_path / "chats" / "1", (130, 130))
+    assert feedloom(f"stream-chats interval-counts --folder {tmp_path / 'chats'} {chat_options} {option} --drain") == 0
+    assert f"1970-01-01T{start}" in stored_lines((output / "counts").path)[0]
+
+
+@pytest.mark.parametrize("job", ["keywords", "monitor"])
+def test_every_batch_is_previewed_and_gets_one_file(feedloom, chat_options, tmp_path, output, capsys, job):
+    write_lines(tmp_path / "chats" / "2", f"8~{' '.join(f'word{number}' for number in range(100))}~c")
+    wishes = "--files-per-batch 1 --preview --single-file --drain"
+    assert feedloom(f"stream-chats {job} --folder {tmp_path / 'chats'} {chat_options} {wishes}") == 0
+    printed = capsys.readouterr().out
+    assert (printed.count("batch "), printed.count("card"), len(re.findall(r"word\d", printed))) == (2, 2, 60)
+    assert len(data_files((output / "counts").path)) == 2
+
+
+@pytest.mark.parametrize(
+    ("question", "answer"),
+    [("--removal-form unmatched", "|unmatched|card|1|"), ("--sql 'SELECT count(*) FROM chatexploded'", "|2|")],
+)
+def test_chats_are_queried_in_sql(feedloom, chat_options, tmp_path, capsys, question, answer):
+    assert feedloom(f"query-chats --chats {tmp_path / 'chats'} --stopwords {tmp_path / 'stopwords'} {question}") == 0
+    assert answer in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(("limit", "rows"), [("", 1), ("--unseen 1", 4)])
+def test_gate_follows_its_limits(spark, feedloom, feed_options, tmp_path, table_name, limit, rows):
+    loaded_records(spark, record_line(statecode="BY")).write.parquet(str(tmp_path / "trusted"))
+    assert feedloom(f"gate-feeds {feed_options} --trusted {tmp_path / 'trusted'} --table {table_name} {limit}") == 0
+    assert spark.table(table_name).count() == rows
+
+
+def test_master_is_merged_into_either_table(spark, feedloom, tmp_path, output, table_name):
+    loaded_records(spark, record_line()).write.parquet(str(tmp_path / "records"))
+    command = f"merge-master --master {write_lines(tmp_path / 'master.csv', '7,Ada,Bel,40,Pilot', 'AX,Axland')}"
+    assert feedloom(f"{command} --output {output.path}/customers --customers {table_name}") == 0
+    assert feedloom(f"{command} --output {output.path} --records {tmp_path / 'records'}") == 0
+    enriched = spark.read.parquet((output / "enriched").path)
+    assert rows_of(spark.table(table_name), "age") == rows_of(enriched, "age") == [(40,)]
+
+
+def test_expiry_names_the_folders_of_old_versions(spark, feedloom, feed_options, output, table_name, capsys):
+    for _ in range(2):
+        assert feedloom(f"apply-delivery coverage {feed_options} --table {table_name}") == 0
+    capsys.readouterr()
+    assert feedloom(f"expire-versions --output {output.path} --keep 1") == 0
+    assert capsys.readouterr().out == f"{output.path}/version=1\n"
+    assert spark.table(table_name).count() == 1
+
+
 def test_query_is_stored_in_the_chosen_format(feedloom, sample_dir, output):
     assert feedloom(f"query keyword_topk --tables {sample_dir} --output {output.path} --format csv --single-file") == 0
     assert stored_lines(output.path)[30:] == ["seqno~chatkeywords~occurance~customers"]
