@@ -16,8 +16,6 @@ from feedloom.streaming import duckdb_sql as streaming_sql
 from feedloom.streaming import queries as streaming
 from tests.helpers import agrees_with_sql
 
-CLOCK_COLUMNS = ("sysdt", "systs", "curdt", "curts")
-
 SQL_OF = {
     feeds.feed_curation_job: feeds_sql.CURATED_ROWS_WITHOUT_CLOCK,
     feeds.feed_enrichment_job: feeds_sql.ENRICHED_ROWS_WITHOUT_CLOCK,
@@ -25,6 +23,8 @@ SQL_OF = {
     feeds.profession_ranking_job: feeds_sql.PROFESSION_RANKING,
     feeds.insurance_batch_run: feeds_sql.OUTPUT_ROW_COUNTS,
     feeds.feed_incremental_load: feeds_sql.LOADED_FILES,
+    feeds.enriched_sql_views_job: feeds_sql.MARKET_REPORT,
+    feeds.feed_gated_load: feeds_sql.FILE_VERDICTS,
     feeds.feed_rejects: feeds_sql.REJECTED_LINES,
     feeds.feed_cleaning_metrics: feeds_sql.CLEANING_METRICS,
     feeds.feed_merge_check: feeds_sql.MERGE_CHECK,
@@ -46,6 +46,7 @@ SQL_OF = {
     master.master_repeated_keys: master_sql.REPEATED_KEYS,
     master.master_key_repairs: master_sql.KEY_REPAIRS,
     master.customer_master_upsert: master_sql.LAST_KNOWN_CUSTOMER_VALUES,
+    master.enrichment_master_refresh: master_sql.REFRESH_OUTCOMES,
     master.lapsed_customers: master_sql.LAPSED_CUSTOMERS,
     master.customer_overview: master_sql.CUSTOMER_OVERVIEW,
     records.network_name_cleaning: records_sql.CLEANED_NAMES,
@@ -55,6 +56,7 @@ SQL_OF = {
     records.records_column_profile: records_sql.COLUMN_PROFILE,
     records.records_value_drift: records_sql.VALUE_DRIFT,
     records.records_missing_patterns: records_sql.MISSING_PATTERNS,
+    records.records_gap_fill: records_sql.FILLED_RECORDS,
     records.records_join_losses: records_sql.JOIN_LOSSES,
     records.records_json_export: records_sql.EXPORTED_RECORDS,
     records.records_tilde_csv_export: records_sql.EXPORTED_RECORDS_WITHOUT_EMPTY_TEXT,
@@ -62,6 +64,7 @@ SQL_OF = {
     records.records_restatement: records_sql.RESTATED_MONTHS,
     records.records_dedup_rewrite: records_sql.RECORDS_WITHOUT_COPIES,
     records.coverage_upsert: records_sql.MERGED_COVERAGE,
+    records.coverage_version_retention: records_sql.NEWEST_COVERAGE_VERSIONS,
     records.coverage_spells: records_sql.COVERAGE_SPELLS,
     records.issuer_monthly_retention: records_sql.MONTHLY_RETENTION,
     records.ranking_incremental_refresh: records_sql.REFRESHED_RANKING,
@@ -70,6 +73,7 @@ SQL_OF = {
     records.issuer_state_share: records_sql.LARGEST_ISSUERS_PER_STATE,
     records.issuer_families: records_sql.ISSUER_FAMILIES,
     chat.chat_keyword_batch_job: chat_sql.KEYWORD_COUNTS,
+    chat.chat_sql_views_job: chat_sql.KEYWORD_COUNTS_PER_REMOVAL_FORM,
     chat.chat_rejects: chat_sql.MALFORMED_LINES,
     chat.chat_message_tokens: chat_sql.MESSAGE_TOKENS,
     chat.keyword_topk: chat_sql.MOST_RECURRING_KEYWORDS,
@@ -91,12 +95,14 @@ SQL_OF = {
     streaming.chat_keyword_stream_job: streaming_sql.KEYWORD_ROWS,
     streaming.chat_topic_stream_job: streaming_sql.TOPIC_KEYWORD_COUNTS,
     streaming.chat_stream_restart: streaming_sql.RECONCILED_KEYWORD_COUNTS,
+    streaming.chat_stream_monitor: streaming_sql.HOURLY_LINE_FIGURES,
     streaming.stream_keyword_running_counts: streaming_sql.RUNNING_KEYWORD_COUNTS,
     streaming.stream_keyword_interval_counts: streaming_sql.INTERVAL_KEYWORD_COUNTS,
     streaming.stream_stopword_reload: streaming_sql.KEPT_AND_DROPPED_TOKENS,
     streaming.stream_chat_sessions: streaming_sql.CHAT_SESSIONS,
     streaming.stream_customer_activity_upsert: streaming_sql.CUSTOMER_ACTIVITY,
     streaming.stream_topic_dedup: streaming_sql.TOPIC_MESSAGES,
+    streaming.stream_conversation_archive: streaming_sql.TRANSCRIPTS,
     streaming.stream_trending_keywords: streaming_sql.TRENDING_KEYWORDS,
     streaming.stream_feed_clean_merge: streaming_sql.DISTINCT_RECORD_TEXTS,
     streaming.stream_profession_leaders: streaming_sql.PROFESSION_LEADERS,
@@ -107,7 +113,7 @@ SQL_OF = {
 def comparisons(request, on_all_inputs):
     """The comparisons for all selected tests. They run several at a time, as one alone leaves most cores idle."""
     selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
-    checks = {query: agrees_with_sql(query, SQL_OF[query], ignoring=CLOCK_COLUMNS) for query in selected}
+    checks = {query: agrees_with_sql(query, SQL_OF[query]) for query in selected}
     pool = ThreadPoolExecutor(3)
     yield {query: pool.submit(on_all_inputs, check) for query, check in checks.items()}
     pool.shutdown(cancel_futures=True)
