@@ -27,6 +27,13 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
+def lowest_hashes(stored: DataFrame, key: str, most: int) -> DataFrame:
+    """A sample of at most `most` rows with distinct `key`s, which is the same however the rows are laid out."""
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    # Without this filter, every task would send its own lowest rows to the one task that applies the limit.
+    return stored.where(draw * stored.count() <= 2 * most + 100).orderBy(draw, key).limit(most)
+
+
 def without(docs: DataFrame, dropped: DataFrame, spare_one: Column | None = None) -> DataFrame:
     """`docs` without the rows whose `doc_id` and `digest` are in `dropped`.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import offsets_of, pack_lists, unite, unpack_lists
-from feedloom.llm.documents import store_numbered
+from feedloom.llm.documents import lowest_hashes, store_numbered
 from feedloom.llm.linking import BOTH, LEFT, RIGHT, into_tiles, join_tiles, least_of_components
 from feedloom.llm.tasks import share
 from feedloom.operators.joins import join_lookup
@@ -116,9 +116,9 @@ def _choose_pivots(nodes: DataFrame, radius: float, sample_numbers: int) -> dict
         return {}
     most = max(1, sample_numbers // longest)
     fraction = min(1.0, most / count)
-    drawn = nodes.where(F.xxhash64("digest") / 2.0**64 + 0.5 <= fraction).select("digest", "space", "embedding")
+    drawn = lowest_hashes(nodes, "digest", most).select("space", "embedding")
     pivots = {}
-    for sample in drawn.orderBy("digest").limit(most).toArrow().combine_chunks().to_batches():
+    for sample in drawn.toArrow().combine_chunks().to_batches():
         for space, _, units in _by_space(sample):
             chosen = units[:0]
             for unit in units[: math.ceil(math.sqrt(len(units) / fraction) / 8)]:

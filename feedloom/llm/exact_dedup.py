@@ -59,8 +59,9 @@ def frequent_digests(rows: DataFrame, counters: int) -> DataFrame:
         yield from summary
 
     summaries = rows.select("digest").mapInArrow(summarize, "digest binary, count bigint")
-    merged = summaries.groupBy("digest").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.desc("count"), "digest").limit(counters).select("digest")
+    merged = materialize(summaries.groupBy("digest").agg(F.sum("count").alias("count")), "summary")
+    # Each decrement takes from more than `counters` digests alike, so a frequent one keeps its share of the counts.
+    return merged.where(F.col("count") * (counters + 1) > merged.agg(F.sum("count")).scalar()).select("digest")
 
 
 def _verified_winners(rows: DataFrame, counters: int | None) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.documents import text_digest, whole_text
+from feedloom.llm.documents import lowest_hashes, text_digest, whole_text
 from feedloom.operators.joins import join_lookup
 from feedloom.scratch import materialize
 
@@ -23,8 +23,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     or one text disagree, 1 wins; of several texts under one id, the greatest is used.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    present = join_lookup(docs.select("doc_id"), known, ["doc_id"]).distinct()
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    present = materialize(join_lookup(docs.select("doc_id"), known, ["doc_id"]).distinct(), "labelled")
+    drawn = lowest_hashes(present, "doc_id", most)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return texts.groupBy(text_digest()).agg(

@@ -48,11 +48,11 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cycled_weights([5, 2, 1]), budget=1.5, max_repeats=2)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies among the sequences, with a checksum in place of its tokens."""
+def standard_packing(docs: DataFrame) -> DataFrame:
+    """Each piece of each document: where it lies among the sequences, a checksum of its token `ids`, and those."""
     pieces = packing.pack(docs, tokenizer_path(), WINDOW, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no", "ids")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +135,8 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of at most 2048 tokens."""
-    return packing_manifest(read_table(spark, folder))
+    """Pack all documents into sequences of at most 2048 tokens, and list the pieces by their checksums."""
+    return standard_packing(read_table(spark, folder)).drop("ids")
 
 
 def _verdict(threshold: float) -> list[Column | str]:
