@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, into sequences."""
-    return queries.packing_manifest(docs)
+    return queries.standard_packing(docs)
 
 
 STAGES = [
@@ -51,8 +51,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def all_stages() -> DataFrame:
         docs = queries.read_table(spark, sf_dir)
-        for name, stage in STAGES:
+        *earlier_stages, (_, last_stage) = STAGES
+        for name, stage in earlier_stages:
             docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
-        return docs
+        return last_stage(spark, docs, sf_dir)
 
     return materialize_result(spark, all_stages, "corpus")
