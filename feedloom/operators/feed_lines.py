@@ -18,7 +18,7 @@ from feedloom.functions.casts import apply_schema, to_day
 from feedloom.functions.delimited import QUOTE, field_count, field_values, plain_field, split_csv, split_plain
 from feedloom.functions.text import is_blank
 from feedloom.operators.joins import join_lookup
-from feedloom.operators.projection import with_computed_once
+from feedloom.operators.projection import filters_reach_scan, with_computed_once
 from feedloom.schemas import FEED_COLUMNS, FEED_RECORD
 
 FILE = ("feed", "file_name")
@@ -36,11 +36,16 @@ _MOST_LISTED_FILES = 5000
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file, with its `first_line`.
+    """One row per file, with its `first_line`. No lines are sorted.
 
-    The ids of those lines, which are unique within a feed, are found without reading any text. Unless there are very
-    many files they become a filter, so that a table of lines is hardly read at all.
+    In a table, the ids of those lines, which are unique within a feed, are found without reading any text. Unless
+    there are very many files they become a filter, so that hardly anything more is read. Text files take one pass.
     """
+    if not filters_reach_scan(lines):
+        # With a collecting aggregate beside it, Spark keeps each file's text in a hash table instead of sorting.
+        feed = F.get(F.collect_set("feed"), 0).alias("of_feed")
+        by_file = lines.groupBy(*FILE).agg(feed, F.min_by("raw_line", "line_id").alias("first_line"))
+        return by_file.select(F.col("of_feed").alias("feed"), "file_name", "first_line")
     first_ids = lines.groupBy(*FILE).agg(F.min("line_id").alias("line_id")).select("feed", "line_id")
     listed = first_ids.take(_MOST_LISTED_FILES + 1)
     if len(listed) > _MOST_LISTED_FILES:

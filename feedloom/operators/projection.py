@@ -11,3 +11,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     three fields would split the line three times more. It cannot do that with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def filters_reach_scan(rows: DataFrame) -> bool:
+    """False if `rows` are numbered as they are read, like the lines of text files: no filter moves below that."""
+    return rows._jdf.queryExecution().analyzed().deterministic()

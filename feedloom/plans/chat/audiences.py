@@ -49,4 +49,4 @@ def top_per_issuer(lines: DataFrame, stopwords: DataFrame, records: DataFrame, c
 def _with_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Join whole messages to one row per `custid`, before they become many times as many keywords."""
     chats = chat_lines.customer_messages(lines).select("id", "chat", F.col("id").cast("string").alias("custid"))
-    return join_lookup(chats, customers, ["custid"]).drop("custid")
+    return join_lookup(reusable(chats), customers, ["custid"]).drop("custid")

@@ -9,7 +9,7 @@ from feedloom.concurrency import run_together
 from feedloom.operators import enrichment, feed_lines
 from feedloom.operators.feed_lines import FILE
 from feedloom.operators.joins import join_lookup
-from feedloom.operators.sizing import input_bytes
+from feedloom.operators.sizing import input_bytes, reusable
 from feedloom.plans.feeds import audits, clean_merge, headers, publishing, views
 from feedloom.plans.feeds.batch_run import BatchRun, RunSettings
 from feedloom.plans.feeds.gated_load import GatedLoad
@@ -37,7 +37,7 @@ def feed_curation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both feeds to their states and customers and return the stored rows."""
     tables, clock = Tables(spark, data_dir), enrichment.run_clock()
-    staged = enrichment.stage(feed_lines.csv_records(tables.feed_lines()), clock)
+    staged = reusable(enrichment.stage(feed_lines.csv_records(tables.feed_lines()), clock))
     return publishing.publish_enriched(staged, tables.master_lines(), scratch_folder(spark, "enriched"), clock)
 
 

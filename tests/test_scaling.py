@@ -15,7 +15,9 @@ from feedloom.plans.chat import queries as chat
 from feedloom.plans.feeds import queries as feeds
 from feedloom.plans.records import queries as records
 from feedloom.sinks.files import write_parquet
+from feedloom.sources.files import read_feeds
 from feedloom.sources.tables import Tables
+from tests.helpers import rows_of, write_lines
 
 
 @pytest.fixture
@@ -73,6 +75,13 @@ def test_headers_are_found_without_sorting(spark, sample_dir, plan_of):
     assert "Sort" not in plan and "PushedFilters: [In(line_id" in plan
 
 
+def test_headers_of_text_files_take_one_pass_without_sorting(spark, tmp_path, plan_of):
+    first_lines = feed_lines.first_lines(read_feeds(spark, write_lines(tmp_path / "a.csv", "z", "a")))
+    plan = plan_of(first_lines)
+    assert "Sort" not in plan and plan.count("FileScan") == 1
+    assert rows_of(first_lines, "feed", "first_line") == [(1, "z")]
+
+
 def test_large_group_is_numbered_by_many_tasks(skewed):
     assert _largest_task_share(number_within_groups(skewed, ["key"], ["id"])) < 1 / 5
 
