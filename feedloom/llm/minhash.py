@@ -25,7 +25,8 @@ from feedloom.llm.documents import store_numbered, text_digest, without
 from feedloom.llm.linking import BOTH, LEFT, RIGHT, into_tiles, join_tiles, least_of_components
 from feedloom.llm.shingles import shingle_sets, signatures
 from feedloom.llm.tasks import map_texts
-from feedloom.operators.joins import join_lookup
+from feedloom.operators.joins import join_lookup, prepare_join
+from feedloom.operators.sizing import size_of_stored
 from feedloom.scratch import materialize, materialize_result
 
 _FOREST = "node bigint, root bigint"
@@ -144,11 +145,20 @@ def _prefixes(texts: DataFrame, matches: int) -> DataFrame:
 
 
 def _homes(prefixes: DataFrame) -> DataFrame:
-    """For each text, its prefix lists that others are on too, and its `home`: the text of most pull on any of them."""
+    """For each text, its prefix lists that others are on too, and its `home`.
+
+    A text follows the text of most pull on any of its lists. Its home is where three such steps lead, so that the
+    fringe of a large group joins the group instead of forming many small parties that would each have to meet it.
+    """
     postings = prefixes.select("node", "pull", F.explode("prefix").alias("key"))
     leaders = postings.groupBy("key").agg(F.max(F.struct("pull", "node")).alias("leader"), F.count("*").alias("count"))
     led = join_lookup(postings, leaders.where(F.col("count") > 1).drop("count"), ["key"])
-    return led.groupBy("node").agg(F.max("leader")["node"].alias("home"), F.collect_list("key").alias("prefix"))
+    homes = led.groupBy("node").agg(F.max("leader")["node"].alias("home"), F.collect_list("key").alias("prefix"))
+    homes = materialize(homes, "leaders")
+    steps = size_of_stored(homes.select(F.col("node").alias("home"), F.col("home").alias("next_home")))
+    for _ in range(2):
+        homes = prepare_join(homes, steps, ["home"])(steps.rows).selectExpr("node", "next_home AS home", "prefix")
+    return homes
 
 
 def _home_tiles(members: DataFrame, placed: DataFrame, chunks: DataFrame) -> DataFrame:
