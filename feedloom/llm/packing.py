@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from feedloom.llm.arrays import offsets_of, owners_of, pack_bytes, pack_lists, ranges, row_slices, unpack_lists
 from feedloom.llm.bpe import ByteBpe, load_bpe
 from feedloom.llm.documents import readable_text
-from feedloom.llm.tasks import portions, share
+from feedloom.llm.tasks import map_portions, share
 from feedloom.operators.sizing import input_bytes
 
-TOKENS_HELD_AT_ONCE = 8_000_000
+TOKENS_HELD_AT_ONCE = 4_000_000
 
 _PIECES = (
     "doc_id bigint, row_no bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -93,9 +93,9 @@ def pack(
         raise ValueError("a window holds at least one token")
     bpe = share(docs.sparkSession, load_bpe(tokenizer_path))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_row = next_sequence = TaskContext.get().partitionId() * _NUMBERS_PER_TASK
-        for held in _tokenized(batches, bpe.value, end_id, tokens_held_at_once):
+        for held in _tokenized(portions, bpe.value, end_id, tokens_held_at_once):
             for pieces in _pieces(held, window, next_row, next_sequence):
                 yield pieces
             next_row, next_sequence = next_row + held.num_rows, pieces["sequence_id"][-1].as_py() + 1
@@ -103,7 +103,7 @@ def pack(
     rows = docs.select(F.col("doc_id").cast("bigint"), readable_text())
     # Every task leaves a sequence part empty, so a small table must not be spread over many.
     most_tasks = min(input_bytes(docs) // _FEWEST_BYTES_PER_TASK + 1, 2**31 - 1)
-    return rows.coalesce(most_tasks).mapInArrow(run, _PIECES)
+    return map_portions(rows.coalesce(most_tasks), run, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -120,11 +120,11 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
 
 
 def _tokenized(
-    batches: Iterator[pa.RecordBatch], bpe: ByteBpe, end_id: int, most_tokens: int
+    portions: Iterator[pa.RecordBatch], bpe: ByteBpe, end_id: int, most_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     """Runs of (`doc_id`, `ids`) that end as soon as they hold `most_tokens`."""
     held, size = [], 0
-    for portion in portions(batches):
+    for portion in portions:
         ids, offsets = bpe.encode(portion["text"])
         ended = np.insert(ids.astype(_ID), offsets[1:], end_id)
         lists = pack_lists(ended, offsets + np.arange(len(offsets)))

@@ -16,14 +16,35 @@ from feedloom.llm.documents import readable_text
 
 PORTION_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextKernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
-def portions(batches: Iterator[pa.RecordBatch], portion_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in runs with at most `portion_bytes` of `text`. A longer text comes whole and alone."""
-    for batch in batches:
-        for rows in row_slices(offsets_of(pc.binary_length(batch["text"]).to_numpy()), portion_bytes):
-            yield batch[rows]
+def map_portions(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` over runs of rows with at most `PORTION_BYTES` of `text`. A longer text comes whole and alone.
+
+    Spark's own batches are buffered on both sides, outside the heap. Unless the session sets their size, it is
+    lowered to just under four portions.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, PORTION_BYTES * 15 // 4)
+
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in row_slices(offsets_of(pc.binary_length(batch["text"]).to_numpy()), PORTION_BYTES):
+                yield batch[some]
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(portions(batches))
+        # A worker outlives its task, and would otherwise keep the memory of its busiest moment.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def map_texts(
@@ -33,12 +54,12 @@ def map_texts(
     schema = StructType([*docs.select(*carry).schema, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
+    def run(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions:
             *carried, texts = portion.columns
             yield pa.record_batch([*carried, *kernel(texts)], schema=arrow_schema)
 
-    return docs.select(*carry, readable_text()).mapInArrow(run, schema)
+    return map_portions(docs.select(*carry, readable_text()), run, schema)
 
 
 def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
