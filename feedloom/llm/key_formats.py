@@ -1,8 +1,8 @@
 """Whether decoded bytes really are a private key or a signed token, judged by their structure."""
 
 import base64
-import binascii
 import json
+import re
 
 # Tags of the ASN.1 types that keys are made of (ITU-T X.690).
 _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -12,6 +12,15 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The tag of an OpenPGP secret key packet, and the versions that it may start with (RFC 9580).
+_SECRET_KEY_PACKET, _KEY_VERSIONS = 5, (b"\3", b"\4", b"\5", b"\6")
+
+# Line ends may be spelled out, as inside a string of source code or JSON.
+_LINE_END = re.compile(r"[\r\n]|\\[nr]")
+_FILLER = re.compile(r"[\s\\]")
+_CHECKSUM_LINE = re.compile(r"=[A-Za-z0-9+/]{4}")
+_CIPHER_HEADER = re.compile(r"DEK-Info: [\w-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
+
 # Signature sizes in bytes that the JSON Web Signature algorithms give (RFC 7518, RFC 8037).
 _RSA_SIZES = range(128, 1025)
 _SIGNATURE_SIZES = {
@@ -32,14 +41,34 @@ def from_base64(text: str) -> bytes:
     bare = text.rstrip("=")
     try:
         return base64.b64decode(bare + "=" * (-len(bare) % 4), altchars="-_", validate=True)
-    except binascii.Error:
+    except ValueError:
         return b""
 
 
+def from_base64_lines(text: str) -> bytes:
+    """Decode base64 that is wrapped over lines, leaving out header lines and a checksum line."""
+    lines = (_FILLER.sub("", line) for line in _LINE_END.split(text) if ":" not in line)
+    return from_base64("".join(line for line in lines if not _CHECKSUM_LINE.fullmatch(line)))
+
+
+def armoured_key_format(label: str, body: str) -> str | None:
+    """The format of the private key between a BEGIN and an END line.
+
+    A key that is encrypted as a whole shows no structure but its length: whole blocks of the size of its start vector.
+    """
+    blob = from_base64_lines(body)
+    if blob and label.endswith("PRIVATE KEY") and (cipher := _CIPHER_HEADER.search(body)):
+        return None if len(blob) % len(bytes.fromhex(cipher[1])) else "encrypted_pem"
+    return private_key_format(blob)
+
+
 def private_key_format(blob: bytes) -> str | None:
     """The name of the private key format that `blob` fills exactly. Certificates and public keys have none."""
     if blob.startswith(_OPENSSH_MAGIC):
         return "openssh" if _is_openssh_body(blob.removeprefix(_OPENSSH_MAGIC)) else None
+    packets = _openpgp_packets(blob)
+    if len(packets) > 1 and packets[0][0] == _SECRET_KEY_PACKET and packets[0][1].startswith(_KEY_VERSIONS):
+        return "openpgp"
     outer = _der_items(blob)
     items = _der_items(outer[0][1]) if [tag for tag, _ in outer] == [_SEQUENCE] else []
     tags, values = [tag for tag, _ in items], [value for _, value in items]
@@ -82,6 +111,28 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]]:
     return items if place == len(data) else []
 
 
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The (tag, content) packets, in old or new framing, whose lengths add up to exactly `data`, or none."""
+    packets, place = [], 0
+    while place + 2 <= len(data) and data[place] & 0x80:
+        head, size = data[place], data[place + 1 : place + 6]
+        if not head & 0x40:
+            tag, width = head >> 2 & 0x0F, 1 << (head & 3)
+            length = int.from_bytes(size[:width])
+        elif size[0] < 192:
+            tag, width, length = head & 0x3F, 1, size[0]
+        elif size[0] < 224:
+            tag, width, length = head & 0x3F, 2, int.from_bytes(size[:2]) - (192 << 8) + 192
+        elif size[0] == 255:
+            tag, width, length = head & 0x3F, 5, int.from_bytes(size[1:])
+        else:
+            return []
+        place += 1 + width
+        packets.append((tag, data[place : place + length]))
+        place += length
+    return packets if place == len(data) else []
+
+
 def _algorithm(identifier: bytes) -> bytes:
     items = _der_items(identifier)
     return items[0][1] if items and items[0][0] == _OBJECT_ID else b""

@@ -20,7 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.key_formats import from_base64, private_key_format, signing_algorithm
+from feedloom.llm.key_formats import (
+    armoured_key_format,
+    from_base64,
+    from_base64_lines,
+    private_key_format,
+    signing_algorithm,
+)
 from feedloom.llm.tasks import map_texts
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -32,8 +38,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SHORTEST_VALUE = 6
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\\\s]+)-----END \1-----", re.ASCII)
-_LINE_BREAKS = re.compile(r"\s|\\[nr]|\\")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))++)-----END \1-----")
+_FULL_LINE, _BREAK = r"[A-Za-z0-9+/]{60,}+={0,2}", r"\r?\n[ \t]*+"
+_WRAPPED = re.compile(rf"({_FULL_LINE}(?:{_BREAK}{_FULL_LINE})*+)(?:{_BREAK}[A-Za-z0-9+/=]++)?")
 _DOTTED = re.compile(r"(?<![\w-])(e[wy][\w-]{10,})\.([\w-]+)\.([\w-]{24,})", re.ASCII)
 _BASIC_AUTH = re.compile(r"Basic +([A-Za-z0-9+/]{8,}={0,2})")
 _LOGIN = re.compile(rb"[\w.@+-]{2,}:[!-~]{3,}")
@@ -116,11 +123,11 @@ def _base_findings(text: str) -> Iterator[Finding]:
 
 
 def _confirmed_findings(text: str, layers: int) -> Iterator[Finding]:
-    is_armoured = bytearray(len(text))
-    for found in _ARMOURED.finditer(text):
-        if key_format := private_key_format(from_base64(_LINE_BREAKS.sub("", found[2]))):
-            is_armoured[found.start() : found.end()] = b"\1" * len(found[0])
-            yield Finding("private_key", *found.span(), key_format)
+    is_in_key = bytearray(len(text))
+    for key in _keys_over_lines(text):
+        if not is_in_key[key.start]:
+            is_in_key[key.start : key.end] = b"\1" * (key.end - key.start)
+            yield key
     for found in _DOTTED.finditer(text):
         if algorithm := signing_algorithm(*found.groups()):
             yield Finding("signed_token", *found.span(), algorithm)
@@ -128,7 +135,7 @@ def _confirmed_findings(text: str, layers: int) -> Iterator[Finding]:
         if _LOGIN.fullmatch(from_base64(found[1])):
             yield Finding("basic_auth", *found.span(1), "login")
     for encoding, run, decode in (("base64", _BASE64_RUN, from_base64), ("hex", _HEX_RUN, _from_hex)):
-        for found in (found for found in run.finditer(text) if not is_armoured[found.start()]):
+        for found in (found for found in run.finditer(text) if not is_in_key[found.start()]):
             blob = decode(found[0])
             if key_format := private_key_format(blob):
                 yield Finding("private_key", *found.span(), key_format)
@@ -136,6 +143,17 @@ def _confirmed_findings(text: str, layers: int) -> Iterator[Finding]:
                 yield Finding("encoded", *found.span(), encoding)
 
 
+def _keys_over_lines(text: str) -> Iterator[Finding]:
+    """Armoured keys, then bare blocks of base64. The short line after a block may be its end, or the next word."""
+    for found in _ARMOURED.finditer(text):
+        if key_format := armoured_key_format(*found.groups()):
+            yield Finding("private_key", *found.span(), key_format)
+    for found in _WRAPPED.finditer(text):
+        for lines in (0, 1):
+            if key_format := private_key_format(from_base64_lines(found[lines])):
+                yield Finding("private_key", *found.span(lines), key_format)
+
+
 def _from_hex(digits: str) -> bytes:
     return b"" if len(digits) % 2 else bytes.fromhex(digits)
 

@@ -31,8 +31,9 @@ def b64(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
-def armoured(label: str, data: bytes, line_break: str = "\n") -> str:
-    return line_break.join([f"-----BEGIN {label}-----", *textwrap.wrap(b64(data), 64), f"-----END {label}-----"])
+def armoured(label: str, data: bytes, line_break: str = "\n", above: tuple = (), below: tuple = ()) -> str:
+    lines = [*above, *textwrap.wrap(b64(data), 64), *below]
+    return line_break.join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
 def token(header: object, signature_bytes: int) -> str:
@@ -51,6 +52,9 @@ PKCS8 = der(0x30, der(2, b"\0"), RSA_ALGORITHM, der(4, RSA))
 ENCRYPTED = der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, b"\xaa" * 48))
 CURVE = der(0x30, der(2, b"\1"), der(4, b"\xbb" * 32))
 OPENSSH = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1" + ssh_strings(b"open", b"hidden" * 8)
+CIPHER_HEADERS = ("Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC," + "A1" * 16, "")
+# A key with a two-byte length in the old framing, then a user id and two signatures in the three new framings.
+OPENPGP = b"\x95\1\0\4" + bytes(255) + b"\xcd\7made-up" + b"\xc2\xc0\x08" + bytes(200) + b"\xc2\xff\0\0\0\5" + bytes(5)
 
 
 def base_spans(text: str) -> list[tuple]:
@@ -73,6 +77,10 @@ CONFIRMED = [
     ("private_key", "openssh", armoured("OPENSSH PRIVATE KEY", OPENSSH, line_break="\r\n  ")),
     ("private_key", "dsa", b64(integers(0, P, Q, 2, 3, 4))),
     ("private_key", "sec1", CURVE.hex().upper()),
+    ("private_key", "encrypted_pem", armoured("RSA PRIVATE KEY", b"\xaa" * 160, above=CIPHER_HEADERS)),
+    ("private_key", "openpgp", armoured("PGP PRIVATE KEY BLOCK", OPENPGP, above=("Comment: é", ""), below=("=AbCd",))),
+    ("private_key", "pkcs8", "\n    ".join(textwrap.wrap(b64(PKCS8), 76))),
+    ("private_key", "sec1", textwrap.fill(b64(der(0x30, CURVE[2:], der(0xA1, bytes(55)))), 64)),
     ("signed_token", "HS256", token({"alg": "HS256", "typ": "JWT"}, 32)),
     ("signed_token", "RS256", token({"alg": "RS256"}, 256)),
     ("encoded", "base64", b64(b"user=made-up password=made-up-too")),
@@ -82,7 +90,7 @@ CONFIRMED = [
 
 @pytest.mark.parametrize(("kind", "key_format", "secret"), CONFIRMED, ids=[case[1] for case in CONFIRMED])
 def test_structure_confirms(kind, key_format, secret):
-    assert confirmed(f"😀 see {secret} there") == [(kind, key_format, secret)]
+    assert confirmed(f"😀 see {secret} there") == confirmed(f"see\n{secret}\nthere") == [(kind, key_format, secret)]
 
 
 @pytest.mark.parametrize(
@@ -93,6 +101,10 @@ def test_structure_confirms(kind, key_format, secret):
         pytest.param(armoured("PRIVATE KEY", b"put your own key here, in place of this"), id="placeholder"),
         pytest.param(armoured("PUBLIC KEY", der(0x30, RSA_ALGORITHM, der(3, integers(P * Q, 3)))), id="public key"),
         pytest.param(b64(OPENSSH + b"x"), id="wrong nested length"),
+        pytest.param(armoured("RSA PRIVATE KEY", b"\xaa" * 152, above=CIPHER_HEADERS), id="half a cipher block"),
+        pytest.param(armoured("PGP PUBLIC KEY BLOCK", b"\x99" + OPENPGP[1:]), id="public key packet"),
+        pytest.param(armoured("PGP PRIVATE KEY BLOCK", OPENPGP[:-1]), id="packet cut short"),
+        pytest.param(armoured("PRIVATE KEY", b"", above=("hier den Schlüssel einfügen",)), id="no base64"),
         pytest.param(token({"alg": "HS256"}, 31), id="wrong signature size"),
         pytest.param(token({"alg": ["HS256"]}, 32) + " " + token({"typ": "none at all"}, 32), id="wrong header"),
         pytest.param(b64(random.Random(1).randbytes(3000)), id="image"),
@@ -135,7 +147,10 @@ def test_masking_changes_only_the_secrets_and_exposure_counts_them(spark):
     assert counted == [("assign", 1, 1), ("hex", 2, 1), ("private_key", 1, 1)]
 
 
-@pytest.mark.parametrize("bait", ["-----BEGIN A-----", "eyJhbGciOiJIUzI1NiJ9.", "token   ", "Basic ", "0", "ey"])
+@pytest.mark.parametrize(
+    "bait",
+    ["-----BEGIN A-----", "eyJhbGciOiJIUzI1NiJ9.", "token   ", "Basic ", "0", "ey", "z" * 60 + "\n"],
+)
 def test_hostile_texts_take_linear_time(bait):
     started = time.process_time()
     find_secrets(bait * 100_000)
