@@ -22,6 +22,7 @@ from feedloom.llm.bpe import ByteBpe, load_bpe
 from feedloom.llm.documents import readable_text
 from feedloom.llm.tasks import map_portions, share
 from feedloom.operators.sizing import input_bytes
+from feedloom.scratch import materialize
 
 TOKENS_HELD_AT_ONCE = 4_000_000
 
@@ -111,6 +112,9 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
 
     Those are padded to `window` with `pad_id`, unless their number is a power of two already.
     """
+    # A repeated task may get its rows in another order and pack them otherwise. Were the pieces not stored, the
+    # shuffle could mix the two attempts, and so lose some pieces and double others.
+    pieces = materialize(pieces.select("sequence_id", "offset", "length", "ids"), "pieces")
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens")).cast("int")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedloom.llm import queries
@@ -73,5 +74,13 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, ids_o
     assert sequence.piece_offsets == [0, sequence.n_tokens - 1]
 
 
+def test_sequences_come_from_one_attempt_even_if_rows_arrive_in_a_new_order_each_time(spark):
+    draw = random.Random(1)
+    docs = documents(spark, ((number, prose(draw, 5)) for number in range(100)), parts=1)
+    unsteady = docs.sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+    sequences = assemble_sequences(pack(unsteady, queries.tokenizer_path(), 64, 1), 64, pad_id=9)
+    assert rows_of(sequences, "sequence_id", "ids") == rows_of(sequences, "sequence_id", "ids")
+
+
 def test_empty_table(spark):
     assert pack(documents(spark, []), queries.tokenizer_path(), 8, 1).collect() == []
