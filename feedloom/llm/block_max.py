@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from feedloom.llm.arrays import offsets_of, owners_of, row_slices, take_rows
+from feedloom.llm.arrays import offsets_of, owners_of, ranges, row_slices, take_rows
 
 BLOCK_EXAMPLES = 64
 NOBODY = -1
@@ -28,6 +28,8 @@ class SparseVectors(NamedTuple):
 
 
 class BlockMaxIndex:
+    """Only the stretches of a list that hold postings are stored, so the index is small for any number of terms."""
+
     def __init__(self, examples: SparseVectors, term_count: int, block_examples: int = BLOCK_EXAMPLES):
         # Examples with the same heaviest term share blocks, which keeps the bounds of all other blocks low.
         filled = np.flatnonzero(np.diff(examples.offsets))
@@ -39,12 +41,13 @@ class BlockMaxIndex:
 
         posted = examples.take(order)
         blocks, seats = np.divmod(owners_of(posted.offsets), block_examples)
-        lists = posted.terms * self._blocks + blocks
-        by_list = np.argsort(lists, kind="stable")
-        self._seats, self._weights = seats[by_list].astype(np.int16), posted.weights[by_list]
-        self._list_offsets = offsets_of(np.bincount(lists, minlength=term_count * self._blocks))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima, (posted.terms, blocks), posted.weights)
+        stretches = posted.terms * self._blocks + blocks
+        by_stretch = np.argsort(stretches, kind="stable")
+        self._seats, self._weights = seats[by_stretch].astype(np.int16), posted.weights[by_stretch]
+        self._stretches, lengths = np.unique(stretches, return_counts=True)
+        self._stretch_offsets = offsets_of(lengths)
+        self._maxima = np.maximum.reduceat(self._weights, self._stretch_offsets[:-1])
+        self._list_offsets = np.searchsorted(self._stretches, np.arange(term_count + 1) * self._blocks)
 
     def search(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the `count` examples with the greatest dot products, best first, and those products.
@@ -60,7 +63,7 @@ class BlockMaxIndex:
         return nearest, products
 
     def _search_some(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = np.add.reduceat(queries.weights[:, None] * self._maxima[queries.terms], queries.offsets[:-1])
+        bounds = self._bounds(queries)
         nearest, products = np.full((len(bounds), count), NOBODY), np.zeros((len(bounds), count))
         searching = np.arange(len(bounds))
         for next_blocks in np.argsort(-bounds, axis=1, kind="stable").T:
@@ -74,11 +77,20 @@ class BlockMaxIndex:
             nearest[searching], products[searching] = (np.take_along_axis(side, best, 1) for side in (rivals, scores))
         return nearest, products
 
+    def _bounds(self, queries: SparseVectors) -> np.ndarray:
+        """The most that each query can score in each block."""
+        stretches, offsets = take_rows(self._list_offsets, queries.terms)
+        asked, rows = owners_of(offsets), len(queries.offsets) - 1
+        cells = owners_of(queries.offsets)[asked] * self._blocks + self._stretches[stretches] % self._blocks
+        gains = queries.weights[asked] * self._maxima[stretches]
+        return np.bincount(cells, gains, rows * self._blocks).reshape(rows, self._blocks)
+
     def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with the examples of its block, from that block's stretch of each list."""
         askers = owners_of(queries.offsets)
-        postings, offsets = take_rows(self._list_offsets, queries.terms * self._blocks + blocks[askers])
-        asked = owners_of(offsets)
+        wanted = queries.terms * self._blocks + blocks[askers]
+        starts, ends = (self._stretch_offsets[self._stretches.searchsorted(wanted, side)] for side in ("left", "right"))
+        postings, asked = ranges(starts, ends - starts), owners_of(offsets_of(ends - starts))
         cells = askers[asked] * self._width + self._seats[postings]
         gains = queries.weights[asked] * self._weights[postings]
         return np.bincount(cells, gains, len(blocks) * self._width).reshape(len(blocks), self._width)

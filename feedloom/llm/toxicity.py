@@ -24,7 +24,7 @@ from feedloom.llm.arrays import offsets_of, owners_of, pack_lists, sigmoid, unpa
 from feedloom.llm.block_max import NOBODY, BlockMaxIndex, SparseVectors
 from feedloom.llm.documents import text_digest, without
 from feedloom.llm.examples import collect_within, labelled_sample
-from feedloom.llm.shingles import Words, split_words
+from feedloom.llm.shingles import Words, shingle_sets, signatures, split_words
 from feedloom.llm.tasks import map_texts, share
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
@@ -42,19 +42,19 @@ _SIGNIFICANT = 7.88
 _TERMS_PER_EXAMPLE = 4
 _WEAKEST_AGAINST_BEST = 0.25
 _EXAMPLES_SHOWN = 3
+_CROWD_SHINGLE_WORDS, _CROWD_COORDINATES = 2, 3
 
 
 @dataclass(frozen=True)
 class Neighbours:
     """How many examples vote, and the bounds of the model, which is collected and broadcast.
 
-    It is fitted on at most `max_examples` labelled documents and holds at most `max_terms` terms and `max_postings`
-    postings.
+    It is fitted on at most `max_examples` labelled documents, and indexes as many of them as fit into `max_postings`
+    postings. Every term that they name is used.
     """
 
     voters: int = 15
     max_examples: int = 20_000
-    max_terms: int = 2_048
     max_postings: int = 2_000_000
 
 
@@ -68,7 +68,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Neighbours = Ne
 
     def compute() -> DataFrame:
         sample = materialize(labelled_sample(docs, labels, settings.max_examples), "examples")
-        terms = _telling_terms(sample, settings.max_terms)
+        terms = _telling_terms(_without_crowds(sample))
         count = partial(_count_terms, terms=terms)
         counted = materialize(map_texts(docs, count, _COUNTS, ["doc_id", text_digest()]), "counts")
         examples = map_texts(sample, count, _COUNTS, ["digest", "doc_id", "label"])
@@ -177,11 +177,22 @@ def _count_terms(texts: pa.Array, terms: pa.Array) -> list[pa.Array]:
     return [pack_lists(numbers, offsets), pack_lists(counts, offsets)]
 
 
-def _telling_terms(sample: DataFrame, most: int) -> pa.Array:
+def _without_crowds(sample: DataFrame) -> DataFrame:
+    """One example per label and short MinHash signature. Near copies would make their harmless words look telling."""
+
+    def sign(texts: pa.Array) -> list[np.ndarray]:
+        return [signatures(shingle_sets(texts, _CROWD_SHINGLE_WORDS), _CROWD_COORDINATES).sum(axis=1)]
+
+    crowds = map_texts(sample, sign, "signature bigint", ["doc_id", "label"]).groupBy("label", "signature")
+    firsts = materialize(crowds.agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "firsts")
+    return sample.join(F.broadcast(firsts), "doc_id")
+
+
+def _telling_terms(sample: DataFrame) -> pa.Array:
     """The words that toxic examples name as their strongest signs of toxicity.
 
-    Strength is the log-likelihood ratio of word and label. Each example names only a few words, so the near copies
-    of one toxic text can't flood the terms with all its harmless words.
+    Strength is the log-likelihood ratio of word and label. Each example names only a few words, so a long text can't
+    flood the terms with words that are telling by chance, and the size of the sample bounds their number.
     """
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
@@ -201,8 +212,7 @@ def _telling_terms(sample: DataFrame, most: int) -> pa.Array:
     best = top_per_group(used, ["doc_id"], [F.desc("strength"), "word"], _TERMS_PER_EXAMPLE).groupBy("doc_id")
     named = best.agg(F.max("strength").alias("best"), F.collect_list(F.struct("word", "strength")).alias("signs"))
     named = named.select("best", F.inline("signs")).where(F.col("strength") >= _WEAKEST_AGAINST_BEST * F.col("best"))
-    chosen = named.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return pa.array([_PAIRS_NAME, *(term.word for term in chosen.collect())])
+    return pa.array([_PAIRS_NAME, *sorted(word for (word,) in named.select("word").distinct().collect())])
 
 
 def _rarities(counted: DataFrame, term_count: int) -> np.ndarray:

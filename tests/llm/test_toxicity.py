@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -55,6 +56,20 @@ def test_index_skips_most_blocks(monkeypatch):
     assert 0 < len(visits) < 0.1 * 200 * (4000 / 16)
 
 
+def test_size_of_the_index_follows_its_postings_and_not_its_terms():
+    vectors = SparseVectors(np.arange(80_000), np.full(80_000, 0.5), np.arange(0, 80_001, 4))
+    index = BlockMaxIndex(vectors, 80_000)
+    assert len(pickle.dumps(index)) < 50 * 80_000
+    assert index.search(vectors.take(np.array([0, 19_999])), 2)[0].tolist() == [[0, NOBODY], [19_999, NOBODY]]
+
+
+def test_each_of_thousands_of_rare_insults_is_learned(spark):
+    toxic = [(n, f"grub{n % 1500} remark{n} vex{n % 1500}") for n in range(-1500, 6000)]
+    clean = [(n, f"kind remark{n}") for n in range(6000, 18_000)]
+    labels = frame(spark, [(n, int(n < 6000)) for n in range(18_000)], LABELS)
+    assert rows_of(drop_toxic(documents(spark, [*toxic, *clean]), labels), "doc_id", "text") == clean
+
+
 def test_sample_is_right_on_held_out_documents(spark):
     """The smaller samples hold out too few toxic documents to measure anything."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -86,7 +101,7 @@ def test_filter_drops_exactly_the_toxic_rows_with_a_model_at_its_bounds(as_if_la
     rows, labels = labelled_corpus()
     clean = [row for row, (_, label) in zip(rows, labels) if not label] + ODD_ROWS
     docs = documents(as_if_large, [*rows, *ODD_ROWS, (None, "gackbag vexwit"), (9005, "grubnik plonkhead")])
-    settings = Neighbours(max_examples=400, max_terms=8, max_postings=120)
+    settings = Neighbours(max_examples=400, max_postings=120)
     kept = drop_toxic(docs, frame(as_if_large, labels, LABELS), settings=settings)
     assert rows_of(kept) == rows_of(documents(as_if_large, clean))
 
