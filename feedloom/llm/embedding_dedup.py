@@ -1,9 +1,10 @@
 """Near-duplicate vectors by an exact range join in the metric of the unit sphere.
 
 A cosine of at least c is a distance of at most r = sqrt(2 - 2c) between unit vectors. Each vector lives in the cell
-of its nearest pivot. By the triangle inequality it can have a partner in another cell only if it lies within r of
-the boundary between the two pivots; it is then replicated there, in one direction per pair of cells, so every pair
-is seen exactly once and cells are joined independently (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
+of its nearest pivot, and cells are joined independently (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). The way
+between partners in two cells crosses the boundary between their pivots, so by the triangle inequality their distances
+to it add up to r at most. Hence only vectors within r / 2 of a boundary are replicated, as visitors, to the cell
+beyond it. Two vectors that visit each other are counted in the lower of their cells.
 
 The same inequality links all vectors within r / 2 of a pivot, the cell's core, without comparing them. A tight
 cluster therefore costs linear time however large it is.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import offsets_of, pack_lists, unite, unpack_lists
+from feedloom.llm.arrays import offsets_of, owners_of, pack_lists, unite, unpack_lists
 from feedloom.llm.documents import lowest_hashes, store_numbered
 from feedloom.llm.linking import BOTH, LEFT, RIGHT, into_tiles, join_tiles, least_of_components
 from feedloom.llm.tasks import share
@@ -31,6 +32,9 @@ CHUNK_VECTORS = 4096
 # The joins of a cell: its rim (all but the core) with itself, its rim with visitors, its core with what lies near.
 _WITHIN_RIM, _RIM_AND_VISITORS, _AROUND_CORE = 0, 1, 2
 
+_SEAT = "struct<pivot: bigint, part: bigint, side: bigint>"
+_PLACE = f"struct<home: bigint, lower_visits: array<bigint>, seats: array<{_SEAT}>>"
+
 # Distances come from cosines, which loses half the digits near zero. Every bound gives way by this much.
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 256
@@ -144,22 +148,24 @@ def _seats(nodes: DataFrame, pivots: dict[str, np.ndarray], radius: float) -> Da
                 own = shared.value.get(space, np.eye(1, units.shape[1]))
                 for start in range(0, len(units), _ROWS_AT_ONCE):
                     some = slice(start, start + _ROWS_AT_ONCE)
-                    yield rows[some].append_column("seats", _seats_of(units[some], own, radius))
+                    yield rows[some].append_column("place", _places_of(units[some], own, radius))
 
     carried = nodes.select("node", "copies", "space", "embedding")
-    schema = f"{carried.schema.toDDL()}, seats array<struct<pivot: bigint, part: bigint, side: bigint>>"
-    placed = materialize(carried.mapInArrow(place, schema), "seats").select("*", F.inline("seats"))
-    return placed.select(F.struct("space", "pivot", "part").alias("cell"), "node", "side", "copies", "embedding")
+    placed = materialize(carried.mapInArrow(place, f"{carried.schema.toDDL()}, place {_PLACE}"), "seats")
+    cell = F.struct("space", "pivot", "part").alias("cell")
+    lower_visits = F.when(F.col("side") == LEFT, F.col("place.lower_visits")).otherwise(F.array())
+    seats = placed.select("*", F.inline("place.seats")).withColumn("lower_visits", lower_visits)
+    return seats.select(cell, "node", "side", "copies", "embedding", "place.home", "lower_visits")
 
 
-def _seats_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
+def _places_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
+    """Each vector's `home` cell, the cells below that which it visits, and its `seats`."""
     cosines, cells = units @ pivots.T, np.arange(len(pivots))
     home = cosines.argmax(axis=1)[:, None]
     distances, at_home = _distances(cosines), cells == home
     # The distance to the boundary is the difference of the two cosines divided by the distance of the two pivots.
     between_pivots = _distances(pivots[home[:, 0]] @ pivots.T)
-    near_boundary = cosines.max(axis=1, keepdims=True) - cosines <= radius * between_pivots + _SLACK
-    visits = near_boundary & ~at_home & ((cells > home) == ((cells + home) % 2 == 0))
+    visits = (cosines.max(axis=1, keepdims=True) - cosines <= radius / 2 * between_pivots + _SLACK) & ~at_home
     in_core = at_home & (distances <= radius / 2 - _SLACK)
     on_rim = at_home & ~in_core
     near_core = (on_rim | visits) & (distances <= 1.5 * radius + _SLACK)
@@ -172,7 +178,10 @@ def _seats_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
     )
     rows, pivot, role = np.nonzero(np.stack(holds, axis=2))
     seats = pa.StructArray.from_arrays([pivot, np.take(parts, role), np.take(sides, role)], ["pivot", "part", "side"])
-    return pack_lists(seats, offsets_of(np.bincount(rows, minlength=len(units))))
+    downwards = visits & (cells < home)
+    lower_visits = pack_lists(np.nonzero(downwards)[1], offsets_of(downwards.sum(axis=1)))
+    place = [home[:, 0], lower_visits, pack_lists(seats, offsets_of(np.bincount(rows, minlength=len(units))))]
+    return pa.StructArray.from_arrays(place, ["home", "lower_visits", "seats"])
 
 
 def _within_cores(seats: DataFrame) -> DataFrame:
@@ -184,7 +193,9 @@ def _within_cores(seats: DataFrame) -> DataFrame:
 
 def _compare(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
     """For each node with a link in this tile: how many rows it links with there, and the root of its tree."""
-    nodes, sides, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
+    nodes, sides, copies, homes = (tile[name].to_numpy() for name in ("node", "side", "copies", "home"))
+    visited, visit_offsets = unpack_lists(tile["lower_visits"])
+    met_elsewhere = owners_of(visit_offsets) << 32 | visited
     matrix, norms = _matrix(tile["embedding"])
     lefts, rights = np.flatnonzero(sides != RIGHT), np.flatnonzero(sides != LEFT)
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
@@ -192,7 +203,8 @@ def _compare(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
         some, others = lefts[start : start + _ROWS_AT_ONCE], rights[start:] if sides[0] == BOTH else rights
         close = matrix[some] @ matrix[others].T / np.outer(norms[some], norms[others]) >= min_cosine
         one, other = np.nonzero(np.triu(close, 1) if sides[0] == BOTH else close)
-        one, other = some[one], others[other]
+        counts_here = ~np.isin(some[one] << 32 | homes[others[other]], met_elsewhere)
+        one, other = some[one[counts_here]], others[other[counts_here]]
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         roots = unite(roots, one, other)

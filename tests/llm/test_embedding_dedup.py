@@ -47,6 +47,15 @@ def test_links_equal_those_of_all_pairs(request, session, dimensions, min_cosine
     assert rows_of(near_duplicate_vectors(table, min_cosine, **bounds)) == brute_force(points, labels, min_cosine)
 
 
+def test_partners_just_inside_the_threshold_are_found_across_boundaries_in_many_dimensions(spark):
+    draw = np.random.default_rng(2)
+    points, sideways = np.linalg.qr(draw.normal(size=(2000, 32, 2)))[0].transpose(2, 0, 1)
+    cosines = draw.choice([0.98001, 0.97999], (2000, 1))
+    points = np.vstack([points, cosines * points + np.sqrt(1 - cosines**2) * sideways])
+    table = vectors(spark, ((number, point, 0) for number, point in enumerate(points.tolist())))
+    assert rows_of(near_duplicate_vectors(table)) == brute_force(points, np.zeros(len(points)), 0.98)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [
