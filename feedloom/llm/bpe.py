@@ -2,6 +2,10 @@
 
 The distinct pre-tokens of a portion of texts are one ragged array of symbols. In each step every sequence merges its
 own lowest-ranked pair, all sequences at once, and those with no pair left drop out. The survivors are the tokens.
+
+A sequence takes about as many steps as it has bytes, so a very long pre-token is merged in short stretches. Their
+tokens are those of the whole exactly if, at every seam, the two tokens beside it stay apart when merged on their own.
+Seams that fail this test are given up.
 """
 
 import json
@@ -13,11 +17,13 @@ import pandas as pd
 import pyarrow as pa
 
 from feedloom.errors import InputError
-from feedloom.llm.arrays import offsets_of, pack_bytes, take_rows, unpack_bytes
+from feedloom.llm.arrays import offsets_of, pack_bytes, ranges, row_sums, take_rows, unpack_bytes
 from feedloom.llm.pre_tokens import PreTokenizer
 
 _NO_PAIR = np.iinfo(np.int32).max
 _GONE = -1
+_LONGEST_UNCUT = 1024
+_STRETCH = 64
 
 
 class _Merged(NamedTuple):
@@ -41,7 +47,7 @@ class ByteBpe:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         merged = self._tokenize(texts)
-        return np.diff(offsets_of(np.diff(merged.id_offsets)[merged.pre_tokens])[merged.text_offsets])
+        return row_sums(np.diff(merged.id_offsets)[merged.pre_tokens], merged.text_offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their offsets."""
@@ -54,7 +60,10 @@ class ByteBpe:
         cuts = self._pre_tokenizer.cuts(data, offsets)
         pre_tokens = pack_bytes(data, cuts).dictionary_encode()
         spellings, bounds = unpack_bytes(pre_tokens.dictionary)
-        symbols = self._merge(self._byte_ids[spellings], bounds)
+        symbols, is_long = self._byte_ids[spellings], np.diff(bounds) > _LONGEST_UNCUT
+        for chosen, merge in ((~is_long, self._merge), (is_long, self._merge_in_stretches)):
+            places, chosen_bounds = take_rows(bounds, np.flatnonzero(chosen))
+            symbols[places] = merge(symbols[places], chosen_bounds)
         for special, token_id in self._specials.items():
             if (row := pre_tokens.dictionary.index(special).as_py()) >= 0:
                 symbols[bounds[row] : bounds[row + 1]] = [token_id] + [_GONE] * (len(special) - 1)
@@ -62,10 +71,32 @@ class ByteBpe:
         text_offsets = np.searchsorted(cuts, offsets)
         return _Merged(pre_tokens.indices.to_numpy(), text_offsets, symbols[survives], offsets_of(survives)[bounds])
 
+    def _merge_in_stretches(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The result of `_merge`. Seams are put where a trial with evenly cut stretches begins a token midway."""
+        counts = (np.diff(offsets) - 1) // _STRETCH
+        cuts = np.repeat(offsets[:-1], counts) + _STRETCH * ranges(np.ones_like(counts), counts)
+        starts = np.flatnonzero(self._merge(symbols, np.union1d(offsets, cuts)) != _GONE)
+        seams, reach = np.setdiff1d(starts[np.searchsorted(starts, cuts - _STRETCH // 2)], offsets), _STRETCH // 2
+        while True:
+            merged = self._merge(symbols, np.union1d(offsets, seams))
+            torn = self._torn_seams(symbols, merged, seams)
+            if not torn.size:
+                return merged
+            # In periodic text each lost seam tears the next, so ever more of the neighbours go with it.
+            seams, reach = seams[torn.searchsorted(seams - reach) == torn.searchsorted(seams + reach)], 8 * reach
+
+    def _torn_seams(self, symbols: np.ndarray, merged: np.ndarray, seams: np.ndarray) -> np.ndarray:
+        """The seams that a token crosses when the bytes of the two tokens beside them are merged anew."""
+        starts = np.append(np.flatnonzero(merged != _GONE), len(merged))
+        before, after = (starts[np.searchsorted(starts, seams) + step] for step in (-1, 1))
+        offsets = offsets_of(after - before)
+        pairs = self._merge(symbols[ranges(before, after - before)], offsets)
+        return seams[pairs[offsets[:-1] + seams - before] == _GONE]
+
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each starting symbol, the token that begins there in the end, or `_GONE`."""
         final, origins = np.full(len(symbols), _GONE, np.int32), np.arange(len(symbols), dtype=np.int32)
-        is_last = np.zeros(len(symbols), bool)
+        symbols, is_last = symbols.copy(), np.zeros(len(symbols), bool)
         is_last[offsets[1:] - 1] = True
         ranks = self._ranks(symbols, is_last, origins)
         while symbols.size:

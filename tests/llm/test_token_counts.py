@@ -1,5 +1,7 @@
 import os
 import random
+import string
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -17,6 +19,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, sql_rows
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0　\0'stda1!=é中😀́٣", "  ", "re", "'ll", "'ve", "aaa"]
 FRAGMENTS += ["<|endoftext|>", "<|endo", "ftext|>"]
+SYLLABLES = [*"abe01=- \n中", "ab", "the", "ing", "nation"]
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +40,22 @@ def test_ids_equal_those_of_the_library(bpe, library, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(library, texts))
 
 
+@settings(deadline=None, database=None, max_examples=300, derandomize=True)
+@given(st.integers(2, 9), st.lists(st.tuples(st.sampled_from(SYLLABLES), st.integers(1, 40)), min_size=1))
+def test_ids_stay_the_same_when_words_are_merged_in_stretches_so_short_that_seams_tear(bpe, library, stretch, runs):
+    text = "".join(syllable * times for syllable, times in runs)
+    with patch.multiple("feedloom.llm.bpe", _STRETCH=stretch, _LONGEST_UNCUT=stretch):
+        assert bpe.encode(pa.array([text]))[0].tolist() == library(text)
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.digits, "中文字符", ["nation", "al", "the", "s"], "a"])
+def test_steps_do_not_grow_with_the_length_of_a_word(bpe, library, alphabet):
+    text = "x" + "".join(random.Random(1).choices(alphabet, k=50_000))
+    with patch.object(bpe, "_ranks", wraps=bpe._ranks) as steps:
+        assert bpe.encode(pa.array([text]))[0].tolist() == library(text)
+    assert steps.call_count < 400
+
+
 def test_sample_counts_equal_those_of_the_library(spark, sample_dir, library):
     texts = sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
     counts = [(doc_id, len(text.encode()), len(library(text))) for doc_id, text in texts]
