@@ -8,7 +8,8 @@ full shingle sets.
 
 Pairs never leave a task, which reports only a spanning forest. Texts first meet around the most central text of their
 lists, their home. That settles small groups, and ties near copies to their centre in linear time however many they
-are. A second step joins whatever still shares a prefix list without having met or being known to be connected.
+are. A second step joins whatever still shares a prefix list without having met, unless it is known to be connected or
+proven to be too different (see `crowds`).
 """
 
 import math
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import offsets_of, owners_of, pack_lists, ranges, take_rows, unite, unpack_lists
+from feedloom.llm.arrays import offsets_of, owners_of, pack_lists, ranges, row_sums, take_rows, unite, unpack_lists
+from feedloom.llm.crowds import recentred, without_hopeless
 from feedloom.llm.documents import store_numbered, text_digest, without
 from feedloom.llm.linking import BOTH, LEFT, RIGHT, into_tiles, join_tiles, least_of_components
 from feedloom.llm.shingles import shingle_sets, signatures
@@ -50,6 +52,10 @@ class MinHash:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.coordinates, self.chunk_shingles) < 1:
             raise ValueError(f"no texts can be compared with {self}")
 
+    @property
+    def tile_shingles(self) -> int:
+        return 2 * self.chunk_shingles
+
     def matches(self) -> int:
         """The match threshold: a quantile of the binomial number of collisions."""
         hit, total, chance = self.percent / 100, self.coordinates, 0.0
@@ -115,16 +121,18 @@ def _distinct_texts(rows: DataFrame, rank: Column) -> DataFrame:
 def _links(docs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     homes = materialize_result(docs.sparkSession, lambda: _homes(_prefixes(texts, settings.matches())), "homes")
     weight = (F.col("n_shingles") + settings.coordinates).alias("weight")
-    wanted = texts.select("node", "digest", weight).join(homes, "node")
+    wanted = texts.select("node", "digest", "n_shingles", weight).join(homes, "node")
     members = join_lookup(docs.select(text_digest(), "text"), wanted, ["digest"]).drop("digest")
     members = materialize(members.dropDuplicates(["node"]).withColumn("text", F.make_valid_utf8("text")), "members")
-    chunks = members.groupBy("home").agg(F.ceil(F.sum("weight") / settings.chunk_shingles).alias("chunks"))
-    chunks = materialize(chunks, "chunks")
-    placed = join_lookup(members, chunks.where(F.col("chunks") > 1), ["home"], "left").fillna(1, "chunks")
+    placed, chunks = _into_chunks(members, settings.chunk_shingles)
+    if not chunks.where("chunks > 1").isEmpty():
+        centred = recentred(members, placed.where("chunks > 1 AND chunk = 0"), settings.shingle_words)
+        placed, chunks = _into_chunks(centred, settings.chunk_shingles)
 
     merge = partial(_merge_lists, settings=settings, matches=settings.matches())
     at_home = materialize(join_tiles(_home_tiles(members, placed, chunks), merge, _FOREST), "forest")
     remaining = materialize(_remaining_meetings(placed.join(at_home, "node", "left")), "meetings")
+    remaining = without_hopeless(remaining, members, settings.shingle_words, settings.percent, settings.tile_shingles)
     if remaining.isEmpty():
         return at_home
     tiles = into_tiles(remaining, F.col("weight"), settings.chunk_shingles)
@@ -161,9 +169,17 @@ def _homes(prefixes: DataFrame) -> DataFrame:
     return homes
 
 
+def _into_chunks(members: DataFrame, chunk_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Each member with its `chunk` among its home's `chunks`, and that number for each home."""
+    chunks = members.groupBy("home").agg(F.ceil(F.sum("weight") / chunk_shingles).alias("chunks"))
+    chunks = materialize(chunks, "chunks")
+    placed = join_lookup(members, chunks.where("chunks > 1"), ["home"], "left").fillna(1, "chunks")
+    return placed.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks")), chunks
+
+
 def _home_tiles(members: DataFrame, placed: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each chunk of a home's texts, together with the home itself."""
-    guests = placed.where(F.col("node") != F.col("home")).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
+    guests = placed.where(F.col("node") != F.col("home"))
     hosts = members.drop("home").join(chunks.withColumn("node", F.col("home")), "node")
     hosts = hosts.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     tile = F.struct("home", "chunk").alias("tile")
@@ -193,6 +209,10 @@ def _merge_lists(tile: pa.RecordBatch, settings: MinHash, matches: int) -> pa.Ta
     nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
     sets = shingle_sets(tile["text"], settings.shingle_words)
     signed, sizes = signatures(sets, settings.coordinates), np.diff(sets.offsets)
+    most_shared = row_sums(np.bincount(sets.numbers)[sets.numbers] > 1, sets.offsets)
+
+    def enough(shared: np.ndarray, probe: int, found: np.ndarray) -> np.ndarray:
+        return 100 * shared >= settings.percent * (sizes[probe] + sizes[found] - shared)
 
     keys, prefix_offsets = unpack_lists(tile["prefix"])
     posters = owners_of(prefix_offsets)
@@ -206,15 +226,16 @@ def _merge_lists(tile: pa.RecordBatch, settings: MinHash, matches: int) -> pa.Ta
         prefix = slice(*prefix_offsets[probe : probe + 2])
         found = np.flatnonzero(np.bincount(listed[ranges(list_starts[prefix], list_lengths[prefix])]))
         found = found[(roots[found] != roots[probe]) & ((found > probe) | (sides[probe] == LEFT))]
+        found = found[enough(np.minimum(most_shared[probe], most_shared[found]), probe, found)]
         found = found[np.count_nonzero(signed[found] == signed[probe], axis=1) >= matches]
         if not found.size:
             continue
         own = sets.numbers[sets.offsets[probe] : sets.offsets[probe + 1]]
         places, offsets = take_rows(sets.offsets, found)
         in_probe[own] = True
-        shared = np.diff(offsets_of(in_probe[sets.numbers[places]])[offsets])
+        shared = row_sums(in_probe[sets.numbers[places]], offsets)
         in_probe[own] = False
-        found = found[100 * shared >= settings.percent * (sizes[probe] + sizes[found] - shared)]
+        found = found[enough(shared, probe, found)]
         roots = unite(roots, found, np.full(len(found), probe))
     linked = roots != np.arange(len(nodes))
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})

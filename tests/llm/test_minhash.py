@@ -80,6 +80,16 @@ def test_tight_crowd_is_settled_without_comparing_its_chunks(spark, monkeypatch)
     assert set(rows_of(near_duplicates(docs, MinHash(chunk_shingles=10_000)), "component_id")) == {(0,)}
 
 
+def test_pages_of_one_template_are_linked_or_told_apart_without_comparing_chunks(either_session, monkeypatch):
+    """Two pages link if they add 49 words at most between them, so only the shortest do, and some just barely."""
+    draw = random.Random(3)
+    template = prose(draw, 200)
+    rows = [(n, " ".join([template, *(f"own{n}x{word}" for word in range(22 + n % 12))])) for n in range(600)]
+    monkeypatch.setattr(minhash, "into_tiles", lambda *_: pytest.fail("chunks were compared with each other"))
+    found = near_duplicates(documents(either_session, rows), MinHash(chunk_shingles=30_000))
+    assert rows_of(found, "doc_id", "component_id") == [(n, 0 if n % 12 <= 5 else n) for n in range(600)]
+
+
 def test_collisions_follow_the_binomial_law_that_the_match_threshold_assumes():
     spans = [range(1000 * pair + start, 1000 * pair + start + 185) for pair in range(2000) for start in (0, 15)]
     signed = signatures(shingle_sets(pa.array(" ".join(map(str, span)) for span in spans), 1), 64)
