@@ -3,8 +3,13 @@
 Examples lie in blocks, and every posting list knows its greatest weight in each block. Those maxima bound what any
 example of a block can score. A query visits the blocks in the order of their bounds, and stops at the first that
 can't beat its neighbours so far (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
+
+The bounds of a query with many terms rule out next to nothing. Such a query, and any that is still unsettled after a
+few blocks, is scored against all blocks in one pass over its lists, the longest of them by a matrix product.
 """
 
+from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +20,12 @@ BLOCK_EXAMPLES = 64
 NOBODY = -1
 
 _QUERY_TERMS_AT_ONCE = 8192
+_SCORES_AT_ONCE = 1_000_000
+
+# These only choose between two exact ways of searching.
+_TERMS_WORTH_BOUNDING = 32
+_BLOCKS_WORTH_VISITING = 8
+_DENSE_FROM_SHARE = 1 / 12
 
 
 class SparseVectors(NamedTuple):
@@ -40,10 +51,10 @@ class BlockMaxIndex:
         self._examples.flat[: len(order)] = order
 
         posted = examples.take(order)
-        blocks, seats = np.divmod(owners_of(posted.offsets), block_examples)
-        stretches = posted.terms * self._blocks + blocks
+        seats = owners_of(posted.offsets).astype(np.int32)
+        stretches = posted.terms * self._blocks + seats // block_examples
         by_stretch = np.argsort(stretches, kind="stable")
-        self._seats, self._weights = seats[by_stretch].astype(np.int16), posted.weights[by_stretch]
+        self._seats, self._weights = seats[by_stretch], posted.weights[by_stretch]
         self._stretches, lengths = np.unique(stretches, return_counts=True)
         self._stretch_offsets = offsets_of(lengths)
         self._maxima = np.maximum.reduceat(self._weights, self._stretch_offsets[:-1])
@@ -57,25 +68,36 @@ class BlockMaxIndex:
         """
         lengths = np.diff(queries.offsets)
         nearest, products = np.full((len(lengths), count), NOBODY), np.zeros((len(lengths), count))
-        filled = np.flatnonzero(lengths)
-        for run in row_slices(offsets_of(lengths[filled]), _QUERY_TERMS_AT_ONCE):
-            nearest[filled[run]], products[filled[run]] = self._search_some(queries.take(filled[run]), count)
+        if not self._blocks:
+            return nearest, products
+        unsettled = lengths > _TERMS_WORTH_BOUNDING
+        short = np.flatnonzero((lengths > 0) & ~unsettled)
+        for run in row_slices(offsets_of(lengths[short]), _QUERY_TERMS_AT_ONCE):
+            rows = short[run]
+            nearest[rows], products[rows], searching = self._search_some(queries.take(rows), count)
+            unsettled[rows[searching]] = True
+        rows, last = np.flatnonzero(unsettled), -min(count, self._examples.size)
+        for row, scores in zip(rows, self._score_all(queries, rows)):
+            rivals = np.flatnonzero(scores >= max(np.partition(scores, last)[last], np.finfo(float).tiny))
+            best = rivals[np.argsort(-scores[rivals], kind="stable")[:count]]
+            nearest[row, : len(best)], products[row, : len(best)] = self._examples.flat[best], scores[best]
         return nearest, products
 
-    def _search_some(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search_some(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The neighbours in each query's most promising blocks, and the queries that may have nearer ones elsewhere."""
         bounds = self._bounds(queries)
         nearest, products = np.full((len(bounds), count), NOBODY), np.zeros((len(bounds), count))
         searching = np.arange(len(bounds))
-        for next_blocks in np.argsort(-bounds, axis=1, kind="stable").T:
+        for visited, next_blocks in enumerate(np.argsort(-bounds, axis=1, kind="stable").T):
             searching = searching[bounds[searching, next_blocks[searching]] > products[searching, -1]]
-            if not searching.size:
-                break
+            if not searching.size or visited == _BLOCKS_WORTH_VISITING:
+                return nearest, products, searching
             blocks = next_blocks[searching]
             scores = np.hstack([products[searching], self._score_blocks(queries.take(searching), blocks)])
             rivals = np.hstack([nearest[searching], self._examples[blocks]])
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
             nearest[searching], products[searching] = (np.take_along_axis(side, best, 1) for side in (rivals, scores))
-        return nearest, products
+        return nearest, products, searching[:0]
 
     def _bounds(self, queries: SparseVectors) -> np.ndarray:
         """The most that each query can score in each block."""
@@ -91,6 +113,32 @@ class BlockMaxIndex:
         wanted = queries.terms * self._blocks + blocks[askers]
         starts, ends = (self._stretch_offsets[self._stretches.searchsorted(wanted, side)] for side in ("left", "right"))
         postings, asked = ranges(starts, ends - starts), owners_of(offsets_of(ends - starts))
-        cells = askers[asked] * self._width + self._seats[postings]
+        cells = askers[asked] * self._width + self._seats[postings] % self._width
         gains = queries.weights[asked] * self._weights[postings]
         return np.bincount(cells, gains, len(blocks) * self._width).reshape(len(blocks), self._width)
+
+    def _score_all(self, queries: SparseVectors, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of the given queries, its dot products with all examples, in the order of the index."""
+        list_starts, dense_rows, dense_lists = self._whole_lists
+        step = max(1, _SCORES_AT_ONCE // max(dense_lists.shape))
+        for first in range(0, len(rows), step):
+            terms, weights, offsets = queries.take(rows[first : first + step])
+            is_dense = dense_rows[terms] >= 0
+            asked = np.zeros((len(offsets) - 1, len(dense_lists)))
+            asked[owners_of(offsets)[is_dense], dense_rows[terms[is_dense]]] = weights[is_dense]
+            starts = list_starts[terms]
+            lengths = np.where(is_dense, 0, list_starts[terms + 1] - starts)
+            for scores, own in zip(asked @ dense_lists, map(slice, offsets[:-1], offsets[1:])):
+                postings = ranges(starts[own], lengths[own])
+                gains = np.repeat(weights[own], lengths[own]) * self._weights[postings]
+                yield scores + np.bincount(self._seats[postings], gains, len(scores))
+
+    @cached_property
+    def _whole_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each term's postings start, its row in the matrix of long lists or -1, and that matrix."""
+        starts = self._stretch_offsets[self._list_offsets]
+        is_long = np.diff(starts) >= _DENSE_FROM_SHARE * self._examples.size
+        postings, offsets = take_rows(starts, np.flatnonzero(is_long))
+        matrix = np.zeros((len(offsets) - 1, self._examples.size))
+        matrix[owners_of(offsets), self._seats[postings]] = self._weights[postings]
+        return starts, np.where(is_long, np.cumsum(is_long, dtype=np.int32) - 1, -1), matrix

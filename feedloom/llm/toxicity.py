@@ -1,18 +1,17 @@
 """Toxicity by the votes of the nearest labelled examples.
 
-A few words make a long text toxic, and a cosine over all words would mostly measure topic. So, as usual for
-nearest-neighbour text categorisation (Yang and Pedersen, "A comparative study on feature selection in text
-categorization", 1997), the terms are the words that the labels single out. One further term counts a text's pairs of
-such words, so that two abusive texts are close even where their insults differ, and far from one stray use of a word.
+Every word of a text enters its vector. But a few words make a long text toxic, and a plain cosine would mostly measure
+topic, so the words that the labels single out are weighted up. One further term counts a text's pairs of such words,
+so that two abusive texts are close even where their insults differ, and far from one stray use of a word.
 
 Every document becomes a TF-IDF vector, with document frequencies from the whole corpus. A block-max index finds its
 nearest examples by exact cosine, nearer ones get heavier votes, and a logistic curve, fitted to each example's vote
 from the others, turns votes into probabilities.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +19,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import offsets_of, owners_of, pack_lists, sigmoid, unpack_lists
+from feedloom.llm.arrays import offsets_of, owners_of, pack_lists, row_slices, row_sums, sigmoid, unpack_lists
 from feedloom.llm.block_max import NOBODY, BlockMaxIndex, SparseVectors
 from feedloom.llm.documents import text_digest, without
-from feedloom.llm.examples import collect_within, labelled_sample
+from feedloom.llm.examples import labelled_sample
 from feedloom.llm.shingles import Words, shingle_sets, signatures, split_words
 from feedloom.llm.tasks import map_texts, share
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
 from feedloom.scratch import materialize, materialize_result
 
-_COUNTS = "terms array<int>, counts array<int>"
+# The terms are the words of the examples. Any other word is unseen: it matches no example, but lengthens the vector.
+_COUNTS = "terms array<int>, counts array<int>, unseen array<struct<word: string, times: int>>"
 _SCORES = "score double, terms array<string>, evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"
 _BETWEEN_WORDS = r"[^\pL\pM\pN ]+"
 
 # The number and the name of the term that counts pairs of words. No word is spelled like it.
 _PAIRS, _PAIRS_NAME = 0, "(pairs)"
 
+# Two telling words outweigh a paragraph of other words, but not many pages.
+_EMPHASIS = 10.0
+# Dot products of unit vectors in such steps have no rounding error, so they don't depend on the order of adding.
+_WEIGHT_STEP = 2.0**-26
+_COSINE_DECIMALS = 6
+_TERMS_AT_ONCE = 250_000
+
 # The log-likelihood ratio that a word unrelated to the label reaches once in 200 times.
 _SIGNIFICANT = 7.88
 _TERMS_PER_EXAMPLE = 4
@@ -47,10 +54,10 @@ _CROWD_SHINGLE_WORDS, _CROWD_COORDINATES = 2, 3
 
 @dataclass(frozen=True)
 class Neighbours:
-    """How many examples vote, and the bounds of the model, which is collected and broadcast.
+    """How many examples vote, and the size of the model, which is collected and broadcast.
 
-    It is fitted on at most `max_examples` labelled documents, and indexes as many of them as fit into `max_postings`
-    postings. Every term that they name is used.
+    It is fitted on at most `max_examples` labelled documents. All of them are indexed with all their words, in parts
+    of at most `max_postings` postings; a longer example is a part of its own. Every part is searched.
     """
 
     voters: int = 15
@@ -61,26 +68,42 @@ class Neighbours:
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Neighbours = Neighbours()) -> DataFrame:
     """Learn from the `docs` that have `labels` (`doc_id`, `label`; 1 is toxic), and score all of them.
 
-    Per row: `doc_id`, `digest`, a `score` from 0 to 1, the `terms` found in it, and its nearest examples as
-    `evidence`. Equal texts get equal scores, whatever their ids. A text without any term, such as a null or empty one,
-    gets no votes and hence the lowest score. Without a toxic example, every score is 0.
+    Per row: `doc_id`, `digest`, a `score` from 0 to 1, the telling words found in it as `terms`, and its nearest
+    examples as `evidence`. Equal texts get equal scores, whatever their ids. A text that shares no word with any
+    example, such as a null or empty one, gets no votes and hence the lowest score. Without a toxic example, every
+    score is 0.
     """
 
     def compute() -> DataFrame:
+        spark = docs.sparkSession
         sample = materialize(labelled_sample(docs, labels, settings.max_examples), "examples")
-        terms = _telling_terms(_without_crowds(sample))
-        count = partial(_count_terms, terms=terms)
+        telling = _telling_terms(_without_crowds(sample))
+        terms = _all_terms(sample, telling)
+        shared_terms = share(spark, terms)
+
+        def count(texts: pa.Array) -> list[pa.Array]:
+            return _count_terms(texts, shared_terms.value, len(telling))
+
         counted = materialize(map_texts(docs, count, _COUNTS, ["doc_id", text_digest()]), "counts")
-        examples = map_texts(sample, count, _COUNTS, ["digest", "doc_id", "label"])
-        examples = collect_within(examples, F.size("terms"), settings.max_postings)
-        jury = share(docs.sparkSession, Jury(terms, _rarities(counted, len(terms)), examples, settings.voters))
+        examples = materialize(map_texts(sample, count, _COUNTS, ["digest", "doc_id", "label"]), "example_counts")
+        documents = counted.count()
+        weights = _term_weights(counted, documents, len(terms), len(telling))
+        jury = share(spark, Jury(telling, weights, _in_parts(examples, settings.max_postings), settings.voters))
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in _portions(batches):
+                yield pa.record_batch({"vote": jury.value.votes_of_the_others(some), "label": some["label"]})
+
+        voted = examples.mapInArrow(vote, "vote double, label int").toPandas().sort_values(["vote", "label"])
+        curve = _calibrate(voted["vote"].to_numpy(), voted["label"].to_numpy() == 1)
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                verdicts = jury.value.judge(batch["terms"], batch["counts"])
-                yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], **verdicts})
+            for some in _portions(batches):
+                verdicts = jury.value.judge(some, *curve)
+                yield pa.record_batch({"doc_id": some["doc_id"], "digest": some["digest"], **verdicts})
 
-        return counted.mapInArrow(judge, f"{counted.select('doc_id', 'digest').schema.toDDL()}, {_SCORES}")
+        schema = f"{counted.select('doc_id', 'digest').schema.toDDL()}, {_SCORES}"
+        return _with_unseen_squares(counted, documents).mapInArrow(judge, schema)
 
     return materialize_result(docs.sparkSession, compute, "toxicity")
 
@@ -93,40 +116,66 @@ def drop_toxic(
 
 
 class Jury:
-    """The indexed examples, and the curve that calibrates their votes."""
-
-    def __init__(self, terms: pa.Array, rarities: np.ndarray, examples: dict[str, pa.Array], voters: int):
-        self._terms, self._rarities, self._voters = terms, rarities, voters
-        self._doc_ids = examples["doc_id"].to_numpy().astype(np.int64)
-        # The extra last entry is the one that NOBODY points at.
-        self._is_toxic = np.append(examples["label"].to_numpy() == 1, False)
-        vectors = self._vectors(examples["terms"], examples["counts"])
-        self._index = BlockMaxIndex(vectors, len(terms))
-        nearest, cosines = self._index.search(vectors, voters + 1)
-        others = np.argsort(nearest == np.arange(len(nearest))[:, None], axis=1, kind="stable")[:, :voters]
-        votes = self._votes(np.take_along_axis(nearest, others, 1), np.take_along_axis(cosines, others, 1))
-        self._slope, self._intercept = _calibrate(votes, self._is_toxic[:-1])
-
-    def judge(self, terms: pa.Array, counts: pa.Array) -> dict[str, pa.Array]:
-        vectors = self._vectors(terms, counts)
-        nearest, cosines = self._index.search(vectors, self._voters)
+    """The examples and their votes. They travel compressed, and are indexed where they are searched."""
+
+    def __init__(self, telling: pa.Array, weights: np.ndarray, parts: Iterable[pa.RecordBatch], voters: int):
+        self._telling, self._weights, self._voters = telling, weights, voters
+        self._parts, doc_ids, labels = [], [], []
+        for part in parts:
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write(part)
+            self._parts.append((len(doc_ids), packed.getvalue().to_pybytes()))
+            doc_ids += part["doc_id"].to_pylist()
+            labels += part["label"].to_pylist()
+        # The extra last entries are those that NOBODY points at.
+        self._doc_ids, self._is_toxic = np.array([*doc_ids, 0], np.int64), np.array([*labels, 0]) == 1
+
+    def votes_of_the_others(self, examples: pa.RecordBatch) -> np.ndarray:
+        nearest, cosines = self._search(self._vectors(examples), self._voters + 1)
+        is_itself = self._doc_ids[nearest] == examples["doc_id"].to_numpy()[:, None]
+        others = np.argsort(is_itself, axis=1, kind="stable")[:, : self._voters]
+        return self._votes(np.take_along_axis(nearest, others, 1), np.take_along_axis(cosines, others, 1))
+
+    def judge(self, texts: pa.RecordBatch, slope: float, intercept: float) -> dict[str, pa.Array]:
+        vectors = self._vectors(texts, texts["unseen_squares"].to_numpy())
+        nearest, cosines = self._search(vectors, self._voters)
         shown = (nearest != NOBODY) & (np.arange(self._voters) < _EXAMPLES_SHOWN)
-        evidence = [self._doc_ids[nearest[shown]], cosines[shown], self._is_toxic[nearest[shown]]]
-        is_word = vectors.terms != _PAIRS
+        examples = nearest[shown]
+        evidence = [self._doc_ids[examples], cosines[shown].round(_COSINE_DECIMALS), self._is_toxic[examples]]
+        is_telling = (vectors.terms != _PAIRS) & (vectors.terms < len(self._telling))
         return {
-            "score": pa.array(sigmoid(self._slope * self._votes(nearest, cosines) + self._intercept)),
-            "terms": pack_lists(self._terms.take(vectors.terms[is_word]), offsets_of(is_word)[vectors.offsets]),
+            "score": pa.array(sigmoid(slope * self._votes(nearest, cosines) + intercept)),
+            "terms": pack_lists(self._telling.take(vectors.terms[is_telling]), offsets_of(is_telling)[vectors.offsets]),
             "evidence": pack_lists(
                 pa.StructArray.from_arrays(evidence, ["doc_id", "cosine", "toxic"]), offsets_of(shown.sum(axis=1))
             ),
         }
 
-    def _vectors(self, terms: pa.Array, counts: pa.Array) -> SparseVectors:
-        """Unit vectors of (1 + log count) * rarity."""
-        numbers, offsets = unpack_lists(terms)
-        weights, owners = (1 + np.log(unpack_lists(counts)[0])) * self._rarities[numbers], owners_of(offsets)
-        norms = np.sqrt(np.bincount(owners, np.square(weights)))
-        return SparseVectors(numbers.astype(np.int64), weights / norms[owners], offsets)
+    @cached_property
+    def _indexes(self) -> list[tuple[int, BlockMaxIndex]]:
+        """The number of each part's first example, and the part's index."""
+        parts = ((first, pa.ipc.open_stream(packed).read_next_batch()) for first, packed in self._parts)
+        return [(first, BlockMaxIndex(self._vectors(part), len(self._weights))) for first, part in parts]
+
+    def _vectors(self, texts: pa.RecordBatch, unseen_squares: np.ndarray | float = 0.0) -> SparseVectors:
+        """Vectors of (1 + log count) * weight, which are unit vectors together with the unseen words."""
+        numbers, offsets = unpack_lists(texts["terms"])
+        weights, owners = (1 + np.log(unpack_lists(texts["counts"])[0])) * self._weights[numbers], owners_of(offsets)
+        norms = np.sqrt(np.bincount(owners, np.square(weights), len(offsets) - 1) + unseen_squares)
+        steps = np.rint(weights / norms[owners] / _WEIGHT_STEP)
+        return SparseVectors(numbers.astype(np.int64), steps * _WEIGHT_STEP, offsets)
+
+    def _search(self, vectors: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of all parts, and their cosines."""
+        shape = (len(vectors.offsets) - 1, count)
+        nearest, cosines = np.full(shape, NOBODY), np.zeros(shape)
+        for first, index in self._indexes:
+            found, products = index.search(vectors, count)
+            rivals, scores = np.hstack([nearest, found + first]), np.hstack([cosines, products])
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            nearest, cosines = (np.take_along_axis(side, best, 1) for side in (rivals, scores))
+        return nearest, cosines
 
     def _votes(self, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the votes. One full vote is always clean, so that a few distant voters can't convict."""
@@ -165,16 +214,37 @@ def _distinct_words(texts: pa.Array) -> list[pa.Array]:
     return [pack_lists(words.spellings.take(numbers), offsets)]
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array) -> list[pa.Array]:
+def _count_terms(texts: pa.Array, terms: pa.Array, telling_count: int) -> list[pa.Array]:
     words = _words(texts)
-    numbers = pc.index_in(words.spellings, terms).fill_null(-1).to_numpy()[words.numbers]
-    numbers, owners = numbers[numbers >= 0], owners_of(words.offsets)[numbers >= 0]
-    numbers, counts, offsets = _tally(numbers, owners, len(texts))
-    pairs = np.diff(offsets) * (np.diff(offsets) - 1) // 2
+    spelled, counts, offsets = _tally(words.numbers, owners_of(words.offsets), len(texts))
+    numbers = pc.index_in(words.spellings, terms).fill_null(-1).to_numpy()[spelled]
+    is_term = numbers >= 0
+    unseen = pa.StructArray.from_arrays([words.spellings.take(spelled[~is_term]), counts[~is_term]], ["word", "times"])
+    unseen = pack_lists(unseen, offsets_of(~is_term)[offsets])
+    offsets = offsets_of(is_term)[offsets]
+    order = np.argsort(owners_of(offsets) << 32 | numbers[is_term])
+    numbers, counts = numbers[is_term][order], counts[is_term][order]
+    telling = row_sums(numbers < telling_count, offsets)
+    pairs = telling * (telling - 1) // 2
     starts = offsets[:-1][pairs > 0]
     numbers, counts = np.insert(numbers, starts, _PAIRS), np.insert(counts, starts, pairs[pairs > 0])
     offsets = offsets + offsets_of(pairs > 0)
-    return [pack_lists(numbers, offsets), pack_lists(counts, offsets)]
+    return [pack_lists(numbers, offsets), pack_lists(counts, offsets), unseen]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in row_slices(offsets_of(batch["terms"].value_lengths().to_numpy()), _TERMS_AT_ONCE):
+            yield batch[some]
+
+
+def _in_parts(examples: DataFrame, postings: int) -> Iterator[pa.RecordBatch]:
+    """The columns of all examples, in the order of their digests, collected `postings` at a time."""
+    sizes = sorted(examples.select("digest", F.size("terms")).collect())
+    for run in row_slices(offsets_of([size for _, size in sizes]), postings):
+        part = examples.where(F.col("digest").between(F.lit(sizes[run][0].digest), F.lit(sizes[run][-1].digest)))
+        table = part.drop("unseen").toArrow().sort_by("digest")
+        yield pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
 def _without_crowds(sample: DataFrame) -> DataFrame:
@@ -192,7 +262,7 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
     """The words that toxic examples name as their strongest signs of toxicity.
 
     Strength is the log-likelihood ratio of word and label. Each example names only a few words, so a long text can't
-    flood the terms with words that are telling by chance, and the size of the sample bounds their number.
+    have words weighted up that are telling by chance. The words that no example names keep their plain weight.
     """
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
@@ -215,7 +285,36 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
     return pa.array([_PAIRS_NAME, *sorted(word for (word,) in named.select("word").distinct().collect())])
 
 
-def _rarities(counted: DataFrame, term_count: int) -> np.ndarray:
-    """Smoothed inverse document frequencies over all documents."""
-    frequencies = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    return 1 + np.log((1 + counted.count()) / np.array([1.0 + frequencies.get(term, 0) for term in range(term_count)]))
+def _all_terms(sample: DataFrame, telling: pa.Array) -> pa.Array:
+    """The telling terms, followed by every other word of the examples."""
+    listed = map_texts(sample, _distinct_words, "words array<string>")
+    words = listed.select(F.explode("words")).distinct().toArrow()[0].combine_chunks().cast(telling.type)
+    return pa.concat_arrays([telling, words.filter(pc.invert(pc.is_in(words, telling))).sort()])
+
+
+def _rarity(frequency: Column, documents: int) -> Column:
+    """The smoothed inverse document frequency."""
+    return 1 + F.log((1 + documents) / (1 + frequency))
+
+
+def _term_weights(counted: DataFrame, documents: int, term_count: int, telling_count: int) -> np.ndarray:
+    """Each term's rarity among all documents, emphasised for the telling ones."""
+    frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").count()
+    rated = frequencies.select("term", _rarity(F.col("count"), documents).alias("rarity")).toArrow()
+    weights = np.ones(term_count)
+    weights[rated["term"].to_numpy()] = rated["rarity"].to_numpy()
+    weights[:telling_count] *= _EMPHASIS
+    return weights
+
+
+def _with_unseen_squares(counted: DataFrame, documents: int) -> DataFrame:
+    """Replace `unseen` by the sum of its squared weights. These words grow with the corpus, so they stay in tables."""
+    uses = counted.select("digest", F.inline("unseen"))
+    repeated = uses.groupBy("word").count().where(F.col("count") > 1)
+    weight = (1 + F.log("times")) * _rarity(F.coalesce("count", F.lit(1)), documents)
+    # Decimals add up alike in any order. Each copy of a text adds the same squares, hence their mean is taken.
+    mean = F.avg((weight * weight).cast("decimal(14, 8)")).cast("double").alias("mean_square")
+    means = join_lookup(uses, repeated, ["word"], "left").groupBy("digest").agg(mean)
+    sized = counted.withColumn("unseen", F.size("unseen"))
+    squares = F.coalesce(F.col("mean_square") * F.col("unseen"), F.lit(0.0)).alias("unseen_squares")
+    return join_lookup(sized, means, ["digest"], "left").select("doc_id", "digest", "terms", "counts", squares)

@@ -4,6 +4,7 @@ import math
 import os
 import pickle
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,23 @@ def labelled_corpus() -> tuple[list[tuple], list[tuple]]:
     return list(enumerate(texts)), [(n, int(n % 10 == 0 or n >= 600)) for n in range(len(texts))]
 
 
+def whole_text_cosine(texts: list[str | None], one: str, other: str) -> float:
+    """The TF-IDF cosine over all words, in which the insults and their pairs weigh ten times as much."""
+
+    def counts(text: str | None) -> Counter:
+        words = Counter(re.findall(r"\w+", (text or "").lower()))
+        return words + Counter({"(pairs)": math.comb(len(words.keys() & INSULTS), 2)})
+
+    def weight(word: str, times: int) -> float:
+        rarity = 1 + math.log((1 + len(texts)) / (1 + frequencies[word]))
+        return (1 + math.log(times)) * rarity * (10 if word in [*INSULTS, "(pairs)"] else 1)
+
+    frequencies = Counter(word for text in texts for word in counts(text))
+    left, right = ({word: weight(word, times) for word, times in counts(text).items()} for text in (one, other))
+    product = sum(left[word] * right[word] for word in left.keys() & right.keys())
+    return product / math.hypot(*left.values()) / math.hypot(*right.values())
+
+
 @pytest.mark.parametrize(("examples", "block"), [(0, 4), (3, 4), (500, 8)])
 def test_index_finds_what_a_comparison_with_every_example_finds(examples, block):
     """Whole-number weights make many ties."""
@@ -45,6 +63,16 @@ def test_index_finds_what_a_comparison_with_every_example_finds(examples, block)
     assert all(len(set(row) - {NOBODY}) == (row != NOBODY).sum() for row in nearest)
 
 
+@pytest.mark.parametrize("examples", [3, 500])
+def test_index_is_exact_for_long_vectors_with_common_and_rare_terms(examples):
+    draw, shares = np.random.default_rng(3), 10 / np.arange(1, 601)
+    indexed, asked = (draw.integers(1, 4, (rows, 600)) * (draw.random((rows, 600)) < shares) for rows in (examples, 99))
+    nearest, products = BlockMaxIndex(sparse(indexed), 600, 4).search(sparse(asked), 5)
+    exact = np.hstack([asked @ indexed.T, np.zeros((99, 5))])
+    assert np.array_equal(products, -np.sort(-exact)[:, :5])
+    assert np.array_equal(products, np.take_along_axis(exact, nearest, 1))
+
+
 def test_index_skips_most_blocks(monkeypatch):
     draw = np.random.default_rng(2)
     matrix = draw.random((4000, 50)) ** 4 * (draw.random((4000, 50)) < 0.06)
@@ -94,7 +122,21 @@ def test_new_texts_are_judged_whole_and_with_evidence(spark):
     assert by_id[1003].score == by_id[9001].score == min(row.score for row in scored) < 0.01
     assert sorted(by_id[1001].terms) == ["grubnik", "zwölch"] and by_id[1003].evidence == []
     nearest = by_id[1001].evidence[0]
-    assert nearest.toxic and math.isclose(nearest.cosine, 1) and by_id[nearest.doc_id].terms == by_id[1001].terms
+    assert nearest.toxic and by_id[nearest.doc_id].terms == by_id[1001].terms
+    texts = [row.text for row in docs.collect()]
+    for doc_id in (1001, 1002):
+        example, cosine, _ = by_id[doc_id].evidence[0]
+        assert cosine == round(whole_text_cosine(texts, new[doc_id], dict(rows)[example]), 6)
+
+
+@pytest.mark.parametrize("settings", [Neighbours(), Neighbours(max_postings=10_000)])
+def test_a_copy_of_any_example_finds_it_at_cosine_one(spark, settings):
+    rows, labels = labelled_corpus()
+    rows, labels = [*rows, (700, "rude without any known insult")], [*labels, (700, 1)]
+    docs = documents(spark, [*rows, *((doc_id + 1000, text) for doc_id, text in rows)])
+    copies = score_toxicity(docs, frame(spark, labels, LABELS), settings).where("doc_id >= 1000").collect()
+    found = {row.doc_id - 1000: row.evidence[:1] for row in copies}
+    assert found == {doc_id: [(doc_id, 1.0, bool(label))] for doc_id, label in labels}
 
 
 def test_filter_drops_exactly_the_toxic_rows_with_a_model_at_its_bounds(as_if_large):
