@@ -1,9 +1,14 @@
 """The texts and their insults are made up for the test."""
 
+import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from feedloom.llm.examples import is_held_out
+from feedloom.llm.queries import read_table
 from feedloom.scratch import materialize
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
@@ -36,5 +41,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert rows_of(corpus_pipeline.run(spark, folder), *content) == rows_of(tables[-1], *content)
 
 
+def test_long_concatenations_of_clean_documents_survive_the_toxicity_stage(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = read_table(spark, folder)
+    clean = docs.join(read_table(spark, folder, "labels").where("toxic = 0").where(is_held_out()), "doc_id")
+    languages = clean.groupBy("lang").agg(F.collect_list("text")).collect()
+    joined = [(-number, "\n".join(texts)) for number, (_, texts) in enumerate(languages, 1)]
+    corpus = docs.select("doc_id", "text").union(frame(spark, joined, "doc_id bigint, text string"))
+    assert corpus_pipeline.drop_toxic(spark, corpus, folder).where("doc_id < 0").count() == len(joined) >= 4
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
