@@ -3,29 +3,28 @@
 Every keyword, however rare, is a sparse vector that says how much more often than by chance each other keyword stands
 near it (positive pointwise mutual information). Its related keywords are those with the most similar vector.
 
-Keywords can only be similar if they share a context, so each is listed under its strongest contexts. A long list is
-ordered by a weighted min-hash of the keywords' other contexts, which brings similar ones together, and cut into
-buckets; no keyword and no bucket is left out. Every bucket proposes neighbours, and the best proposals are ranked by
-the exact cosine of the whole vectors. The work grows linearly with the vocabulary, which is never collected.
+The search is exact and uses the whole vectors. The vocabulary, which is never collected, is dealt into groups, and each
+group meets every group in a tile of fixed size. There, only the weights of shared contexts are multiplied. A keyword's
+nearest overall are among its nearest in some tile. The number of tiles grows with the square of the vocabulary.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD, neighbouring_keywords
 from feedloom.operators.joins import join_lookup
-from feedloom.operators.ordering import number_within_groups, top_per_group
+from feedloom.operators.ordering import top_per_group
 from feedloom.operators.sizing import shuffle_partitions
 from feedloom.scratch import materialize
 
 BUCKET_KEYWORDS = 512
 
-_STRONGEST_CONTEXTS = 96
-_HASHES_PER_LIST = 3
-_CANDIDATES_PER_NEIGHBOUR = 8
+_BUCKETS_PER_GROUP = 8
 
 
 def related_keywords(
@@ -33,15 +32,24 @@ def related_keywords(
 ) -> DataFrame:
     """For each word of the messages' `keywords`, up to `count` related ones with their cosine `similarity`.
 
-    Two keywords stand near each other if they are at most `reach` places apart in a message.
+    Two keywords stand near each other if they are at most `reach` places apart in a message. `bucket_keywords` are
+    scored at once, which sets the memory of a task and not the result.
     """
-    vectors = context_vectors(messages, reach)
-    candidates = materialize(_candidates(vectors, count * _CANDIDATES_PER_NEIGHBOUR, bucket_keywords), "candidates")
-    theirs = vectors.toDF("related_keyword", "context", "their_weight")
-    shared = join_lookup(vectors, candidates, [KEYWORD]).join(theirs, ["related_keyword", "context"])
-    # Nine decimals make ties exact, in whatever order the products are added.
-    cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), 9).alias("similarity")
-    scored = shared.groupBy(KEYWORD, "related_keyword").agg(cosine).where(F.col("similarity") > 0)
+    entry = F.struct(F.xxhash64("context").alias("context"), "weight")
+    profile = F.sort_array(F.collect_list(entry)).alias("profile")
+    profiles = materialize(context_vectors(messages, reach).groupBy(KEYWORD).agg(profile), "profiles")
+    groups = max(1, -(-profiles.count() // (bucket_keywords * _BUCKETS_PER_GROUP)))
+
+    def tiles(own: str, every: str) -> GroupedData:
+        dealt = profiles.withColumn(own, F.pmod(F.xxhash64(KEYWORD), F.lit(groups)).cast("int"))
+        repeated = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        # Fresh columns keep Spark from confusing the two sides, which come from one table.
+        side = repeated.toDF(*repeated.columns)
+        return side.repartition(shuffle_partitions(side.sparkSession), "row", "column").groupBy("row", "column")
+
+    schema = f"{KEYWORD} string, related_keyword string, similarity double"
+    search = _tile_search(count, bucket_keywords)
+    scored = tiles("row", "column").cogroup(tiles("column", "row")).applyInArrow(search, schema)
     nearest = top_per_group(scored, [KEYWORD], [F.desc("similarity"), "related_keyword"], count)
     return nearest.select(KEYWORD, "seqno", "related_keyword", "similarity")
 
@@ -60,46 +68,36 @@ def context_vectors(messages: DataFrame, reach: int) -> DataFrame:
     return materialize(join_lookup(weighted, lengths, [KEYWORD]).select(KEYWORD, "context", unit), "vectors")
 
 
-def _candidates(vectors: DataFrame, most: int, bucket_keywords: int) -> DataFrame:
-    """For each keyword, the `most` bucket mates that are nearest when only the strongest contexts are compared."""
+def _tile_search(count: int, bucket_keywords: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives each asker the `count` nearest others that are similar at all. It is nested so that tasks carry it."""
 
-    def propose(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by(KEYWORD)
-        profiles, names = bucket["profile"].combine_chunks(), bucket[KEYWORD]
+    def entries(keywords: pa.Table) -> list[np.ndarray]:
+        profiles = keywords["profile"].combine_chunks()
         contexts, weights = (field.to_numpy() for field in profiles.flatten().flatten())
-        _, columns, uses = np.unique(contexts, return_inverse=True, return_counts=True)
-        rows, shared = pc.list_parent_indices(profiles).to_numpy(), uses[columns] > 1
-        matrix = np.zeros((len(names), np.count_nonzero(uses > 1)))
-        matrix[rows[shared], np.cumsum(uses > 1)[columns[shared]] - 1] = weights[shared]
-        estimates = np.around(matrix @ matrix.T, 9) * (1 - np.eye(len(names)))
-        best = np.argsort(-estimates, axis=1, kind="stable")[:, :most]
-        one, place = np.nonzero(np.take_along_axis(estimates, best, axis=1))
-        other = best[one, place]
-        return pa.table([names.take(one), names.take(other), estimates[one, other]], [KEYWORD, "other", "estimate"])
-
-    strongest = top_per_group(vectors, [KEYWORD], [F.round("weight", 9).desc(), "context"], _STRONGEST_CONTEXTS)
-    entry = F.struct(F.xxhash64("context").alias("context"), "weight")
-    profiles = materialize(strongest.groupBy(KEYWORD).agg(F.collect_list(entry).alias("profile")), "profiles")
-    buckets = _buckets(profiles, bucket_keywords).join(profiles, KEYWORD)
-    spread = buckets.repartition(shuffle_partitions(vectors.sparkSession), "context", "bucket")
-    schema = f"{KEYWORD} string, other string, estimate double"
-    proposals = spread.groupBy("context", "bucket").applyInArrow(propose, schema)
-    distinct = proposals.groupBy(KEYWORD, "other").agg(F.max("estimate").alias("estimate"))
-    best = top_per_group(distinct, [KEYWORD], [F.desc("estimate"), "other"], most)
-    return best.select(KEYWORD, F.col("other").alias("related_keyword"))
-
-
-def _buckets(profiles: DataFrame, bucket_keywords: int) -> DataFrame:
-    """A row per keyword and strong `context`, with the keyword's `bucket` in that context's list."""
-
-    def drawn(entry):
-        # The lower of such exponential draws falls on each context in proportion to its squared weight.
-        uniform = (F.shiftrightunsigned(F.xxhash64("context", entry["context"]), 11) + 1) / 2.0**53
-        return F.struct(-F.log(uniform) / entry["weight"] ** 2, entry["context"].alias("context"))
-
-    listed = profiles.select(KEYWORD, "profile", F.explode("profile.context").alias("context"))
-    others = F.filter("profile", lambda entry: entry["context"] != F.col("context"))
-    min_hashes = F.slice(F.sort_array(F.transform(others, drawn))["context"], 1, _HASHES_PER_LIST)
-    hashed = listed.select(KEYWORD, "context", min_hashes.alias("min_hashes"))
-    numbered = number_within_groups(hashed, ["context"], ["min_hashes", KEYWORD], "place")
-    return numbered.select(KEYWORD, "context", F.ceil(F.col("place") / bucket_keywords).alias("bucket"))
+        owners, order = np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy()), contexts.argsort()
+        return [contexts[order], weights[order], owners[order]]
+
+    def nearest(askers: pa.Table, others: pa.Table) -> Iterator[pa.Table]:
+        (contexts, weights, owners), names = entries(others), others[KEYWORD].combine_chunks()
+        for first in range(0, max(1, len(askers)), bucket_keywords):
+            bucket = askers.slice(first, bucket_keywords)
+            asked, asked_weights, asked_by = entries(bucket)
+            lists = map(slice, contexts.searchsorted(asked), contexts.searchsorted(asked, "right"))
+            # The spare last column stands for an asker that is not among the others.
+            cosines, rows = np.zeros((len(bucket), len(names) + 1)), np.arange(len(bucket))
+            for row, weight, shared in zip(asked_by, asked_weights, lists):
+                cosines[row][owners[shared]] += weight * weights[shared]
+            # Nine decimals make ties exact, in whatever order the products are added.
+            cosines.round(9, out=cosines)
+            cosines[rows, pc.index_in(bucket[KEYWORD], names).fill_null(-1).to_numpy()] = 0
+            for _ in range(max(1, count)):
+                best = cosines.argmax(axis=1)
+                one = np.flatnonzero(cosines[rows, best])
+                found = [bucket[KEYWORD].take(one), names.take(best[one]), cosines[one, best[one]]]
+                yield pa.table(found, [KEYWORD, "related_keyword", "similarity"])
+                cosines[rows, best] = 0
+
+    def search(askers: pa.Table, others: pa.Table) -> pa.Table:
+        return pa.concat_tables(nearest(askers, others.sort_by(KEYWORD)))
+
+    return search

@@ -1,5 +1,6 @@
 """The learned jobs, by held-out accuracy and planted structure. The chat turns here are made up for the tests."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -185,6 +186,25 @@ def test_related_keywords_are_those_that_all_pairs_give(spark, sample_dir, bucke
     assert (cosines[one, other] >= best[one, -1] - 1e-8).sum() / np.count_nonzero(best) >= least_recall
 
 
+def test_frequent_and_rare_keywords_get_all_their_true_neighbours(spark):
+    messages = _keyword_arrays(Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")))
+    entries = related.context_vectors(messages, reach=3).toPandas()
+    (rows, words), (columns, contexts) = (entries[name].factorize(sort=True) for name in ("chatkeywords", "context"))
+    lists = np.zeros((len(contexts), len(words)))
+    lists[columns, rows] = entries["weight"]
+    found = defaultdict(list)
+    for word, _, other, _ in sorted(related.related_keywords(messages).collect()):
+        found[word].append(other)
+    frequent, rare = [], []
+    for word, own in entries.groupby("chatkeywords").indices.items():
+        cosines = (entries["weight"].to_numpy()[own] @ lists[columns[own]]).round(9)
+        cosines[rows[own[0]]] = 0
+        true = [words[other] for other in np.argsort(-cosines, kind="stable")[:5] if cosines[other]]
+        (frequent if len(own) > 96 else rare).append(found[word] == true)
+    assert sum(frequent) == len(frequent) > 100
+    assert sum(rare) == len(rare) > 5000
+
+
 def test_related_keywords_are_ranked_by_similarity(on_all_inputs):
     def check(spark, folder):
         neighbours = defaultdict(list)
