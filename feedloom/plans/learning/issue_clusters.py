@@ -1,39 +1,45 @@
 """Recurring issues found without labels: k-means over the messages' keywords, each weighted by how rare it is.
 
 Distances are angles. By straight-line distance, the vaguest cluster would attract nearly half of these short messages.
-The centres are a table with a row per keyword, so the vocabulary is neither cut, hashed nor collected. Weights are
-whole numbers, whose sums don't depend on their order, so the clusters are the same for any layout of the messages.
+The centres are a table with a row per keyword, so the vocabulary is neither cut nor hashed, and it is collected only if
+it measures small. Weights are whole numbers, whose sums don't depend on their order, so the clusters are the same for
+any layout of the messages, in memory or in tables.
 """
 
+import hashlib
 import math
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
-from feedloom.scratch import materialize
+from feedloom.operators.sizing import size_of_stored
+from feedloom.scratch import materialize, materialize_result
 
 CLUSTERS = 20
-ITERATIONS = 4
 
 _UNIT = 10_000
 _LEAST_RARITY = 0.01
 
 
-def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS, iterations: int = ITERATIONS) -> DataFrame:
+def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add `cluster_id` to the messages that have `keywords`. Messages with the same keywords share a cluster.
 
     The model is fitted to the distinct bags of keywords, each weighted by its messages, so a text that was sent a
-    million times costs as much as any other. A bag that has nothing in common with any centre gets a cluster by hash.
+    million times costs as much as any other. It is refined until no bag changes its cluster. Only a bag that no chain
+    of shared keywords links with any centre, and that is thus equally far from all, gets a cluster by hash.
     """
     with_keywords = messages.where(F.size("keywords") > 0).withColumn("bag", F.xxhash64(F.sort_array("keywords")))
     entries = _weighted_keywords(with_keywords)
     centres = _first_centres(entries, clusters)
-    for _ in range(iterations):
-        centres = _centres_of(_nearest(entries, centres, clusters).join(entries, "bag"), clusters)
-    clustered = join_lookup(with_keywords, materialize(_nearest(entries, centres, clusters)), ["bag"], "left")
+    settle = _settle_in_memory if size_of_stored(entries).is_small else _settle_in_tables
+    placed = materialize_result(messages.sparkSession, lambda: settle(entries, centres, clusters), "placed")
+    clustered = join_lookup(with_keywords, placed, ["bag"], "left")
     cluster_id = F.coalesce("cluster_id", F.pmod("bag", F.lit(clusters))).cast("int")
     return clustered.select(*messages.columns, cluster_id.alias("cluster_id"))
 
@@ -71,6 +77,41 @@ def _first_centres(entries: DataFrame, clusters: int) -> DataFrame:
     return _centres_of(seeds.withColumn("mass", F.lit(1)), clusters)
 
 
+def _settle_in_tables(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
+    """Each bag's `cluster_id` once an assignment recurs: the last one or, should rounding make a cycle, an earlier."""
+    seen = set()
+    while True:
+        placed = materialize(_nearest(entries, centres, clusters), "placed")
+        fingerprint = placed.agg(F.bit_xor(F.xxhash64("bag", "cluster_id"))).first()[0]
+        if fingerprint in seen:
+            return placed
+        seen.add(fingerprint)
+        centres = _centres_of(placed.join(entries, "bag"), clusters)
+
+
+def _settle_in_memory(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
+    """The same steps and result as `_settle_in_tables`, without its several Spark jobs for each step."""
+    table, seeds = entries.toPandas(), centres.toPandas().set_index(KEYWORD)
+    (owners, bags), (words, keywords) = pd.factorize(table["bag"]), pd.factorize(table[KEYWORD])
+    weights, masses = table["weight"].to_numpy(np.int64), table["mass"].to_numpy(np.int64)
+    vectors, seen = seeds.reindex(keywords, fill_value=0).to_numpy(np.int64).T.copy(), set()
+    while True:
+        placed, best = np.full(len(bags), -1), np.zeros(len(bags))
+        for cluster, vector in enumerate(vectors):
+            products = np.bincount(owners, weights * vector[words], len(bags))
+            placed[products > best], best = cluster, np.maximum(best, products)
+        fingerprint = hashlib.sha256(placed).digest()
+        if fingerprint in seen:
+            settled = pa.table({"bag": bags.to_numpy(np.int64), "cluster_id": placed})
+            return entries.sparkSession.createDataFrame(settled).where(F.col("cluster_id") >= 0)
+        seen.add(fingerprint)
+        homes = placed[owners]
+        for cluster in range(clusters):
+            sums = np.bincount(words[homes == cluster], masses[homes == cluster], len(keywords))
+            square = sum(int(mass) ** 2 for mass in sums[sums > 0])
+            vectors[cluster] = np.ceil(sums * (_UNIT**2 / math.sqrt(square or 1)))
+
+
 def _centres_of(members: DataFrame, clusters: int) -> DataFrame:
     """A row per keyword, with its weight in each cluster's unit vector in the columns `in_0`, `in_1` and so on."""
     names = [f"in_{cluster}" for cluster in range(clusters)]

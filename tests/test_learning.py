@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import chat_lines
+from feedloom.operators.sizing import SMALL_TABLE_SETTING
 from feedloom.plans.learning import intents, issue_clusters, queries, related
 from feedloom.plans.learning.intents import IntentModel
 from feedloom.sources.tables import Tables
@@ -144,6 +145,22 @@ def test_clusters_do_not_depend_on_the_layout_of_the_messages(spark, awkward_dir
     assert rows_of(issue_clusters.describe_clusters(reshuffled)) == rows_of(summary)
 
 
+def test_clusters_reach_the_ends_of_long_chains_of_keywords(spark):
+    chains = [(name, [f"{name}{n}", f"{name}{n + 1}"]) for name in "ab" for n in range(15)]
+    messages = frame(spark, chains + [("a", ["a0"]), ("b", ["b0"])] * 5, "chain string, keywords array<string>")
+    clustered = issue_clusters.cluster_messages(messages, clusters=2)
+    assert set(rows_of(clustered, "chain", "cluster_id")) == {("a", 0), ("b", 1)}
+
+
+def test_clusters_are_the_same_in_memory_and_in_tables(spark):
+    draw, in_tables = random.Random(1), spark.newSession()
+    in_tables.conf.set(SMALL_TABLE_SETTING, 0)
+    rows = [(n, [f"w{draw.randrange(30)}" for _ in range(3)]) for n in range(60)]
+    rows += [(100 + n, [f"w{n}", f"w{n + 1}"]) for n in range(29, 35)]
+    small, large = (frame(session, rows, "line_id bigint, keywords array<string>") for session in (spark, in_tables))
+    assert rows_of(issue_clusters.cluster_messages(small, 3)) == rows_of(issue_clusters.cluster_messages(large, 3))
+
+
 def test_one_message_makes_one_cluster(spark):
     clustered = issue_clusters.cluster_messages(frame(spark, [(["lost", "card"],), ([],)], "keywords array<string>"))
     assert rows_of(issue_clusters.describe_clusters(clustered)) == [(0, 1, ["card", "lost"])]
