@@ -128,6 +128,8 @@ def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
         else:
             return []
         place += 1 + width
+        if place > len(data):
+            return []
         packets.append((tag, data[place : place + length]))
         place += length
     return packets if place == len(data) else []

@@ -116,6 +116,11 @@ def test_structure_refutes(lookalike):
     assert confirmed(lookalike) == []
 
 
+def test_checksum_that_ends_inside_a_packet_length_is_only_hex():
+    checksum = (b"\xc5\x10" + b"\xab" * 16 + b"\xc2\xc0").hex()
+    assert find_secrets(checksum) == [("hex", 0, 40, None)]
+
+
 def test_scan_misses_nothing_that_the_plain_patterns_or_the_parsers_find(spark):
     draw = random.Random(1)
     pieces = ["token", "API_KEY", "paſsword", "toKen", "Secret", *"=: '\"\n😀é", "AKIA", "A1" * 4, "abc", "0f" * 6]
