@@ -57,9 +57,9 @@ CIPHER_HEADERS = ("Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC," + "A1" * 16
 OPENPGP = b"\x95\1\0\4" + bytes(255) + b"\xcd\7made-up" + b"\xc2\xc0\x08" + bytes(200) + b"\xc2\xff\0\0\0\5" + bytes(5)
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, assign_group: int = 2) -> list[tuple]:
     found = [
-        *((*match.span(2), "assign") for match in ASSIGN.finditer(text) if len(match[2]) >= 6),
+        *((*match.span(assign_group), "assign") for match in ASSIGN.finditer(text) if len(match[2]) >= 6),
         *((*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20),
         *((*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24),
     ]
@@ -136,12 +136,21 @@ def test_scan_misses_nothing_that_the_plain_patterns_or_the_parsers_find(spark):
 def test_sample_digests(spark, sample_dir):
     expected = []
     for doc_id, text in sql_rows(sample_dir, "SELECT doc_id, text FROM documents"):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text, assign_group=0))
         expected.append((doc_id, *map(listed.count, BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert rows_of(queries.secret_findings(spark, sample_dir)) == expected
     assert any(row[1] for row in expected)
 
 
+def test_listed_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"0f" * 12}"'), (2, f"AKIA{'A1' * 8}SECRET=made-up passwd=short"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 1, "assign:2:35,hex:11:35"), (2, 1, 1, 0, "access:0:26,assign:20:34"), (3, 0, 0, 0, "")]
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 def test_masking_changes_only_the_secrets_and_exposure_counts_them(spark):
     leaks = [(1, f'é token = "{"0f" * 20}" and {b64(CURVE)}.'), (2, f"again {'0f' * 20}")]
     docs = documents(spark, [*leaks, *ODD_ROWS])
