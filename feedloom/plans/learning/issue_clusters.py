@@ -1,24 +1,38 @@
 """Recurring issues found without labels: k-means over the messages' keywords, each weighted by how rare it is.
 
 Distances are angles. By straight-line distance, the vaguest cluster would attract nearly half of these short messages.
-The centres are a table with a row per keyword, so the vocabulary is neither cut nor hashed, and it is collected only if
-it measures small. Weights are whole numbers, whose sums don't depend on their order, so the clusters are the same for
-any layout of the messages, in memory or in tables.
+The vocabulary is neither cut nor hashed, and only as much of it is collected as counts as small. Weights are whole
+numbers, whose sums don't depend on their order, so the clusters are the same for any layout of the messages, in memory
+or in blocks on the executors.
 """
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD
-from feedloom.operators.joins import join_lookup
+from feedloom.operators.joins import hot_key_rows, join_lookup
 from feedloom.operators.ordering import top_per_group
-from feedloom.operators.sizing import size_of_stored
+from feedloom.operators.sizing import shuffle_partitions, size_of_stored, small_table_bytes
+from feedloom.plans.learning.cluster_blocks import (
+    FINGERPRINT,
+    SQUARES,
+    STEP,
+    SUMS,
+    assignment,
+    nearest,
+    pack,
+    step,
+    sum_of_squares,
+    unpack,
+)
 from feedloom.scratch import materialize, materialize_result
 
 CLUSTERS = 20
@@ -36,9 +50,9 @@ def cluster_messages(messages: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     """
     with_keywords = messages.where(F.size("keywords") > 0).withColumn("bag", F.xxhash64(F.sort_array("keywords")))
     entries = _weighted_keywords(with_keywords)
-    centres = _first_centres(entries, clusters)
-    settle = _settle_in_memory if size_of_stored(entries).is_small else _settle_in_tables
-    placed = materialize_result(messages.sparkSession, lambda: settle(entries, centres, clusters), "placed")
+    seeds = _seeds(entries, clusters)
+    settle = _settle_in_memory if not seeds or size_of_stored(entries).is_small else _settle_in_blocks
+    placed = materialize_result(messages.sparkSession, lambda: settle(entries, seeds, clusters), "placed")
     clustered = join_lookup(with_keywords, placed, ["bag"], "left")
     cluster_id = F.coalesce("cluster_id", F.pmod("bag", F.lit(clusters))).cast("int")
     return clustered.select(*messages.columns, cluster_id.alias("cluster_id"))
@@ -69,37 +83,26 @@ def _weighted_keywords(messages: DataFrame) -> DataFrame:
     return materialize(weighted.select("bag", KEYWORD, "weight", (F.col("weight") * F.col("count")).alias("mass")))
 
 
-def _first_centres(entries: DataFrame, clusters: int) -> DataFrame:
-    """Each of the keywords of greatest mass starts a cluster."""
+def _seeds(entries: DataFrame, clusters: int) -> list[str]:
+    """The keywords of greatest mass, each of which starts a cluster."""
     masses = entries.groupBy(KEYWORD).agg(F.sum("mass").alias("mass"))
-    heaviest = masses.orderBy(F.desc("mass"), KEYWORD).limit(clusters).agg(F.collect_list(KEYWORD).alias("words"))
-    seeds = heaviest.select(F.posexplode(F.sort_array("words")).alias("cluster_id", KEYWORD))
-    return _centres_of(seeds.withColumn("mass", F.lit(1)), clusters)
+    return sorted(word for word, _ in masses.orderBy(F.desc("mass"), KEYWORD).limit(clusters).collect())
 
 
-def _settle_in_tables(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    """Each bag's `cluster_id` once an assignment recurs: the last one or, should rounding make a cycle, an earlier."""
-    seen = set()
-    while True:
-        placed = materialize(_nearest(entries, centres, clusters), "placed")
-        fingerprint = placed.agg(F.bit_xor(F.xxhash64("bag", "cluster_id"))).first()[0]
-        if fingerprint in seen:
-            return placed
-        seen.add(fingerprint)
-        centres = _centres_of(placed.join(entries, "bag"), clusters)
+def _scale(square: int) -> float:
+    """The factor that turns a cluster's sums, whose squares add up to `square`, into its unit vector."""
+    return _UNIT**2 / math.sqrt(square or 1)
 
 
-def _settle_in_memory(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    """The same steps and result as `_settle_in_tables`, without its several Spark jobs for each step."""
-    table, seeds = entries.toPandas(), centres.toPandas().set_index(KEYWORD)
+def _settle_in_memory(entries: DataFrame, seeds: list[str], clusters: int) -> DataFrame:
+    """Each bag's `cluster_id` once an assignment recurs: the last one or, should rounding make a cycle, an earlier."""
+    table = entries.toPandas()
     (owners, bags), (words, keywords) = pd.factorize(table["bag"]), pd.factorize(table[KEYWORD])
     weights, masses = table["weight"].to_numpy(np.int64), table["mass"].to_numpy(np.int64)
-    vectors, seen = seeds.reindex(keywords, fill_value=0).to_numpy(np.int64).T.copy(), set()
+    vectors, seen = np.zeros((clusters, len(keywords))), set()
+    vectors[np.arange(len(seeds)), keywords.get_indexer(seeds)] = _scale(1)
     while True:
-        placed, best = np.full(len(bags), -1), np.zeros(len(bags))
-        for cluster, vector in enumerate(vectors):
-            products = np.bincount(owners, weights * vector[words], len(bags))
-            placed[products > best], best = cluster, np.maximum(best, products)
+        placed = nearest(owners, words, weights, vectors, len(bags))
         fingerprint = hashlib.sha256(placed).digest()
         if fingerprint in seen:
             settled = pa.table({"bag": bags.to_numpy(np.int64), "cluster_id": placed})
@@ -108,21 +111,96 @@ def _settle_in_memory(entries: DataFrame, centres: DataFrame, clusters: int) ->
         homes = placed[owners]
         for cluster in range(clusters):
             sums = np.bincount(words[homes == cluster], masses[homes == cluster], len(keywords))
-            square = sum(int(mass) ** 2 for mass in sums[sums > 0])
-            vectors[cluster] = np.ceil(sums * (_UNIT**2 / math.sqrt(square or 1)))
+            vectors[cluster] = np.ceil(sums * _scale(sum_of_squares(sums)))
+
+
+def _settle_in_blocks(entries: DataFrame, seeds: list[str], clusters: int) -> DataFrame:
+    """The same steps and result as `_settle_in_memory`. The entries are shuffled once, however many steps it takes."""
+    spark = entries.sparkSession
+    block_count = -(-entries.count() // hot_key_rows(spark))
+    dealt = entries.withColumn("block", F.pmod("bag", F.lit(block_count)).cast("int"))
+    common, links = _shared_keywords(dealt, seeds, clusters)
+    shared, numbered = spark.sparkContext.broadcast(common), join_lookup(dealt, links, [KEYWORD], "left")
+    holders = None if links.isEmpty() else materialize(numbered.selectExpr("block", "link AS word").dropna().distinct())
+
+    def packed_block(rows: pa.Table) -> pa.Table:
+        return pa.table({"block": rows["block"][:1], "packed": [pack(rows, shared.value)]})
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, placed in zip(batch["packed"], batch["placed"]):
+                bags = unpack(packed).bags
+                yield pa.record_batch({"bag": bags, "cluster_id": assignment(placed, clusters)})
+
+    partitions = min(block_count, shuffle_partitions(spark))
+    grouped = numbered.repartition(partitions, "block").groupBy("block")
+    blocks = grouped.applyInArrow(packed_block, "block int, packed binary")
+    # Unlike a stored table, a filled cache is known to be partitioned, so joining it shuffles only the other side.
+    blocks = blocks.repartition(partitions, "block").persist(StorageLevel.DISK_ONLY)
+    try:
+        blocks.count()
+        settled = _with_state(blocks, _refine(blocks, holders, len(common), len(seeds), clusters))
+        return materialize(settled.mapInArrow(listed, "bag bigint, cluster_id bigint").where("cluster_id >= 0"))
+    finally:
+        blocks.unpersist()
+
+
+def _shared_keywords(dealt: DataFrame, seeds: list[str], clusters: int) -> tuple[pa.Array, DataFrame]:
+    """The seeds, then the most used keywords of several blocks; and a table that gives the rest of those a `link`."""
+    spark = dealt.sparkSession
+    uses = dealt.groupBy(KEYWORD).agg(F.count("*").alias("bags"), (F.min("block") < F.max("block")).alias("is_shared"))
+    shared = uses.where(F.col("is_shared") & ~F.col(KEYWORD).isin(seeds))
+    shared = materialize(shared.select(KEYWORD, "bags", F.monotonically_increasing_id().alias("link")), "shared")
+    most = small_table_bytes(spark) // (np.dtype(np.int64).itemsize * clusters)
+    common = materialize(shared.orderBy(F.desc("bags"), KEYWORD).limit(most).select(KEYWORD), "common")
+    links = materialize(shared.join(F.broadcast(common), KEYWORD, "left_anti").drop("bags"), "links")
+    return pa.array(seeds + common.toArrow()[KEYWORD].to_pylist()), links
+
+
+def _refine(blocks: DataFrame, holders: DataFrame | None, common: int, seeds: int, clusters: int) -> DataFrame:
+    """Each block's assignment once one recurs. `holders` says which blocks hold which linked keywords, if any do."""
+    nothing = F.lit(None).cast(SUMS).alias("linked")
+    state = blocks.select("block", F.lit(None).cast("binary").alias("placed"), nothing).limit(0)
+    sums, scales, seen = np.zeros((clusters, common), np.int64), np.zeros(clusters), set()
+    vectors = np.zeros(sums.shape, np.int32)
+    vectors[np.arange(seeds), np.arange(seeds)] = _scale(1)
+    while True:
+        stepped = _step(_with_state(blocks, state), vectors, scales)
+        state, reported = stepped.select("block", "placed", nothing), _added_up(stepped, "reported").toArrow()
+        words, homes, amounts = reported["word"].to_numpy(), reported["cluster"].to_numpy(), reported["amount"]
+        (fingerprint,) = amounts.filter(words == FINGERPRINT).to_pylist()
+        if fingerprint in seen:
+            return state
+        seen.add(fingerprint)
+        is_change, is_square = words >= 0, words == SQUARES
+        sums[homes[is_change], words[is_change]] += amounts.filter(is_change).cast(pa.int64()).to_numpy()
+        squares = dict(zip(homes[is_square].tolist(), map(int, amounts.filter(is_square).to_pylist())))
+        if holders is not None:
+            linked = materialize(_added_up(stepped, "linked"), "linked")
+            for cluster, square in linked.groupBy("cluster").agg(F.sum(F.col("amount") * F.col("amount"))).collect():
+                squares[cluster] += int(square)
+            cells = F.collect_list(F.struct("word", "cluster", "amount")).alias("linked")
+            state = state.drop("linked").join(holders.join(linked, "word").groupBy("block").agg(cells), "block", "left")
+        scales = np.array([_scale(squares[cluster] + sum_of_squares(sums[cluster])) for cluster in range(clusters)])
+        vectors = np.ceil(sums * scales[:, None]).astype(np.int32)
+
+
+def _with_state(blocks: DataFrame, state: DataFrame) -> DataFrame:
+    return blocks.join(state.hint("shuffle_hash"), "block", "left")
+
+
+def _step(blocks: DataFrame, vectors: np.ndarray, scales: np.ndarray) -> DataFrame:
+    centres = blocks.sparkSession.sparkContext.broadcast(vectors)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield step(batch.slice(row, 1), centres.value, scales)
 
-def _centres_of(members: DataFrame, clusters: int) -> DataFrame:
-    """A row per keyword, with its weight in each cluster's unit vector in the columns `in_0`, `in_1` and so on."""
-    names = [f"in_{cluster}" for cluster in range(clusters)]
-    masses = (F.sum(F.when(F.col("cluster_id") == cluster, F.col("mass")).otherwise(0)) for cluster in range(clusters))
-    sums = materialize(members.groupBy(KEYWORD).agg(*masses).toDF(KEYWORD, *names), "centres")
-    squares = sums.selectExpr(*(f"sum({name}::decimal(18, 0) * {name}::decimal(18, 0))" for name in names)).first()
-    scales = (_UNIT**2 / math.sqrt(square or 1) for square in squares)
-    return sums.select(KEYWORD, *(F.ceil(F.col(name) * scale).alias(name) for name, scale in zip(names, scales)))
+    stepped = materialize(blocks.mapInArrow(place, STEP), "step")
+    centres.destroy()
+    return stepped
 
 
-def _nearest(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    products = F.expr(f"array({', '.join(f'sum(weight * in_{cluster})' for cluster in range(clusters))})")
-    scored = join_lookup(entries, centres, [KEYWORD]).groupBy("bag").agg(products.alias("products"))
-    return scored.select("bag", (F.array_position("products", F.array_max("products")) - 1).alias("cluster_id"))
+def _added_up(stepped: DataFrame, sums: str) -> DataFrame:
+    return stepped.select(F.inline(sums)).groupBy("word", "cluster").agg(F.sum("amount").alias("amount"))

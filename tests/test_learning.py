@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import chat_lines
+from feedloom.operators.joins import HOT_KEY_SETTING
 from feedloom.operators.sizing import SMALL_TABLE_SETTING
 from feedloom.plans.learning import intents, issue_clusters, queries, related
 from feedloom.plans.learning.intents import IntentModel
@@ -161,6 +162,19 @@ def test_clusters_are_the_same_in_memory_and_in_tables(spark):
     assert rows_of(issue_clusters.cluster_messages(small, 3)) == rows_of(issue_clusters.cluster_messages(large, 3))
 
 
+def test_steps_of_clustering_store_no_row_for_each_message(spark, monkeypatch):
+    draw, in_blocks = random.Random(2), spark.newSession()
+    in_blocks.conf.set(SMALL_TABLE_SETTING, 20_000)
+    in_blocks.conf.set(HOT_KEY_SETTING, 1000)
+    rows = [(n, [f"#{n}", *(f"{'ab'[n % 2]}{draw.randrange(9)}" for _ in range(3))]) for n in range(1000)]
+    small, large = (frame(session, rows, "line_id bigint, keywords array<string>") for session in (spark, in_blocks))
+    expected, tables, store = rows_of(issue_clusters.cluster_messages(small, 4)), [], issue_clusters.materialize
+    monkeypatch.setattr(issue_clusters, "materialize", lambda *given: tables.append(store(*given)) or tables[-1])
+    monkeypatch.setattr(issue_clusters, "materialize_result", lambda session, compute, purpose: compute())
+    assert rows_of(issue_clusters.cluster_messages(large, 4)) == expected
+    assert sum(table.count() >= len(rows) for table in tables) == len(["bags", "entries", "result"])
+
+
 def test_one_message_makes_one_cluster(spark):
     clustered = issue_clusters.cluster_messages(frame(spark, [(["lost", "card"],), ([],)], "keywords array<string>"))
     assert rows_of(issue_clusters.describe_clusters(clustered)) == [(0, 1, ["card", "lost"])]
