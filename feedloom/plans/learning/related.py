@@ -3,54 +3,58 @@
 Every keyword, however rare, is a sparse vector that says how much more often than by chance each other keyword stands
 near it (positive pointwise mutual information). Its related keywords are those with the most similar vector.
 
-The search is exact and uses the whole vectors. The vocabulary, which is never collected, is dealt into groups, and each
-group meets every group in a tile of fixed size. There, only the weights of shared contexts are multiplied. A keyword's
-nearest overall are among its nearest in some tile. The number of tiles grows with the square of the vocabulary.
+The search is exact and uses the whole vectors. Equal vectors are searched once. The vocabulary, which is never
+collected, is dealt into indexes of millions of weights, and a keyword's nearest overall are among its nearest in some
+index. Within one, a context that very many keywords have is only looked up, unless it could bring a nearer keyword.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.chat_lines import KEYWORD, neighbouring_keywords
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import top_per_group
-from feedloom.operators.sizing import shuffle_partitions
 from feedloom.scratch import materialize
 
 BUCKET_KEYWORDS = 512
+INDEX_WEIGHTS = 2_000_000
 
-_BUCKETS_PER_GROUP = 8
+# Nine decimals make ties exact, in whatever order the products are added.
+_DECIMALS = 9
+
+# These only choose between two exact ways of searching.
+_LIST_WORTH_SKIPPING = 1024
+_DENSE_FROM_SHARE = 1 / 16
 
 
 def related_keywords(
-    messages: DataFrame, count: int = 5, reach: int = 3, bucket_keywords: int = BUCKET_KEYWORDS
+    messages: DataFrame,
+    count: int = 5,
+    reach: int = 3,
+    bucket_keywords: int = BUCKET_KEYWORDS,
+    index_weights: int = INDEX_WEIGHTS,
 ) -> DataFrame:
     """For each word of the messages' `keywords`, up to `count` related ones with their cosine `similarity`.
 
-    Two keywords stand near each other if they are at most `reach` places apart in a message. `bucket_keywords` are
-    scored at once, which sets the memory of a task and not the result.
+    Two keywords stand near each other if they are at most `reach` places apart in a message. A task is worth starting
+    for `bucket_keywords` and holds an index of about `index_weights`. Neither changes the result.
     """
     entry = F.struct(F.xxhash64("context").alias("context"), "weight")
     profile = F.sort_array(F.collect_list(entry)).alias("profile")
-    profiles = materialize(context_vectors(messages, reach).groupBy(KEYWORD).agg(profile), "profiles")
-    groups = max(1, -(-profiles.count() // (bucket_keywords * _BUCKETS_PER_GROUP)))
-
-    def tiles(own: str, every: str) -> GroupedData:
-        dealt = profiles.withColumn(own, F.pmod(F.xxhash64(KEYWORD), F.lit(groups)).cast("int"))
-        repeated = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        # Fresh columns keep Spark from confusing the two sides, which come from one table.
-        side = repeated.toDF(*repeated.columns)
-        return side.repartition(shuffle_partitions(side.sparkSession), "row", "column").groupBy("row", "column")
-
-    schema = f"{KEYWORD} string, related_keyword string, similarity double"
-    search = _tile_search(count, bucket_keywords)
-    scored = tiles("row", "column").cogroup(tiles("column", "row")).applyInArrow(search, schema)
-    nearest = top_per_group(scored, [KEYWORD], [F.desc("similarity"), "related_keyword"], count)
+    profiles = context_vectors(messages, reach).groupBy(KEYWORD).agg(profile)
+    profiles = materialize(profiles.withColumn("digest", F.unhex(F.sha2(F.to_json("profile"), 256))), "profiles")
+    # Ties go by name, so only the first keywords of a vector can be anyone's nearest. One may be the asker itself.
+    firsts = materialize(top_per_group(profiles, ["digest"], [KEYWORD], count + 1), "firsts")
+    tiles = _tiles(firsts, bucket_keywords, index_weights).groupBy("tile")
+    scored = tiles.applyInArrow(_tile_search(count + 1), "digest binary, related_keyword string, similarity double")
+    order = [F.desc("similarity"), "related_keyword"]
+    found = materialize(top_per_group(scored, ["digest"], order, count + 1).drop("seqno"), "nearest")
+    pairs = join_lookup(profiles.select(KEYWORD, "digest"), found, ["digest"])
+    nearest = top_per_group(pairs.where(F.col(KEYWORD) != F.col("related_keyword")), [KEYWORD], order, count)
     return nearest.select(KEYWORD, "seqno", "related_keyword", "similarity")
 
 
@@ -68,36 +72,85 @@ def context_vectors(messages: DataFrame, reach: int) -> DataFrame:
     return materialize(join_lookup(weighted, lengths, [KEYWORD]).select(KEYWORD, "context", unit), "vectors")
 
 
-def _tile_search(count: int, bucket_keywords: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Gives each asker the `count` nearest others that are similar at all. It is nested so that tasks carry it."""
+def _tiles(firsts: DataFrame, bucket_keywords: int, index_weights: int) -> DataFrame:
+    """A partition per `tile`: one index, whose rows have a keyword, and one share of the askers, which have a digest.
+
+    There are only as many shares as keep the cores busy, or as there are indexes once those outnumber the cores.
+    """
+    keywords, weights = firsts.agg(F.count("*"), F.sum(F.size("profile"))).first()
+    indexes = -(-(weights or 1) // index_weights)
+    shares = max(indexes, min(keywords // bucket_keywords, firsts.sparkSession.sparkContext.defaultParallelism))
+
+    def dealt(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
+        sizes = {"index": indexes, "share": shares}
+        home = F.pmod(F.xxhash64(key), F.lit(sizes[own])).cast("int").alias(own)
+        return rows.select(key, "profile", home, F.explode(F.sequence(F.lit(0), F.lit(sizes[every] - 1))).alias(every))
+
+    askers = dealt(firsts.where(F.col("seqno") == 1), "digest", "share", "index")
+    both = askers.unionByName(dealt(firsts, KEYWORD, "index", "share"), allowMissingColumns=True)
+    tile = (F.col("index") * shares + F.col("share")).alias("tile")
+    return both.select(tile, "digest", KEYWORD, "profile").repartitionById(indexes * shares, "tile")
+
+
+def _tile_search(count: int) -> Callable[[pa.Table], pa.Table]:
+    """Gives each asker the `count` nearest keywords that are similar at all. It is nested so that tasks carry it."""
 
     def entries(keywords: pa.Table) -> list[np.ndarray]:
         profiles = keywords["profile"].combine_chunks()
         contexts, weights = (field.to_numpy() for field in profiles.flatten().flatten())
-        owners, order = np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy()), contexts.argsort()
-        return [contexts[order], weights[order], owners[order]]
-
-    def nearest(askers: pa.Table, others: pa.Table) -> Iterator[pa.Table]:
-        (contexts, weights, owners), names = entries(others), others[KEYWORD].combine_chunks()
-        for first in range(0, max(1, len(askers)), bucket_keywords):
-            bucket = askers.slice(first, bucket_keywords)
-            asked, asked_weights, asked_by = entries(bucket)
-            lists = map(slice, contexts.searchsorted(asked), contexts.searchsorted(asked, "right"))
-            # The spare last column stands for an asker that is not among the others.
-            cosines, rows = np.zeros((len(bucket), len(names) + 1)), np.arange(len(bucket))
-            for row, weight, shared in zip(asked_by, asked_weights, lists):
-                cosines[row][owners[shared]] += weight * weights[shared]
-            # Nine decimals make ties exact, in whatever order the products are added.
-            cosines.round(9, out=cosines)
-            cosines[rows, pc.index_in(bucket[KEYWORD], names).fill_null(-1).to_numpy()] = 0
-            for _ in range(max(1, count)):
-                best = cosines.argmax(axis=1)
-                one = np.flatnonzero(cosines[rows, best])
-                found = [bucket[KEYWORD].take(one), names.take(best[one]), cosines[one, best[one]]]
-                yield pa.table(found, [KEYWORD, "related_keyword", "similarity"])
-                cosines[rows, best] = 0
-
-    def search(askers: pa.Table, others: pa.Table) -> pa.Table:
-        return pa.concat_tables(nearest(askers, others.sort_by(KEYWORD)))
+        return [contexts, weights, np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy())]
+
+    class Index:
+        """For each context the list of its owners, in ascending order, with their weights."""
+
+        def __init__(self, keywords: pa.Table):
+            columns, self.size = entries(keywords), len(keywords)
+            order = columns[0].argsort(kind="stable")
+            self.contexts, self.weights, self.owners = (column[order] for column in columns)
+
+        def nearest(self, starts: np.ndarray, lengths: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Lists come shortest first. Who is only on the last ones scores at most the norm of their weights."""
+            is_long = lengths[1:] > np.maximum(_LIST_WORTH_SKIPPING, 2 * lengths.cumsum()[:-1])
+            for read in [*(is_long.nonzero()[0] + 1), len(lengths)]:
+                rivals, cosines = self.read(starts[:read], lengths[:read], asked[:read])
+                for start, length, weight in zip(starts[read:], lengths[read:], asked[read:]):
+                    places = start + self.owners[start : start + length - 1].searchsorted(rivals)
+                    cosines += weight * self.weights[places] * (self.owners[places] == rivals)
+                cosines = cosines.round(_DECIMALS)
+                least = np.partition(cosines, -count)[-count] if len(cosines) >= count else 0.0
+                if np.sqrt(asked[read:] @ asked[read:]) + 10.0**-_DECIMALS < least:
+                    break
+            best = (cosines >= least if least else cosines).nonzero()[0]
+            best = best[(-cosines[best]).argsort(kind="stable")[:count]]
+            return rivals[best], cosines[best]
+
+        def read(self, starts: np.ndarray, lengths: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Everyone on these lists, in ascending order, and what the lists add to their cosines."""
+            ends = lengths.cumsum()
+            places = (starts + lengths - ends).repeat(lengths) + np.arange(ends[-1])
+            owners, gains = self.owners[places], asked.repeat(lengths) * self.weights[places]
+            if len(places) < _DENSE_FROM_SHARE * self.size:
+                rivals, seats = np.unique(owners, return_inverse=True)
+                return rivals, np.bincount(seats, gains)
+            cosines = np.bincount(owners, gains)
+            rivals = (cosines > 0).nonzero()[0]
+            return rivals, cosines[rivals]
+
+    def search(tile: pa.Table) -> pa.Table:
+        askers, others = tile.filter(tile["digest"].is_valid()), tile.filter(tile["digest"].is_null()).sort_by(KEYWORD)
+        index, (contexts, asked, asked_by) = Index(others), entries(askers)
+        starts = index.contexts.searchsorted(contexts)
+        lengths = index.contexts.searchsorted(contexts, "right") - starts
+        order = np.lexsort((lengths, asked_by))
+        order = order[lengths[order] > 0]
+        offsets = asked_by[order].searchsorted(np.arange(len(askers) + 1))
+        nearest, cosines = np.zeros((len(askers), count), np.int64), np.zeros((len(askers), count))
+        for row in np.flatnonzero(np.diff(offsets)):
+            own = order[offsets[row] : offsets[row + 1]]
+            found, scores = index.nearest(starts[own], lengths[own], asked[own])
+            nearest[row, : len(found)], cosines[row, : len(found)] = found, scores
+        filled = cosines.nonzero()
+        columns = [askers["digest"].take(filled[0]), others[KEYWORD].take(nearest[filled]), cosines[filled]]
+        return pa.table(columns, ["digest", "related_keyword", "similarity"])
 
     return search

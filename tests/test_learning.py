@@ -217,6 +217,25 @@ def test_related_keywords_are_those_that_all_pairs_give(spark, sample_dir, bucke
     assert (cosines[one, other] >= best[one, -1] - 1e-8).sum() / np.count_nonzero(best) >= least_recall
 
 
+def test_codes_that_share_a_context_are_searched_exactly_and_dealt_out_only_a_few_times(spark, monkeypatch):
+    draw = random.Random(3)
+    coded = [([f"a{draw.randrange(60)}", f"b{draw.randrange(60)}", "ref", f"#{n}"],) for n in range(4000)]
+    coded += [(["last", "week", "ref", f"+{n}"],) for n in range(20_000)] + [(["ref", "alone"],)]
+    messages = frame(spark, coded + [(["kind", "regards"],)] * 300_000, "keywords array<string>")
+    tiles, deal = [], related._tiles
+    monkeypatch.setattr(related, "_tiles", lambda *given: tiles.append(deal(*given)) or tiles[-1])
+    found = rows_of(related.related_keywords(messages, bucket_keywords=2000, index_weights=50_000))
+    assert tiles[0].count() < len(coded) and tiles[0].select("tile").distinct().count() == 4
+    entries = related.context_vectors(messages, reach=3).toPandas()
+    rows, words = entries["chatkeywords"].factorize(sort=True)
+    for word in ["alone", "ref", "a1", "+0", "+19999", *(f"#{n}" for n in range(25))]:
+        own = entries[entries["chatkeywords"] == word].set_index("context")["weight"]
+        cosines = np.bincount(rows, entries["weight"] * entries["context"].map(own).fillna(0)).round(9)
+        cosines[words.get_loc(word)] = 0
+        true = [words[other] for other in np.argsort(-cosines, kind="stable")[:5] if cosines[other]]
+        assert [other for one, _, other, _ in found if one == word] == true
+
+
 def test_frequent_and_rare_keywords_get_all_their_true_neighbours(spark):
     messages = _keyword_arrays(Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")))
     entries = related.context_vectors(messages, reach=3).toPandas()
