@@ -10,7 +10,7 @@ from feedloom.operators import master_lines
 from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import latest_per_key
 from feedloom.schemas import LOADED_RECORD, STATE
-from feedloom.scratch import materialize
+from feedloom.scratch import materialize, temporary_scratch
 from feedloom.sinks.files import read_parquet, write_parquet
 from feedloom.sinks.tables import BATCH_ID, BatchTable
 from feedloom.storage import Location
@@ -69,6 +69,7 @@ class EnrichedRecords:
     def _part(self, name: str, number: int) -> Location:
         return self._location / name / f"load_{number}"
 
+    @temporary_scratch()
     def _apply(self, lines: DataFrame, pending: DataFrame, load: str | None) -> None:
         spark, number = lines.sparkSession, self._loads.next_batch()
         new_states = materialize(master_lines.current_states(lines))
@@ -78,12 +79,15 @@ class EnrichedRecords:
             return
         states = self._update("states", STATE, new_states, number)
         customers = self._update("customers", _CUSTOMER, new_customers, number)
-        looked_up = _with_lines(pending, states, customers)
+        # Both outputs come from this join, which shuffles whole records once the customers are too many to broadcast.
+        looked_up = materialize(_with_lines(pending, states, customers), "looked_up")
         matches = F.isnotnull("state") & F.isnotnull("customer")
         changes = looked_up.where(matches).select(*LOADED_RECORD.names, "state.*", "customer.*")
         changes = changes.withColumn("outcome", F.lit("released"))
         if number > 1:
-            changes = changes.unionByName(_corrected(self.enriched(), new_states, new_customers))
+            changed_states = self._changed("states", STATE, new_states, number)
+            changed_customers = self._changed("customers", _CUSTOMER, new_customers, number)
+            changes = changes.unionByName(_corrected(self.enriched(), changed_states, changed_customers))
         still_pending = looked_up.where(~matches).select(*LOADED_RECORD.names)
         run_together(
             spark,
@@ -99,6 +103,12 @@ class EnrichedRecords:
             new = new.unionByName(earlier.join(new, schema.names[0], "left_anti"))
         return write_parquet(new, self._part(name, number))
 
+    def _changed(self, name: str, schema: StructType, new: DataFrame, number: int) -> DataFrame:
+        """The new lines that give a known key other values. No other line can correct an enriched record."""
+        key, *values = schema.names
+        earlier = read_parquet(self._part(name, number - 1), schema).select(key, F.struct(*values).alias("earlier"))
+        return materialize(new.join(earlier, key).where(F.struct(*values) != F.col("earlier")).drop("earlier"))
+
 
 def _with_lines(records: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the structs `state` and `customer`, each null if the record has no such line."""

@@ -1,10 +1,12 @@
 """Stored tables of records and customers. All records and master lines here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.errors import InputError
 from feedloom.operators.enrichment import CountedMaster
 from feedloom.operators.feed_lines import csv_records
+from feedloom.plans.master import enriched_records
 from feedloom.plans.master.customer_table import CustomerTable
 from feedloom.plans.master.enriched_records import EnrichedRecords
 from feedloom.plans.master.splitting import split_by_field_count
@@ -156,6 +158,22 @@ def test_late_master_files_release_and_correct_records_once(spark, output, tmp_p
     assert rows_of(stored.enriched(), "outcome", "statedesc") == [("corrected", "New Axland")] * 3
 
 
+def test_a_load_joins_records_once_and_corrects_only_from_changed_lines(spark, output, monkeypatch):
+    reads, lookups, correct = spark.sparkContext.accumulator(0), [], enriched_records._corrected
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    records = loaded_records(spark, *(record_line(custnum=number) for number in (7, 8, 9))).where(counted())
+    known = ["AX,Axland", "7,Ada,Bel,40,Pilot", "8,Cy,Dorn,,Cook"]
+    stored = EnrichedRecords(output)
+    stored.start(records, master(spark, *known))
+    assert reads.value == 3
+    monkeypatch.setattr(
+        enriched_records, "_corrected", lambda rows, *new: lookups.extend(map(rows_of, new)) or correct(rows, *new)
+    )
+    stored.refresh(master(spark, *known, "7,Ada,Bel,,Pilot", "9,Eli,Fay,30,Nurse"))
+    assert lookups == [[], [("7", None, "Pilot")]]
+    assert rows_of(stored.outcomes(), "record_id", "outcome") == [(1, "corrected"), (2, "unchanged"), (3, "released")]
+
+
 def test_master_split_delivers_three_outputs(spark, output):
     parts = split_by_field_count(master(spark, "AX,Axland", "7,Ada,Bel,40,", " ", "a,b,c"), output)
     assert {file.parent.name for file in data_files(output.path)} == {"kind=customer", "kind=state", "kind=reject"}
