@@ -5,7 +5,8 @@ example of a block can score. A query visits the blocks in the order of their bo
 can't beat its neighbours so far (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
 
 The bounds of a query with many terms rule out next to nothing. Such a query, and any that is still unsettled after a
-few blocks, is scored against all blocks in one pass over its lists, the longest of them by a matrix product.
+few blocks, is scored against all blocks in one pass over its lists, the longest of them by a matrix product. That product
+is taken in single precision, and again exactly for every example that its error leaves a chance.
 """
 
 from collections.abc import Iterator
@@ -39,26 +40,35 @@ class SparseVectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Only the stretches of a list that hold postings are stored, so the index is small for any number of terms."""
+    """Only the stretches of a list that hold postings are stored, so the index is small for any number of terms.
+
+    Weights are kept in the type they come in, and positions in the narrowest type that holds them.
+    """
 
     def __init__(self, examples: SparseVectors, term_count: int, block_examples: int = BLOCK_EXAMPLES):
         # Examples with the same heaviest term share blocks, which keeps the bounds of all other blocks low.
         filled = np.flatnonzero(np.diff(examples.offsets))
-        heaviest = np.lexsort((-examples.weights, owners_of(examples.offsets)))[examples.offsets[filled]]
+        maxima = np.maximum.reduceat(examples.weights, examples.offsets[filled])
+        peaks = np.flatnonzero(examples.weights == maxima.repeat(np.diff(examples.offsets)[filled]))
+        heaviest = peaks[peaks.searchsorted(examples.offsets[filled])]
         order = filled[np.lexsort((-examples.weights[heaviest], examples.terms[heaviest]))]
         self._width, self._blocks = block_examples, -(-len(order) // block_examples)
         self._examples = np.full((self._blocks, block_examples), NOBODY)
         self._examples.flat[: len(order)] = order
 
         posted = examples.take(order)
-        seats = owners_of(posted.offsets).astype(np.int32)
-        stretches = posted.terms * self._blocks + seats // block_examples
+        seats = _narrowed(np.arange(len(order))).repeat(np.diff(posted.offsets))
+        self._key_type = np.min_scalar_type(-1 - (term_count + 1) * max(1, self._blocks))
+        stretches = posted.terms.astype(self._key_type) * self._blocks
+        stretches += (np.arange(len(order)) // block_examples).astype(self._key_type).repeat(np.diff(posted.offsets))
         by_stretch = np.argsort(stretches, kind="stable")
-        self._seats, self._weights = seats[by_stretch], posted.weights[by_stretch]
-        self._stretches, lengths = np.unique(stretches, return_counts=True)
-        self._stretch_offsets = offsets_of(lengths)
-        self._maxima = np.maximum.reduceat(self._weights, self._stretch_offsets[:-1])
-        self._list_offsets = np.searchsorted(self._stretches, np.arange(term_count + 1) * self._blocks)
+        self._seats, self._weights, stretches = seats[by_stretch], posted.weights[by_stretch], stretches[by_stretch]
+        del posted, by_stretch
+        firsts = np.flatnonzero(np.diff(stretches, prepend=self._key_type.type(-1)))
+        self._stretches, self._stretch_offsets = stretches[firsts], _narrowed(np.append(firsts, len(seats)))
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        lists = np.arange(term_count + 1, dtype=self._key_type) * self._blocks
+        self._list_offsets = _narrowed(self._stretches.searchsorted(lists))
 
     def search(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the `count` examples with the greatest dot products, best first, and those products.
@@ -76,11 +86,10 @@ class BlockMaxIndex:
             rows = short[run]
             nearest[rows], products[rows], searching = self._search_some(queries.take(rows), count)
             unsettled[rows[searching]] = True
-        rows, last = np.flatnonzero(unsettled), -min(count, self._examples.size)
-        for row, scores in zip(rows, self._score_all(queries, rows)):
-            rivals = np.flatnonzero(scores >= max(np.partition(scores, last)[last], np.finfo(float).tiny))
-            best = rivals[np.argsort(-scores[rivals], kind="stable")[:count]]
-            nearest[row, : len(best)], products[row, : len(best)] = self._examples.flat[best], scores[best]
+        rows, examples = np.flatnonzero(unsettled), self._examples.ravel()
+        for row, (rivals, scores) in zip(rows, self._score_all(queries, rows, count)):
+            best = (-scores).argsort(kind="stable")[:count]
+            nearest[row, : len(best)], products[row, : len(best)] = examples[rivals[best]], scores[best]
         return nearest, products
 
     def _search_some(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,35 +119,60 @@ class BlockMaxIndex:
     def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with the examples of its block, from that block's stretch of each list."""
         askers = owners_of(queries.offsets)
-        wanted = queries.terms * self._blocks + blocks[askers]
+        wanted = queries.terms.astype(self._key_type) * self._blocks + blocks[askers].astype(self._key_type)
         starts, ends = (self._stretch_offsets[self._stretches.searchsorted(wanted, side)] for side in ("left", "right"))
         postings, asked = ranges(starts, ends - starts), owners_of(offsets_of(ends - starts))
         cells = askers[asked] * self._width + self._seats[postings] % self._width
         gains = queries.weights[asked] * self._weights[postings]
         return np.bincount(cells, gains, len(blocks) * self._width).reshape(len(blocks), self._width)
 
-    def _score_all(self, queries: SparseVectors, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each of the given queries, its dot products with all examples, in the order of the index."""
-        list_starts, dense_rows, dense_lists = self._whole_lists
-        step = max(1, _SCORES_AT_ONCE // max(dense_lists.shape))
+    def _score_all(self, queries: SparseVectors, rows: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each of the given queries, the seats that may be among its `count` best, in order, and their products."""
+        list_starts, columns, rounded, remainders = self._whole_lists
+        # No weight is negative, so the error of a sum is at most a share of that sum.
+        margin = 1 - 2 * (rounded.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        step = max(1, _SCORES_AT_ONCE // max(rounded.shape))
         for first in range(0, len(rows), step):
             terms, weights, offsets = queries.take(rows[first : first + step])
-            is_dense = dense_rows[terms] >= 0
-            asked = np.zeros((len(offsets) - 1, len(dense_lists)))
-            asked[owners_of(offsets)[is_dense], dense_rows[terms[is_dense]]] = weights[is_dense]
-            starts = list_starts[terms]
+            is_dense = columns[terms] >= 0
+            asked = np.zeros((len(offsets) - 1, rounded.shape[1]))
+            asked[owners_of(offsets)[is_dense], columns[terms[is_dense]]] = weights[is_dense]
+            starts = list_starts[terms].astype(np.int64)
             lengths = np.where(is_dense, 0, list_starts[terms + 1] - starts)
-            for scores, own in zip(asked @ dense_lists, map(slice, offsets[:-1], offsets[1:])):
-                postings = ranges(starts[own], lengths[own])
-                gains = np.repeat(weights[own], lengths[own]) * self._weights[postings]
-                yield scores + np.bincount(self._seats[postings], gains, len(scores))
+            is_read = lengths > 0
+            starts, lengths, weights = starts[is_read], lengths[is_read], weights[is_read].astype(float)
+            offsets, passed = offsets_of(is_read)[offsets], offsets_of(lengths)
+            shifts = starts - passed[:-1] + passed[offsets[:-1]].repeat(np.diff(offsets))
+            counting, bounds = np.arange(np.diff(passed[offsets]).max()), offsets.tolist()
+            for exact, rough, own in zip(asked, asked.astype(np.float32) @ rounded.T, map(slice, bounds, bounds[1:])):
+                postings, gains = shifts[own].repeat(lengths[own]), weights[own].repeat(lengths[own])
+                postings += counting[: len(postings)]
+                gains *= self._weights.take(postings)
+                scores = np.zeros(len(rough))
+                np.add.at(scores, self._seats.take(postings), gains)
+                rough += scores.astype(np.float32)
+                # Each column's best is an example of its own, so at least `count` examples reach the bar.
+                leaders = rough.reshape(self._blocks, self._width).max(axis=0) if count <= self._width else rough
+                bar = np.partition(leaders, -count)[-count] if count <= len(leaders) else 0
+                rivals = (rough > bar * margin).nonzero()[0]
+                yield rivals, scores[rivals] + np.add(rounded[rivals], remainders[rivals], dtype=float) @ exact
 
     @cached_property
-    def _whole_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each term's postings start, its row in the matrix of long lists or -1, and that matrix."""
+    def _whole_lists(self) -> tuple[np.ndarray, ...]:
+        """Where each term's postings start, its column among the long lists or -1, and those lists in two parts.
+
+        The first is in single precision, and the second holds what that rounds away.
+        """
         starts = self._stretch_offsets[self._list_offsets]
         is_long = np.diff(starts) >= _DENSE_FROM_SHARE * self._examples.size
-        postings, offsets = take_rows(starts, np.flatnonzero(is_long))
-        matrix = np.zeros((len(offsets) - 1, self._examples.size))
-        matrix[owners_of(offsets), self._seats[postings]] = self._weights[postings]
-        return starts, np.where(is_long, np.cumsum(is_long, dtype=np.int32) - 1, -1), matrix
+        rounded = np.zeros((self._examples.size, is_long.sum()), np.float32)
+        remainders = np.zeros(rounded.shape, np.int8 if self._weights.dtype == np.int32 else float)
+        for column, own in enumerate(map(slice, starts[:-1][is_long], starts[1:][is_long])):
+            seats, weights = self._seats[own], self._weights[own]
+            rounded[seats, column], remainders[seats, column] = weights, weights - weights.astype(np.float32)
+        return starts, _narrowed(np.where(is_long, np.cumsum(is_long, dtype=np.int32) - 1, -1)), rounded, remainders
+
+
+def _narrowed(positions: np.ndarray) -> np.ndarray:
+    """The same numbers, none below -1, in the smallest signed type."""
+    return positions.astype(np.min_scalar_type(-1 - int(positions.max(initial=0))))

@@ -91,6 +91,26 @@ def test_size_of_the_index_follows_its_postings_and_not_its_terms():
     assert index.search(vectors.take(np.array([0, 19_999])), 2)[0].tolist() == [[0, NOBODY], [19_999, NOBODY]]
 
 
+def test_index_tells_apart_what_single_precision_cannot():
+    draw = np.random.default_rng(4)
+    indexed, asked = draw.integers(2**26, 2**26 + 8, (300, 40), np.int32), draw.integers(1, 9, (50, 40))
+    nearest, products = BlockMaxIndex(sparse(indexed), 40).search(sparse(asked), 5)
+    assert np.array_equal(products, -np.sort(-asked @ indexed.T)[:, :5])
+    assert np.array_equal(products, np.take_along_axis(asked @ indexed.T, nearest, 1))
+
+
+def test_long_queries_score_only_a_few_examples_in_full():
+    draw = np.random.default_rng(5)
+    vectors = sparse(draw.integers(1, 2**20, (2000, 40), np.int32))
+    finalists = BlockMaxIndex(vectors, 40)._score_all(vectors, np.arange(50), 5)
+    assert [5 <= len(rivals) < 20 for rivals, _ in finalists] == [True] * 50
+
+
+def test_index_takes_few_bytes_for_each_posting():
+    vectors = SparseVectors(np.arange(80_000) % 4000, np.full(80_000, 2**22, np.int32), np.arange(0, 80_001, 40))
+    assert len(pickle.dumps(BlockMaxIndex(vectors, 4000))) < 20 * 80_000
+
+
 def test_each_of_thousands_of_rare_insults_is_learned(spark):
     toxic = [(n, f"grub{n % 1500} remark{n} vex{n % 1500}") for n in range(-1500, 6000)]
     clean = [(n, f"kind remark{n}") for n in range(6000, 18_000)]
