@@ -39,14 +39,19 @@ def map_portions(
                 yield batch[some]
 
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         yield from run(portions(batches))
-        # A worker outlives its task, and would otherwise keep the memory of its busiest moment.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(run_and_release, schema)
 
 
+def release_memory() -> None:
+    """A worker outlives its task, and would otherwise keep the memory of its busiest moment or of a dropped model."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     docs: DataFrame, kernel: TextKernel, added: str, carry: Sequence[Column | str] = ("doc_id",)
 ) -> DataFrame:

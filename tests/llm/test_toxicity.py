@@ -5,14 +5,16 @@ import os
 import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedloom.llm import queries
 from feedloom.llm.block_max import NOBODY, BlockMaxIndex, SparseVectors
-from feedloom.llm.toxicity import Neighbours, drop_toxic, score_toxicity
+from feedloom.llm.toxicity import Jury, Neighbours, drop_toxic, score_toxicity
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sql_rows
 
@@ -111,6 +113,18 @@ def test_index_takes_few_bytes_for_each_posting():
     assert len(pickle.dumps(BlockMaxIndex(vectors, 4000))) < 20 * 80_000
 
 
+def test_a_task_holds_the_indexed_examples_in_few_bytes_for_each_posting():
+    terms = (np.arange(200_000) % 5000).reshape(2000, 100).tolist()
+    counts = [[1] * 100] * 2000
+    examples = pa.record_batch({"doc_id": range(2000), "label": [0] * 2000, "terms": terms, "counts": counts})
+    jury = Jury(pa.array(["(pairs)"]), np.ones(5000), [examples], 15)
+    tracemalloc.start()
+    jury.votes_of_the_others(examples[:1])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 22 * 200_000
+
+
 def test_each_of_thousands_of_rare_insults_is_learned(spark):
     toxic = [(n, f"grub{n % 1500} remark{n} vex{n % 1500}") for n in range(-1500, 6000)]
     clean = [(n, f"kind remark{n}") for n in range(6000, 18_000)]
