@@ -5,8 +5,8 @@ example of a block can score. A query visits the blocks in the order of their bo
 can't beat its neighbours so far (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
 
 The bounds of a query with many terms rule out next to nothing. Such a query, and any that is still unsettled after a
-few blocks, is scored against all blocks in one pass over its lists, the longest of them by a matrix product. That product
-is taken in single precision, and again exactly for every example that its error leaves a chance.
+few blocks, is scored against all blocks in one pass over its lists, the longest of them by a matrix product. That
+product is taken in single precision, and again exactly for every example that its error leaves a chance.
 """
 
 from collections.abc import Iterator
