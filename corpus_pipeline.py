@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop what is toxic or copied, mix the sources, then pack.
 
 Each stage takes what the one before it kept. Its result is stored in the shared checkpoint folder and read again, so
-a lost executor never makes an earlier stage run twice.
+a lost executor never makes an earlier stage run twice. Some stages need much memory in the JVM and others in Python,
+so each starts by having the executors give back what they still hold; otherwise those needs would add up.
 """
 
 from functools import partial
@@ -9,31 +10,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm import exact_dedup, minhash, mixing, queries, toxicity
+from feedloom.llm.tasks import release_executor_memory
 from feedloom.scratch import materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples vote them toxic."""
+    release_executor_memory(spark)
     return toxicity.drop_toxic(docs, queries.training_labels(spark, sf_dir, "toxic"), queries.TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
+    release_executor_memory(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    release_executor_memory(spark)
     return minhash.drop_near_duplicates(docs, minhash.MinHash(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents until each source has its share of the words. Repeats keep their id."""
+    release_executor_memory(spark)
     return mixing.mix(docs, queries.standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, into sequences."""
+    release_executor_memory(spark)
     return queries.standard_packing(docs)
 
 

@@ -1,6 +1,8 @@
 """Running array code inside Spark tasks, on portions of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,8 +51,26 @@ def map_portions(
 
 def release_memory() -> None:
     """A worker outlives its task, and would otherwise keep the memory of its busiest moment or of a dropped model."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    # NumPy's arrays lie in the C library's heap, which Arrow doesn't reach. glibc returns its gaps only when asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def release_executor_memory(spark: SparkSession) -> None:
+    """Have the executors give back what earlier jobs left, by one short task per core. A busy one may get none.
+
+    A JVM keeps the heap of its largest shuffle until a full collection, and an idle Python worker keeps the models of
+    its last task until it gets another. Both count against the memory that the next job's workers need.
+    """
+
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        release_memory()
+
+    cores = spark.sparkContext.defaultParallelism
+    collect_garbage = F.java_method(F.lit("java.lang.System"), F.lit("gc")).alias("collected")
+    spark.range(cores, numPartitions=cores).select(collect_garbage).mapInArrow(release, "collected string").collect()
 
 
 def map_texts(

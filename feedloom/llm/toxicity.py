@@ -89,6 +89,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Neighbours = Ne
         documents = counted.count()
         weights = _term_weights(counted, documents, len(terms), len(telling))
         jury = share(spark, Jury(telling, weights, _in_parts(examples, settings.max_postings), settings.voters))
+        release_memory()
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in _portions(batches):
@@ -254,6 +255,7 @@ def _in_parts(examples: DataFrame, postings: int) -> Iterator[pa.RecordBatch]:
     for run in row_slices(offsets_of([size for _, size in sizes]), postings):
         part = examples.where(F.col("digest").between(F.lit(sizes[run][0].digest), F.lit(sizes[run][-1].digest)))
         table = part.drop("unseen").toArrow().sort_by("digest")
+        release_memory()
         yield pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 

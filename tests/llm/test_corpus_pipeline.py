@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -51,5 +52,18 @@ def test_long_concatenations_of_clean_documents_survive_the_toxicity_stage(spark
     assert corpus_pipeline.drop_toxic(spark, corpus, folder).where("doc_id < 0").count() == len(joined) >= 4
 
 
+def test_packing_starts_without_the_heap_that_earlier_stages_left(spark):
+    def full_collections() -> int:
+        collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+        interface = spark._jvm.java.lang.Class.forName("java.lang.management.GarbageCollectorMXBean")
+        name, count = (interface.getMethod(method, None) for method in ("getName", "getCollectionCount"))
+        return sum(count.invoke(one, None) for one in collectors if re.search("Old|MarkSweep", name.invoke(one, None)))
+
+    docs, before = documents(spark, ODD_ROWS), full_collections()
+    pieces = dict(corpus_pipeline.STAGES)["packing"](spark, docs, "")
+    assert full_collections() > before
+    assert pieces.count() == len(ODD_ROWS)
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
