@@ -15,13 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from feedloom.llm.arrays import offsets_of, owners_of, ranges, row_slices, take_rows
+from feedloom.llm.arrays import offsets_of, owners_of, ranges, row_slices, row_sums, take_rows
 
 BLOCK_EXAMPLES = 64
 NOBODY = -1
 
 _QUERY_TERMS_AT_ONCE = 8192
 _SCORES_AT_ONCE = 1_000_000
+_POSTINGS_AND_SUMS_AT_ONCE = 250_000
+_PAGE_POSTINGS = 16
 
 # These only choose between two exact ways of searching.
 _TERMS_WORTH_BOUNDING = 32
@@ -69,6 +71,8 @@ class BlockMaxIndex:
         self._maxima = np.maximum.reduceat(self._weights, firsts)
         lists = np.arange(term_count + 1, dtype=self._key_type) * self._blocks
         self._list_offsets = _narrowed(self._stretches.searchsorted(lists))
+        last_page = (0, -len(seats) % _PAGE_POSTINGS)
+        self._seats, self._weights = np.pad(self._seats, last_page), np.pad(self._weights, last_page)
 
     def search(self, queries: SparseVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the `count` examples with the greatest dot products, best first, and those products.
@@ -134,28 +138,45 @@ class BlockMaxIndex:
         step = max(1, _SCORES_AT_ONCE // max(rounded.shape))
         for first in range(0, len(rows), step):
             terms, weights, offsets = queries.take(rows[first : first + step])
-            is_dense = columns[terms] >= 0
+            places, starts = columns.take(terms), list_starts.take(terms).astype(np.int64)
+            lengths = list_starts.take(terms + 1) - starts
+            dense, read = np.flatnonzero(places >= 0), np.flatnonzero((places < 0) & (lengths > 0))
             asked = np.zeros((len(offsets) - 1, rounded.shape[1]))
-            asked[owners_of(offsets)[is_dense], columns[terms[is_dense]]] = weights[is_dense]
-            starts = list_starts[terms].astype(np.int64)
-            lengths = np.where(is_dense, 0, list_starts[terms + 1] - starts)
-            is_read = lengths > 0
-            starts, lengths, weights = starts[is_read], lengths[is_read], weights[is_read].astype(float)
-            offsets, passed = offsets_of(is_read)[offsets], offsets_of(lengths)
-            shifts = starts - passed[:-1] + passed[offsets[:-1]].repeat(np.diff(offsets))
-            counting, bounds = np.arange(np.diff(passed[offsets]).max()), offsets.tolist()
-            for exact, rough, own in zip(asked, asked.astype(np.float32) @ rounded.T, map(slice, bounds, bounds[1:])):
-                postings, gains = shifts[own].repeat(lengths[own]), weights[own].repeat(lengths[own])
-                postings += counting[: len(postings)]
-                gains *= self._weights.take(postings)
-                scores = np.zeros(len(rough))
-                np.add.at(scores, self._seats.take(postings), gains)
-                rough += scores.astype(np.float32)
+            asked[owners_of(dense.searchsorted(offsets)), places[dense]] = weights[dense]
+            from_long_lists = asked.astype(np.float32) @ rounded.T
+            from_short_lists = self._score_lists(starts[read], lengths[read], weights[read], read.searchsorted(offsets))
+            for run, scores in from_short_lists:
+                rough = from_long_lists[run] + scores.astype(np.float32)
                 # Each column's best is an example of its own, so at least `count` examples reach the bar.
-                leaders = rough.reshape(self._blocks, self._width).max(axis=0) if count <= self._width else rough
-                bar = np.partition(leaders, -count)[-count] if count <= len(leaders) else 0
-                rivals = (rough > bar * margin).nonzero()[0]
-                yield rivals, scores[rivals] + np.add(rounded[rivals], remainders[rivals], dtype=float) @ exact
+                leaders = rough.reshape(-1, self._blocks, self._width).max(axis=1) if count <= self._width else rough
+                bars = np.partition(leaders, -count)[:, -count, None] if count <= leaders.shape[1] else 0
+                for exact, own, has_chance in zip(asked[run], scores, rough > bars * margin):
+                    rivals = has_chance.nonzero()[0]
+                    rest = rounded.take(rivals, axis=0).dot(exact) + remainders.take(rivals, axis=0).dot(exact)
+                    yield rivals, own[rivals] + rest
+
+    def _score_lists(
+        self, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of queries, and their products with every seat from the lists that `offsets` deals out to them.
+
+        Postings are copied a page at a time. Those of other lists on a list's first and last page get the weight 0.
+        """
+        seat_pages, weight_pages = (values.reshape(-1, _PAGE_POSTINGS) for values in (self._seats, self._weights))
+        before, after = starts % _PAGE_POSTINGS, -(starts + lengths) % _PAGE_POSTINGS
+        first_pages, page_counts = starts // _PAGE_POSTINGS, (before + lengths + after) // _PAGE_POSTINGS
+        spans, factors = np.column_stack([before, lengths, after]), np.zeros((len(starts), 3))
+        factors[:, 1] = weights
+        copied = row_sums(page_counts, offsets) * _PAGE_POSTINGS
+        for run in row_slices(offsets_of(copied + self._examples.size), _POSTINGS_AND_SUMS_AT_ONCE):
+            lists = slice(offsets[run.start], offsets[run.stop])
+            pages = ranges(first_pages[lists], page_counts[lists])
+            seats, gains = seat_pages.take(pages, axis=0).ravel(), factors[lists].repeat(spans[lists].ravel())
+            gains *= weight_pages.take(pages, axis=0).ravel()
+            scores, bounds = np.zeros((run.stop - run.start, self._examples.size)), offsets_of(copied[run]).tolist()
+            for sums, own in zip(scores, map(slice, bounds, bounds[1:])):
+                np.add.at(sums, seats[own], gains[own])
+            yield run, scores
 
     @cached_property
     def _whole_lists(self) -> tuple[np.ndarray, ...]:

@@ -225,10 +225,19 @@ def _distinct_words(texts: pa.Array) -> list[pa.Array]:
     return [pack_lists(words.spellings.take(numbers), offsets)]
 
 
+def _term_numbers(spellings: pa.Array, terms: pa.Array) -> np.ndarray:
+    """Each distinct spelling's place among the terms, or -1."""
+    # Arrow builds a hash table of the second argument in every call, and a portion has far fewer words than the model.
+    places = pc.index_in(terms, spellings).fill_null(-1).to_numpy()
+    numbers, used = np.full(len(spellings), -1, np.int32), np.flatnonzero(places >= 0)
+    numbers[places[used]] = used
+    return numbers
+
+
 def _count_terms(texts: pa.Array, terms: pa.Array, telling_count: int) -> list[pa.Array]:
     words = _words(texts)
     spelled, counts, offsets = _tally(words.numbers, owners_of(words.offsets), len(texts))
-    numbers = pc.index_in(words.spellings, terms).fill_null(-1).to_numpy()[spelled]
+    numbers = _term_numbers(words.spellings, terms)[spelled]
     is_term = numbers >= 0
     unseen = pa.StructArray.from_arrays([words.spellings.take(spelled[~is_term]), counts[~is_term]], ["word", "times"])
     unseen = pack_lists(unseen, offsets_of(~is_term)[offsets])

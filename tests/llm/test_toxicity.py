@@ -10,11 +10,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from feedloom.llm import queries
 from feedloom.llm.block_max import NOBODY, BlockMaxIndex, SparseVectors
-from feedloom.llm.toxicity import Jury, Neighbours, drop_toxic, score_toxicity
+from feedloom.llm.toxicity import Jury, Neighbours, _count_terms, drop_toxic, score_toxicity
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sql_rows
 
@@ -108,6 +109,35 @@ def test_long_queries_score_only_a_few_examples_in_full():
     assert [5 <= len(rivals) < 20 for rivals, _ in finalists] == [True] * 50
 
 
+def test_long_queries_fetch_many_postings_at_a_time_and_count_only_their_own():
+    fetches = []
+
+    class Watched(np.ndarray):
+        def take(self, places, axis=None):
+            fetches.append(len(places))
+            return np.asarray(self).take(places, axis)
+
+    draw = np.random.default_rng(6)
+    indexed = draw.integers(1, 99, (4001, 300)) * (draw.random((4001, 300)) < np.linspace(0, 0.07, 300))
+    asked = draw.integers(1, 99, (200, 300)) * (draw.random((200, 300)) < 0.3)
+    index = BlockMaxIndex(sparse(indexed), 300)
+    index._weights = index._weights.view(Watched)
+    nearest, products = index.search(sparse(asked), 5)
+    exact = asked @ indexed.T
+    assert np.array_equal(products, -np.sort(-exact)[:, :5])
+    assert np.array_equal(products, np.take_along_axis(exact, nearest, 1))
+    assert 0 < sum(fetches) < (asked > 0).sum(axis=0) @ (indexed > 0).sum(axis=0) / 5
+
+
+def test_counting_a_few_words_builds_no_lookup_table_of_all_terms(monkeypatch):
+    terms, tables, index_in = pa.array(["(pairs)", *(f"word{n}" for n in range(1, 50_000))]), [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda values, known: tables.append(len(known)) or index_in(values, known))
+    numbers, counts, unseen = _count_terms(pa.array(["Word49999, word2 other word1 word2", "", "other"]), terms, 3)
+    assert numbers.to_pylist() == [[0, 1, 2, 49_999], [], []] and counts.to_pylist() == [[1, 1, 2, 1], [], []]
+    assert unseen.to_pylist() == [[{"word": "other", "times": 1}], [], [{"word": "other", "times": 1}]]
+    assert sum(tables) < 10
+
+
 def test_index_takes_few_bytes_for_each_posting():
     vectors = SparseVectors(np.arange(80_000) % 4000, np.full(80_000, 2**22, np.int32), np.arange(0, 80_001, 40))
     assert len(pickle.dumps(BlockMaxIndex(vectors, 4000))) < 20 * 80_000
