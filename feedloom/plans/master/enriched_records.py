enrichment_master_refresh: write each load's results once

Symptom: Every load stored its joined records in a scratch table, then read that twice and wrote it again only to part enriched from pending records; the first load's master took the same detour.
Evidence: With 1.6 million records, parting them read 4,181,498 of the query's 14,981,304 rows, and their scratch copies were 66 of the 154 MB written.
Fix: The join now fills both folders in one unsorted write (write_apart), and the first load goes straight to its place and is read back without merging in later loads that don't exist; folder names and results are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 852 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2756 -> 2432 s, shuffle 18.29 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 18.47 -> 10.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 872 -> 808 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.67 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -11,7 +11,7 @@ from feedloom.operators.joins import join_lookup
 from feedloom.operators.ordering import latest_per_key
 from feedloom.schemas import LOADED_RECORD, STATE
 from feedloom.scratch import materialize, temporary_scratch
-from feedloom.sinks.files import read_parquet, write_parquet
+from feedloom.sinks.files import read_parquet, write_apart, write_parquet
 from feedloom.sinks.tables import BATCH_ID, BatchTable
 from feedloom.storage import Location
 
@@ -52,6 +52,8 @@ class EnrichedRecords:
         """The matched records. `outcome` says whether the last load released them, corrected them or did neither."""
         last = self._last_load()
         rows = self._changes.read_with_batch_id(before=last + 1)
+        if last == 1:
+            return rows.drop(BATCH_ID)
         first, later = rows.where(F.col(BATCH_ID) == 1), rows.where(F.col(BATCH_ID) > 1)
         changed = latest_per_key(later, ["record_id"], [BATCH_ID], later.drop("record_id", BATCH_ID).columns)
         current = join_lookup(first, later.select("record_id"), ["record_id"], "left_anti").unionByName(changed)
@@ -72,28 +74,28 @@ class EnrichedRecords:
     @temporary_scratch()
     def _apply(self, lines: DataFrame, pending: DataFrame, load: str | None) -> None:
         spark, number = lines.sparkSession, self._loads.next_batch()
-        new_states = materialize(master_lines.current_states(lines))
-        new_customers = materialize(master_lines.current_customers(lines, "age", "profession").toDF(*_CUSTOMER.names))
-        load = load or master_lines.fingerprint(lines, new_states, new_customers)
-        if self._loads.read(before=number).where(F.col("load") == load).count():
-            return
-        states = self._update("states", STATE, new_states, number)
-        customers = self._update("customers", _CUSTOMER, new_customers, number)
-        # Both outputs come from this join, which shuffles whole records once the customers are too many to broadcast.
-        looked_up = materialize(_with_lines(pending, states, customers), "looked_up")
-        matches = F.isnotnull("state") & F.isnotnull("customer")
-        changes = looked_up.where(matches).select(*LOADED_RECORD.names, "state.*", "customer.*")
-        changes = changes.withColumn("outcome", F.lit("released"))
+        new_states = master_lines.current_states(lines)
+        new_customers = master_lines.current_customers(lines, "age", "profession").toDF(*_CUSTOMER.names)
         if number > 1:
-            changed_states = self._changed("states", STATE, new_states, number)
-            changed_customers = self._changed("customers", _CUSTOMER, new_customers, number)
-            changes = changes.unionByName(_corrected(self.enriched(), changed_states, changed_customers))
-        still_pending = looked_up.where(~matches).select(*LOADED_RECORD.names)
-        run_together(
+            new_states, new_customers = materialize(new_states), materialize(new_customers)
+            load = load or master_lines.fingerprint(lines, new_states, new_customers)
+            if self._loads.read(before=number).where(F.col("load") == load).count():
+                return
+        states, customers = run_together(
             spark,
-            lambda: self._changes.write(changes, number),
-            lambda: write_parquet(still_pending, self._part("pending", number)),
+            lambda: self._update("states", STATE, new_states, number),
+            lambda: self._update("customers", _CUSTOMER, new_customers, number),
         )
+        # The first load repeats nothing and is all of the stored master, so it takes its name from that.
+        load = load or master_lines.fingerprint(lines, states, customers)
+        records = _released_or_pending(pending, states, customers)
+        if number > 1:
+            changed_states = self._changed("states", STATE, new_states, number)
+            changed_customers = self._changed("customers", _CUSTOMER, new_customers, number)
+            records = records.unionByName(_corrected(self.enriched(), changed_states, changed_customers))
+        kind = F.when(F.col("outcome") == "pending", "pending").otherwise("enriched")
+        targets = {"pending": self._part("pending", number), "enriched": self._changes.folder(number)}
+        write_apart(records.withColumn("kind", kind), "kind", targets)
         self._loads.write(spark.range(1, numPartitions=1).select(F.lit(load).alias("load")), number)
 
     def _update(self, name: str, schema: StructType, new: DataFrame, number: int) -> DataFrame:
@@ -117,6 +119,15 @@ def _with_lines(records: DataFrame, states: DataFrame, customers: DataFrame) ->
     return join_lookup(join_lookup(records, states, ["statecode"], "left"), customers, ["custnum"], "left")
 
 
+def _released_or_pending(records: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
+    matches = F.isnotnull("state") & F.isnotnull("customer")
+    outcome = F.when(matches, "released").otherwise("pending")
+    looked_up = _with_lines(records, states, customers).withColumns(
+        {"outcome": outcome, "state": F.when(matches, F.col("state")), "customer": F.when(matches, F.col("customer"))}
+    )
+    return looked_up.select(*LOADED_RECORD.names, "outcome", "state.*", "customer.*")
+
+
 def _corrected(enriched: DataFrame, new_states: DataFrame, new_customers: DataFrame) -> DataFrame:
     state, customer = F.struct("statedesc"), F.struct("age", "profession")
     updated = _with_lines(enriched, new_states, new_customers).withColumns(

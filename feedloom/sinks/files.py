@@ -1,14 +1,16 @@
 """Exports to folders of files, each with the reader that gets the rows back unchanged.
 
-Every writer takes `single_file`. That sends all rows through one task, so it is for small results only.
+Writers of one folder take `single_file`. That sends all rows through one task, so it is for small results only.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from feedloom.storage import Location
+from feedloom.storage import COMPLETION_MARKER, Location, OwnFolder
 
 TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,6 +27,10 @@ _TILDE_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP_SETTING = "parquet.block.size"
+_DEFAULT_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def writer(rows: DataFrame, mode: str = "overwrite", single_file: bool = False) -> DataFrameWriter:
     """A writer that marks its folder as complete whatever the cluster's default is, since restarts rely on it."""
@@ -76,6 +82,32 @@ def write_parquet(
     return read_parquet(target, rows.schema)
 
 
+def write_apart(rows: DataFrame, by: str, targets: Mapping[str, Location], file_format: str = "parquet") -> None:
+    """Replace a few folders of one file system in one pass over `rows`. They become complete in the order given.
+
+    The column `by`, which is not stored, holds the key of each row's target; keys must be fit for folder names.
+    New folders are renamed into place. One that exists, as after a stopped run, is overwritten in a pass of its own.
+    """
+    spark, first = rows.sparkSession, next(iter(targets.values()))
+    # A task's open files share the buffer that a single file would have.
+    together = writer(rows).option(_ROW_GROUP_SETTING, _row_group_bytes(spark) // len(targets)).partitionBy(by)
+    staging = OwnFolder(first.parent / f"_parts_{uuid.uuid4().hex}")
+    try:
+        with _files_kept_open(spark, len(targets)):
+            together.save(staging.location.path, file_format)
+        for key, target in targets.items():
+            part = staging.location / f"{by}={key}"
+            if part.exists() and not target.exists():
+                target.parent.make_folder()
+                part.move_to(target)
+                (target / COMPLETION_MARKER).touch()
+            else:
+                own_rows = rows.where(rows[by] == key) if part.exists() else rows.limit(0)
+                writer(own_rows.drop(by)).save(target.path, file_format)
+    finally:
+        staging.remove()
+
+
 def replace_partitions(rows: DataFrame, target: Location, partition_by: Sequence[str]) -> None:
     """Replace the Parquet partitions that `rows` have, once all tasks are done, and leave the others alone."""
     replacing = writer(gathered(rows, partition_by)).option("partitionOverwriteMode", "dynamic")
@@ -85,3 +117,19 @@ def replace_partitions(rows: DataFrame, target: Location, partition_by: Sequence
 def read_parquet(source: Location, schema: StructType) -> DataFrame:
     """The columns of `schema` in its order, whether they are kept in the files or in folder names."""
     return source.spark.read.schema(schema).parquet(source.path).select(*schema.names)
+
+
+@contextmanager
+def _files_kept_open(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task write to `count` folders at once. By default it would first sort all its rows by folder."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES_SETTING, count + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
+def _row_group_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().newHadoopConf().getLong(_ROW_GROUP_SETTING, _DEFAULT_ROW_GROUP_BYTES)

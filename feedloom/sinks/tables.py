@@ -55,6 +55,10 @@ class BatchTable:
         """The number for a new batch, from 1. It stays the same until that batch is complete."""
         return max(_complete(self.location, BATCH_ID), default=0) + 1
 
+    def folder(self, batch_id: int) -> Location:
+        """Where a batch is kept, for a write that fills other folders too. The catalog is not told of such a batch."""
+        return self.location / f"{BATCH_ID}={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int, single_file: bool = False) -> DataFrame:
         """Store one batch and return it as stored."""
         stored = self._write(rows, self.location / f"{BATCH_ID}={batch_id}", single_file)

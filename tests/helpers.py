@@ -65,6 +65,14 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "failed on purpose").isNull())
 
 
+def watch_writes(spark: SparkSession, monkeypatch) -> list[DataFrame]:
+    """A list that gets every frame that is written from now on."""
+    written, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: written.append(rows) or write(rows)))
+    return written
+
+
 def write_lines(path: Path, *lines: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines))

@@ -1,5 +1,7 @@
 """Stored tables of records and customers. All records and master lines here are made up for the tests."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from feedloom.plans.records.coverage import CoverageTable
 from feedloom.plans.records.demographics import StoredRanking
 from feedloom.plans.records.maintenance import RecordsTable, rewrite_without_copies
 from feedloom.sources.files import MASTER
+from feedloom.storage import Location
 from tests.helpers import (
     assert_estimates,
     data_files,
@@ -25,6 +28,7 @@ from tests.helpers import (
     record_line,
     rows_of,
     run_sql,
+    watch_writes,
     write_lines,
 )
 
@@ -174,6 +178,41 @@ def test_a_load_joins_records_once_and_corrects_only_from_changed_lines(spark, o
     assert rows_of(stored.outcomes(), "record_id", "outcome") == [(1, "corrected"), (2, "unchanged"), (3, "released")]
 
 
+def test_a_load_writes_its_records_once(spark, output, monkeypatch):
+    loaded = loaded_records(spark, *(record_line(custnum=number) for number in (7, 8, 9)))
+    stored, written = EnrichedRecords(output), watch_writes(spark, monkeypatch)
+    stored.start(loaded, master(spark, "AX,Axland", "7,Ada,Bel,40,Pilot"))
+    stored.refresh(master(spark, "7,Ada,Bel,41,Pilot", "8,Cy,Dorn,50,Cook"))
+    assert sum("networkname" in rows.columns for rows in written) == 2
+    folders = ["enriched/batch_id=1", "pending/load_1", "enriched/batch_id=2", "pending/load_2"]
+    held = [rows_of(spark.read.parquet((output / name).path), "record_id") for name in folders]
+    assert held == [[(1,)], [(2,), (3,)], [(1,), (2,)], [(3,)]]
+
+
+def test_a_stopped_refresh_is_finished_with_null_keys_and_repeated_ids(either_session, tmp_path, monkeypatch):
+    spark = either_session
+    lines = [*(record_line(custnum=number) for number in (7, 7, 7, 8, 9, 8, "")), record_line(statecode="")]
+    repeated_ids = F.get(F.lit([0, 1, 1, 2, 2, 3, 3, 4, 5]), F.col("record_id").cast("int")).cast("bigint")
+    loaded = loaded_records(spark, *lines).withColumn("record_id", repeated_ids)
+    stored = EnrichedRecords(Location(spark, str(tmp_path)))
+    stored.start(loaded, master(spark, "AX,Axland", ",Nowhere", "7,Ada,Bel,40,Pilot", ",No,Id,1,Cook", ""))
+    second, before = master(spark, "8,Cy,Dorn,50,Cook", "9,,,,"), rows_of(stored.outcomes())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stored._loads, "write", Mock(side_effect=InterruptedError))
+        stored.refresh(second)
+    assert rows_of(stored.outcomes()) == before
+    stored.refresh(second)
+    assert rows_of(stored.outcomes()) == [
+        (1, "unchanged", "Axland", 40, "Pilot"),
+        (1, "unchanged", "Axland", 40, "Pilot"),
+        (2, "released", "Axland", 50, "Cook"),
+        (3, "released", "Axland", None, None),
+        (4, "pending", None, None, None),
+        (5, "pending", None, None, None),
+    ]
+    assert rows_of(stored.pending()) == rows_of(loaded.where("record_id > 3"))
+
+
 def test_master_split_delivers_three_outputs(spark, output):
     parts = split_by_field_count(master(spark, "AX,Axland", "7,Ada,Bel,40,", " ", "a,b,c"), output)
     assert {file.parent.name for file in data_files(output.path)} == {"kind=customer", "kind=state", "kind=reject"}

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from feedloom.scratch import materialize, scratch_folder, temporary_scratch
 from feedloom.session import checkpoint_folder
@@ -126,3 +127,25 @@ def test_cluster_must_name_a_shared_folder():
 def test_existing_folder_cannot_be_taken_for_removal(output):
     with pytest.raises(FileExistsError):
         OwnFolder(output.make_folder())
+
+
+def test_writing_apart_takes_one_pass_and_leaves_the_session_as_it_was(spark, output):
+    session, reads = spark.newSession(), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    rows = frame(session, [(1, "odd"), (2, "even"), (3, "odd")], "number int, kind string").where(counted())
+    targets = {name: output / name for name in ("odd", "even", "neither")}
+    files.write_apart(rows, "kind", targets)
+    assert reads.value == 3
+    assert [rows_of(spark.read.parquet(target.path)) for target in targets.values()] == [[(1,), (3,)], [(2,)], []]
+    assert {folder.name: folder.is_complete() for folder in (output / "*").matches()} == dict.fromkeys(targets, True)
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_writing_apart_replaces_a_folder_only_once_all_rows_are_computed(spark, output):
+    rows, targets = frame(spark, [("x", "a"), ("y", "b")], "line string, kind string"), {k: output / k for k in "ab"}
+    files.write_text(frame(spark, [("earlier",)], "line string"), targets["a"])
+    with pytest.raises(Exception, match="failed on purpose"):
+        files.write_apart(failing(rows), "kind", targets, "text")
+    assert (output / "*").count_matches() == 1 and stored_lines(targets["a"].path) == ["earlier"]
+    files.write_apart(rows, "kind", targets, "text")
+    assert [stored_lines(target.path) for target in targets.values()] == [["x"], ["y"]]
