coverage_version_retention: share passes between versions

Symptom: Each delivery day read, shuffled and sorted the whole coverage table again, and the description read the newest version twice.
Evidence: With 1.6 million records and seven days, the merges read 5,504,387 rows and shuffled 316 MB, and the description read 2,793,197 rows and shuffled 165 MB.
Fix: CoverageTable.merge takes up to four deliveries and writes a whole version for each from one join, and describe_versions scans each kept version once; expiry follows each merge, so up to four versions beyond the kept ones are briefly on disk, not one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 824 s, shuffle 5.64 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.26 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 277 -> 268 MB; at 6 GB of input CPU 3319 -> 2710 s, shuffle 34.56 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 22.67 -> 14.21 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 849 -> 724 s, shuffle 6.28 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 277 -> 269 MB.

@@ -1,7 +1,7 @@
 """Which network each customer has with each issuer: now, over time, and how many customers an issuer keeps."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +17,11 @@ log = logging.getLogger(__name__)
 
 PAIR = ["custnum", "issuerid"]
 
+# Each delivery of a merge takes an open file in every task, and a version on disk until the next expiry.
+DELIVERIES_PER_MERGE = 4
+
 _DETAILS = ("statecode", "networkname", "networkurl")
+_VALUES = ("businessdate", *_DETAILS)
 _SCHEMA = (
     "custnum string, issuerid int, businessdate date, statecode string, networkname string, networkurl string, "
     "outcome string"
@@ -51,39 +55,41 @@ class CoverageTable:
         latest = latest_per_key(_identified(records), PAIR, ["businessdate", "record_id"], _DETAILS)
         return self._table.replace(latest.withColumn("outcome", F.lit("inserted")), None if self.versions() else 0)
 
-    def merge(self, feed_records: DataFrame) -> DataFrame:
-        """Apply the latest feed record of each pair, unless it is dated before the stored one."""
-        incoming = latest_per_key(_identified(feed_records), PAIR, ["businessdate", *DELIVERY_ORDER], _DETAILS)
-        both = self.read().alias("old").join(incoming.alias("new"), PAIR, "full")
-        old_date, new_date = F.col("old.businessdate"), F.col("new.businessdate")
-        outcome = (
-            F.when(old_date.isNull(), "inserted")
-            .when(new_date.isNull(), "untouched")
-            .when(new_date < old_date, "stale")
-            .otherwise("updated")
-        )
-        takes_new = outcome.isin("inserted", "updated")
-        values = (
-            F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-            for name in ("businessdate", *_DETAILS)
-        )
-        return self._table.replace(both.select(*PAIR, *values, outcome.alias("outcome")))
+    def merge(self, feed_records: DataFrame, *later_deliveries: DataFrame) -> DataFrame:
+        """Apply the latest feed record of each pair, unless it is dated before the stored one.
+
+        Several deliveries are applied in turn and make a version each, even empty ones, but the table is read and
+        joined only once. Give no more than `DELIVERIES_PER_MERGE` at a time.
+        """
+        deliveries = [feed_records, *later_deliveries]
+        both = self.read().join(_incoming(deliveries), PAIR, "full")
+        merged = _after_each_step(both, len(deliveries))
+        if not later_deliveries:
+            return self._table.replace(merged)
+        return self._table.replace_in_steps(merged, "step", len(deliveries))
 
 
 def describe_versions(table: CoverageTable, delivery_dates: Mapping[int, str]) -> DataFrame:
-    """Per kept version and state: its pairs, their latest date, and how many of them the newest version has changed."""
+    """Per kept version and state: its pairs, their latest date, and how many of them the newest version has changed.
+
+    A version holds a pair once, so the number of kept versions bounds each window.
+    """
 
     def numbered(version: int) -> DataFrame:
         day = F.lit(delivery_dates.get(version)).cast("date")
         return table.read(version).withColumns({"version_no": F.lit(version), "delivery_date": day})
 
-    values = F.struct("businessdate", *_DETAILS)
-    newest = table.read().select(*PAIR, values.alias("newest"))
-    compared = reduce(DataFrame.unionByName, map(numbered, table.versions())).join(newest, PAIR, "left")
+    versions = table.versions()
+    newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("version_no"))
+    whole_pair = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_current = F.first("version_no").over(whole_pair) == versions[-1]
+    for name in _VALUES:
+        is_current &= F.first(name).over(whole_pair).eqNullSafe(F.col(name))
+    compared = reduce(DataFrame.unionByName, map(numbered, versions)).withColumn("is_current", is_current)
     return compared.groupBy("version_no", "delivery_date", "statecode").agg(
         F.count("*").alias("pairs"),
         F.max("businessdate").alias("last_businessdate"),
-        F.count_if(~values.eqNullSafe(F.col("newest"))).alias("superseded"),
+        F.count_if(~F.col("is_current")).alias("superseded"),
     )
 
 
@@ -127,5 +133,37 @@ def monthly_retention(records: DataFrame) -> DataFrame:
     )
 
 
+def _incoming(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """One row per pair. `new_0`, `new_1` and so on hold the values of its latest record in each delivery, if any."""
+    steps = [rows.withColumn("step", F.lit(step)) for step, rows in enumerate(deliveries)]
+    records, values = _identified(reduce(DataFrame.unionByName, steps)), F.struct(*_VALUES)
+    latest = latest_per_key(records, [*PAIR, "step"], ["businessdate", *DELIVERY_ORDER], _DETAILS)
+    if len(steps) == 1:
+        return latest.select(*PAIR, values.alias("new_0"))
+    per_step = (F.max(F.when(F.col("step") == step, values)).alias(f"new_{step}") for step in range(len(steps)))
+    return latest.groupBy(*PAIR).agg(*per_step)
+
+
+def _after_each_step(both: DataFrame, steps: int) -> DataFrame:
+    """The table's rows after each `step`, from stored rows that are joined to the incoming ones."""
+    names, cells = [*_VALUES, "outcome"], []
+    for step in range(steps):
+        old_date, new = F.col("businessdate"), F.col(f"new_{step}")
+        outcome = (
+            F.when(old_date.isNull(), "inserted")
+            .when(new["businessdate"].isNull(), "untouched")
+            .when(new["businessdate"] < old_date, "stale")
+            .otherwise("updated")
+        )
+        takes_new = F.col("outcome").isin("inserted", "updated")
+        values = {name: F.when(takes_new, new[name]).otherwise(F.col(name)) for name in _VALUES}
+        snapshot = {f"{name}_{step}": F.col(name) for name in names}
+        both = both.withColumn("outcome", outcome).withColumns(values).withColumns(snapshot)
+        cells += [F.lit(step), *snapshot]
+    rows = both.select(*PAIR, F.stack(F.lit(steps), *cells).alias("step", *names))
+    # A new pair has no date in the steps before the one that inserts it.
+    return rows.where(F.col("businessdate").isNotNull())
+
+
 def _identified(records: DataFrame) -> DataFrame:
     return records.na.drop(subset=[*PAIR, "businessdate"])

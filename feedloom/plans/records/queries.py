@@ -1,5 +1,7 @@
 """The record jobs on a folder of input tables. Outputs go to a new folder under `spark.checkpoint.dir`."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +112,8 @@ def coverage_version_retention(spark: SparkSession, data_dir: str, keep: int = 3
     days = dict(enumerate(sorted(name for (name,) in tables.feed_lines().select(day).distinct().collect()), start=1))
     delivered = files.write_parquet(csv_records(tables.feed_lines()).withColumn("day", day), folder / "feeds", ["day"])
     table.rebuild(tables.records())
-    for name in days.values():
-        table.merge(delivered.where(F.col("day") == name))
+    for names in batched(days.values(), coverage.DELIVERIES_PER_MERGE):
+        table.merge(*(delivered.where(F.col("day") == name) for name in names))
         table.expire(keep)
     return coverage.describe_versions(table, days)
 

@@ -82,7 +82,7 @@ def write_parquet(
     return read_parquet(target, rows.schema)
 
 
-def write_apart(rows: DataFrame, by: str, targets: Mapping[str, Location], file_format: str = "parquet") -> None:
+def write_apart(rows: DataFrame, by: str, targets: Mapping[str | int, Location], file_format: str = "parquet") -> None:
     """Replace a few folders of one file system in one pass over `rows`. They become complete in the order given.
 
     The column `by`, which is not stored, holds the key of each row's target; keys must be fit for folder names.

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from feedloom.errors import InputError
 from feedloom.sinks.catalog import attach_partitioned_table, point_table_at, quote_name
-from feedloom.sinks.files import TIME_FORMATS, replace_partitions, writer
+from feedloom.sinks.files import TIME_FORMATS, replace_partitions, write_apart, writer
 from feedloom.storage import COMPLETION_MARKER, Location, OwnFolder
 
 BATCH_ID, BUCKET = "batch_id", "bucket"
@@ -152,6 +152,17 @@ class SnapshotTable:
             self._written.pop(min(self._written)).remove()
         return self.read()
 
+    def replace_in_steps(self, rows: DataFrame, by: str, steps: int) -> DataFrame:
+        """Store a few versions in one pass over `rows`, whose column `by` numbers the `steps` from 0."""
+        first = (self.version() or 0) + 1
+        targets = {step: self._folder(first + step) for step in range(steps)}
+        for step, target in targets.items():
+            if not target.exists():
+                self._written[first + step] = OwnFolder.reserve(target)
+        write_apart(rows.select(*self.schema.names, by), by, targets)
+        # The table has reached that version, so this only moves the catalog's table on and applies `keep`.
+        return self.replace(rows, first + steps - 1)
+
     def expire(self, keep: int) -> list[Expired]:
         """Withdraw all but the newest `keep` versions. Stopping or repeating this never harms a kept one.
 

@@ -82,6 +82,13 @@ class OwnFolder:
             raise FileExistsError(location.path)
         self.location = location.make_folder()
 
+    @classmethod
+    def reserve(cls, location: Location) -> "OwnFolder":
+        """Claim a free place and leave it free, for a folder that this run is about to rename to it."""
+        folder = cls(location)
+        folder.remove()
+        return folder
+
     def remove(self) -> None:
         file_system, path = self.location._resolve()
         file_system.delete(path, True)

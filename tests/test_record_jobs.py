@@ -1,5 +1,6 @@
 """Stored tables of records and customers. All records and master lines here are made up for the tests."""
 
+from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
@@ -13,7 +14,7 @@ from feedloom.plans.master.customer_table import CustomerTable
 from feedloom.plans.master.enriched_records import EnrichedRecords
 from feedloom.plans.master.splitting import split_by_field_count
 from feedloom.plans.records import duckdb_sql, queries
-from feedloom.plans.records.coverage import CoverageTable
+from feedloom.plans.records.coverage import CoverageTable, describe_versions
 from feedloom.plans.records.demographics import StoredRanking
 from feedloom.plans.records.maintenance import RecordsTable, rewrite_without_copies
 from feedloom.sources.files import MASTER
@@ -31,6 +32,7 @@ from tests.helpers import (
     watch_writes,
     write_lines,
 )
+from tests.made_up_tables import HEADER, write_tables
 
 
 @pytest.fixture
@@ -140,6 +142,60 @@ def test_expiry_withdraws_old_versions_and_removes_only_its_own(records, output)
             refused()
 
 
+def test_days_merged_together_make_the_versions_that_single_merges_make(spark, records, output):
+    unidentified = [record_line(custnum=""), record_line(issuerid="x"), record_line(businessdate="")]
+    deliveries = [
+        records(record_line(networkname="first"), record_line(networkname="second"), record_line(networkname="second")),
+        records(record_line(businessdate="2019-09-01"), record_line(custnum=8, statecode="", networkname="")),
+        records(*unidentified),
+        records(record_line(networkname=""), record_line(custnum=8, businessdate="2019-10-02")),
+    ]
+    together, single = CoverageTable(output / "together"), CoverageTable(output / "single")
+    for table in (together, single):
+        table.rebuild(loaded_records(spark, record_line(), *unidentified))
+    together.merge(*deliveries)
+    for delivery in deliveries:
+        single.merge(delivery)
+    assert together.versions() == single.versions() == [0, 1, 2, 3, 4]
+    assert all(rows_of(together.read(version)) == rows_of(single.read(version)) for version in range(5))
+    assert [rows_of(together.read(version), "custnum", "networkname", "outcome") for version in range(1, 5)] == [
+        [("7", "second", "updated")],
+        [("7", "second", "stale"), ("8", None, "inserted")],
+        [("7", "second", "untouched"), ("8", None, "untouched")],
+        [("7", None, "updated"), ("8", "Orla", "updated")],
+    ]
+
+
+def test_days_merged_together_survive_a_failure_and_free_only_their_own_folders(records, output):
+    table, nothing, delivery = CoverageTable(output), records(), records(record_line())
+    left_by_another_run = (output / "version=2").make_folder()
+    with pytest.raises(Exception, match="failed on purpose"):
+        table.merge(nothing, failing(delivery))
+    assert table.versions() == []
+    table.merge(nothing, delivery, nothing, nothing)
+    assert [table.read(version).count() for version in table.versions()] == [0, 1, 1, 1]
+    assert [expired.freed for expired in table.expire(keep=1)] == [True, False, True]
+    assert [folder.name for folder in (output / "*").matches()] == [left_by_another_run.name, "version=4"]
+
+
+def test_daily_versions_share_a_pass_and_are_described_from_one_scan_each(spark, tmp_path, monkeypatch):
+    lines = [HEADER, *(record_line(custnum=number) for number in range(1, 7))]
+    feed = [(place, "a.csv", datetime(2019, 10, max(place, 1)), line) for place, line in enumerate(lines)]
+    written = watch_writes(spark, monkeypatch)
+    described = queries.coverage_version_retention(spark, write_tables(tmp_path, insurance_feed1=feed))
+    assert rows_of(described, "version_no", "pairs", "superseded") == [(4, 4, 0), (5, 5, 0), (6, 6, 0)]
+    assert sum("outcome" in rows.columns for rows in written) == 3
+    assert described._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
+
+
+def test_a_pair_is_superseded_if_it_changed_or_is_gone_and_nulls_are_equal(spark, output):
+    table, unnamed = CoverageTable(output), record_line(statecode="", networkname="")
+    table.rebuild(loaded_records(spark, unnamed, record_line(custnum=8), record_line(custnum=9)))
+    table.rebuild(loaded_records(spark, unnamed, record_line(custnum=8, networkurl="")))
+    described = rows_of(describe_versions(table, {}), "version_no", "statecode", "pairs", "superseded")
+    assert described == [(0, None, 1, 0), (0, "AX", 2, 2), (1, None, 1, 0), (1, "AX", 1, 0)]
+
+
 def test_late_master_files_release_and_correct_records_once(spark, output, tmp_path):
     def load(name: str, *lines: str):
         return MASTER.read(spark, write_lines(tmp_path / name, *lines))
