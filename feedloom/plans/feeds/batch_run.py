@@ -13,7 +13,9 @@ from feedloom.concurrency import run_together
 from feedloom.errors import CountCheckError
 from feedloom.functions.delimited import QUOTE
 from feedloom.operators import enrichment, feed_lines
+from feedloom.operators.enrichment import CountedMaster
 from feedloom.plans.feeds import clean_merge, publishing
+from feedloom.scratch import temporary_scratch
 from feedloom.sinks.catalog import overwrite_table
 from feedloom.sinks.database import Database
 from feedloom.sinks.files import read_parquet, write_parquet
@@ -50,6 +52,7 @@ class BatchRun:
         self._output = output
         self._settings = settings
         self._curated = Location(output.spark, settings.curated_folder or (output / "curated").path)
+        self._read_back: dict[str, int] = {}
 
     @classmethod
     def from_paths(cls, feed1: str, feed2: str, master: str, output: Location, settings: RunSettings) -> "BatchRun":
@@ -65,6 +68,7 @@ class BatchRun:
         if not jobs or set(jobs) - set(JOBS):
             raise ValueError(f"choose one or more of {', '.join(JOBS)}")
         clock = self._first_start()
+        self._read_back.clear()
         if unfinished := [job for job in JOBS if job in jobs and not self._marker(job).exists()]:
             log.info("running %s", ", ".join(unfinished))
             lines = feed_lines.with_first_line(self._lines)
@@ -75,7 +79,7 @@ class BatchRun:
                 lambda: from_staged and self._stage_and_publish(lines, from_staged, clock),
             )
         counts = (
-            rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("output_name"), "row_count")
+            self._row_count(name, rows).select(F.lit(name).alias("output_name"), "row_count")
             for name, rows in self._finished_outputs(clock).items()
         )
         report = write_parquet(reduce(DataFrame.unionByName, counts), self._output / "report", single_file=True)
@@ -94,8 +98,9 @@ class BatchRun:
         return self._output / "_finished" / job
 
     def _clean(self, lines: DataFrame) -> None:
-        settings = self._settings
-        clean_merge.clean_and_merge(lines, self._output, settings.partitions, settings.slice_dates, resume=True)
+        output, settings = self._output, self._settings
+        merged = clean_merge.clean_and_merge(lines, output, settings.partitions, settings.slice_dates, resume=True)
+        self._read_back["merged"] = merged.report.merged_records
         self._marker("clean").touch()
 
     def _stage_and_publish(self, lines: DataFrame, jobs: Sequence[str], clock: datetime) -> None:
@@ -106,23 +111,49 @@ class BatchRun:
             publishing.publish_staged(staged, output, settings.table_prefix)
             self._marker("stage").touch()
         staged = read_parquet(output / "staged", staged.schema)
-        run_together(output.spark, *(partial(self._publish, job, staged, clock) for job in jobs))
+        if {"enrich", "rank"} <= set(jobs):
+            run_together(
+                output.spark,
+                lambda: "curate" in jobs and self._publish("curate", staged, clock),
+                lambda: self._enrich_and_rank(staged, clock),
+            )
+        else:
+            run_together(output.spark, *(partial(self._publish, job, staged, clock) for job in jobs))
+
+    @temporary_scratch()
+    def _enrich_and_rank(self, staged: DataFrame, clock: datetime) -> None:
+        """The master file is parsed and counted once for both jobs."""
+        counted = CountedMaster.of(self._master).stored()
+        # The ranking checks no size of the customers, and Spark would broadcast them by that of their compressed files.
+        for_ranking = CountedMaster(counted.states, counted.customers.hint("merge"))
+        run_together(
+            self._output.spark,
+            lambda: self._publish("enrich", staged, clock, counted),
+            lambda: self._publish("rank", staged, clock, for_ranking),
+        )
 
-    def _publish(self, job: str, staged: DataFrame, clock: datetime) -> None:
-        output, settings = self._output, self._settings
+    def _publish(self, job: str, staged: DataFrame, clock: datetime, counted: CountedMaster | None = None) -> None:
+        output, settings, master = self._output, self._settings, self._master
         match job:
             case "curate":
-                publishing.publish_complete_rows(
+                curated = publishing.publish_complete_rows(
                     staged, output, settings.table_prefix, settings.single_file, self._curated, _load_no(clock)
                 )
+                self._read_back["curated"] = curated.complete_rows
             case "enrich":
-                publishing.publish_enriched(staged, self._master, output / "enriched", clock, settings.single_file)
+                publishing.publish_enriched(staged, master, output / "enriched", clock, settings.single_file, counted)
             case "rank":
-                ranked = publishing.publish_ranking(enrichment.unstage(staged), self._master, settings.database)
+                ranked = publishing.publish_ranking(enrichment.unstage(staged), master, settings.database, counted)
                 if not settings.database:
                     overwrite_table(ranked, f"{settings.table_prefix}_ranking", output / "ranking")
         self._marker(job).touch()
 
+    def _row_count(self, name: str, rows: DataFrame) -> DataFrame:
+        """An output that its job has just read back and counted is not read once more."""
+        if name in self._read_back:
+            return self._output.spark.sql("SELECT CAST(? AS BIGINT) AS row_count", [self._read_back[name]])
+        return rows.agg(F.count("*").alias("row_count"))
+
     def _finished_outputs(self, clock: datetime) -> dict[str, DataFrame]:
         spark, database = self._output.spark, self._settings.database
         slices = {clean_merge.slice_name(day): "text" for day in self._settings.slice_dates}

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from feedloom.errors import CountCheckError
 from feedloom.functions.delimited import plain_field
 from feedloom.functions.text import empty_to_null
 from feedloom.operators import feed_lines
+from feedloom.operators.projection import with_computed_once
 from feedloom.schemas import FEED_COLUMNS
 from feedloom.scratch import scratch_folder, temporary_scratch
-from feedloom.sinks.files import read_parquet, write_parquet, write_text
+from feedloom.sinks.files import read_parquet, write_apart, write_parquet, write_text
 from feedloom.storage import Location
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,9 @@ log = logging.getLogger(__name__)
 DEFAULT_PARTITIONS = 8
 DEFAULT_SLICE_DATES = (date(2019, 10, 1), date(2019, 10, 2))
 
+# Each slice of a pass takes an open file in every task.
+_SLICES_PER_PASS = 8
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -67,7 +72,7 @@ def clean_and_merge(
 
     with temporary_scratch():
         folder = scratch_folder(spark, "classified")
-        classified = write_parquet(_classify(lines), folder)
+        classified = _store_records_apart(_classify(lines), folder)
         in_own_session = read_parquet(Location(_session_with(spark, partitions), folder.path), classified.schema)
         counted = copies_per_feed(in_own_session.where("is_record"))
         per_feed, *_ = run_together(
@@ -79,14 +84,11 @@ def clean_and_merge(
         )
     distinct = read_parquet(output / "distinct", counted.schema)
     texts = distinct.select("raw_line")
-    totals, stored_records, *_ = run_together(
+    totals, stored_records, _ = run_together(
         spark,
         _merge_totals(distinct).first,
         spark.read.text((output / "merged").path).count,
-        *(
-            store(slice_name(day), _replace_text, texts.where(feed_lines.plain_business_date() == day))
-            for day in slice_dates
-        ),
+        lambda: _store_missing_slices(texts, output, slice_dates),
     )
     report = MergeReport(
         lines_read={1: 0, 2: 0} | {feed: read for feed, read, _ in per_feed},
@@ -156,10 +158,24 @@ def _replace_text(rows: DataFrame, target: Location) -> None:
 
 def _classify(lines: DataFrame) -> DataFrame:
     classified = feed_lines.with_first_line(lines).withColumn("is_data", feed_lines.is_data_line())
-    is_record = (F.col("is_data") & feed_lines.reject_reason().isNull()).alias("is_record")
+    is_record = F.coalesce(F.col("is_data") & feed_lines.reject_reason().isNull(), F.lit(False)).alias("is_record")
     return classified.select("feed", "line_id", "file_name", "raw_line", "is_data", is_record)
 
 
+def _store_records_apart(classified: DataFrame, folder: Location) -> DataFrame:
+    """Store the lines by `is_record`, so that the rejects are found without reading any record."""
+    write_apart(classified, "is_record", {flag: folder / f"is_record={flag}" for flag in ("true", "false")})
+    return read_parquet(folder, classified.schema)
+
+
+def _store_missing_slices(texts: DataFrame, output: Location, slice_dates: Sequence[date]) -> None:
+    dated = with_computed_once(texts, "businessdate", feed_lines.plain_business_date())
+    missing = [day for day in slice_dates if not (output / slice_name(day)).is_complete()]
+    for days in batched(missing, _SLICES_PER_PASS):
+        targets = {day.isoformat(): output / slice_name(day) for day in days}
+        write_apart(dated.where(F.col("businessdate").isin(*days)), "businessdate", targets, "text")
+
+
 def _session_with(spark: SparkSession, partitions: int) -> SparkSession:
     """A session whose aggregations end in exactly so many partitions. `repartition` would shuffle a second time."""
     session = spark.newSession()

@@ -81,17 +81,33 @@ def offer_views(staged: DataFrame, master: DataFrame) -> None:
 
 
 def publish_enriched(
-    staged: DataFrame, master: DataFrame, target: Location, clock: datetime, single_file: bool = False
+    staged: DataFrame,
+    master: DataFrame,
+    target: Location,
+    clock: datetime,
+    single_file: bool = False,
+    counted: enrichment.CountedMaster | None = None,
 ) -> DataFrame:
-    """Replace a Parquet folder with the staged rows joined to their state and customer, and return what it holds."""
+    """Replace a Parquet folder with the staged rows joined to their state and customer, and return what it holds.
+
+    A caller that has `counted` the master's lines already may pass that on.
+    """
     offer_views(staged, master)
-    enriched = enrichment.enrich(staged, enrichment.CountedMaster.of(master), clock)
+    enriched = enrichment.enrich(staged, counted or enrichment.CountedMaster.of(master), clock)
     return write_parquet(enriched, target, single_file=single_file)
 
 
-def publish_ranking(records: DataFrame, master: DataFrame, database: Database | None = None) -> DataFrame:
-    """Rank the state and profession groups within each protocol, and replace the database's table if one is given."""
-    summary = ranking.summarize(records, enrichment.CountedMaster.of(master))
+def publish_ranking(
+    records: DataFrame,
+    master: DataFrame,
+    database: Database | None = None,
+    counted: enrichment.CountedMaster | None = None,
+) -> DataFrame:
+    """Rank the state and profession groups within each protocol, and replace the database's table if one is given.
+
+    A caller that has `counted` the master's lines already may pass that on.
+    """
+    summary = ranking.summarize(records, counted or enrichment.CountedMaster.of(master))
     ranked = ranking.rank(summary).select(*ranking.RANKING_COLUMNS)
     if database:
         database.overwrite(ranked, RANKING_TABLE)

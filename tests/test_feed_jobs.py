@@ -19,7 +19,17 @@ from feedloom.sinks import files
 from feedloom.sinks.tables import BatchTable
 from feedloom.sources.replay import watch_table
 from feedloom.streaming.insurance import ProfessionLeaders
-from tests.helpers import data_files, failing, feeds, master, record_line, rows_of, stored_lines, write_lines
+from tests.helpers import (
+    data_files,
+    failing,
+    feeds,
+    master,
+    record_line,
+    rows_of,
+    stored_lines,
+    watch_writes,
+    write_lines,
+)
 from tests.made_up_tables import HEADER
 
 CLOCK = datetime(2020, 1, 2, 3, 4, 5, 678901, UTC)
@@ -180,6 +190,40 @@ def test_batch_run_reads_the_lines_twice(spark, output, table_name):
     assert reads.value == 2 * lines.count()
 
 
+def test_batch_run_shares_what_its_jobs_have_read(spark, output, table_name, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    counted = master(spark, *MASTER).withColumn("raw_line", counting("raw_line"))
+    lines, written = feeds(spark, [FIRST_DAY, "short,line"], [SECOND_DAY]), watch_writes(spark, monkeypatch)
+    BatchRun(lines, counted, output, RunSettings(table_prefix=table_name)).run()
+    sources = [{file.split("/")[-2] for file in rows.inputFiles()} for rows in written]
+    assert reads.value == 2 * len(MASTER)
+    assert sources.count({"distinct"}) == 1
+    assert "staged" in sources[-1] and not any(name.startswith(("merged", "batch_id")) for name in sources[-1])
+
+
+def test_batch_run_on_odd_lines_reports_what_a_rerun_reads_back(spark, output, table_name):
+    odd = [None, " ", HEADER, "short,line", record_line(businessdate="soon"), record_line(custnum="")]
+    lines = feeds(spark, [FIRST_DAY, FIRST_DAY, *odd], [FIRST_DAY, NO_KEYS])
+    repeating = master(spark, *MASTER, MASTER[1], None, ",No,Id,1,Cook")
+    run = BatchRun(lines, repeating, output, RunSettings(table_prefix=table_name))
+    slices = {"slice_20191001": 2, "slice_20191002": 0}
+    counts = {"rejects": 2, "merged": 5, **slices, "staged": 7, "curated": 3, "enriched": 8, "ranking": 1}
+    assert [dict(run.run().collect()) for _ in range(2)] == [counts, counts]
+    assert stored_lines((output / "slice_20191001").path) == sorted([FIRST_DAY, record_line(custnum="")])
+
+
+def test_resuming_replaces_an_unfinished_slice_and_leaves_a_finished_one(spark, output, tmp_path):
+    lines = feeds(spark, [FIRST_DAY], [SECOND_DAY])
+    clean_merge.clean_and_merge(lines, output, slice_dates=[date(2019, 10, 1)])
+    finished = data_files((output / "slice_20191001").path)
+    # A made-up remnant of a stopped run.
+    write_lines(tmp_path / "output" / "slice_20191002" / "part-0.txt", "half a line")
+    clean_merge.clean_and_merge(lines, output, resume=True)
+    assert data_files((output / "slice_20191001").path) == finished
+    assert stored_lines((output / "slice_20191002").path) == [SECOND_DAY]
+
+
 def test_merge_check_notices_a_lost_record(spark):
     records = feed_lines.plain_records(feeds(spark, [FIRST_DAY, FIRST_DAY], [SECOND_DAY]))
     feed1, feed2 = records.where("feed = 1"), records.where("feed = 2")
